@@ -1,0 +1,55 @@
+"""What the facts and the bridge should hold, given the source and the tables loaded before them.
+
+Facts are dated by their flight's scheduled date. Cancelled tickets and their services are loaded like any others;
+only the flight fact's totals and the reports leave them out.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.dates import date_key
+from skyledger.model import FLIGHT_KEY, Tables
+from skyledger.operators.skew import salted_join
+from skyledger.operators.snowflake import with_key
+
+
+def _with_flight_keys(flights: DataFrame, warehouse: Tables) -> DataFrame:
+    flights = with_key(flights, warehouse, "dim_route", "route_code")
+    flights = with_key(flights, warehouse, "dim_airline", "airline_code")
+    flights = with_key(flights, warehouse, "dim_aircraft", "tail_number")
+    return flights.withColumn("time_id", date_key("scheduled_date"))
+
+
+def _with_passenger_key(tickets: DataFrame, source: Tables, warehouse: Tables) -> DataFrame:
+    """Link tickets to their passenger's newest version, so that having several never multiplies a fact."""
+    newest = (
+        warehouse["dim_passenger"]
+        .groupBy(F.col("passport_number").alias("passenger_passport"))
+        .agg(F.max("passenger_key").alias("passenger_key"))
+    )
+    return salted_join(tickets, newest, "passenger_passport", source["hot_passport"], spread_by="ticket_number")
+
+
+def fact_ticket_sales(source: Tables, warehouse: Tables) -> DataFrame:
+    tickets = source["booked_ticket"].join(_with_flight_keys(source["flight"], warehouse), FLIGHT_KEY)
+    return _with_passenger_key(tickets, source, warehouse)
+
+
+def fact_flight_performance(source: Tables, warehouse: Tables) -> DataFrame:
+    """Every flight whose parents are loaded. Its tickets count whether or not their passenger is known."""
+    return _with_flight_keys(source["flight_with_sales"], warehouse)
+
+
+def bridge_ticket_service(source: Tables, warehouse: Tables) -> DataFrame:
+    """Purchases of known services. Those without ``ticket_loaded`` must not enter the bridge."""
+    links = with_key(source["ticket_service"], warehouse, "dim_service", "service_code")
+    sold = warehouse["fact_ticket_sales"].selectExpr("ticket_number", "true AS ticket_loaded")
+    return links.join(sold, "ticket_number", "left")
+
+
+def fact_ticket_service(source: Tables, warehouse: Tables) -> DataFrame:
+    """Bridge rows with the date and passenger that the source has now, which a rebooking may have changed."""
+    tickets = source["booked_ticket"].select("ticket_number", "passenger_passport", *FLIGHT_KEY)
+    links = warehouse["bridge_ticket_service"].join(tickets, "ticket_number")
+    flown = links.join(source["flight"].select(FLIGHT_KEY), FLIGHT_KEY)
+    return _with_passenger_key(flown.withColumn("time_id", date_key("scheduled_date")), source, warehouse)

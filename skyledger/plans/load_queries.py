@@ -1,0 +1,162 @@
+"""The operational loads, run over a data folder into scratch stores. Each returns the loaded rows or an audit."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.dates import utc_date
+from skyledger.model import OPERATIONAL, WAREHOUSE
+from skyledger.model.operational import BOOKING
+from skyledger.model.table import LOAD_TIME, MONEY, plain_table
+from skyledger.operators.merge import conform, union_all
+from skyledger.plans import quarantine_load, setup
+from skyledger.plans.chain import run_chain
+from skyledger.plans.load_audit import load_audit
+from skyledger.plans.operational_load import BacklogLoad, load_deliveries
+from skyledger.plans.staging import stage_table
+from skyledger.reports.control_totals import control_totals, row_counts
+from skyledger.sources.csv_files import land_feed, list_deliveries
+from skyledger.sources.feed import read_feed
+from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.store import Snapshot, TableStore
+from skyledger.sources.tables import literal_frame, stored_tables
+
+_LOOKUP_ROW = plain_table(
+    "lookup_row",
+    table_name="string",
+    code="string",
+    name="string",
+    parent_code="string",
+    detail="string",
+    is_active="boolean",
+    distance_km="smallint",
+    base_price=MONEY,
+)
+
+# How each small table's columns are named in the combined listing.
+_LOOKUP_COLUMNS = {
+    "country": {"country_code": "code", "country_name": "name"},
+    "city": {"city_code": "code", "city_name": "name", "country_code": "parent_code"},
+    "airport": {"iata_code": "code", "airport_name": "name", "city_code": "parent_code", "timezone": "detail"},
+    "airline": {"iata_code": "code", "airline_name": "name", "country_code": "parent_code"},
+    "route": {"route_code": "code", "origin_airport": "parent_code", "destination_airport": "detail"},
+    "service": {"service_code": "code", "service_name": "name", "category": "detail"},
+}
+
+
+def _prepare(spark: SparkSession, data_dir: str, names: Iterable[str] = OPERATIONAL) -> tuple[TableStore, str]:
+    """A new store that holds the stored tables, and an inbox with their deliveries as CSV files."""
+    folder = scratch_folder(spark, "load")
+    store, inbox = TableStore(spark, f"{folder}/operational"), f"{folder}/inbox"
+    setup.adopt_stored_tables(store, data_dir, names)
+    land_feed(read_feed(spark, data_dir), inbox, names)
+    return store, inbox
+
+
+def _load_files(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
+    """Upsert the named tables, each by itself: a faulty file is skipped whole and later ones are still tried."""
+    store, inbox = _prepare(spark, data_dir, names)
+    load_deliveries(store, list_deliveries(spark, inbox), names, per_file=True)
+    return setup.compact_tables(store)
+
+
+def load_operational(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery, all or nothing, and audit what each did to the twelve tables."""
+    store, inbox = _prepare(spark, data_dir)
+    load_deliveries(store, list_deliveries(spark, inbox))
+    return load_audit(store)
+
+
+def resume_operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a recovery: abandon the load inside its first good delivery, then restart it from disk.
+
+    Returns each table's size as readers saw it at the stop, and its final size and amount.
+    """
+    store, inbox = _prepare(spark, data_dir)
+    for draft in BacklogLoad(store, list_deliveries(spark, inbox)).drafts():
+        if not draft.note["rejected"]:
+            break
+        draft.publish()
+    at_stop = row_counts(store.latest(), OPERATIONAL).withColumnRenamed("row_count", "rows_at_stop")
+
+    for _ in ("restart", "further start, which finds nothing to do"):
+        load_deliveries(TableStore(spark, store.root), list_deliveries(spark, inbox))
+    return at_stop.join(control_totals(store.latest(), OPERATIONAL), "table_name")
+
+
+def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole chain from CSV deliveries to published reports, and return the monthly revenue report."""
+    store, inbox = _prepare(spark, data_dir)
+    folder = scratch_folder(spark, "chain")
+    reports = run_chain(spark, inbox, store.root, f"{folder}/warehouse", f"{folder}/reports")
+    return reports["monthly_revenue"].orderBy("year", "month_num")
+
+
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create all 25 tables, fill the operational ones, reset them, and describe what storage then holds."""
+    store, tables = TableStore(spark, scratch_folder(spark, "tables")), OPERATIONAL | WAREHOUSE
+    setup.reset_tables(store, tables.values())
+    filled = setup.append_tables(store, OPERATIONAL.values(), stored_tables(spark, data_dir))
+    setup.reset_tables(store, tables.values())
+    emptied = store.latest()
+
+    shapes = [(name, "warehouse" if name in WAREHOUSE else "operational", len(emptied[name].columns)) for name in tables]
+    return (
+        literal_frame(spark, shapes, "table_name string, layer string, column_count int")
+        .join(row_counts(filled, tables).withColumnRenamed("row_count", "rows_before_reset"), "table_name")
+        .join(row_counts(emptied, tables), "table_name")
+    )
+
+
+def stage_booking_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read booking files into a typed staging table without constraints, setting unreadable lines aside."""
+    folder = scratch_folder(spark, "staging")
+    deliveries = land_feed(read_feed(spark, data_dir), f"{folder}/inbox", ["booking"])
+    staged = stage_table(TableStore(spark, f"{folder}/staging"), BOOKING, deliveries)["staged_booking"]
+    return staged.select(utc_date(LOAD_TIME).alias("delivery_date"), *BOOKING.columns)
+
+
+def load_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert countries, cities, airports, airlines, routes and services, and list all their rows together."""
+    loaded = _load_files(spark, data_dir, *_LOOKUP_COLUMNS)
+    return union_all(
+        conform(loaded[name].withColumnsRenamed(renames).withColumn("table_name", F.lit(name)), _LOOKUP_ROW)
+        for name, renames in _LOOKUP_COLUMNS.items()
+    )
+
+
+def load_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert aircraft. Files lack the first-class seats, so known aircraft keep theirs and new ones get none."""
+    return _load_files(spark, data_dir, "aircraft")["aircraft"]
+
+
+def load_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert flights on flight number and date."""
+    return _load_files(spark, data_dir, "flight")["flight"]
+
+
+def load_passenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert passengers, keeping e-mails unique and stamping new rows with their load time."""
+    return _load_files(spark, data_dir, "passenger")["passenger"]
+
+
+def load_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert bookings on their booking code."""
+    return _load_files(spark, data_dir, "booking")["booking"]
+
+
+def load_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert tickets on their number."""
+    return _load_files(spark, data_dir, "ticket")["ticket"]
+
+
+def load_ticket_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert purchased services on ticket and service. New quantities replace the old; they are never added."""
+    return _load_files(spark, data_dir, "ticket_service")["ticket_service"]
+
+
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up on all deliveries at once, quarantining bad lines, and count what became of each table's lines."""
+    store = TableStore(spark, scratch_folder(spark, "catch-up"))
+    return quarantine_load.load_with_quarantine(stored_tables(spark, data_dir), read_feed(spark, data_dir), store)

@@ -1,0 +1,90 @@
+"""A passenger history in which a new e-mail closes the previous version, and lookups of who was valid when.
+
+A sighting is a passenger's details on one load date (``valid_from``). There is at most one per passport and date,
+so the windows here hold no more rows per passport than there are loads.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.dates import utc_date
+from skyledger.model.operational import PASSENGER
+from skyledger.model.warehouse import PASSENGER_DETAILS, PASSENGER_HISTORY
+from skyledger.operators.merge import latest
+from skyledger.operators.skew import hot_keys, salted_join
+from skyledger.sources.feed import valid_lines
+from skyledger.sources.store import Snapshot, TableStore
+
+_SIGHTING = ["passport_number", *PASSENGER_DETAILS, "valid_from"]
+
+
+def sightings_on(passengers: DataFrame, load_date: date) -> DataFrame:
+    return passengers.withColumn("valid_from", F.lit(load_date)).select(_SIGHTING)
+
+
+def delivered_sightings(feed: DataFrame) -> DataFrame:
+    """Each passport's last valid line in each delivery."""
+    last_lines = latest(valid_lines(feed, PASSENGER), ["passport_number", "delivery_date"], ["line_id"])
+    return last_lines.withColumnRenamed("delivery_date", "valid_from").select(_SIGHTING)
+
+
+def first_sightings(sightings: DataFrame) -> DataFrame:
+    """The earliest sighting of each passport with each e-mail.
+
+    Loading these into ``dim_passenger`` in one go gives the same versions as one load per date.
+    """
+    key = ["passport_number", "email"]
+    details = F.struct(*(column for column in _SIGHTING if column not in key))
+    firsts = sightings.groupBy(key).agg(F.min_by(details, "valid_from").alias("first"))
+    return firsts.select(*key, "first.*")
+
+
+def history_changes(history: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The versions that the sightings add, and the stored ones that they close.
+
+    Sightings may span several load dates. Those not after a passport's current version began are ignored, so
+    repeating a load changes nothing.
+    """
+    current = history.where("is_current").join(sightings, "passport_number", "left_semi")
+    timeline = current.select(*_SIGHTING, "version_no").unionByName(sightings, allowMissingColumns=True)
+    passport = Window.partitionBy("passport_number")
+    in_order = passport.orderBy("valid_from")
+    is_stored = F.col("version_no").isNotNull()
+    current_since = F.max(F.when(is_stored, F.col("valid_from"))).over(passport)
+    versions = (
+        timeline.withColumn("is_due", is_stored | F.coalesce(F.col("valid_from") > current_since, F.lit(True)))
+        .where("is_due")
+        .withColumn("is_new", ~F.lag("email").over(in_order).eqNullSafe(F.col("email")))
+        .where("is_new")
+        .withColumns(
+            {
+                "was_stored": is_stored,
+                "version_no": F.coalesce(F.first("version_no").over(in_order) - 1, F.lit(0))
+                + F.row_number().over(in_order),
+                "valid_to": F.lead("valid_from").over(in_order),
+            }
+        )
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )
+    return versions.where("NOT (was_stored AND is_current)").select(PASSENGER_HISTORY.columns)
+
+
+def load_passenger_history(store: TableStore, sightings: DataFrame) -> Snapshot:
+    """Close superseded versions and add their successors in one step. Other rows are not rewritten."""
+    draft = store.draft()
+    write = draft.upsert if PASSENGER_HISTORY.name in draft else draft.append
+    draft.create(PASSENGER_HISTORY)
+    write(PASSENGER_HISTORY, history_changes(draft[PASSENGER_HISTORY.name], sightings))
+    return draft.publish(job="passenger history")
+
+
+def bookings_with_version(bookings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each booking with the version valid on the UTC day it was made; the first version if it predates them all."""
+    versions = history.withColumnRenamed("passport_number", "passenger_passport")
+    was_valid = F.expr("(version_no = 1 OR valid_from <= booked_on) AND (valid_to IS NULL OR booked_on < valid_to)")
+    dated = bookings.withColumn("booked_on", utc_date("booked_at"))
+    hot = hot_keys(bookings, "passenger_passport")
+    matched = salted_join(dated, versions, "passenger_passport", hot, "booking_ref", "left", was_valid)
+    return matched.select("booking_ref", "passenger_passport", "booked_on", "version_no", "email")

@@ -1,0 +1,215 @@
+"""Loading and refreshing the warehouse. A load only adds unseen rows, so repeating it changes nothing.
+
+Each table gets one new folder with its new rows; stored rows and their generated keys are never rewritten. The new
+rows are checked against the declared constraints, and then all tables are published together or none is.
+"""
+
+from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.dates import key_date
+from skyledger.functions.keys import key_text
+from skyledger.model import FLIGHT_KEY, WAREHOUSE, Rule, Table, Tables
+from skyledger.model.table import MONEY, plain_table
+from skyledger.model.warehouse import BRIDGE_TICKET_SERVICE, DIM_PASSENGER, FACT_FLIGHT_PERFORMANCE, FACT_TICKET_SERVICE
+from skyledger.operators import constraints, merge, sales
+from skyledger.operators.skew import hot_keys
+from skyledger.plans import dimensions, facts
+from skyledger.session import submit
+from skyledger.sources.scratch import materialize
+from skyledger.sources.store import Draft, Snapshot, TableStore
+from skyledger.sources.tables import LazyTables
+
+BUILDERS: dict[str, Callable[[Tables, Tables], DataFrame]] = {
+    "dim_country": dimensions.dim_country,
+    "dim_city": dimensions.dim_city,
+    "dim_airport": dimensions.dim_airport,
+    "dim_route": dimensions.dim_route,
+    "dim_airline": dimensions.dim_airline,
+    "dim_aircraft": dimensions.dim_aircraft,
+    "dim_time": dimensions.dim_time,
+    "dim_passenger": dimensions.dim_passenger,
+    "dim_service": dimensions.dim_service,
+    "fact_ticket_sales": facts.fact_ticket_sales,
+    "fact_flight_performance": facts.fact_flight_performance,
+    "bridge_ticket_service": facts.bridge_ticket_service,
+    "fact_ticket_service": facts.fact_ticket_service,
+}
+
+# Derived inputs with the tables that read them. One with several readers in a load is computed only once.
+_SHARED_INPUTS = {
+    "booked_ticket": {"fact_ticket_sales", "fact_flight_performance", "fact_ticket_service"},
+    "hot_passport": {"fact_ticket_sales", "fact_ticket_service"},
+}
+
+REJECTED_LINKS = plain_table(
+    "rejected_service_links", ticket_number="string", service_code="string", quantity="smallint", price_paid=MONEY
+)
+WAREHOUSE_VIOLATIONS = plain_table("warehouse_violations", **constraints.VIOLATION_TYPES)
+
+# A strict load keeps a flight's totals within smallint and decimal(10,2), for consumers that store them so.
+STRICT_MEASURES = (
+    Rule("range", "tickets_sold", "tickets_sold <= 32767"),
+    Rule("range", "total_revenue", "total_revenue < 100000000"),
+)
+
+
+class WarehouseRejected(Exception):
+    """The load broke constraints and no table changed. ``violations`` reads the published list."""
+
+    def __init__(self, snapshot: Snapshot):
+        super().__init__(f"see {WAREHOUSE_VIOLATIONS.name} in version {snapshot.version} of {snapshot.store.root}")
+        self.violations = snapshot[WAREHOUSE_VIOLATIONS.name]
+
+
+def _parents(table: Table) -> set[str]:
+    """The tables that must be loaded first: those it refers to, and for the service fact the bridge it is made from."""
+    referred_to = {link.parent for link in table.foreign_keys}
+    return referred_to | {BRIDGE_TICKET_SERVICE.name} if table is FACT_TICKET_SERVICE else referred_to
+
+
+def with_ancestors(*names: str) -> list[str]:
+    """The named warehouse tables and all that they are built from, parents first."""
+    needed = set(names)
+    for name, table in reversed(WAREHOUSE.items()):
+        if name in needed:
+            needed |= _parents(table)
+    return [name for name in WAREHOUSE if name in needed]
+
+
+def load_inputs(source: Tables, load_date: date, materialized: Collection[str] = ()) -> Tables:
+    """The source tables together with what the builders derive from them. The source may supply any of these."""
+    derived = {
+        "dated_passenger": lambda: source["passenger"].withColumn("valid_from", F.lit(load_date)),
+        "booked_ticket": lambda: sales.booked_tickets(source).drop(
+            "seat_number", "fare_basis", "booked_at", "total_amount", "currency"
+        ),
+        "flight_with_sales": lambda: sales.flights_with_sales(source["flight"], inputs["booked_ticket"]),
+        "hot_passport": lambda: hot_keys(source["booking"], "passenger_passport"),
+    }
+
+    def open_input(name: str) -> DataFrame:
+        if name in source:
+            return source[name]
+        return materialize(derived[name]()) if name in materialized else derived[name]()
+
+    inputs = LazyTables([*source, *derived], open_input)
+    return inputs
+
+
+def highest_key(table: Table, warehouse: Snapshot) -> int:
+    if not (table.generated_key and warehouse.files[table.name].folders):
+        return 0
+    return warehouse[table.name].agg(F.max(table.generated_key)).first()[0] or 0
+
+
+def new_rows(table: Table, inputs: Tables, warehouse: Tables, keys_above: int) -> DataFrame:
+    """The rows that a table should hold but does not yet, with their generated keys."""
+    # The optimizer moves this anti join below the lookups, so they see only the new rows.
+    rows = merge.unseen(BUILDERS[table.name](inputs, warehouse), warehouse[table.name], table.key)
+    if table is DIM_PASSENGER and keys_above:
+        # A refresh may bring versions of several dates at once, and the newest is recognised by its key.
+        rows = rows.orderBy("valid_from", *table.key)
+    return merge.with_generated_key(rows, table.generated_key, keys_above) if table.generated_key else rows
+
+
+class WarehouseLoad:
+    """One attempt at a load. If an earlier attempt for the same date stopped, its finished tables are kept.
+
+    Service purchases whose ticket is not in the sales fact go to ``rejected_service_links`` and are tried again by
+    the next load. A ``strict`` load fails on them instead, and on flight totals beyond ``STRICT_MEASURES``.
+    """
+
+    def __init__(self, source: Tables, store: TableStore, load_date: date, strict: bool = False):
+        self._source, self._load_date, self._strict = source, load_date, strict
+        self._job = f"load-{load_date}"
+        self.draft = store.draft()
+        self.draft.create(*WAREHOUSE.values(), REJECTED_LINKS)
+        self.written = self.draft.restore_progress(self._job)
+        self._violations: list[DataFrame] = []
+
+    def write(self, names: Iterable[str] = WAREHOUSE) -> None:
+        """Write and check the named tables, given parents first. Each starts as soon as its parents are written."""
+        spark, names = self.draft.store.spark, list(names)
+        pending = set(names) - self.written
+        shared = [name for name, readers in _SHARED_INPUTS.items() if len(readers & pending) > 1]
+        inputs = load_inputs(self._source, self._load_date, shared)
+        with ThreadPoolExecutor(len(shared) + 2 * len(WAREHOUSE)) as pool:
+            jobs = [submit(pool, spark, inputs.get, name) for name in shared]
+            writes: dict[str, Future] = {}
+            for table in (WAREHOUSE[name] for name in names):
+                parents = [writes[parent] for parent in _parents(table) & writes.keys()]
+                writes[table.name] = submit(pool, spark, self._write_table, table, inputs, parents)
+                jobs.append(submit(pool, spark, self._check_table, table, [*parents, writes[table.name]]))
+            for job in jobs:
+                job.result()
+
+    def publish(self, **note) -> Snapshot:
+        """Publish all written tables, or only the violations if there are any."""
+        if self._violations:
+            refusal = Draft(self.draft.base)
+            refusal.replace(WAREHOUSE_VIOLATIONS, merge.union_all(self._violations))
+            raise WarehouseRejected(refusal.publish(job="rejected", load_date=self._load_date.isoformat()))
+        self.draft.reset(WAREHOUSE_VIOLATIONS)
+        return self.draft.publish(job="load", load_date=self._load_date.isoformat(), **note)
+
+    def _write_table(self, table: Table, inputs: Tables, parents: list[Future]) -> None:
+        if table.name in self.written:
+            return
+        used_keys = highest_key(table, self.draft)
+        for parent in parents:
+            parent.result()
+        rows = new_rows(table, inputs, self.draft, used_keys)
+        if table is BRIDGE_TICKET_SERVICE:
+            self.draft.reset(REJECTED_LINKS)
+            self.draft.append_split(rows, rows.ticket_loaded, table, REJECTED_LINKS)
+            self.draft.save_progress(self._job, table.name, REJECTED_LINKS.name)
+        else:
+            self.draft.append(table, rows)
+            self.draft.save_progress(self._job, table.name)
+        self.written.add(table.name)
+
+    def _check_table(self, table: Table, writes: list[Future]) -> None:
+        """Check a table's new rows. Stored rows passed when they were published, and cannot share a new key."""
+        for write in writes:
+            write.result()
+        added = self.draft.appended_since(self.draft.base, table.name)
+        found = constraints.table_violations(added, table, self.draft)
+        if self._strict and table is FACT_FLIGHT_PERFORMANCE:
+            found = found.unionByName(_oversized_flights(added))
+        if self._strict and table is BRIDGE_TICKET_SERVICE:
+            found = found.unionByName(_unloaded_tickets(self.draft[REJECTED_LINKS.name]))
+        if found.count():
+            self._violations.append(found)
+
+
+def _oversized_flights(flights: DataFrame) -> DataFrame:
+    faults = flights.withColumns(
+        {"scheduled_date": key_date("time_id"), "faults": F.expr(constraints.broken_rules(STRICT_MEASURES))}
+    )
+    broken = constraints.explode_faults(faults)
+    return constraints.as_violations(broken, FACT_FLIGHT_PERFORMANCE, key_text(FLIGHT_KEY), F.lit(None))
+
+
+def _unloaded_tickets(links: DataFrame) -> DataFrame:
+    broken = links.selectExpr("*", "'missing_parent' AS rule_kind", "'ticket_not_loaded' AS rule_name")
+    link_key = key_text(["ticket_number", "service_code"])
+    return constraints.as_violations(broken, BRIDGE_TICKET_SERVICE, link_key, links.ticket_number)
+
+
+def load_warehouse(
+    source: Tables,
+    store: TableStore,
+    load_date: date,
+    names: Iterable[str] = WAREHOUSE,
+    strict: bool = False,
+    **note,
+) -> Snapshot:
+    """Add the source's unseen rows to the warehouse in ``store``, creating it if need be."""
+    load = WarehouseLoad(source, store, load_date, strict)
+    load.write(names)
+    return load.publish(**note)

@@ -1,0 +1,264 @@
+"""The warehouse loads, run over a data folder into scratch stores.
+
+A first load reads the stored tables. A refresh reads them with the feed's valid lines laid over them. Results are
+read back from the written tables, with generated keys resolved to the codes that they point to.
+"""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.measures import total
+from skyledger.model import OPERATIONAL, WAREHOUSE, Tables
+from skyledger.model.warehouse import DIMENSIONS, FACT_FLIGHT_PERFORMANCE, PASSENGER_HISTORY
+from skyledger.operators.merge import union_all, with_change_kind
+from skyledger.operators.skew import hot_keys, salted_join
+from skyledger.operators.snowflake import with_attributes
+from skyledger.plans import passenger_history as history
+from skyledger.plans import warehouse_load
+from skyledger.plans.restatement import RESTATED_COLUMNS, restate_flight_fact
+from skyledger.plans.warehouse_load import WAREHOUSE_VIOLATIONS, WarehouseLoad, WarehouseRejected, with_ancestors
+from skyledger.reports.control_totals import control_totals, row_counts
+from skyledger.sources.feed import merged_tables, read_feed
+from skyledger.sources.scratch import materialize, scratch_folder
+from skyledger.sources.store import Snapshot, TableStore
+from skyledger.sources.tables import STORED_AS_OF, empty_frame, stored_tables
+
+
+def _new_store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, scratch_folder(spark, "warehouse"))
+
+
+def first_load(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
+    """A new warehouse with the named tables and their ancestors loaded from the stored tables."""
+    source = stored_tables(spark, data_dir)
+    return warehouse_load.load_warehouse(source, _new_store(spark), STORED_AS_OF, with_ancestors(*names))
+
+
+def _merged_source(spark: SparkSession, data_dir: str) -> tuple[Tables, date]:
+    """The merged tables, and the date of the last delivery in them."""
+    feed = read_feed(spark, data_dir)
+    last_delivery = feed.where(feed.table_name.isin(*OPERATIONAL)).agg(F.max("delivery_date")).first()[0]
+    return merged_tables(stored_tables(spark, data_dir), feed), last_delivery or STORED_AS_OF
+
+
+def _load_and_refresh(spark: SparkSession, data_dir: str, name: str) -> tuple[Snapshot, Snapshot]:
+    first = first_load(spark, data_dir, name)
+    source, load_date = _merged_source(spark, data_dir)
+    return first, warehouse_load.load_warehouse(source, first.store, load_date, with_ancestors(name))
+
+
+def _with_load_no(first: Snapshot, second: Snapshot, name: str) -> DataFrame:
+    loads = enumerate([first[name], second.appended_since(first, name)], start=1)
+    return union_all(rows.withColumn("load_no", F.lit(number)) for number, rows in loads)
+
+
+def _with_flight_codes(facts: DataFrame, warehouse: Tables) -> DataFrame:
+    facts = with_attributes(facts, warehouse, "dim_route", "route_code")
+    facts = with_attributes(facts, warehouse, "dim_airline", "iata_code AS airline_code")
+    return with_attributes(facts, warehouse, "dim_aircraft", "tail_number")
+
+
+def _with_passenger(facts: DataFrame, warehouse: Tables, columns: Iterable[str] = ("passport_number",)) -> DataFrame:
+    passengers = warehouse["dim_passenger"].select("passenger_key", *columns)
+    return salted_join(facts, passengers, "passenger_key", hot_keys(facts, "passenger_key"), "ticket_number")
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole warehouse, and return each written table's row count and amount."""
+    return control_totals(first_load(spark, data_dir, *WAREHOUSE), WAREHOUSE)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, refresh it, refresh it again from the same source, and count what each run added."""
+    first = first_load(spark, data_dir, *WAREHOUSE)
+    source, load_date = _merged_source(spark, data_dir)
+    second = warehouse_load.load_warehouse(source, first.store, load_date)
+    third = warehouse_load.load_warehouse(source, first.store, load_date)
+    return (
+        row_counts(first, WAREHOUSE)
+        .withColumnRenamed("row_count", "rows_first_load")
+        .join(row_counts(second, WAREHOUSE).withColumnRenamed("row_count", "rows_refreshed"), "table_name")
+        .join(row_counts(third, WAREHOUSE), "table_name")
+        .selectExpr(
+            "table_name",
+            "rows_first_load",
+            "rows_refreshed - rows_first_load AS rows_added",
+            "row_count - rows_refreshed AS rows_added_again",
+            "row_count",
+        )
+    )
+
+
+def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a recovery: abandon a load after the sales fact, restart it from disk, and total the facts by day."""
+    source, store = stored_tables(spark, data_dir), _new_store(spark)
+    WarehouseLoad(source, store, STORED_AS_OF).write([*DIMENSIONS, "fact_ticket_sales"])
+    warehouse = warehouse_load.load_warehouse(source, TableStore(spark, store.root), STORED_AS_OF)
+
+    amounts = {"dim_time": 0, "fact_flight_performance": 0, "fact_ticket_sales": "price"}
+    amounts["fact_ticket_service"] = "price_paid"
+    rows = union_all(
+        warehouse[name].selectExpr("time_id", f"'{name}' AS origin", f"{amount} AS amount")
+        for name, amount in amounts.items()
+    )
+    is_ticket, is_service = rows.origin == "fact_ticket_sales", rows.origin == "fact_ticket_service"
+    return rows.groupBy("time_id").agg(
+        F.count_if(rows.origin == "fact_flight_performance").alias("flights"),
+        F.count_if(is_ticket).alias("tickets"),
+        F.count_if(is_service).alias("service_rows"),
+        total("amount", is_ticket).alias("ticket_amount"),
+        total("amount", is_service).alias("service_amount"),
+    )
+
+
+def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a strict load and list what keeps it from being published. No rows means that it was published."""
+    source = stored_tables(spark, data_dir)
+    try:
+        published = warehouse_load.load_warehouse(source, _new_store(spark), STORED_AS_OF, strict=True)
+        violations = published[WAREHOUSE_VIOLATIONS.name]
+    except WarehouseRejected as rejection:
+        violations = rejection.violations
+    return violations.select("table_name", "rule_name", "row_key")
+
+
+def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and refresh the country, city and airport dimensions, and list their members with their parents."""
+    first, second = _load_and_refresh(spark, data_dir, "dim_airport")
+
+    def members(level: str, parent: str | None = None) -> DataFrame:
+        table = WAREHOUSE[f"dim_{level}"]
+        rows = _with_load_no(first, second, table.name).selectExpr(
+            f"'{level}' AS level",
+            f"{table.key[0]} AS code",
+            f"{table.generated_key} AS member_key",
+            f"{level}_name AS name",
+            f"{parent}_key" if parent else "string(NULL) AS parent_code",
+            "load_no",
+        )
+        return with_attributes(rows, second, f"dim_{parent}", f"{parent}_code AS parent_code") if parent else rows
+
+    levels = [members("country"), members("city", "country"), members("airport", "city")]
+    return union_all(rows.select("level", "code", "member_key", "name", "parent_code", "load_no") for rows in levels)
+
+
+def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and refresh the route dimension, which points to the airport dimension twice."""
+    first, second = _load_and_refresh(spark, data_dir, "dim_route")
+    routes = _with_load_no(first, second, "dim_route")
+    for end in ("origin_airport", "destination_airport"):
+        routes = with_attributes(routes, second, "dim_airport", f"iata_code AS {end}", key=f"{end}_key")
+    return routes.select("route_key", "route_code", "origin_airport", "destination_airport", "distance_km", "load_no")
+
+
+def dim_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and refresh the airline dimension with each airline's home country."""
+    first, second = _load_and_refresh(spark, data_dir, "dim_airline")
+    airlines = _with_load_no(first, second, "dim_airline")
+    return with_attributes(airlines, second, "dim_country", "country_code", "country_name").select(
+        "airline_key", "iata_code", "airline_name", "country_code", "country_name", "load_no"
+    )
+
+
+def dim_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and refresh the aircraft dimension."""
+    return _with_load_no(*_load_and_refresh(spark, data_dir, "dim_aircraft"), "dim_aircraft")
+
+
+def dim_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and refresh the dimension of add-on services."""
+    return _with_load_no(*_load_and_refresh(spark, data_dir, "dim_service"), "dim_service")
+
+
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and refresh the calendar, which has one row per date with a flight."""
+    _, refreshed = _load_and_refresh(spark, data_dir, "dim_time")
+    return refreshed["dim_time"]
+
+
+def dim_passenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the passenger dimension, then add a version for each e-mail that a delivery first shows on a passport."""
+    first = first_load(spark, data_dir, "dim_passenger")
+    _, last_delivery = _merged_source(spark, data_dir)
+    backlog = {"dated_passenger": history.first_sightings(history.delivered_sightings(read_feed(spark, data_dir)))}
+    return warehouse_load.load_warehouse(backlog, first.store, last_delivery, ["dim_passenger"])["dim_passenger"]
+
+
+def passenger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a full passenger history in which a new e-mail closes the previous version."""
+    store, passengers = _new_store(spark), stored_tables(spark, data_dir)["passenger"]
+    history.load_passenger_history(store, history.sightings_on(passengers, STORED_AS_OF))
+    delivered = materialize(history.delivered_sightings(read_feed(spark, data_dir)))
+    return history.load_passenger_history(store, delivered)[PASSENGER_HISTORY.name]
+
+
+def booking_passenger_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach to every booking, stored or delivered, the passenger version that was valid when it was made."""
+    stored, feed = stored_tables(spark, data_dir), read_feed(spark, data_dir)
+    sightings = history.sightings_on(stored["passenger"], STORED_AS_OF).union(history.delivered_sightings(feed))
+    versions = history.history_changes(empty_frame(spark, PASSENGER_HISTORY.schema), sightings)
+    return history.bookings_with_version(merged_tables(stored, feed)["booking"], versions)
+
+
+def fact_ticket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales fact: one row per ticket, with five dimension keys and its booking's payment fields."""
+    warehouse = first_load(spark, data_dir, "fact_ticket_sales")
+    return _with_flight_codes(_with_passenger(warehouse["fact_ticket_sales"], warehouse), warehouse).select(
+        *("ticket_sales_id", "ticket_number", "time_id", "passport_number", "route_code", "airline_code"),
+        *("tail_number", "flight_number", "booking_ref", "cabin_class", "price", "baggage_kg", "ticket_status"),
+        *("payment_method", "payment_status"),
+    )
+
+
+def fact_flight_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the flight fact: one row per flight, with its status, delay, live tickets and revenue."""
+    warehouse = first_load(spark, data_dir, "fact_flight_performance")
+    return _with_flight_codes(warehouse["fact_flight_performance"], warehouse).select(
+        "flight_perf_id", "flight_number", "time_id", "route_code", "airline_code", "tail_number", *RESTATED_COLUMNS
+    )
+
+
+def bridge_ticket_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bridge between sold tickets and services, setting aside links whose ticket was not loaded."""
+    warehouse = first_load(spark, data_dir, "bridge_ticket_service")
+    links = with_attributes(warehouse["bridge_ticket_service"], warehouse, "dim_service", "service_code")
+    return links.select("ticket_number", "service_code", "quantity", "price_paid")
+
+
+def fact_ticket_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and refresh the service fact, which dates each bridged purchase and links its passenger."""
+    first, second = _load_and_refresh(spark, data_dir, "fact_ticket_service")
+    purchases = _with_passenger(_with_load_no(first, second, "fact_ticket_service"), second)
+    return with_attributes(purchases, second, "dim_service", "service_code").select(
+        *("ticket_service_id", "ticket_number", "service_code", "time_id", "passport_number"),
+        *("quantity", "price_paid", "load_no"),
+    )
+
+
+def ticket_sales_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales facts that a refresh appends: new tickets, and old ones whose parents have since arrived."""
+    first, second = _load_and_refresh(spark, data_dir, "fact_ticket_sales")
+    added = _with_passenger(second.appended_since(first, "fact_ticket_sales"), second, ["passport_number", "email"])
+    stored = stored_tables(spark, data_dir)["ticket"].selectExpr("ticket_number", "true AS was_stored")
+    return (
+        with_attributes(added, second, "dim_route", "route_code")
+        .join(stored, "ticket_number", "left")
+        .fillna({"was_stored": False})
+        .select(
+            *("ticket_sales_id", "ticket_number", "time_id", "passport_number", "email", "route_code"),
+            *("price", "ticket_status", "was_stored"),
+        )
+    )
+
+
+def restate_flight_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge later sales, cancellations and status changes into the flight fact, and say how each row changed."""
+    fact = FACT_FLIGHT_PERFORMANCE
+    first = first_load(spark, data_dir, fact.name)
+    source, load_date = _merged_source(spark, data_dir)
+    restated = restate_flight_fact(source, first.store, load_date)
+    compared = with_change_kind(restated[fact.name], first[fact.name], fact.key, RESTATED_COLUMNS)
+    return compared.select(*fact.key, *RESTATED_COLUMNS, "change_kind")

@@ -1,0 +1,41 @@
+"""The warehouse as views over the operational tables, for running a warehouse report without a load."""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.model import WAREHOUSE, Tables
+from skyledger.operators.merge import with_defaults
+from skyledger.operators.snowflake import with_key
+from skyledger.plans.warehouse_load import BUILDERS, load_inputs
+from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import LazyTables
+
+
+def warehouse_view(source: Tables, load_date: date, materialized: Collection[str] = ()) -> Tables:
+    """The rows that a load into an empty warehouse would give, with natural keys standing in for generated ones.
+
+    The views come from the load's own builders, so a report gives the same answer on either. Nothing is written,
+    except that the tables named in ``materialized`` are computed once for reports that read them several times.
+    """
+    inputs = load_inputs(source, load_date)
+
+    def define(name: str) -> DataFrame:
+        table = WAREHOUSE[name]
+        if name == "fact_ticket_service":
+            # Before any refresh a ticket's source booking is the one in its sales fact, which saves three joins.
+            sold = view["fact_ticket_sales"].select("ticket_number", "time_id", "passenger_key")
+            rows = with_key(source["ticket_service"], view, "dim_service", "service_code").join(sold, "ticket_number")
+        elif name == "bridge_ticket_service":
+            rows = BUILDERS[name](inputs, view).where("ticket_loaded")
+        else:
+            rows = BUILDERS[name](inputs, view)
+        if table.generated_key:
+            rows = rows.withColumn(table.generated_key, F.col(table.key[0]))
+        rows = with_defaults(rows, table).select(table.columns)
+        return materialize(rows) if name in materialized else rows
+
+    view = LazyTables(WAREHOUSE, define)
+    return view
