@@ -56,7 +56,7 @@ def fare_quantiles(tables: Tables, percents: tuple[int, ...] = (10, 50, 90, 99))
 
 
 def frequent_bookers(tables: Tables, min_share: float = 0.002) -> DataFrame:
-    """The passports estimated to hold at least ``min_share`` of all bookings, in one scan and with no shuffle of rows."""
+    """The passports estimated to hold at least ``min_share`` of all bookings, without shuffling any."""
     partial = (
         tables["booking"]
         .select("passenger_passport", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group"))

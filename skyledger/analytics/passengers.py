@@ -39,7 +39,9 @@ def passenger_rolling_spend(tables: Tables) -> DataFrame:
         "1 AS bookings_365d",
         "total_amount AS spend",
     )
-    totals = sum_covering(paid.select(*account, "booking_ref", "at"), counts_for_a_year, account, ["bookings_365d", "spend"])
+    totals = sum_covering(
+        paid.select(*account, "booking_ref", "at"), counts_for_a_year, account, ["bookings_365d", "spend"]
+    )
     return totals.select("booking_ref", *account, "bookings_365d", as_total("spend").alias("spend_365d"))
 
 

@@ -1,4 +1,4 @@
-"""SQL expressions that take a CSV record apart, type its fields, and put one together again.
+"""SQL expressions that take a CSV record apart and type its fields.
 
 Spark's own CSV typing is too forgiving for a load that must refuse bad files: it repairs stray quotes, trims
 numbers, accepts partial dates and cannot tell ``""`` from an empty field. These expressions accept exactly:
@@ -46,17 +46,3 @@ def typed(text: str, field: Field) -> str:
         value = f"rtrim({text})" if field.kind == "char" else text
         return f"IF(length({value}) <= {field.max_length}, {value}, NULL)"
     return f"IF({text} RLIKE r'^{SPELLINGS[field.kind]}\\z', try_cast({text} AS {field.sql_type}), NULL)"
-
-
-def formatted(field: Field) -> str:
-    """The column as a CSV field that ``unquote`` and ``typed`` turn back into the same value."""
-    name = field.name
-    if field.is_text:
-        quoted = f"""concat('"', replace({name}, '"', '""'), '"')"""
-        text = f"""IF({name} RLIKE r'^\\z|[",\\r\\n]', {quoted}, {name})"""
-    elif field.kind == "timestamp":
-        utc_clock = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-        text = f"concat(string({utc_clock}), '+00')"
-    else:
-        text = f"string({name})"
-    return f"coalesce({text}, '')"

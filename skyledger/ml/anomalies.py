@@ -44,7 +44,9 @@ def _booking_facts(tables: Tables) -> DataFrame:
     )
     flights = tables["flight"].select(*FLIGHT_KEY, "route_code", "departure_time")
     bookings = tables["booking"].join(tickets, "booking_ref", "left").join(flights, FLIGHT_KEY, "left")
-    return bookings.withColumns({"fare": F.expr("ln(double(total_amount) / tickets)"), "booked_on": utc_date("booked_at")})
+    return bookings.withColumns(
+        {"fare": F.expr("ln(double(total_amount) / tickets)"), "booked_on": utc_date("booked_at")}
+    )
 
 
 def _fare_profile(name: str) -> Column:
@@ -72,14 +74,17 @@ def score_bookings(tables: Tables) -> DataFrame:
     norms = [bookings.groupBy("route_code", "is_premium").agg(_fare_profile("route")), _suspicious_days(bookings)]
     routes, days = for_each(bookings.sparkSession, materialize, norms)
     births = tables["passenger"].selectExpr("passport_number AS passenger_passport", "date_of_birth")
-    accounts = bookings.groupBy("passenger_passport").agg(_fare_profile("account")).join(births, "passenger_passport", "left")
+    account = "passenger_passport"
+    accounts = bookings.groupBy(account).agg(_fare_profile("account")).join(births, account, "left")
 
-    compared = bookings.join(routes, ["route_code", "is_premium"], "left").join(days, ["passenger_passport", "booked_on"], "left")
-    compared = salted_join(compared, accounts, "passenger_passport", hot_keys(bookings, "passenger_passport"), "booking_ref")
+    compared = bookings.join(routes, ["route_code", "is_premium"], "left").join(days, [account, "booked_on"], "left")
+    compared = salted_join(compared, accounts, account, hot_keys(bookings, account), spread_by="booking_ref")
     shown = ["booking_ref", "passenger_passport", "booked_at", "total_amount"]
-    signs = materialize(compared.selectExpr(*shown, *(f"({test}) IS TRUE AS {name}" for name, test in WARNING_SIGNS.items())))
+    tests = [f"({test}) IS TRUE AS {name}" for name, test in WARNING_SIGNS.items()]
+    signs = materialize(compared.selectExpr(*shown, *tests))
 
-    weights = signs.selectExpr(*(f"ln((count(*) + 2) / (count_if({name}) + 1)) AS {name}" for name in WARNING_SIGNS)).first()
+    rarities = [f"ln((count(*) + 2) / (count_if({name}) + 1)) AS {name}" for name in WARNING_SIGNS]
+    weights = signs.selectExpr(*rarities).first()
     score = " + ".join(f"IF({name}, {weights[name]}D, 0D)" for name in WARNING_SIGNS)
     reasons = ", ".join(f"IF({name}, '{name}', NULL)" for name in WARNING_SIGNS)
     return signs.selectExpr(*shown, f"{score} AS anomaly_score", f"concat_ws(',', {reasons}) AS reasons")

@@ -107,7 +107,9 @@ def forecast_demand(tables: Tables, model_dir: str, period: Period = Period()) -
         estimator=LinearRegression(solver="normal", regParam=1e-2),
     )
     sales = live_tickets(tables).groupBy(FLIGHT_KEY)
-    sales = sales.agg(F.count_if(lead_days() >= EARLY_SALES_DAYS).alias("early_tickets"), F.count("*").alias("final_tickets"))
+    sales = sales.agg(
+        F.count_if(lead_days() >= EARLY_SALES_DAYS).alias("early_tickets"), F.count("*").alias("final_tickets")
+    )
     flights = (
         tables["flight"]
         .where(is_operated())

@@ -56,7 +56,11 @@ def recommend_services(tables: Tables, period: Period = Period(), per_passenger:
     scored = NaiveBayes().fit(vectorizer.transform(held_out)).transform(vectorizer.transform(baskets))
 
     scores = F.concat(vector_to_array(scored.probability), F.array_repeat(F.lit(0.0), len(never_sold)))
-    ranked = F.sort_array(F.arrays_zip(scores.alias("score"), F.lit(sold + never_sold).alias("service_code")), asc=False)
+    ranked = F.sort_array(
+        F.arrays_zip(scores.alias("score"), F.lit(sold + never_sold).alias("service_code")), asc=False
+    )
     unbought = F.filter(ranked, lambda offer: ~F.array_contains("basket", offer.service_code))
-    best = scored.select("passenger_passport", F.posexplode(F.slice(unbought, 1, per_passenger)).alias("place", "offer"))
+    best = scored.select(
+        "passenger_passport", F.posexplode(F.slice(unbought, 1, per_passenger)).alias("place", "offer")
+    )
     return best.selectExpr("passenger_passport", "place + 1 AS rec_rank", "offer.service_code", "offer.score")

@@ -34,23 +34,23 @@ def booking_habits(tables: Tables) -> DataFrame:
     return habits.join(tables["passenger"], "passport_number", "left_semi")
 
 
-def _with_points(habits: DataFrame) -> DataFrame:
-    """Add ``point``: the habits' logarithms at mean 0 and variance 1, so that agencies do not dwarf everyone."""
+def _with_segments(habits: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Cluster each ``point``: the habits' logarithms at mean 0 and variance 1, so that agencies dwarf nobody."""
     logs = [F.log1p(name) for name in HABITS]
     moments = habits.select(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments, strict=True)]
-    return habits.withColumn("point", F.array(scaled))
+    scaled = [
+        (value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments, strict=True)
+    ]
+    points = habits.withColumn("point", F.array(scaled))
+    if not any(spread for _, spread in moments):
+        return points.withColumn("segment", F.lit(0))
+    points = points.withColumn("features", array_to_vector(points.point))
+    return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment").fit(points).transform(points)
 
 
 def segment_passengers(tables: Tables, store: TableStore, segments: int = 6, seed: int = 1) -> DataFrame:
     """Give every passenger a k-means ``segment``, and publish the segments' centres and sizes."""
-    points = _with_points(materialize(booking_habits(tables)))
-    if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        points = points.withColumn("features", array_to_vector(points.point))
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment").fit(points)
-        assigned = model.transform(points)
+    assigned = _with_segments(materialize(booking_habits(tables)), segments, seed)
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("passengers"),
         F.array(*(F.avg(assigned.point[axis]) for axis in range(len(HABITS)))).alias("centre"),

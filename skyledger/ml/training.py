@@ -48,7 +48,8 @@ class Predictor:
 
     def train(self, rows: DataFrame, model_dir: str) -> None:
         """Fit on ``rows`` and save the model in a folder that must not exist yet."""
-        examples = rows.withColumns(self._inputs).select(*self._inputs, self.label.cast("double").alias("label")).persist()
+        label = self.label.cast("double").alias("label")
+        examples = rows.withColumns(self._inputs).select(*self._inputs, label).persist()
         try:
             if not examples.count():
                 raise ValueError("there are no rows to train on")

@@ -108,7 +108,9 @@ def _next_onward_departures(flights: DataFrame) -> DataFrame:
 def hub_connections(tables: Tables) -> DataFrame:
     """Per arriving flight: the departures 45 to 240 minutes later that do not fly back, and the shortest wait."""
     flights = routed_flights(tables).where(is_operated())
-    flights = flights.withColumns({"departs": F.unix_micros("departure_time"), "arrives": F.unix_micros("arrival_time")})
+    flights = flights.withColumns(
+        {"departs": F.unix_micros("departure_time"), "arrives": F.unix_micros("arrival_time")}
+    )
     return (
         _connection_counts(flights)
         .join(_next_onward_departures(flights), FLIGHT_KEY)

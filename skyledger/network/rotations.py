@@ -43,10 +43,12 @@ def delay_chains(tables: Tables) -> DataFrame:
 
     A delay is knocked on when the aircraft's previous flight landed too late to turn round in time.
     """
-    flights = tables["flight"].where(is_operated()).select("tail_number", *FLYING_ORDER, "arrival_time", "delay_minutes")
+    operated = tables["flight"].where(is_operated())
+    flights = operated.select("tail_number", *FLYING_ORDER, "arrival_time", "delay_minutes")
     previous_delay = F.col("previous.delay_minutes").cast("bigint")
     needed = (previous_delay + MIN_TURNAROUND_MINUTES) * MINUTE_MICROS
-    knocked_on = is_delayed() & (previous_delay > 0) & (needed > micros_between("previous.arrival_time", "departure_time"))
+    scheduled = micros_between("previous.arrival_time", "departure_time")
+    knocked_on = is_delayed() & (previous_delay > 0) & (needed > scheduled)
     chained = (
         ordered_groups(flights, ["tail_number"], FLYING_ORDER)
         .with_previous("previous", F.struct("arrival_time", "delay_minutes"))

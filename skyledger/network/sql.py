@@ -58,7 +58,8 @@ AIRPORT_HOURLY_TRAFFIC = f"""
 WITH {LIVE_TICKETS},
 zone AS (
     SELECT name FROM pg_timezone_names()
-    WHERE name NOT LIKE 'SystemV/%' AND (length(name) <> 3 OR name SIMILAR TO 'CET|EET|EST|GMT|HST|MET|MST|PRC|RO.|UCT|UTC|WET')
+    WHERE name NOT LIKE 'SystemV/%'
+        AND (length(name) <> 3 OR name SIMILAR TO 'CET|EET|EST|GMT|HST|MET|MST|PRC|RO.|UCT|UTC|WET')
 ),
 movement AS (
     SELECT tickets_sold, unnest([origin_airport, destination_airport]) AS iata_code,

@@ -62,7 +62,8 @@ def passenger_journeys(tables: Tables) -> DataFrame:
 
     A leg continues the one before it if it leaves from where that landed, within six hours, and does not fly back.
     """
-    legs = live_tickets(tables).select("passenger_passport", *FLIGHT_KEY).distinct().join(routed_flights(tables), FLIGHT_KEY)
+    boarded = live_tickets(tables).select("passenger_passport", *FLIGHT_KEY).distinct()
+    legs = boarded.join(routed_flights(tables), FLIGHT_KEY)
     leg = ["origin_airport", "destination_airport", "arrival_time"]
     connects = (
         (F.col("origin_airport") == F.col("previous.destination_airport"))
@@ -87,7 +88,9 @@ def passenger_journeys(tables: Tables) -> DataFrame:
 def airport_importance(tables: Tables) -> DataFrame:
     """Each airport's live tickets out and in, and its PageRank over routes weighted by those tickets."""
     routes = sales_per_route(tables)
-    links = materialize(routes.selectExpr("origin_airport AS source", "destination_airport AS target", "tickets_sold AS weight"))
+    links = materialize(
+        routes.selectExpr("origin_airport AS source", "destination_airport AS target", "tickets_sold AS weight")
+    )
     ends = links.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, arriving)")
     tickets = ends.groupBy("node").agg(F.sum("leaving").alias("tickets_out"), F.sum("arriving").alias("tickets_in"))
     return tickets.join(page_rank(links), "node").withColumnRenamed("node", "airport_code")

@@ -43,7 +43,7 @@ def as_violations(rows: DataFrame, table: Table, row_key: Column, detail: Column
     )
 
 
-def _labelled(rows: DataFrame, kind: str, name: str) -> DataFrame:
+def labelled(rows: DataFrame, kind: str, name: str) -> DataFrame:
     return rows.selectExpr("*", f"'{kind}' AS rule_kind", f"'{name}' AS rule_name")
 
 
@@ -60,7 +60,7 @@ def rule_violations(rows: DataFrame, table: Table, rules: Iterable[Rule], per: S
 def repeated_keys(rows: DataFrame, table: Table, key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Values of ``key`` that several rows hold within one ``per`` group. The detail says how many."""
     repeats = rows.dropna(subset=list(key)).groupBy(*per, *key).count().where("count > 1")
-    return as_violations(_labelled(repeats, "repeated_key", key[0]), table, key_text(key), F.col("count"), per)
+    return as_violations(labelled(repeats, "repeated_key", key[0]), table, key_text(key), F.col("count"), per)
 
 
 def missing_parents(
@@ -69,15 +69,15 @@ def missing_parents(
     link: ForeignKey,
     parent: DataFrame,
     per: Sequence[str] = (),
-    condition: Column | None = None,
+    condition: str = "true",
 ) -> DataFrame:
     """Rows whose non-null foreign key matches no parent that meets ``condition``. The detail is the value sought."""
     pairs = zip(link.columns, link.parent_columns, strict=True)
-    matches = F.expr(" AND ".join(f"child.{column} = parent.{parent_column}" for column, parent_column in pairs))
+    matches = " AND ".join(f"child.{column} = parent.{parent_column}" for column, parent_column in pairs)
     children = rows.dropna(subset=list(link.columns)).alias("child")
-    orphans = children.join(parent.alias("parent"), matches if condition is None else matches & condition, "left_anti")
-    labelled = _labelled(orphans, "missing_parent", link.columns[0])
-    return as_violations(labelled, table, key_text(table.key), key_text(link.columns), per)
+    orphans = children.join(parent.alias("parent"), F.expr(f"{matches} AND {condition}"), "left_anti")
+    orphans = labelled(orphans, "missing_parent", link.columns[0])
+    return as_violations(orphans, table, key_text(table.key), key_text(link.columns), per)
 
 
 def table_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:

@@ -30,7 +30,9 @@ def sales_per_route(tables: Tables) -> DataFrame:
 def flights_with_sales(flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add ``tickets_sold`` and ``total_revenue``. A flight without live tickets stays, with zeros."""
     totals = flights.join(sales_per_flight(tickets), FLIGHT_KEY, "left")
-    return totals.withColumns({"tickets_sold": F.zeroifnull("tickets_sold"), "total_revenue": as_total("total_revenue")})
+    return totals.withColumns(
+        {"tickets_sold": F.zeroifnull("tickets_sold"), "total_revenue": as_total("total_revenue")}
+    )
 
 
 def routed_flights(tables: Tables) -> DataFrame:

@@ -1,52 +1,59 @@
-"""What each dimension should hold, given the source and the dimensions loaded before it.
+"""Each dimension's new rows, given the source and the dimensions loaded before it.
 
-These functions only describe rows. The load keeps those whose key is unseen and gives them generated keys. Parents
+``only_new`` drops the rows whose key the table already has; the load adds the generated keys afterwards. Parents
 are looked up with inner joins, so a row whose parent is missing waits for a later load.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions.dates import calendar_attributes
 from skyledger.model import Tables
 from skyledger.operators.snowflake import with_key
 
+OnlyNew = Callable[[DataFrame], DataFrame]
+
 
-def dim_country(source: Tables, warehouse: Tables) -> DataFrame:
-    return source["country"]
+def dim_country(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    return only_new(source["country"])
 
 
-def dim_city(source: Tables, warehouse: Tables) -> DataFrame:
-    return with_key(source["city"], warehouse, "dim_country", "country_code")
+def dim_city(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    return with_key(only_new(source["city"]), warehouse, "dim_country", "country_code")
 
 
-def dim_airport(source: Tables, warehouse: Tables) -> DataFrame:
-    return with_key(source["airport"], warehouse, "dim_city", "city_code")
+def dim_airport(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    return with_key(only_new(source["airport"]), warehouse, "dim_city", "city_code")
 
 
-def dim_route(source: Tables, warehouse: Tables) -> DataFrame:
-    routes = with_key(source["route"], warehouse, "dim_airport", "origin_airport", "origin_airport_key")
+def dim_route(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    routes = with_key(only_new(source["route"]), warehouse, "dim_airport", "origin_airport", "origin_airport_key")
     return with_key(routes, warehouse, "dim_airport", "destination_airport", "destination_airport_key")
 
 
-def dim_airline(source: Tables, warehouse: Tables) -> DataFrame:
-    return with_key(source["airline"], warehouse, "dim_country", "country_code")
+def dim_airline(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    return with_key(only_new(source["airline"]), warehouse, "dim_country", "country_code")
 
 
-def dim_aircraft(source: Tables, warehouse: Tables) -> DataFrame:
+def dim_aircraft(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
     """The warehouse does not track first-class seats; the column stays at its default."""
-    return source["aircraft"].drop("first_seats")
+    return only_new(source["aircraft"]).drop("first_seats")
 
 
-def dim_time(source: Tables, warehouse: Tables) -> DataFrame:
+def dim_time(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
     """Only dates that have a flight."""
     dates = source["flight"].selectExpr("scheduled_date AS full_date").distinct()
-    return dates.withColumns(calendar_attributes("full_date"))
+    return only_new(dates.withColumns(calendar_attributes("full_date")))
+
 
+def dim_passenger(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    """The dimension's key is passport and e-mail, so only a new e-mail adds a version. None is ever closed.
 
-def dim_passenger(source: Tables, warehouse: Tables) -> DataFrame:
-    """The dimension's key is passport and e-mail, so only a new e-mail adds a version. None is ever closed."""
-    return source["dated_passenger"]
+    A catch-up brings versions of several dates at once. They are sorted so that later ones get higher keys.
+    """
+    return only_new(source["dated_passenger"]).orderBy("valid_from", "passport_number")
 
 
-def dim_service(source: Tables, warehouse: Tables) -> DataFrame:
-    return source["service"]
+def dim_service(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    return only_new(source["service"])

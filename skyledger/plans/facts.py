@@ -1,5 +1,6 @@
-"""What the facts and the bridge should hold, given the source and the tables loaded before them.
+"""The new rows of the facts and the bridge, given the source and the tables loaded before them.
 
+Known rows are dropped first, so in a refresh the later joins carry only the new ones.
 Facts are dated by their flight's scheduled date. Cancelled tickets and their services are loaded like any others;
 only the flight fact's totals and the reports leave them out.
 """
@@ -11,6 +12,7 @@ from skyledger.functions.dates import date_key
 from skyledger.model import FLIGHT_KEY, Tables
 from skyledger.operators.skew import salted_join
 from skyledger.operators.snowflake import with_key
+from skyledger.plans.dimensions import OnlyNew
 
 
 def _with_flight_keys(flights: DataFrame, warehouse: Tables) -> DataFrame:
@@ -30,26 +32,37 @@ def _with_passenger_key(tickets: DataFrame, source: Tables, warehouse: Tables) -
     return salted_join(tickets, newest, "passenger_passport", source["hot_passport"], spread_by="ticket_number")
 
 
-def fact_ticket_sales(source: Tables, warehouse: Tables) -> DataFrame:
-    tickets = source["booked_ticket"].join(_with_flight_keys(source["flight"], warehouse), FLIGHT_KEY)
-    return _with_passenger_key(tickets, source, warehouse)
+def fact_ticket_sales(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    booked = only_new(source["ticket"]).join(source["booking"], "booking_ref")
+    flown = booked.join(_with_flight_keys(source["flight"], warehouse), FLIGHT_KEY)
+    return _with_passenger_key(flown, source, warehouse)
 
 
-def fact_flight_performance(source: Tables, warehouse: Tables) -> DataFrame:
+def fact_flight_performance(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
     """Every flight whose parents are loaded. Its tickets count whether or not their passenger is known."""
-    return _with_flight_keys(source["flight_with_sales"], warehouse)
+    return only_new(_with_flight_keys(source["flight_with_sales"], warehouse))
 
 
-def bridge_ticket_service(source: Tables, warehouse: Tables) -> DataFrame:
+def bridge_ticket_service(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
     """Purchases of known services. Those without ``ticket_loaded`` must not enter the bridge."""
-    links = with_key(source["ticket_service"], warehouse, "dim_service", "service_code")
+    links = only_new(with_key(source["ticket_service"], warehouse, "dim_service", "service_code"))
     sold = warehouse["fact_ticket_sales"].selectExpr("ticket_number", "true AS ticket_loaded")
     return links.join(sold, "ticket_number", "left")
 
 
-def fact_ticket_service(source: Tables, warehouse: Tables) -> DataFrame:
+def fact_ticket_service(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
     """Bridge rows with the date and passenger that the source has now, which a rebooking may have changed."""
-    tickets = source["booked_ticket"].select("ticket_number", "passenger_passport", *FLIGHT_KEY)
-    links = warehouse["bridge_ticket_service"].join(tickets, "ticket_number")
-    flown = links.join(source["flight"].select(FLIGHT_KEY), FLIGHT_KEY)
+    flown = (
+        only_new(warehouse["bridge_ticket_service"])
+        .join(source["ticket"], "ticket_number")
+        .join(source["booking"], "booking_ref")
+        .join(source["flight"], FLIGHT_KEY)
+    )
     return _with_passenger_key(flown.withColumn("time_id", date_key("scheduled_date")), source, warehouse)
+
+
+def first_fact_ticket_service(source: Tables, warehouse: Tables, only_new: OnlyNew) -> DataFrame:
+    """The same in one join, for as long as every sales fact comes from this very source."""
+    sold = warehouse["fact_ticket_sales"].select("ticket_number", "time_id", "passenger_key")
+    links = only_new(with_key(source["ticket_service"], warehouse, "dim_service", "service_code"))
+    return links.join(sold, "ticket_number")

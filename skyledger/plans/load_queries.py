@@ -74,15 +74,18 @@ def resume_operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each table's size as readers saw it at the stop, and its final size and amount.
     """
     store, inbox = _prepare(spark, data_dir)
-    for draft in BacklogLoad(store, list_deliveries(spark, inbox)).drafts():
+    for delivery in list_deliveries(spark, inbox):
+        (draft,) = BacklogLoad(store, [delivery]).drafts()
         if not draft.note["rejected"]:
             break
         draft.publish()
     at_stop = row_counts(store.latest(), OPERATIONAL).withColumnRenamed("row_count", "rows_at_stop")
 
-    for _ in ("restart", "further start, which finds nothing to do"):
-        load_deliveries(TableStore(spark, store.root), list_deliveries(spark, inbox))
-    return at_stop.join(control_totals(store.latest(), OPERATIONAL), "table_name")
+    restarted = TableStore(spark, store.root)
+    load_deliveries(restarted, list_deliveries(spark, inbox))
+    if load_deliveries(restarted, list_deliveries(spark, inbox)):
+        raise RuntimeError("a further start loaded a delivery again")
+    return at_stop.join(control_totals(restarted.latest(), OPERATIONAL), "table_name")
 
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,9 @@ def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     setup.reset_tables(store, tables.values())
     emptied = store.latest()
 
-    shapes = [(name, "warehouse" if name in WAREHOUSE else "operational", len(emptied[name].columns)) for name in tables]
+    shapes = [
+        (name, "warehouse" if name in WAREHOUSE else "operational", len(emptied[name].columns)) for name in tables
+    ]
     return (
         literal_frame(spark, shapes, "table_name string, layer string, column_count int")
         .join(row_counts(filled, tables).withColumnRenamed("row_count", "rows_before_reset"), "table_name")

@@ -1,6 +1,7 @@
 """Creating, resetting and first filling a store's tables."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from skyledger.model import OPERATIONAL, Table, Tables
 from skyledger.session import for_each
@@ -25,7 +26,9 @@ def append_tables(store: TableStore, tables: Iterable[Table], rows: Tables) -> S
     return draft.publish(job="append")
 
 
-def adopt_stored_tables(store: TableStore, data_dir: str, names: Iterable[str] = OPERATIONAL) -> Snapshot:
+def adopt_stored_tables(
+    store: TableStore, data_dir: str, names: Iterable[str] = OPERATIONAL, as_of: date = STORED_AS_OF
+) -> Snapshot:
     """Start an operational store from a data folder. Only countries and cities, which share a file, are copied."""
     draft, stored = store.draft(), stored_tables(store.spark, data_dir)
 
@@ -36,7 +39,7 @@ def adopt_stored_tables(store: TableStore, data_dir: str, names: Iterable[str] =
             draft.adopt(OPERATIONAL[name], stored_path(data_dir, name))
 
     for_each(store.spark, adopt, names)
-    return draft.publish(job="adopt", load_date=STORED_AS_OF.isoformat())
+    return draft.publish(job="adopt", load_date=as_of.isoformat())
 
 
 def compact_tables(store: TableStore) -> Snapshot:

@@ -7,6 +7,7 @@ rows are checked against the declared constraints, and then all tables are publi
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from skyledger.functions.dates import key_date
 from skyledger.functions.keys import key_text
 from skyledger.model import FLIGHT_KEY, WAREHOUSE, Rule, Table, Tables
 from skyledger.model.table import MONEY, plain_table
-from skyledger.model.warehouse import BRIDGE_TICKET_SERVICE, DIM_PASSENGER, FACT_FLIGHT_PERFORMANCE, FACT_TICKET_SERVICE
+from skyledger.model.warehouse import BRIDGE_TICKET_SERVICE, FACT_FLIGHT_PERFORMANCE, FACT_TICKET_SERVICE
 from skyledger.operators import constraints, merge, sales
 from skyledger.operators.skew import hot_keys
 from skyledger.plans import dimensions, facts
@@ -24,7 +25,7 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Draft, Snapshot, TableStore
 from skyledger.sources.tables import LazyTables
 
-BUILDERS: dict[str, Callable[[Tables, Tables], DataFrame]] = {
+BUILDERS: dict[str, Callable[[Tables, Tables, dimensions.OnlyNew], DataFrame]] = {
     "dim_country": dimensions.dim_country,
     "dim_city": dimensions.dim_city,
     "dim_airport": dimensions.dim_airport,
@@ -39,12 +40,7 @@ BUILDERS: dict[str, Callable[[Tables, Tables], DataFrame]] = {
     "bridge_ticket_service": facts.bridge_ticket_service,
     "fact_ticket_service": facts.fact_ticket_service,
 }
-
-# Derived inputs with the tables that read them. One with several readers in a load is computed only once.
-_SHARED_INPUTS = {
-    "booked_ticket": {"fact_ticket_sales", "fact_flight_performance", "fact_ticket_service"},
-    "hot_passport": {"fact_ticket_sales", "fact_ticket_service"},
-}
+FIRST_BUILDERS = BUILDERS | {"fact_ticket_service": facts.first_fact_ticket_service}
 
 REJECTED_LINKS = plain_table(
     "rejected_service_links", ticket_number="string", service_code="string", quantity="smallint", price_paid=MONEY
@@ -85,10 +81,7 @@ def load_inputs(source: Tables, load_date: date, materialized: Collection[str] =
     """The source tables together with what the builders derive from them. The source may supply any of these."""
     derived = {
         "dated_passenger": lambda: source["passenger"].withColumn("valid_from", F.lit(load_date)),
-        "booked_ticket": lambda: sales.booked_tickets(source).drop(
-            "seat_number", "fare_basis", "booked_at", "total_amount", "currency"
-        ),
-        "flight_with_sales": lambda: sales.flights_with_sales(source["flight"], inputs["booked_ticket"]),
+        "flight_with_sales": lambda: sales.flights_with_sales(source["flight"], sales.booked_tickets(source)),
         "hot_passport": lambda: hot_keys(source["booking"], "passenger_passport"),
     }
 
@@ -97,23 +90,19 @@ def load_inputs(source: Tables, load_date: date, materialized: Collection[str] =
             return source[name]
         return materialize(derived[name]()) if name in materialized else derived[name]()
 
-    inputs = LazyTables([*source, *derived], open_input)
-    return inputs
+    return LazyTables([*source, *derived], open_input)
 
 
 def highest_key(table: Table, warehouse: Snapshot) -> int:
-    if not (table.generated_key and warehouse.files[table.name].folders):
+    if not (table.generated_key and warehouse.has_rows(table.name)):
         return 0
     return warehouse[table.name].agg(F.max(table.generated_key)).first()[0] or 0
 
 
-def new_rows(table: Table, inputs: Tables, warehouse: Tables, keys_above: int) -> DataFrame:
+def new_rows(table: Table, inputs: Tables, warehouse: Draft, keys_above: int) -> DataFrame:
     """The rows that a table should hold but does not yet, with their generated keys."""
-    # The optimizer moves this anti join below the lookups, so they see only the new rows.
-    rows = merge.unseen(BUILDERS[table.name](inputs, warehouse), warehouse[table.name], table.key)
-    if table is DIM_PASSENGER and keys_above:
-        # A refresh may bring versions of several dates at once, and the newest is recognised by its key.
-        rows = rows.orderBy("valid_from", *table.key)
+    build = (BUILDERS if warehouse.base.has_rows("fact_ticket_sales") else FIRST_BUILDERS)[table.name]
+    rows = build(inputs, warehouse, partial(merge.unseen, stored=warehouse[table.name], key=table.key))
     return merge.with_generated_key(rows, table.generated_key, keys_above) if table.generated_key else rows
 
 
@@ -134,19 +123,16 @@ class WarehouseLoad:
 
     def write(self, names: Iterable[str] = WAREHOUSE) -> None:
         """Write and check the named tables, given parents first. Each starts as soon as its parents are written."""
-        spark, names = self.draft.store.spark, list(names)
-        pending = set(names) - self.written
-        shared = [name for name, readers in _SHARED_INPUTS.items() if len(readers & pending) > 1]
-        inputs = load_inputs(self._source, self._load_date, shared)
-        with ThreadPoolExecutor(len(shared) + 2 * len(WAREHOUSE)) as pool:
-            jobs = [submit(pool, spark, inputs.get, name) for name in shared]
+        spark, inputs = self.draft.store.spark, load_inputs(self._source, self._load_date)
+        with ThreadPoolExecutor(2 * len(WAREHOUSE)) as pool:
+            checks: list[Future] = []
             writes: dict[str, Future] = {}
             for table in (WAREHOUSE[name] for name in names):
                 parents = [writes[parent] for parent in _parents(table) & writes.keys()]
                 writes[table.name] = submit(pool, spark, self._write_table, table, inputs, parents)
-                jobs.append(submit(pool, spark, self._check_table, table, [*parents, writes[table.name]]))
-            for job in jobs:
-                job.result()
+                checks.append(submit(pool, spark, self._check_table, table, [*parents, writes[table.name]]))
+            for check in checks:
+                check.result()
 
     def publish(self, **note) -> Snapshot:
         """Publish all written tables, or only the violations if there are any."""
@@ -196,7 +182,7 @@ def _oversized_flights(flights: DataFrame) -> DataFrame:
 
 
 def _unloaded_tickets(links: DataFrame) -> DataFrame:
-    broken = links.selectExpr("*", "'missing_parent' AS rule_kind", "'ticket_not_loaded' AS rule_name")
+    broken = constraints.labelled(links, "missing_parent", "ticket_not_loaded")
     link_key = key_text(["ticket_number", "service_code"])
     return constraints.as_violations(broken, BRIDGE_TICKET_SERVICE, link_key, links.ticket_number)
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.model import WAREHOUSE, Tables
 from skyledger.operators.merge import with_defaults
-from skyledger.operators.snowflake import with_key
-from skyledger.plans.warehouse_load import BUILDERS, load_inputs
+from skyledger.plans.warehouse_load import FIRST_BUILDERS, load_inputs
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import LazyTables
 
@@ -24,14 +23,9 @@ def warehouse_view(source: Tables, load_date: date, materialized: Collection[str
 
     def define(name: str) -> DataFrame:
         table = WAREHOUSE[name]
-        if name == "fact_ticket_service":
-            # Before any refresh a ticket's source booking is the one in its sales fact, which saves three joins.
-            sold = view["fact_ticket_sales"].select("ticket_number", "time_id", "passenger_key")
-            rows = with_key(source["ticket_service"], view, "dim_service", "service_code").join(sold, "ticket_number")
-        elif name == "bridge_ticket_service":
-            rows = BUILDERS[name](inputs, view).where("ticket_loaded")
-        else:
-            rows = BUILDERS[name](inputs, view)
+        rows = FIRST_BUILDERS[name](inputs, view, lambda rows: rows)
+        if name == "bridge_ticket_service":
+            rows = rows.where("ticket_loaded")
         if table.generated_key:
             rows = rows.withColumn(table.generated_key, F.col(table.key[0]))
         rows = with_defaults(rows, table).select(table.columns)

@@ -59,11 +59,13 @@ def parent_waits(stored: Tables, feed: DataFrame, stored_on: date) -> DataFrame:
         new = materialize(unseen(delivered, stored[name], table.key).withColumnRenamed("delivery_date", "arrival_date"))
         return stored[name].withColumn("arrival_date", F.lit(stored_on)).unionByName(new)
 
-    arrivals = dict(zip(TRANSACTION_TABLES, for_each(feed.sparkSession, first_versions, TRANSACTION_TABLES)))
+    versions = for_each(feed.sparkSession, first_versions, TRANSACTION_TABLES)
+    arrivals = dict(zip(TRANSACTION_TABLES, versions, strict=True))
     waits = []
     for child in TRANSACTION_TABLES:
         for link in (link for link in OPERATIONAL[child].foreign_keys if link.parent in arrivals):
-            parents = arrivals[link.parent].select(*link.parent_columns, "arrival_date").toDF(*link.columns, "parent_date")
+            parent_arrivals = arrivals[link.parent].select(*link.parent_columns, "arrival_date")
+            parents = parent_arrivals.toDF(*link.columns, "parent_date")
             children = arrivals[child].groupBy(*link.columns, "arrival_date").count()
             waits.append(
                 children.join(parents, list(link.columns), "left").selectExpr(

@@ -34,7 +34,9 @@ def dropped_tickets(source: Tables, warehouse: Tables) -> DataFrame:
     parents = ("booking", "flight", "passenger", *_FLIGHT_PARENTS)
     reason = F.coalesce(*(F.when(F.isnull(f"has_{parent}"), parent) for parent in parents))
     tickets = source["ticket"].join(bookings, "booking_ref", "left").withColumn("reason", reason)
-    return tickets.where("reason IS NOT NULL").select("ticket_number", "booking_ref", "ticket_status", "price", "reason")
+    return tickets.where("reason IS NOT NULL").select(
+        "ticket_number", "booking_ref", "ticket_status", "price", "reason"
+    )
 
 
 def monthly_reconciliation(source: Tables, warehouse: Tables) -> DataFrame:
@@ -46,7 +48,9 @@ def monthly_reconciliation(source: Tables, warehouse: Tables) -> DataFrame:
         "flight_fact": flights.select(flight_day, "tickets_sold", "total_revenue"),
         "sales_fact": warehouse["fact_ticket_sales"].where(is_live()).select(flight_day, one, "price"),
     }
-    sales = union_all(rows.toDF("day", "tickets", "revenue").withColumn("layer", F.lit(name)) for name, rows in layers.items())
+    sales = union_all(
+        rows.toDF("day", "tickets", "revenue").withColumn("layer", F.lit(name)) for name, rows in layers.items()
+    )
     totals = []
     for name in layers:
         totals.append(F.sum(F.when(sales.layer == name, sales.tickets).otherwise(0)).alias(f"{name}_tickets"))

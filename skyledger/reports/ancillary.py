@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import as_total, is_live, mean_amount, ratio, total
 from skyledger.model import Tables
-from skyledger.operators.snowflake import with_attributes
-from skyledger.reports.revenue import live_sales, with_airline_code, with_flight_month
+from skyledger.operators.snowflake import live_sales, with_airline_code, with_attributes, with_flight_month
 
 
 def ancillary_revenue(warehouse: Tables) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_delayed, is_operated, ratio
 from skyledger.model import Tables
-from skyledger.reports.revenue import with_airline_code, with_flight_month
+from skyledger.operators.snowflake import with_airline_code, with_flight_month
 
 
 def airline_punctuality(warehouse: Tables) -> DataFrame:

@@ -43,13 +43,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a name never used before. It is removed when the application ends."""
-    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder created under a name never used before. It is removed on ``close`` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -2,12 +2,16 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources import filesystem
+from skyledger.sources.filesystem import TemporaryFolder
 
 _choosing_root = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -24,8 +28,19 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return filesystem.make_temporary_folder(spark, _shared_root(spark), f"skyledger-{label}")
+    """A new, empty folder that lasts until the application ends, or the enclosing ``short_lived_scratch``."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"skyledger-{label}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.close)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-running job piles up none."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

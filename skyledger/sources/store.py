@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.files)
 
+    def has_rows(self, name: str) -> bool:
+        """False if nothing was ever written to the table. True does not rule out that what was written is empty."""
+        return name in self and bool(self.files[name].folders or self.files[name].changes)
+
     def all_keys(self, name: str) -> DataFrame:
         """Every key of a table at least once. Cheaper than reading the table, since no change has to be applied."""
         files = self.files[name]
@@ -183,6 +188,10 @@ class TableStore:
             files = {table: TableFiles(**entry) for table, entry in manifest["tables"].items()}
             yield Snapshot(self, int(name.removesuffix(".json")), files, manifest["note"])
 
+    def since_reset(self) -> Iterator[Snapshot]:
+        """The snapshots after the last reset, newest first. What jobs noted before it no longer applies."""
+        return takewhile(lambda snapshot: snapshot.note.get("job") != "reset", self.history())
+
     def draft(self) -> Draft:
         return Draft(self.latest())
 

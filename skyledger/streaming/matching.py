@@ -46,7 +46,11 @@ TABLES = (MATCHES, UNMATCHED, RECENT_LINES)
 
 def _new_matches(lines: DataFrame) -> DataFrame:
     tickets = lines.where("ticket_number IS NOT NULL").selectExpr(
-        "booking_ref", "line_id AS ticket_line_id", "ticket_number", "delivery_date AS ticket_date", "is_new AS new_ticket"
+        "booking_ref",
+        "line_id AS ticket_line_id",
+        "ticket_number",
+        "delivery_date AS ticket_date",
+        "is_new AS new_ticket",
     )
     bookings = lines.where("ticket_number IS NULL").selectExpr(
         "booking_ref", "line_id AS booking_line_id", "payment_status", "delivery_date", "is_new AS new_booking"
@@ -70,7 +74,8 @@ def _apply_batch(feed: DataFrame, draft: Draft) -> None:
 
     draft.append(MATCHES, _new_matches(lines))
     matched = draft.appended_since(draft.base, MATCHES.name).selectExpr("ticket_line_id AS line_id", "true AS matched")
-    lines = lines.join(matched.distinct(), "line_id", "left").withColumn("is_waiting", F.expr("is_waiting AND matched IS NULL"))
+    lines = lines.join(matched.distinct(), "line_id", "left")
+    lines = lines.withColumn("is_waiting", F.expr("is_waiting AND matched IS NULL"))
     can_still_match = F.col("delivery_date") >= newest - timedelta(days=MAX_LAG_DAYS)
     draft.reset(RECENT_LINES)
     draft.append_split(lines.where(can_still_match | lines.is_waiting), can_still_match, RECENT_LINES, UNMATCHED)

@@ -7,8 +7,8 @@ from skyledger.functions.measures import is_live, total
 from skyledger.model import Table
 from skyledger.model.operational import TICKET
 from skyledger.model.warehouse import FACT_TICKET_SALES
+from skyledger.operators.snowflake import with_airline_code, with_flight_month
 from skyledger.plans.warehouse_queries import first_load
-from skyledger.reports.revenue import with_airline_code, with_flight_month
 from skyledger.sources.feed import read_feed
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.store import TableStore
@@ -32,7 +32,9 @@ def _lines_for(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 def stream_ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored ticket table current from a stream of CSV lines that arrive out of order."""
     store = _new_store(spark, adopted=(tickets.CURRENT_TICKETS, stored_path(data_dir, "ticket")))
-    replay(_lines_for(spark, data_dir, "ticket"), scattered("line_id"), lambda feed: tickets.upsert_tickets(feed, store))
+    replay(
+        _lines_for(spark, data_dir, "ticket"), scattered("line_id"), lambda feed: tickets.upsert_tickets(feed, store)
+    )
     return store.latest()[tickets.CURRENT_TICKETS.name].select(*TICKET.columns, "last_line_id")
 
 

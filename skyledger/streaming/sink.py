@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.sources.scratch import short_lived_scratch
 from skyledger.sources.store import Draft, TableStore
 
 
@@ -28,7 +29,8 @@ def into_store(
             batch.write.format("noop").mode("append").save()
             return
         draft = store.draft()
-        apply_batch(batch, draft)
+        with short_lived_scratch():
+            apply_batch(batch, draft)
         draft.publish(job="stream", stream=name, batch_id=batch_id)
 
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{store.root}/_streams/{name}")

@@ -22,7 +22,11 @@ from skyledger.streaming.sink import into_store
 # The ticket table with the position of the line that last wrote each row, null for rows that no line has touched.
 CURRENT_TICKETS = Table(
     "ticket",
-    (*TICKET.fields, Field("last_delivery_date", "date", nullable=True), Field("last_line_id", "bigint", nullable=True)),
+    (
+        *TICKET.fields,
+        Field("last_delivery_date", "date", nullable=True),
+        Field("last_line_id", "bigint", nullable=True),
+    ),
     key=TICKET.key,
 )
 
@@ -35,7 +39,9 @@ def upsert_tickets(feed: DataFrame, store: TableStore) -> DataStreamWriter:
         parsed = checkpoint(parsed_lines(lines, TICKET))
         draft.append(QUARANTINE, parsed.where(~is_valid()))
         newest = merge.latest(parsed.where(is_valid()).select(*LINE_ORDER, *TICKET.columns), TICKET.key, LINE_ORDER)
-        written = draft[CURRENT_TICKETS.name].selectExpr("ticket_number AS written", "last_delivery_date", "last_line_id")
+        written = draft[CURRENT_TICKETS.name].selectExpr(
+            "ticket_number AS written", "last_delivery_date", "last_line_id"
+        )
         outdated = F.expr("ticket_number = written AND (delivery_date, line_id) <= (last_delivery_date, last_line_id)")
         winners = newest.join(written.where("last_line_id IS NOT NULL"), outdated, "left_anti")
         draft.upsert(CURRENT_TICKETS, winners.withColumnsRenamed({column: f"last_{column}" for column in LINE_ORDER}))

@@ -40,7 +40,9 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
-    got, wanted = (sorted(records(table), key=lambda row: _sort_key(_without_doubles(row))) for table in (actual, expected))
+    got, wanted = (
+        sorted(records(table), key=lambda row: _sort_key(_without_doubles(row))) for table in (actual, expected)
+    )
     got_counts, wanted_counts = Counter(map(_without_doubles, got)), Counter(map(_without_doubles, wanted))
     surplus, missing = list(got_counts - wanted_counts), list(wanted_counts - got_counts)
     assert not (surplus or missing), f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
