@@ -10,7 +10,7 @@ from skyledger.functions.dates import DAY_MICROS, HOUR_MICROS, micros_between
 from skyledger.functions.measures import is_delayed, is_live, is_operated, lead_days
 from skyledger.ml.training import Period, Predictor, cycle
 from skyledger.model import FLIGHT_KEY, Tables
-from skyledger.operators.sales import booked_tickets, live_tickets, routed_flights
+from skyledger.operators.sales import booked_tickets, routed_flights
 
 EARLY_SALES_DAYS = 21
 
@@ -106,9 +106,12 @@ def forecast_demand(tables: Tables, model_dir: str, period: Period = Period()) -
         label=F.col("final_tickets") - early,
         estimator=LinearRegression(solver="normal", regParam=1e-2),
     )
-    sales = live_tickets(tables).groupBy(FLIGHT_KEY)
-    sales = sales.agg(
-        F.count_if(lead_days() >= EARLY_SALES_DAYS).alias("early_tickets"), F.count("*").alias("final_tickets")
+    per_booking = tables["ticket"].where(is_live()).groupBy("booking_ref").count()
+    early_count = F.when(lead_days() >= EARLY_SALES_DAYS, F.col("count"))
+    sales = (
+        per_booking.join(tables["booking"], "booking_ref")
+        .groupBy(FLIGHT_KEY)
+        .agg(F.sum(early_count).alias("early_tickets"), F.sum("count").alias("final_tickets"))
     )
     flights = (
         tables["flight"]
