@@ -7,6 +7,7 @@ from skyledger.functions.dates import month_start
 from skyledger.model import FLIGHT_KEY, Tables
 from skyledger.model.table import plain_table
 from skyledger.operators.sales import live_tickets
+from skyledger.operators.skew import frequent_values
 
 PASSENGER_SKETCHES = plain_table(
     "passenger_sketches", airline_code="string", flight_month="date", bookings="bigint", passports="binary"
@@ -16,10 +17,6 @@ PASSENGER_SKETCHES = plain_table(
 _LOG_REGISTERS = 14
 # A quantile's rank is off by at most 1/1000 of its group.
 _RANK_ACCURACY = 1000
-# A count is off by less than 0.03% of all rows.
-_TRACKED_ACCOUNTS = 10_000
-# Sketches of the input partitions are merged in this many groups first, so that no task receives them all.
-_MERGE_GROUPS = 256
 
 
 def passenger_sketches(tables: Tables) -> DataFrame:
@@ -57,20 +54,5 @@ def fare_quantiles(tables: Tables, percents: tuple[int, ...] = (10, 50, 90, 99))
 
 def frequent_bookers(tables: Tables, min_share: float = 0.002) -> DataFrame:
     """The passports estimated to hold at least ``min_share`` of all bookings, without shuffling any."""
-    partial = (
-        tables["booking"]
-        .select("passenger_passport", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group"))
-        .groupBy("group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(passenger_passport, {_TRACKED_ACCOUNTS})").alias("sketch"),
-            F.count("*").alias("bookings"),
-        )
-    )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {_TRACKED_ACCOUNTS}) AS sketch", "sum(bookings) AS total_bookings"
-    )
-    estimates = merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {_TRACKED_ACCOUNTS})) AS (passenger_passport, estimated_bookings)",
-        "total_bookings",
-    )
-    return estimates.where(F.col("estimated_bookings") >= F.col("total_bookings") * min_share)
+    frequent = frequent_values(tables["booking"], "passenger_passport", min_share)
+    return frequent.toDF("passenger_passport", "estimated_bookings", "total_bookings")

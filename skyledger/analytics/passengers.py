@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DAY_MICROS, month_number, month_start, utc_date
-from skyledger.functions.measures import as_total, ratio
+from skyledger.functions.measures import as_total, ratio, total
 from skyledger.model import Tables
 from skyledger.operators.graph import connected_components
-from skyledger.operators.ordered import sum_covering
+from skyledger.operators.ordered import ordered_groups, sum_covering
 from skyledger.sources.scratch import materialize
 
 
@@ -45,6 +45,28 @@ def passenger_rolling_spend(tables: Tables) -> DataFrame:
     return totals.select("booking_ref", *account, "bookings_365d", as_total("spend").alias("spend_365d"))
 
 
+def passenger_value_deciles(tables: Tables) -> DataFrame:
+    """How concentrated spending is: per currency, passports in ten equal groups by their paid bookings' amount.
+
+    Decile 1 spends the most. Ranks are exact, with ties broken by passport.
+    """
+    paid = tables["booking"].where("payment_status = 'PAID'")
+    spending = paid.groupBy("currency", "passenger_passport").agg(
+        F.count("*").alias("bookings"), total("total_amount").alias("spend")
+    )
+    ranked = ordered_groups(spending, ["currency"], ["spend", "passenger_passport"]).with_rank_and_size("rank", "size")
+    return (
+        ranked.rows.groupBy("currency", F.expr("int((size - rank) * 10 div size + 1) AS decile"))
+        .agg(
+            F.count("*").alias("passengers"),
+            F.sum("bookings").alias("bookings"),
+            F.min("spend").alias("min_spend"),
+            total("spend").alias("total_spend"),
+        )
+        .withColumn("spend_share", ratio("total_spend", F.sum("total_spend").over(Window.partitionBy("currency"))))
+    )
+
+
 def passenger_identity_clusters(tables: Tables) -> DataFrame:
     """Every passenger with the smallest passport among the records that are probably the same person.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_start, utc_date
-from skyledger.functions.measures import as_total, ratio, summed_sales_totals, total
+from skyledger.functions.measures import as_total, is_live, is_operated, ratio, summed_sales_totals, total
 from skyledger.model import FLIGHT_KEY, Tables
 from skyledger.operators.sales import booked_tickets, sales_per_flight
 
@@ -63,3 +63,51 @@ def unflown_revenue(tables: Tables) -> DataFrame:
         .groupBy(F.last_day("month").alias("month_end"), "airline_code", "currency")
         .agg(F.sum("tickets_sold").alias("open_tickets"), total("total_revenue").alias("open_amount"))
     )
+
+
+def revenue_at_risk(tables: Tables) -> DataFrame:
+    """Splits reported revenue, which counts every live ticket, into what is secure and what may never be earned.
+
+    One row per airline, month of flight and currency. A ticket on a cancelled flight counts as that, however it
+    was paid for.
+    """
+    payment, operated = F.col("payment_status"), is_operated()
+    parts = {
+        "secure_revenue": operated & (payment == "PAID"),
+        "pending_revenue": operated & (payment == "PENDING"),
+        "unpaid_revenue": operated & payment.isin("FAILED", "REFUNDED"),
+        "cancelled_flight_revenue": ~operated,
+    }
+    return (
+        sales_per_flight(booked_tickets(tables), "currency", "payment_status")
+        .join(tables["flight"], FLIGHT_KEY)
+        .groupBy("airline_code", month_start("scheduled_date").alias("flight_month"), "currency")
+        .agg(*summed_sales_totals(), *(total("total_revenue", applies).alias(name) for name, applies in parts.items()))
+        .withColumn("share_at_risk", ratio(F.col("total_revenue") - F.col("secure_revenue"), "total_revenue"))
+    )
+
+
+def duplicate_bookings(tables: Tables) -> DataFrame:
+    """Passports that hold live tickets for one flight on several bookings, with the booking that came first.
+
+    ``surplus_tickets`` are the live tickets on the later bookings: seats that are blocked but likely to stay empty.
+    """
+    tickets = tables["ticket"].where(is_live()).groupBy("booking_ref").agg(F.count("*").alias("tickets"))
+    return (
+        tables["booking"]
+        .join(tickets, "booking_ref")
+        .groupBy("passenger_passport", *FLIGHT_KEY)
+        .agg(
+            F.count("*").alias("bookings"),
+            F.sum("tickets").alias("tickets"),
+            F.min(F.struct("booked_at", "booking_ref", "tickets")).alias("earliest"),
+        )
+        .where("bookings > 1")
+        .selectExpr(
+            "passenger_passport",
+            *FLIGHT_KEY,
+            "bookings",
+            "earliest.booking_ref AS first_booking_ref",
+            "tickets - earliest.tickets AS surplus_tickets",
+        )
+    )

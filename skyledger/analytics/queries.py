@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import bundles, capacity, estimates, passengers, payments
-from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import scratch_store
 from skyledger.sources.tables import stored_tables
 
 
@@ -23,6 +22,16 @@ def unflown_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.unflown_revenue(stored_tables(spark, data_dir))
 
 
+def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported revenue split into what is secure, still pending, unpaid, or on cancelled flights."""
+    return payments.revenue_at_risk(stored_tables(spark, data_dir))
+
+
+def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passports that have booked the same flight more than once."""
+    return payments.duplicate_bookings(stored_tables(spark, data_dir))
+
+
 def route_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity, traffic and revenue per kilometre for each route and year."""
     return capacity.route_yield(stored_tables(spark, data_dir))
@@ -48,6 +57,11 @@ def passenger_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.passenger_rolling_spend(stored_tables(spark, data_dir))
 
 
+def passenger_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of spending that each tenth of the passengers accounts for, per currency."""
+    return passengers.passenger_value_deciles(stored_tables(spark, data_dir))
+
+
 def passenger_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger records that probably belong to one person under several passports."""
     return passengers.passenger_identity_clusters(stored_tables(spark, data_dir))
@@ -61,7 +75,7 @@ def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of passports per airline and month, and estimate all totals from the stored sketches."""
     table = estimates.PASSENGER_SKETCHES
-    draft = TableStore(spark, scratch_folder(spark, "sketches")).draft()
+    draft = scratch_store(spark, "sketches").draft()
     draft.append(table, estimates.passenger_sketches(stored_tables(spark, data_dir)))
     return estimates.distinct_passengers(draft.publish(job="sketches")[table.name])
 

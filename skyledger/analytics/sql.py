@@ -125,3 +125,49 @@ SELECT array_to_string(rest, '+') AS antecedent, consequent, rule.baskets, rule.
     confidence / (c.baskets / (FROM everything)) AS lift
 FROM rule JOIN counted a ON a.items = rest JOIN counted c ON c.items = [consequent]
 """
+
+
+def _revenue_where(condition: str) -> str:
+    return f"coalesce(sum(price) FILTER ({condition}), 0)::DECIMAL(20,2)"
+
+
+REVENUE_AT_RISK = f"""
+WITH {LIVE_TICKETS}
+SELECT airline_code, date_trunc('month', scheduled_date)::DATE AS flight_month, currency, count(*) AS tickets_sold,
+    sum(price)::DECIMAL(20,2) AS total_revenue,
+    {_revenue_where("status <> 'CANCELLED' AND payment_status = 'PAID'")} AS secure_revenue,
+    {_revenue_where("status <> 'CANCELLED' AND payment_status = 'PENDING'")} AS pending_revenue,
+    {_revenue_where("status <> 'CANCELLED' AND payment_status NOT IN ('PAID', 'PENDING')")} AS unpaid_revenue,
+    {_revenue_where("status = 'CANCELLED'")} AS cancelled_flight_revenue,
+    (total_revenue - secure_revenue) / nullif(total_revenue, 0) AS share_at_risk
+FROM live JOIN flight USING (flight_number, scheduled_date) GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_BOOKINGS = f"""
+WITH {LIVE_TICKETS}
+SELECT passenger_passport, flight_number, scheduled_date, count(DISTINCT booking_ref) AS bookings, first_booking_ref,
+    count(*) FILTER (booking_ref <> first_booking_ref) AS surplus_tickets
+FROM (
+    SELECT *, first(booking_ref) OVER (
+        PARTITION BY passenger_passport, flight_number, scheduled_date ORDER BY booked_at, booking_ref
+    ) AS first_booking_ref
+    FROM live
+)
+GROUP BY ALL HAVING bookings > 1
+"""
+
+PASSENGER_VALUE_DECILES = """
+WITH spending AS (
+    SELECT currency, passenger_passport, count(*) AS bookings, sum(total_amount) AS spend
+    FROM booking WHERE payment_status = 'PAID' GROUP BY ALL
+),
+ranked AS (
+    SELECT *, sum(spend) OVER money AS all_spend, count(*) OVER money AS everyone,
+        row_number() OVER (money ORDER BY spend DESC, passenger_passport DESC) - 1 AS ahead
+    FROM spending WINDOW money AS (PARTITION BY currency)
+)
+SELECT currency, (ahead * 10 // everyone + 1)::INT AS decile, count(*) AS passengers,
+    sum(bookings)::BIGINT AS bookings, min(spend)::DECIMAL(20,2) AS min_spend,
+    sum(spend)::DECIMAL(20,2) AS total_spend, sum(spend) / nullif(max(all_spend), 0) AS spend_share
+FROM ranked GROUP BY 1, 2
+"""

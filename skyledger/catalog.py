@@ -2,58 +2,94 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.analytics import bundles, capacity, estimates, passengers, payments
+from skyledger.analytics import queries as analytics_queries
+from skyledger.ml import anomalies, recommendations
+from skyledger.ml import queries as ml_queries
 from skyledger.model import Tables
+from skyledger.network import connections, journeys, paths, rotations, seats, traffic
+from skyledger.network import queries as network_queries
+from skyledger.plans import queries as load_queries
+from skyledger.quality import integrity
+from skyledger.quality import queries as quality_queries
+from skyledger.reports import ancillary, markets, operational, punctuality, revenue
+from skyledger.reports import queries as report_queries
+from skyledger.streaming import queries as streaming_queries
+from skyledger.warehouse import queries as warehouse_queries
 
 _QUERY_MODULES = (
-    "plans.load_queries",
-    "plans.warehouse_queries",
-    "reports.queries",
-    "quality.queries",
-    "analytics.queries",
-    "network.queries",
-    "streaming.queries",
-    "ml.queries",
+    load_queries,
+    warehouse_queries,
+    report_queries,
+    quality_queries,
+    analytics_queries,
+    network_queries,
+    streaming_queries,
+    ml_queries,
 )
-_REPORT_MODULES = (
-    "reports.operational",
-    "reports.revenue",
-    "reports.ancillary",
-    "reports.punctuality",
-    "quality.integrity",
-    "analytics.payments",
-    "analytics.capacity",
-    "analytics.passengers",
-    "analytics.bundles",
-    "analytics.estimates",
-    "network.rotations",
-    "network.seats",
-    "network.connections",
-    "network.traffic",
-    "network.paths",
-)
-
-
-def _functions_taking(module_names: tuple[str, ...], *types: object) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the modules whose required parameters have exactly these types."""
-    found = {}
-    for module in (import_module(f"skyledger.{name}") for name in module_names):
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                parameters = inspect.signature(function).parameters.values()
-                if tuple(each.annotation for each in parameters if each.default is each.empty) == types:
-                    found[name] = function
-    return found
 
+# Jobs that run from start to end over a data folder: the public functions of every package's ``queries`` module.
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in _QUERY_MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 
-def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Jobs that run from start to end over a data folder."""
-    return _functions_taking(_QUERY_MODULES, SparkSession, str)
-
+_ON_OPERATIONAL_TABLES = (
+    operational.route_revenue,
+    operational.passenger_activity,
+    operational.delayed_flights,
+    operational.row_count_audit,
+    integrity.orphans,
+    integrity.shared_unique_values,
+    payments.booking_amount_mismatches,
+    payments.duplicate_bookings,
+    payments.payment_mix,
+    payments.revenue_at_risk,
+    payments.unflown_revenue,
+    capacity.booking_curve,
+    capacity.cabin_load_factor,
+    capacity.route_yield,
+    passengers.passenger_cohorts,
+    passengers.passenger_identity_clusters,
+    passengers.passenger_rolling_spend,
+    passengers.passenger_value_deciles,
+    bundles.service_bundles,
+    estimates.fare_quantiles,
+    estimates.frequent_bookers,
+    rotations.aircraft_turnarounds,
+    rotations.delay_chains,
+    rotations.fleet_utilization,
+    seats.seat_conflicts,
+    connections.hub_connections,
+    journeys.missed_connections,
+    journeys.passenger_journeys,
+    traffic.airport_hourly_traffic,
+    traffic.airport_importance,
+    paths.earliest_arrivals,
+    paths.shortest_route_distances,
+    anomalies.score_bookings,
+    recommendations.recommend_services,
+)
+_ON_THE_WAREHOUSE = (
+    revenue.monthly_revenue,
+    revenue.airline_revenue,
+    revenue.route_cabin_sales,
+    revenue.revenue_rollup,
+    revenue.monthly_airline_growth,
+    revenue.top_routes_per_airline,
+    ancillary.ancillary_revenue,
+    ancillary.service_attach_rate,
+    markets.country_pair_sales,
+    markets.weekday_demand,
+    punctuality.airline_punctuality,
+)
 
-def reports() -> dict[str, Callable[[Tables], DataFrame]]:
-    """Reports and analyses of tables that are already loaded."""
-    return _functions_taking(_REPORT_MODULES, Tables)
+# Reports and analyses of tables that are already loaded.
+REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
+    report.__name__: report for report in (*_ON_OPERATIONAL_TABLES, *_ON_THE_WAREHOUSE)
+}

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import catalog
 from skyledger.model import OPERATIONAL, WAREHOUSE, Tables
-from skyledger.plans import chain, operational_load, restatement, setup, transfer, warehouse_load
+from skyledger.plans import chain, operational_load, setup, transfer
 from skyledger.plans.load_audit import load_audit
 from skyledger.session import session_builder
 from skyledger.sources.csv_files import list_deliveries
 from skyledger.sources.database import Database
 from skyledger.sources.store import Snapshot, TableStore
 from skyledger.sources.tables import stored_tables
+from skyledger.warehouse import load as warehouse_load
+from skyledger.warehouse import restatement
 
 REJECTED = 1
 
@@ -55,7 +57,8 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load_csv(spark: SparkSession, options: argparse.Namespace) -> int:
     """Upsert one folder of CSV files, all or nothing."""
-    return _outcome(operational_load.load_folder(spark, options.input_dir, options.store, options.load_time))
+    folders = options.input_dir, options.store
+    return _outcome(operational_load.load_folder(spark, *folders, options.load_time, options.fractional_seconds))
 
 
 def load_inbox(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -104,7 +107,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report or an analysis on loaded tables."""
-    _emit(catalog.reports()[options.name](_tables(spark, *options.folders)), options)
+    _emit(catalog.REPORTS[options.name](_tables(spark, *options.folders)), options)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,7 +119,7 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job from start to end over a data folder, in scratch space."""
-    _emit(catalog.queries()[options.name](spark, options.data_dir), options)
+    _emit(catalog.QUERIES[options.name](spark, options.data_dir), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,9 +142,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(reset, "store").add_argument("layer", choices=["operational", "warehouse"])
     add(adopt, "data_dir", "store", options=[dated])
-    add(load_csv, "input_dir", "store").add_argument(
-        "--load-time", type=datetime.fromisoformat, default=now, help="identifies the delivery (default: now)"
-    )
+    csv = add(load_csv, "input_dir", "store")
+    csv.add_argument("--load-time", type=datetime.fromisoformat, default=now, help="names the delivery (default: now)")
+    csv.add_argument("--fractional-seconds", action="store_true", help="accept times as precise as an export's")
     add(load_inbox, "inbox", "store")
     add(audit, "store", options=[shown])
     add(compact, "store")
@@ -154,10 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     add(run, "inbox", "store", "warehouse", "report_dir")
     add(sql, "statement", options=[shown]).add_argument("folders", nargs="+")
     reports = add(report, options=[shown])
-    reports.add_argument("name", choices=catalog.reports(), metavar="name", help="one of: %(choices)s")
+    reports.add_argument("name", choices=catalog.REPORTS, metavar="name", help="one of: %(choices)s")
     reports.add_argument("folders", nargs="+")
     queries = add(query, options=[shown])
-    queries.add_argument("name", choices=catalog.queries(), metavar="name", help="one of: %(choices)s")
+    queries.add_argument("name", choices=catalog.QUERIES, metavar="name", help="one of: %(choices)s")
     queries.add_argument("data_dir")
     return parser
 

@@ -8,27 +8,32 @@ numbers, accepts partial dates and cannot tell ``""`` from an empty field. These
 * the spellings in ``SPELLINGS``.
 """
 
-from skyledger.model import Field
+from dataclasses import replace
+
+from skyledger.model import Field, Table
+from skyledger.model.table import MONEY
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_OFFSET = r"[+-](0[0-9]|1[0-5])(:[0-5][0-9])?"
 
 # How a value of each non-text type must be written. A cast then rejects impossible days and overflows.
 SPELLINGS = {
+    MONEY: r"[+-]?[0-9]+(\.[0-9]+)?",
     "smallint": r"[+-]?[0-9]+",
-    "decimal": r"[+-]?[0-9]+(\.[0-9]+)?",
-    "boolean": r"(?i:true|false|t|f)",
     "date": _DAY,
-    "timestamp": _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}[+-](0[0-9]|1[0-5])(:[0-5][0-9])?",
+    "timestamp": _DAY + _CLOCK + _OFFSET,
+    "boolean": r"(?i:true|false|t|f)",
 }
 
 
-def split_record(record: str, width: int) -> str:
-    """The record's fields, still quoted. The array has ``width`` elements only if the record is well-formed."""
+def split_record(record: str, max_width: int) -> str:
+    """The fields of a record, still quoted. Broken quoting gives null, and so may more than ``max_width`` fields."""
     return f"""CASE
-        WHEN NOT contains({record}, '"') THEN split({record}, ',', {width + 1})
-        WHEN {record} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\\z'
+        WHEN NOT contains({record}, '"') THEN split({record}, ',', {max_width + 1})
+        WHEN {record} RLIKE r'^{_FIELD}(?:,{_FIELD}){{0,{max_width - 1}}}\\z'
         THEN regexp_extract_all(concat({record}, ','), r'({_FIELD}),')
     END"""
 
@@ -41,8 +46,13 @@ def unquote(field: str) -> str:
 
 
 def typed(text: str, field: Field) -> str:
-    """The text as a value of the field's type, or null if it does not fit."""
-    if field.is_text:
-        value = f"rtrim({text})" if field.kind == "char" else text
-        return f"IF(length({value}) <= {field.max_length}, {value}, NULL)"
-    return f"IF({text} RLIKE r'^{SPELLINGS[field.kind]}\\z', try_cast({text} AS {field.sql_type}), NULL)"
+    """The text as a value of a field that is not itself text, or null if it does not fit."""
+    spelling = field.spelling or SPELLINGS[field.sql_type]
+    return f"IF({text} RLIKE r'^{spelling}\\z', try_cast({text} AS {field.sql_type}), NULL)"
+
+
+def with_fractional_seconds(table: Table) -> Table:
+    """The table as read from files whose timestamps may be given to the microsecond, as exports are."""
+    precise = _DAY + _CLOCK + r"(\.[0-9]{1,6})?" + _OFFSET
+    fields = (replace(field, spelling=precise) if field.kind == "timestamp" else field for field in table.fields)
+    return replace(table, fields=tuple(fields))

@@ -1,20 +1,30 @@
 """Keys of any table in one common type, so that rows of several tables can be checked or reported together."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def key_parts(columns: Sequence[str]) -> Column:
-    """A key as an array of strings. Unlike joined text it is unambiguous, so it is safe to compare."""
-    return F.expr(f"array({', '.join(f'string({column})' for column in columns)})")
+def key_text(columns: Sequence[str]) -> Column:
+    """A key for people to read: its values joined by ``|``."""
+    return F.concat_ws("|", *columns)
 
 
-def joined(parts: Column | str) -> Column:
-    """Key parts as text for people to read."""
-    return F.array_join(parts, "|", "")
+def key_id(columns: Sequence[str]) -> str:
+    """SQL for a key as one string that is safe to compare, because a ``|`` within a value is escaped.
 
+    It is null if any of the values is.
+    """
+    return " || '|' || ".join(f"replace(replace(string({column}), '~', '~~'), '|', '~|')" for column in columns)
 
-def key_text(columns: Sequence[str]) -> Column:
-    return joined(key_parts(columns))
+
+def id_text(column: str) -> Column:
+    """The ``key_text`` that a ``key_id`` stands for."""
+    return F.regexp_replace(column, "~([~|])", "$1")
+
+
+def by_table(expressions: Mapping[str, str]) -> str:
+    """SQL that evaluates the expression given for a row's ``table_name``, and is null for other tables."""
+    cases = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in expressions.items())
+    return f"CASE table_name {cases} END"

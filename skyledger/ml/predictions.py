@@ -1,7 +1,6 @@
 """Fares, cancellations, delays and demand, each learned from earlier flights and scored on later ones."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +22,6 @@ def _block_hours() -> Column:
     return micros_between("departure_time", "arrival_time") / HOUR_MICROS
 
 
-def _probability() -> Column:
-    return vector_to_array(F.col("probability"))[1].alias("probability")
-
-
 def predict_fares(tables: Tables, model_dir: str, period: Period = Period()) -> DataFrame:
     """The expected price of every paid-for ticket on a flight from ``period.start`` on.
 
@@ -46,9 +41,8 @@ def predict_fares(tables: Tables, model_dir: str, period: Period = Period()) ->
         estimator=LinearRegression(solver="normal", regParam=1e-3),
     )
     tickets = booked_tickets(tables).where("price > 0").join(routed_flights(tables), FLIGHT_KEY)
-    predictor.train(tickets.where(period.is_training), model_dir)
-    scored = predictor.score(tickets.where(~period.is_training), model_dir)
-    return scored.select("ticket_number", "price", F.exp("prediction").alias("predicted_price"))
+    scored = predictor.train_and_score(tickets.where(period.is_training), tickets.where(~period.is_training), model_dir)
+    return scored.select("ticket_number", "price", F.exp("estimate").alias("predicted_price"))
 
 
 def predict_cancellations(tables: Tables, model_dir: str, period: Period = Period()) -> DataFrame:
@@ -65,9 +59,8 @@ def predict_cancellations(tables: Tables, model_dir: str, period: Period = Perio
         estimator=LogisticRegression(regParam=1e-3, tol=1e-4),
     )
     tickets = booked_tickets(tables)
-    predictor.train(tickets.where(period.is_training), model_dir)
-    scored = predictor.score(tickets.where(period.is_evaluated), model_dir)
-    return scored.select("ticket_number", (~is_live()).alias("cancelled"), _probability())
+    scored = predictor.train_and_score(tickets.where(period.is_training), tickets.where(period.is_evaluated), model_dir)
+    return scored.select("ticket_number", (~is_live()).alias("cancelled"), scored.estimate.alias("probability"))
 
 
 def predict_delays(tables: Tables, model_dir: str, period: Period = Period()) -> DataFrame:
@@ -86,9 +79,8 @@ def predict_delays(tables: Tables, model_dir: str, period: Period = Period()) ->
         estimator=LogisticRegression(regParam=1e-2, tol=1e-4),
     )
     flights = tables["flight"].where(is_operated())
-    predictor.train(flights.where(period.is_training), model_dir)
-    scored = predictor.score(flights.where(period.is_evaluated), model_dir)
-    return scored.select(*FLIGHT_KEY, is_delayed().alias("delayed"), _probability())
+    scored = predictor.train_and_score(flights.where(period.is_training), flights.where(period.is_evaluated), model_dir)
+    return scored.select(*FLIGHT_KEY, is_delayed().alias("delayed"), scored.estimate.alias("probability"))
 
 
 def forecast_demand(tables: Tables, model_dir: str, period: Period = Period()) -> DataFrame:
@@ -120,7 +112,6 @@ def forecast_demand(tables: Tables, model_dir: str, period: Period = Period()) -
         .join(sales, FLIGHT_KEY, "left")
         .fillna(0, subset=["early_tickets", "final_tickets"])
     )
-    predictor.train(flights.where(period.is_training), model_dir)
-    scored = predictor.score(flights.where(period.is_evaluated), model_dir)
-    predicted = early + F.greatest("prediction", F.lit(0.0))
+    scored = predictor.train_and_score(flights.where(period.is_training), flights.where(period.is_evaluated), model_dir)
+    predicted = early + F.greatest("estimate", F.lit(0.0))
     return scored.select(*FLIGHT_KEY, "early_tickets", "final_tickets", predicted.alias("predicted_tickets"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.ml import anomalies, predictions, recommendations, segments
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import scratch_store
 from skyledger.sources.tables import stored_tables
 
 
@@ -34,14 +34,14 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers in six segments by how often, how dearly and how early they book."""
-    store = TableStore(spark, scratch_folder(spark, "segments"))
+    store = scratch_store(spark, "segments")
     return segments.segment_passengers(stored_tables(spark, data_dir), store)
 
 
 def service_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return three services for each passenger that they have not bought yet."""
     table = recommendations.RECOMMENDATIONS
-    draft = TableStore(spark, scratch_folder(spark, "recommendations")).draft()
+    draft = scratch_store(spark, "recommendations").draft()
     draft.replace(table, recommendations.recommend_services(stored_tables(spark, data_dir)))
     return draft.publish(job="recommendations")[table.name]
 

@@ -1,11 +1,15 @@
 """Fitting a model on the past, saving it, and scoring later rows with the saved copy."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,22 +48,34 @@ class Predictor:
 
     features: Mapping[str, Column]
     label: Column
-    estimator: Estimator
+    estimator: LinearRegression | LogisticRegression
 
-    def train(self, rows: DataFrame, model_dir: str) -> None:
-        """Fit on ``rows`` and save the model in a folder that must not exist yet."""
+    def train_and_score(self, past: DataFrame, later: DataFrame, model_dir: str) -> DataFrame:
+        """Fit on ``past``, save the model in a folder that must not exist yet, and ``score`` the ``later`` rows.
+
+        Without any past rows nothing is saved, and the estimates are those of a model whose weights are all zero.
+        """
         label = self.label.cast("double").alias("label")
-        examples = rows.withColumns(self._inputs).select(*self._inputs, label).persist()
+        examples = past.withColumns(self._inputs).select(*self._inputs, label).persist()
         try:
             if not examples.count():
-                raise ValueError("there are no rows to train on")
+                logging.getLogger(__name__).warning("there are no rows to train the model for %s on", model_dir)
+                return later.withColumn("estimate", F.lit(0.5 if self._is_classifier else 0.0))
             hasher = FeatureHasher(inputCols=list(self._inputs), outputCol="features", numFeatures=HASHED_FEATURES)
             Pipeline(stages=[hasher, self.estimator]).fit(examples).save(model_dir)
         finally:
             examples.unpersist()
+        return self.score(later, model_dir)
 
     def score(self, rows: DataFrame, model_dir: str) -> DataFrame:
-        return PipelineModel.load(model_dir).transform(rows.withColumns(self._inputs))
+        """Add a saved model's ``estimate`` of the label, which for a yes-or-no label is the probability of yes."""
+        scored = PipelineModel.load(model_dir).transform(rows.withColumns(self._inputs))
+        estimate = vector_to_array(scored.probability)[1] if self._is_classifier else scored.prediction
+        return scored.select(*rows.columns, estimate.alias("estimate"))
+
+    @property
+    def _is_classifier(self) -> bool:
+        return isinstance(self.estimator, LogisticRegression)
 
     @property
     def _inputs(self) -> dict[str, Column]:

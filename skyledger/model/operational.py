@@ -14,7 +14,7 @@ from skyledger.model.table import (
     references,
 )
 
-# The values that each coded column may hold.
+# The values that each coded column may hold. Ticket statuses are in the order in which a ticket can take them.
 FLIGHT_STATUSES = ("SCHEDULED", "BOARDING", "DEPARTED", "ARRIVED", "CANCELLED", "DELAYED")
 PAYMENT_STATUSES = ("PENDING", "PAID", "REFUNDED", "FAILED")
 PAYMENT_METHODS = ("CARD", "BANK_TRANSFER", "CASH")

@@ -20,6 +20,7 @@ class Field:
 
     ``default`` is a SQL expression used when a row set lacks the column altogether; it never replaces a null.
     A column that is not ``delivered`` is absent from CSV files, so an upsert leaves its stored value alone.
+    ``spelling`` is a pattern for how files write the value, if that differs from what is usual for its type.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Field:
     nullable: bool = False
     default: str | None = None
     delivered: bool = True
+    spelling: str | None = None
 
     @property
     def kind(self) -> str:
@@ -93,6 +95,17 @@ class Table:
     def kept_columns(self) -> list[str]:
         return [field.name for field in self.fields if not field.delivered]
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """Every set of columns in which no two rows may agree."""
+        generated = (self.generated_key,) if self.generated_key else ()
+        return [key for key in (self.key, self.unique, generated) if key]
+
+    @property
+    def not_null_rules(self) -> list[Rule]:
+        required = (field.name for field in self.fields if not field.nullable)
+        return [Rule("not_null", name, f"{name} IS NOT NULL") for name in required]
+
 
 def plain_table(name: str, key: tuple[str, ...] = (), /, **types: str) -> Table:
     """Declare a job's own output table, which has no constraints."""

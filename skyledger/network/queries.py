@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.network import connections, paths, rotations, seats, traffic
+from skyledger.network import connections, journeys, paths, rotations, seats, traffic
 from skyledger.sources.tables import stored_tables
 
 
@@ -21,6 +21,11 @@ def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.delay_chains(stored_tables(spark, data_dir))
 
 
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's time in the air, without counting overlapping flights twice."""
+    return rotations.fleet_utilization(stored_tables(spark, data_dir))
+
+
 def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feasible onward connections of each arriving flight."""
     return connections.hub_connections(stored_tables(spark, data_dir))
@@ -33,7 +38,12 @@ def airport_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """True origin-to-destination demand, with connecting flights joined into journeys."""
-    return traffic.passenger_journeys(stored_tables(spark, data_dir))
+    return journeys.passenger_journeys(stored_tables(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked connections that a delay or a cancellation broke, per transfer airport and month."""
+    return journeys.missed_connections(stored_tables(spark, data_dir))
 
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,28 @@ def delay_chains(tables: Tables) -> DataFrame:
             "total_delay",
         )
     )
+
+
+def fleet_utilization(tables: Tables) -> DataFrame:
+    """Per aircraft: its flights, their summed minutes, and the minutes for which it was really in the air.
+
+    The two differ where the schedule gives one aircraft several flights at once; ``peak_flights`` says how many.
+    """
+    flights = tables["flight"].where(is_operated())
+    events = flights.selectExpr(
+        "tail_number",
+        *FLIGHT_KEY,
+        "stack(2, unix_micros(departure_time), 1, unix_micros(arrival_time), -1) AS (at, change)",
+    )
+    timeline = (
+        ordered_groups(events, ["tail_number"], ["at", "change", *FLIGHT_KEY])
+        .with_previous("since", F.col("at"))
+        .with_running_sums(airborne=F.col("change"))
+    )
+    airborne_before, elapsed = F.col("airborne") - F.col("change"), F.col("at") - F.col("since")
+    return timeline.rows.groupBy("tail_number").agg(
+        F.count_if(F.col("change") > 0).alias("flights"),
+        whole_units(F.sum(elapsed * airborne_before), MINUTE_MICROS).alias("scheduled_minutes"),
+        whole_units(F.sum(F.when(airborne_before > 0, elapsed)), MINUTE_MICROS).alias("busy_minutes"),
+        F.max("airborne").alias("peak_flights"),
+    )

@@ -122,3 +122,43 @@ itinerary AS (
 SELECT scheduled_date, origin_airport, destination_airport, min(arrival_time) AS earliest_arrival, min(legs) AS min_legs
 FROM itinerary WHERE origin_airport <> destination_airport GROUP BY ALL
 """
+
+FLEET_UTILIZATION = """
+WITH span AS (
+    SELECT tail_number, epoch_us(departure_time) AS leaves, epoch_us(arrival_time) AS lands
+    FROM flight WHERE status <> 'CANCELLED'
+),
+stretch AS (
+    SELECT *, lead(instant) OVER (PARTITION BY tail_number ORDER BY instant) - instant AS micros,
+        (
+            SELECT count(*) FROM span
+            WHERE span.tail_number = edge.tail_number AND leaves <= instant AND instant < lands
+        ) AS airborne
+    FROM (SELECT DISTINCT tail_number, unnest([leaves, lands]) AS instant FROM span) edge
+)
+FROM (
+    SELECT tail_number, count(*) AS flights, (sum(lands - leaves) // 60000000)::BIGINT AS scheduled_minutes
+    FROM span GROUP BY 1
+) JOIN (
+    SELECT tail_number, (sum(micros) // 60000000)::BIGINT AS busy_minutes, max(airborne) AS peak_flights
+    FROM stretch WHERE airborne > 0 GROUP BY 1
+) USING (tail_number)
+"""
+
+MISSED_CONNECTIONS = f"""
+WITH {LIVE_TICKETS},
+transfer AS (
+    SELECT origin_airport, scheduled_date, 'CANCELLED' IN (status, lag(status) OVER trip) AS cancelled,
+        epoch_us(departure_time) - epoch_us(lag(arrival_time) OVER trip) AS planned,
+        60000000 * (delay_minutes::BIGINT - lag(delay_minutes) OVER trip) AS gained
+    FROM (SELECT DISTINCT passenger_passport, flight_number, scheduled_date FROM live)
+    JOIN flight USING (flight_number, scheduled_date) JOIN route USING (route_code)
+    WINDOW trip AS (PARTITION BY passenger_passport {_FLYING_ORDER})
+    QUALIFY origin_airport = lag(destination_airport) OVER trip AND destination_airport <> lag(origin_airport) OVER trip
+)
+SELECT origin_airport AS hub_airport, date_trunc('month', scheduled_date)::DATE AS flight_month,
+    count(*) AS connections, count(*) FILTER (cancelled) AS broken_by_cancellation,
+    count(*) FILTER (NOT cancelled AND planned + gained < least(planned, 2700000000)) AS broken_by_delay,
+    (broken_by_cancellation + broken_by_delay) / connections AS missed_share
+FROM transfer WHERE planned BETWEEN 0 AND 21600000000 GROUP BY 1, 2
+"""

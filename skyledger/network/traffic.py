@@ -1,19 +1,15 @@
-"""Where and when passengers actually travel."""
+"""How busy each airport is, and how central to the flow of passengers."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import HOUR_MICROS, micros_between, whole_units
+from skyledger.functions.dates import HOUR_MICROS, whole_units
 from skyledger.functions.measures import is_operated
-from skyledger.model import FLIGHT_KEY, Tables
-from skyledger.network.rotations import FLYING_ORDER
+from skyledger.model import Tables
 from skyledger.operators.graph import page_rank
-from skyledger.operators.ordered import ordered_groups
-from skyledger.operators.sales import booked_tickets, flights_with_sales, live_tickets, routed_flights, sales_per_route
+from skyledger.operators.sales import booked_tickets, flights_with_sales, routed_flights, sales_per_route
 from skyledger.sources.scratch import materialize
 
-MAX_LAYOVER_MICROS = 6 * HOUR_MICROS
-
 # IANA zone names that Java leaves out, with a zone it knows that keeps the same time.
 _ZONE_ALIASES = {
     "EST": "Etc/GMT+5",
@@ -57,34 +53,6 @@ def airport_hourly_traffic(tables: Tables) -> DataFrame:
     )
 
 
-def passenger_journeys(tables: Tables) -> DataFrame:
-    """Origin-to-destination demand: each passport's connecting legs joined into journeys.
-
-    A leg continues the one before it if it leaves from where that landed, within six hours, and does not fly back.
-    """
-    boarded = live_tickets(tables).select("passenger_passport", *FLIGHT_KEY).distinct()
-    legs = boarded.join(routed_flights(tables), FLIGHT_KEY)
-    leg = ["origin_airport", "destination_airport", "arrival_time"]
-    connects = (
-        (F.col("origin_airport") == F.col("previous.destination_airport"))
-        & (F.col("destination_airport") != F.col("previous.origin_airport"))
-        & micros_between("previous.arrival_time", "departure_time").between(0, MAX_LAYOVER_MICROS)
-    )
-    numbered = (
-        ordered_groups(legs.select("passenger_passport", *FLYING_ORDER, *leg), ["passenger_passport"], FLYING_ORDER)
-        .with_previous("previous", F.struct(leg))
-        .with_run_number("journey", continues=connects)
-    )
-    journeys = numbered.rows.groupBy("passenger_passport", "journey").agg(
-        F.min_by("origin_airport", F.struct(FLYING_ORDER)).alias("origin_airport"),
-        F.max_by("destination_airport", F.struct(FLYING_ORDER)).alias("destination_airport"),
-        F.count("*").cast("int").alias("legs"),
-    )
-    return journeys.groupBy("origin_airport", "destination_airport", "legs").agg(
-        F.count("*").alias("journeys"), F.count_distinct("passenger_passport").alias("passengers")
-    )
-
-
 def airport_importance(tables: Tables) -> DataFrame:
     """Each airport's live tickets out and in, and its PageRank over routes weighted by those tickets."""
     routes = sales_per_route(tables)

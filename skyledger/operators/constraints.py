@@ -1,14 +1,15 @@
 """Table constraints as set-based queries. Each returns the violations instead of failing on the first.
 
-A violation has ``table_name``, ``rule_kind``, ``rule_name``, ``row_key`` and a free-text ``detail``.
+A violation has ``table_name``, ``rule_kind``, ``rule_name``, ``row_key`` and a free-text ``detail``. On its way
+there, a row's faults travel in a ``faults`` column as ``kind:name`` entries separated by blanks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import key_text
+from skyledger.functions.keys import id_text, key_id, key_text
 from skyledger.model import ForeignKey, Rule, Table, Tables
 from skyledger.operators.merge import union_all
 
@@ -16,11 +17,15 @@ VIOLATION_TYPES = dict.fromkeys(("table_name", "rule_kind", "rule_name", "row_ke
 
 
 def broken_rules(rules: Iterable[Rule]) -> str:
-    """SQL for a row's faults: ``kind:name`` of each rule it breaks, separated by blanks. Empty if it breaks none."""
+    """SQL for a row's faults. It is the empty string if the row breaks none of the rules."""
     faults = "".join(f", IF(NOT ({rule.predicate}), '{rule.kind}:{rule.name}', NULL)" for rule in rules)
     return f"concat_ws(' '{faults})"
 
 
+def with_faults(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    return rows.selectExpr("*", f"{broken_rules(rules)} AS faults")
+
+
 def explode_faults(rows: DataFrame) -> DataFrame:
     """One row per entry of the ``faults`` column, with its ``rule_kind`` and ``rule_name``."""
     faulty = rows.where("faults != ''").selectExpr("*", "explode(split(faults, ' ')) AS _fault")
@@ -47,20 +52,9 @@ def labelled(rows: DataFrame, kind: str, name: str) -> DataFrame:
     return rows.selectExpr("*", f"'{kind}' AS rule_kind", f"'{name}' AS rule_name")
 
 
-def not_null_rules(table: Table) -> list[Rule]:
-    return [Rule("not_null", field.name, f"{field.name} IS NOT NULL") for field in table.fields if not field.nullable]
-
-
 def rule_violations(rows: DataFrame, table: Table, rules: Iterable[Rule], per: Sequence[str] = ()) -> DataFrame:
     """Test all rules in a single scan, without a shuffle."""
-    faults = explode_faults(rows.withColumn("faults", F.expr(broken_rules(rules))))
-    return as_violations(faults, table, key_text(table.key), F.lit(None), per)
-
-
-def repeated_keys(rows: DataFrame, table: Table, key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """Values of ``key`` that several rows hold within one ``per`` group. The detail says how many."""
-    repeats = rows.dropna(subset=list(key)).groupBy(*per, *key).count().where("count > 1")
-    return as_violations(labelled(repeats, "repeated_key", key[0]), table, key_text(key), F.col("count"), per)
+    return as_violations(explode_faults(with_faults(rows, rules)), table, key_text(table.key), F.lit(None), per)
 
 
 def missing_parents(
@@ -80,13 +74,44 @@ def missing_parents(
     return as_violations(orphans, table, key_text(table.key), key_text(link.columns), per)
 
 
-def table_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Everything that is wrong with typed rows: nulls, broken rules, repeated keys and missing parents."""
-    keys = [table.key, table.unique, (table.generated_key,) if table.generated_key else ()]
-    return union_all(
-        [
-            rule_violations(rows, table, [*not_null_rules(table), *table.rules]),
-            *(repeated_keys(rows, table, key) for key in keys if key),
-            *(missing_parents(rows, table, link, parents[link.parent]) for link in table.foreign_keys),
-        ]
+def _mention(table_name: str, label: str, columns: Sequence[str], holders: int | str) -> str:
+    fields = f"'{table_name}' AS table_name, {label} AS label, {key_id(columns)} AS value, int({holders}) AS holders"
+    return f"struct({fields})"
+
+
+def _mentions(rows: DataFrame, table: Table) -> DataFrame:
+    """Each row once for every key that it holds, once for every key that it refers to, and once with its faults."""
+    held = [_mention(table.name, f"'{key[0]}'", key, holders=1) for key in table.unique_keys]
+    sought = [
+        _mention(link.parent, f"'{link.parent_columns[0]}'", link.columns, holders=0) for link in table.foreign_keys
+    ]
+    faulty = f"IF(faults = '', NULL, {_mention(table.name, 'faults', table.key, holders='NULL')})"
+    judged = with_faults(rows, [*table.not_null_rules, *table.rules])
+    return judged.selectExpr(f"inline(array({', '.join([*held, *sought, faulty])}))")
+
+
+def constraint_violations(tables: Collection[Table], rows: Tables, trusted: Tables) -> DataFrame:
+    """All that is wrong with typed ``rows``: nulls, broken rules, repeated keys, and keys referred to but missing.
+
+    ``trusted`` holds rows that passed earlier, which may be referred to but are not checked again.
+
+    Every table is read once and there is one shuffle, however many constraints there are: each key value that is
+    mentioned anywhere must have exactly one holder. References to a hot parent are combined before the shuffle.
+    """
+    parent_keys = sorted({(link.parent, link.parent_columns) for table in tables for link in table.foreign_keys})
+    mentions = [_mentions(rows[table.name], table) for table in tables]
+    for parent, key in parent_keys:
+        if parent in trusted:
+            held = _mention(parent, f"'{key[0]}'", key, holders=1)
+            mentions.append(trusted[parent].selectExpr(f"inline(array({held}))"))
+    wrong = (
+        union_all(mentions)
+        .where("IF(holders IS NULL, label, value) IS NOT NULL")
+        .groupBy("table_name", "label", "value")
+        .agg(F.sum("holders").alias("holders"))
+        .where("NOT holders <=> 1")
+    )
+    faults = "CASE WHEN holders = 0 THEN 'missing_key:' WHEN holders > 1 THEN 'repeated_key:' ELSE '' END || label"
+    return explode_faults(wrong.withColumn("faults", F.expr(faults))).select(
+        "table_name", "rule_kind", "rule_name", id_text("value").alias("row_key"), F.expr("string(holders) AS detail")
     )

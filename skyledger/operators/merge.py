@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.model import Table
+from skyledger.model import Table, Tables
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -79,6 +79,13 @@ def with_change_kind(batch: DataFrame, stored: DataFrame, key: Sequence[str], co
     return matched.withColumn("change_kind", kind).drop("_stored")
 
 
+def highest_key(stored: Tables, table: Table) -> int:
+    """The largest generated key in use, or 0 if the table is not stored or empty."""
+    if table.name not in stored:
+        return 0
+    return stored[table.name].agg(F.max(table.generated_key)).first()[0] or 0
+
+
 def with_generated_key(rows: DataFrame, column: str, above: int) -> DataFrame:
     """Give each row a unique integer greater than ``above``, rising with the rows' order.
 

@@ -1,45 +1,130 @@
-"""Turning raw CSV lines into typed rows, each with the list of what is wrong with it."""
+"""Turning raw CSV lines into typed rows, each with the list of what is wrong with it.
+
+Lines of several tables are parsed in one pass. The work is laid out by field position, and what differs between
+the tables is looked up in constant arrays, so the generated code stays small enough for the JVM to compile.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import csv_fields
-from skyledger.model import Rule, Table
+from skyledger.functions.keys import by_table
+from skyledger.model import Field, Table
 from skyledger.operators.constraints import broken_rules
-from skyledger.operators.merge import with_defaults
 
-# Kinds of fault that make a line unreadable, as opposed to readable but against the table's constraints.
+# Kinds of fault that make a line unreadable, and kinds by which a readable line breaks its table's rules.
 TYPE_FAULTS = ("malformed", "too_long", "bad_value")
+RULE_FAULTS = ("range", "domain", "cross")
+
+
+def _for_own_table(values: Iterable[str | int | None]) -> str:
+    """SQL that picks, from one constant per table, that of the line's table."""
+    return f"array({', '.join('NULL' if value is None else repr(value) for value in values)})[_table]"
+
+
+def _value_column(position: int, field: Field) -> str:
+    return f"_{'string' if field.is_text else field.kind}_{position}"
+
+
+@dataclass(frozen=True)
+class _Position:
+    """A place in a line, with the field that each table has there; None for tables with shorter lines."""
+
+    number: int
+    fields: tuple[Field | None, ...]
+
+    @property
+    def text(self) -> str:
+        return f"_text_{self.number}"
+
+    @property
+    def unpadded(self) -> str:
+        """SQL for the field's text. Only a ``char`` loses its trailing blanks."""
+        is_char = _for_own_table(bool(field and field.kind == "char") for field in self.fields)
+        return f"IF({is_char}, rtrim(_unquoted_{self.number}), _unquoted_{self.number})"
 
+    @property
+    def values(self) -> dict[str, str]:
+        """A column for each type found here. Only the one for the line's own field can be filled."""
+        values = {}
+        for field in filter(None, self.fields):
+            alike = [each if each and each.spark_type == field.spark_type else None for each in self.fields]
+            if field.is_text:
+                max_length = _for_own_table(each and each.max_length for each in alike)
+                value = f"IF({max_length} >= length({self.text}), {self.text}, NULL)"
+            else:
+                value = f"IF({_for_own_table(map(bool, alike))}, {csv_fields.typed(self.text, field)}, NULL)"
+            values[_value_column(self.number, field)] = value
+        return values
 
-def _field_rules(table: Table) -> list[Rule]:
-    rules = []
-    for field in table.delivered_fields:
-        text = f"_text_{field.name}"
-        misfit = "too_long" if field.is_text else "bad_value"
-        rules.append(Rule(misfit, field.name, f"{text} IS NULL OR {field.name} IS NOT NULL"))
-        if not field.nullable:
-            rules.append(Rule("not_null", field.name, f"{text} IS NOT NULL"))
-    return rules
+    @property
+    def fault(self) -> str:
+        if_empty = (f"not_null:{field.name}" if field and not field.nullable else None for field in self.fields)
+        if_unfit = (field and f"{'too_long' if field.is_text else 'bad_value'}:{field.name}" for field in self.fields)
+        return f"""CASE
+            WHEN {self.text} IS NULL THEN {_for_own_table(if_empty)}
+            WHEN {" AND ".join(f"{value} IS NULL" for value in self.values)} THEN {_for_own_table(if_unfit)}
+        END"""
 
 
-def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Add the table's columns and ``faults`` to rows that have ``raw_line`` and ``load_time``.
+def _named_columns(tables: Sequence[Table]) -> list[str]:
+    """The tables' columns, each taken from the position where the line's own table has it."""
+    sources = defaultdict(dict)
+    for table in tables:
+        for field in table.fields:
+            if field.delivered:
+                sources[field.name][table.name] = _value_column(table.delivered_fields.index(field), field)
+            else:
+                sources[field.name][table.name] = f"CAST({field.default} AS {field.spark_type})"
+    return [f"{by_table(source)} AS {column}" for column, source in sources.items()]
+
+
+def _select_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select through a generator, which ends a generated method and which later filters cannot pass.
+
+    A filter pushed through a plain projection would get its own copy of the whole parse.
+    """
+    return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+
+
+def parse_lines(lines: DataFrame, *tables: Table) -> DataFrame:
+    """Add the tables' columns and ``faults`` to rows that have ``table_name``, ``raw_line`` and ``load_time``.
 
     Fields bind by position. One that does not fit its type becomes null, so rules that need it are skipped.
-    Columns that files do not carry get their defaults. No line is dropped and nothing is shuffled.
+    Columns that files do not carry get their defaults, and those of other tables than the line's own are null.
+    No line is dropped and nothing is shuffled.
     """
-    carried, fields = lines.columns, table.delivered_fields
-    split = lines.selectExpr("*", f"{csv_fields.split_record('raw_line', len(fields))} AS _split")
-    counted = split.selectExpr(*carried, f"IF(array_size(_split) = {len(fields)}, _split, NULL) AS _fields")
-    texts = counted.selectExpr(
-        "*", *(f"{csv_fields.unquote(f'get(_fields, {at})')} AS _text_{field.name}" for at, field in enumerate(fields))
+    layouts = [table.delivered_fields for table in tables]
+    positions = [_Position(number, fields) for number, fields in enumerate(zip_longest(*layouts))]
+    width = len(positions)
+    table_number = by_table({table.name: str(number) for number, table in enumerate(tables)})
+    split = (
+        lines.selectExpr("*", f"{table_number} AS _table")
+        .selectExpr("*", f"{csv_fields.split_record('raw_line', width)} AS _split")
+        .selectExpr("*", f"IF(array_size(_split) = {_for_own_table(map(len, layouts))}, _split, NULL) AS _fields")
+        .selectExpr("*", *(f"get(_fields, {at}) AS _field_{at}" for at in range(width)))
+        .selectExpr("*", *(f"{csv_fields.unquote(f'_field_{at}')} AS _unquoted_{at}" for at in range(width)))
+        .selectExpr("*", *(f"{position.unpadded} AS {position.text}" for position in positions))
     )
-    typed = [f"{csv_fields.typed(f'_text_{field.name}', field)} AS {field.name}" for field in fields]
-    values = with_defaults(texts.selectExpr("*", *typed), table)
-    faults = f"IF(_fields IS NULL, 'malformed:*', {broken_rules([*_field_rules(table), *table.rules])})"
-    # Filters cannot be pushed through a generator. Otherwise each would get its own copy of the whole parse.
-    return values.selectExpr(*carried, f"inline(array(struct({', '.join(table.columns)}, {faults} AS faults)))")
+    texts = _select_once(split, *lines.columns, "_table", "_fields", *(each.text for each in positions))
+
+    values = {name: sql for position in positions for name, sql in position.values.items()}
+    columns = _named_columns(tables)
+    typed = texts.selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items())).selectExpr("*", *columns)
+
+    rule_faults = by_table({table.name: broken_rules(table.rules) for table in tables})
+    faults = f"rtrim(concat_ws(' ', {', '.join(position.fault for position in positions)}, {rule_faults}))"
+    judged = _select_once(typed, *lines.columns, *values, f"IF(_fields IS NULL, 'malformed:*', {faults}) AS faults")
+    return judged.selectExpr(*lines.columns, *columns, "faults")
+
+
+def has_fault(*kinds: str) -> Column:
+    return F.col("faults").rlike(f"({'|'.join(kinds)}):")
 
 
 def is_valid() -> Column:
@@ -48,4 +133,4 @@ def is_valid() -> Column:
 
 def is_readable() -> Column:
     """The line is well-formed and its fields fit their types, though it may hold nulls or break rules."""
-    return ~F.col("faults").rlike(f"({'|'.join(TYPE_FAULTS)}):")
+    return ~has_fault(*TYPE_FAULTS)

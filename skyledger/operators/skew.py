@@ -1,46 +1,69 @@
-"""Joins on keys that a large share of all rows may hold, such as a travel agency's passport.
+"""Finding keys that a large share of all rows hold, such as a travel agency's passport, and joining on them.
 
-Adaptive execution splits a hot key only when both sides come straight out of a shuffle. When the other side is
-an aggregate or a window on the same key it cannot, and these operators do it instead.
+Adaptive execution splits a hot key only when both sides of a join come straight out of a shuffle. When the other
+side is an aggregate or a window on the same key it cannot, and ``salted_join`` does it instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICES = 200
 
+# A sketch that tracks n values miscounts none by more than 3.5/n of all rows, so this keeps the error under a
+# fifth of the share asked for. Spark allows no larger sketch than the maximum.
+_TRACKED_PER_FREQUENT_VALUE = 20
+_MAX_TRACKED = 1_000_000
+# Sketches of the input partitions are merged in this many groups first, so that no task receives them all.
+_MERGE_GROUPS = 256
+
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that would overfill a shuffle partition, with the number of ``pieces`` to cut each into.
+def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """The values estimated to be in at least ``min_share`` of the rows, with ``estimated_rows`` and ``all_rows``.
 
-    With n slices, fewer than n keys can hold over 1/n of the rows and their pieces add up to fewer than 2n.
-    The result is therefore safe to broadcast, whatever the size of the data.
+    It takes one scan and shuffles only sketches. The result has about ``1 / min_share`` rows at most.
     """
-    slices = max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    all_rows = rows.select(F.count("*")).scalar()
-    pieces = F.ceil(F.try_divide(F.col("count") * slices, all_rows)).cast("int")
-    return rows.groupBy(key).count().select(key, pieces.alias("pieces")).where("pieces > 1")
+    tracked = min(round(_TRACKED_PER_FREQUENT_VALUE / min_share), _MAX_TRACKED)
+    return (
+        rows.select(column, F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.count("*").alias("all_rows"))
+        # Combining fails on empty input unless it is grouped.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("all_rows").alias("all_rows"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS ({column}, estimated_rows)", "all_rows")
+        .where(F.col("estimated_rows") >= F.col("all_rows") * min_share)
+    )
+
+
+def _slices(spark: SparkSession) -> int:
+    return max(MIN_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that would each overfill a shuffle partition. There cannot be many more of them than partitions."""
+    return [row[key] for row in frequent_values(rows, key, 1 / _slices(rows.sparkSession)).collect()]
 
 
 def salted_join(
     rows: DataFrame,
     parents: DataFrame,
     key: str,
-    hot: DataFrame,
+    hot: Collection,
     spread_by: str,
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join rows to their parents (``how`` is inner or left), spreading each ``hot`` key over several tasks.
+    """Join rows to their parents (``how`` is inner or left), spreading each ``hot`` key over all partitions.
 
     Only the parents of hot keys are copied. The salt is a hash of ``spread_by``, not a random number, so a task
-    that is run again sends its rows to the same place.
+    that is run again sends its rows to the same place. Both sides are shuffled afresh, which also lets adaptive
+    execution split a key that turns out to be hot without being listed.
     """
-    pieces = F.coalesce("pieces", F.lit(1))
-    hot = F.broadcast(hot)
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), pieces)).drop("pieces")
-    copied = parents.join(hot, key, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    copied = copied.drop("pieces").withColumnRenamed(key, "_parent")
+    pieces = F.when(F.col(key).isin(list(hot)), _slices(rows.sparkSession)).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    copied = parents.withColumn("_copy", F.explode(F.sequence(F.lit(0), pieces - 1))).withColumnRenamed(key, "_parent")
     matches = F.expr(f"{key} = _parent AND _salt = _copy")
     joined = spread.join(copied, matches if condition is None else matches & condition, how)
     return joined.drop("_salt", "_copy", "_parent")

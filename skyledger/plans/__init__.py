@@ -1 +1 @@
-"""The jobs that move data: CSV loads, database extracts, warehouse refreshes and the chain that runs them all."""
+"""The jobs that fill the operational tables, and the chain that runs from CSV files to reports."""

@@ -5,14 +5,14 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import key_parts
+from skyledger.functions.keys import key_id
 from skyledger.model import OPERATIONAL
 from skyledger.operators.merge import union_all
 from skyledger.plans.operational_load import delivery_history
 from skyledger.sources.store import CHANGE_ORDER, Snapshot, TableStore
 from skyledger.sources.tables import empty_frame, literal_frame
 
-_KEY_SCHEMA = f"table_name string, rewrite int, row_key array<string>, {CHANGE_ORDER} int"
+_KEY_SCHEMA = f"table_name string, rewrite int, row_key string, {CHANGE_ORDER} int"
 _ENTRY_SCHEMA = (
     "delivery_date date, table_name string, lines_read bigint, accepted boolean, "
     "version int, counted_version int, rewrite int"
@@ -26,7 +26,7 @@ def _keys_between_rewrites(snapshots: list[Snapshot], name: str) -> DataFrame:
     return rows.select(
         F.lit(name).alias("table_name"),
         F.lit(snapshots[0].version).alias("rewrite"),
-        key_parts(files.key).alias("row_key"),
+        F.expr(key_id(files.key)).alias("row_key"),
         F.zeroifnull(CHANGE_ORDER).alias(CHANGE_ORDER),
     )
 

@@ -19,7 +19,7 @@ from skyledger.reports.control_totals import control_totals, row_counts
 from skyledger.sources.csv_files import land_feed, list_deliveries
 from skyledger.sources.feed import read_feed
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.store import Snapshot, TableStore
+from skyledger.sources.store import Snapshot, TableStore, scratch_store
 from skyledger.sources.tables import literal_frame, stored_tables
 
 _LOOKUP_ROW = plain_table(
@@ -57,7 +57,7 @@ def _prepare(spark: SparkSession, data_dir: str, names: Iterable[str] = OPERATIO
 def _load_files(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
     """Upsert the named tables, each by itself: a faulty file is skipped whole and later ones are still tried."""
     store, inbox = _prepare(spark, data_dir, names)
-    load_deliveries(store, list_deliveries(spark, inbox), names, per_file=True)
+    load_deliveries(store, list_deliveries(spark, inbox), [OPERATIONAL[name] for name in names], per_file=True)
     return setup.compact_tables(store)
 
 
@@ -98,7 +98,7 @@ def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create all 25 tables, fill the operational ones, reset them, and describe what storage then holds."""
-    store, tables = TableStore(spark, scratch_folder(spark, "tables")), OPERATIONAL | WAREHOUSE
+    store, tables = scratch_store(spark, "tables"), OPERATIONAL | WAREHOUSE
     setup.reset_tables(store, tables.values())
     filled = setup.append_tables(store, OPERATIONAL.values(), stored_tables(spark, data_dir))
     setup.reset_tables(store, tables.values())
@@ -163,5 +163,5 @@ def load_ticket_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all deliveries at once, quarantining bad lines, and count what became of each table's lines."""
-    store = TableStore(spark, scratch_folder(spark, "catch-up"))
+    store = scratch_store(spark, "catch-up")
     return quarantine_load.load_with_quarantine(stored_tables(spark, data_dir), read_feed(spark, data_dir), store)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import joined, key_parts, key_text
+from skyledger.functions.keys import id_text, key_id, key_text
 from skyledger.model import OPERATIONAL, Tables
 from skyledger.operators.constraints import missing_parents
 from skyledger.operators.merge import union_all, unseen
@@ -19,19 +19,19 @@ TRANSACTION_TABLES = ("flight", "passenger", "booking", "ticket", "ticket_servic
 
 def shared_unique_values(tables: Tables) -> DataFrame:
     """Rows whose name, e-mail or airport pair should be unique but is not, with the number of ``holders``."""
-    value = ["table_name", "unique_value"]
+    value = ["unique_value", "table_name"]
     claims = union_all(
         tables[name].select(
             F.lit(name).alias("table_name"),
             key_text(table.key).alias("row_key"),
-            key_parts(table.unique).alias("unique_value"),
+            F.expr(key_id(table.unique)).alias("unique_value"),
         )
         for name, table in OPERATIONAL.items()
         if table.unique
     )
     # Written down, the shared values have a known size: Spark broadcasts them if few and splits a hot one if not.
     shared = materialize(claims.groupBy(value).agg(F.count("*").alias("holders")).where("holders > 1"))
-    clashing = claims.join(shared, value).withColumn("unique_value", joined("unique_value"))
+    clashing = claims.join(shared, value).withColumn("unique_value", id_text("unique_value"))
     return clashing.select("table_name", "row_key", "unique_value", "holders")
 
 

@@ -1,26 +1,20 @@
-"""Checks on the delivered lines themselves."""
+"""Checks on the delivered lines themselves. Each reads the feed once for all twelve tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import joined, key_parts
-from skyledger.model import OPERATIONAL
+from skyledger.functions.keys import by_table, id_text, key_id
+from skyledger.functions.measures import ratio
+from skyledger.model import OPERATIONAL, Table
 from skyledger.operators.constraints import explode_faults
-from skyledger.operators.merge import union_all
-from skyledger.operators.parse import TYPE_FAULTS
-from skyledger.sources.feed import parsed_lines, valid_lines
-
-
-def judged_lines(feed: DataFrame) -> DataFrame:
-    """Every line of the twelve tables with its ``faults``. Each table's filter is pushed into its scan."""
-    columns = ("line_id", "delivery_date", "table_name", "faults")
-    return union_all(parsed_lines(feed, table).select(*columns) for table in OPERATIONAL.values())
+from skyledger.operators.parse import RULE_FAULTS, TYPE_FAULTS, has_fault, is_valid
+from skyledger.sources.feed import parsed_lines
 
 
 def _faults(feed: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    return explode_faults(judged_lines(feed)).where(F.col("rule_kind").isin(*kinds))
+    return explode_faults(parsed_lines(feed, *OPERATIONAL.values())).where(F.col("rule_kind").isin(*kinds))
 
 
 def type_faults(feed: DataFrame) -> DataFrame:
@@ -36,29 +30,45 @@ def missing_values(feed: DataFrame) -> DataFrame:
 
 def broken_row_rules(feed: DataFrame) -> DataFrame:
     """Lines outside a range or a list of allowed values, or against a rule across columns."""
-    return _faults(feed, ["range", "domain", "cross"]).select("line_id", "table_name", "rule_kind", "rule_name")
+    return _faults(feed, RULE_FAULTS).select("line_id", "table_name", "rule_kind", "rule_name")
 
 
-def repeated_primary_keys(feed: DataFrame) -> DataFrame:
-    """Keys with several valid lines in one file. ``distinct_rows`` tells plain repeats (1) from conflicts."""
-    file_key = ["delivery_date", "table_name", "row_key"]
-    lines = union_all(
-        valid_lines(feed, table).select(
-            "line_id",
-            "delivery_date",
-            F.lit(name).alias("table_name"),
-            key_parts(table.key).alias("row_key"),
-            F.to_json(F.struct(table.delivered_columns)).alias("content"),
+def file_scorecard(feed: DataFrame) -> DataFrame:
+    """Per delivery and table: its lines, and how many have each kind of fault. A line can have several kinds."""
+    return (
+        parsed_lines(feed, *OPERATIONAL.values())
+        .groupBy("delivery_date", "table_name")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(has_fault("malformed")).alias("malformed"),
+            F.count_if(has_fault("too_long", "bad_value")).alias("with_unfit_field"),
+            F.count_if(has_fault("not_null")).alias("with_missing_value"),
+            F.count_if(has_fault(*RULE_FAULTS)).alias("with_broken_rule"),
+            ratio(F.count_if(is_valid()), F.count("*")).alias("valid_share"),
         )
-        for name, table in OPERATIONAL.items()
     )
+
+
+def _content(table: Table) -> str:
+    """SQL for a typed row as an array that is equal for all spellings of the same values."""
+    values = (f"unix_micros({each.name})" if each.kind == "timestamp" else each.name for each in table.delivered_fields)
+    return f"array({', '.join(f'string({value})' for value in values)})"
+
+
+def repeated_primary_keys(feed: DataFrame) -> DataFrame:
+    """Keys with several valid lines in one file. ``distinct_rows`` tells plain repeats (1) from conflicts."""
+    row_key = by_table({name: key_id(table.key) for name, table in OPERATIONAL.items()})
+    content = by_table({name: _content(table) for name, table in OPERATIONAL.items()})
     return (
-        lines.groupBy(file_key)
+        parsed_lines(feed, *OPERATIONAL.values())
+        .where(is_valid())
+        .selectExpr("line_id", "delivery_date", "table_name", f"{row_key} AS row_key", f"{content} AS content")
+        .groupBy("delivery_date", "table_name", "row_key")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("content").alias("distinct_rows"),
             F.min("line_id").alias("first_line_id"),
         )
         .where("line_count > 1")
-        .withColumn("row_key", joined("row_key"))
+        .withColumn("row_key", id_text("row_key"))
     )

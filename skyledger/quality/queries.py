@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.warehouse_queries import first_load
-from skyledger.plans.warehouse_view import warehouse_view
-from skyledger.quality import integrity, lines, reconciliation
+from skyledger.quality import integrity, lines, reconciliation, transitions
 from skyledger.sources.feed import merged_tables, read_feed
 from skyledger.sources.tables import STORED_AS_OF, stored_tables
+from skyledger.warehouse.trial import first_load
+from skyledger.warehouse.views import warehouse_view
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,20 @@ def stale_ticket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored_tables(spark, data_dir)
     merged = merged_tables(stored, read_feed(spark, data_dir))
     return reconciliation.stale_sales(merged, warehouse_view(stored, STORED_AS_OF))
+
+
+def stale_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, seats, distances and prices in the dimensions that the deliveries since have made out of date."""
+    stored = stored_tables(spark, data_dir)
+    merged = merged_tables(stored, read_feed(spark, data_dir))
+    return reconciliation.stale_members(merged, warehouse_view(stored, STORED_AS_OF))
+
+
+def delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every delivered file, as counts of lines by kind of fault."""
+    return lines.file_scorecard(read_feed(spark, data_dir))
+
+
+def ticket_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status changes that each delivery makes to tickets, with those that go backwards marked."""
+    return transitions.status_transitions(stored_tables(spark, data_dir)["ticket"], read_feed(spark, data_dir))

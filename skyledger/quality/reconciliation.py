@@ -1,13 +1,16 @@
 """Comparing the warehouse with its source: what the load dropped, what it totals to, and what has gone stale."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import key_date, month_start
 from skyledger.functions.measures import is_live, total
-from skyledger.model import FLIGHT_KEY, WAREHOUSE, Tables
+from skyledger.model import FLIGHT_KEY, OPERATIONAL, WAREHOUSE, Tables
 from skyledger.operators.merge import union_all
 from skyledger.operators.sales import live_tickets
+from skyledger.session import for_each
 
 # A flight's parents, in the order in which a missing one is blamed, with the flight column that names each.
 _FLIGHT_PARENTS = {"route": "route_code", "airline": "airline_code", "aircraft": "tail_number"}
@@ -16,6 +19,9 @@ _FLIGHT_PARENTS = {"route": "route_code", "airline": "airline_code", "aircraft":
 _TICKET_VALUES = ("booking_ref", "cabin_class", "price", "baggage_kg", "ticket_status")
 _BOOKING_VALUES = ("scheduled_date", "payment_method", "payment_status")
 
+# The operational tables whose dimension has one row per code, which keeps the values it was first loaded with.
+_UNVERSIONED_SOURCES = ("country", "city", "airport", "route", "airline", "aircraft", "service")
+
 
 def dropped_tickets(source: Tables, warehouse: Tables) -> DataFrame:
     """The tickets that cannot enter the sales fact, each with the first parent that it lacks as ``reason``."""
@@ -59,16 +65,33 @@ def monthly_reconciliation(source: Tables, warehouse: Tables) -> DataFrame:
     return sales.groupBy(month_start("day").alias("flight_month")).agg(*totals).withColumn("balanced", balanced)
 
 
-def stale_sales(source: Tables, warehouse: Tables) -> DataFrame:
-    """One row per sales fact and copied column whose value in the source has changed since it was loaded."""
-    columns = (*_TICKET_VALUES, *_BOOKING_VALUES)
-    facts = warehouse["fact_ticket_sales"].withColumn("scheduled_date", key_date("time_id"))
-    loaded = facts.select("ticket_number", F.struct(*columns).alias("loaded"))
-    tickets = source["ticket"].join(source["booking"], "booking_ref", "left")
-    changed = loaded.join(tickets.select("ticket_number", F.struct(*columns).alias("now")), "ticket_number")
+def _differences(loaded: DataFrame, current: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per key and column whose two values differ, with both as text."""
+    values = F.struct(*columns)
+    changed = loaded.select(key, values.alias("loaded")).join(current.select(key, values.alias("now")), key)
     pairs = ", ".join(
         f"struct('{name}' AS column_name, string(loaded.{name}) AS warehouse_value, string(now.{name}) AS source_value)"
         for name in columns
     )
-    values = changed.where("loaded != now").selectExpr("ticket_number", f"inline(array({pairs}))")
-    return values.where("NOT warehouse_value <=> source_value")
+    compared = changed.where("loaded != now").selectExpr(key, f"inline(array({pairs}))")
+    return compared.where("NOT warehouse_value <=> source_value")
+
+
+def stale_sales(source: Tables, warehouse: Tables) -> DataFrame:
+    """One row per sales fact and copied column whose value in the source has changed since it was loaded."""
+    facts = warehouse["fact_ticket_sales"].withColumn("scheduled_date", key_date("time_id"))
+    tickets = source["ticket"].join(source["booking"], "booking_ref", "left")
+    return _differences(facts, tickets, "ticket_number", (*_TICKET_VALUES, *_BOOKING_VALUES))
+
+
+def stale_members(source: Tables, warehouse: Tables) -> DataFrame:
+    """One row per dimension member and copied column whose value in the source has changed since it was loaded."""
+
+    def changes(name: str) -> DataFrame:
+        table, dimension = OPERATIONAL[name], WAREHOUSE[f"dim_{name}"]
+        (code,) = table.key
+        copied = [column for column in table.delivered_columns if column in dimension.columns and column != code]
+        found = _differences(warehouse[dimension.name], source[name], code, copied)
+        return found.withColumnRenamed(code, "code").selectExpr(f"'{dimension.name}' AS table_name", "*")
+
+    return union_all(for_each(warehouse["dim_country"].sparkSession, changes, _UNVERSIONED_SOURCES))

@@ -1,8 +1,8 @@
 """What the checks and audits return, stated in DuckDB SQL."""
 
 from skyledger.model import OPERATIONAL
-from skyledger.plans.warehouse_sql import FIRST_LOAD
 from skyledger.sources.sql import FEED, PLACES, listed, union_of
+from skyledger.warehouse.sql import FIRST_LOAD
 
 # (child table, its columns, parent table)
 _FOREIGN_KEYS = (
@@ -139,3 +139,48 @@ WITH {FIRST_LOAD}, {FEED},
 now AS (FROM merged_ticket LEFT JOIN merged_booking USING (booking_ref))
 FROM ({_COPIED_VALUES}) WHERE warehouse_value IS DISTINCT FROM source_value
 """
+
+_MEMBER_VALUES = {
+    "country": ["country_name"],
+    "city": ["city_name"],
+    "airport": ["airport_name"],
+    "route": ["distance_km"],
+    "airline": ["airline_name"],
+    "aircraft": ["model", "total_seats", "economy_seats", "business_seats"],
+    "service": ["service_name", "category", "base_price"],
+}
+
+STALE_DIMENSIONS = f"WITH {FIRST_LOAD}, {FEED} " + union_of(
+    f"""SELECT 'dim_{name}' AS table_name, {_KEYS[name]} AS code, '{column}' AS column_name,
+        old.{column}::VARCHAR AS warehouse_value, new.{column}::VARCHAR AS source_value
+    FROM {name}_1 old JOIN merged_{name} new USING ({_KEYS[name]}) WHERE old.{column} <> new.{column}"""
+    for name, columns in _MEMBER_VALUES.items()
+    for column in columns
+)
+
+DELIVERY_SCORECARD = f"""
+WITH {PLACES}, {FEED},
+judged AS (
+    SELECT *, [fault[1] FOR fault IN faults] AS kinds
+    FROM ({union_of(f"SELECT delivery_date, table_name, faults FROM {name}_line" for name in OPERATIONAL)})
+)
+SELECT delivery_date, table_name, count(*) AS lines, count(*) FILTER ('malformed' IN kinds) AS malformed,
+    count(*) FILTER (list_has_any(kinds, ['too_long', 'bad_value'])) AS with_unfit_field,
+    count(*) FILTER ('not_null' IN kinds) AS with_missing_value,
+    count(*) FILTER (list_has_any(kinds, ['range', 'domain', 'cross'])) AS with_broken_rule,
+    count(*) FILTER (len(kinds) = 0) / count(*) AS valid_share
+FROM judged GROUP BY ALL
+"""
+
+TICKET_STATUS_TRANSITIONS = f"""
+WITH {PLACES}, {FEED},
+step AS (
+    SELECT delivery_date, ticket_status AS new_status,
+        lag(ticket_status) OVER (PARTITION BY ticket_number ORDER BY delivery_date NULLS FIRST, line_id) AS old_status,
+        ['ISSUED', 'CHECKED_IN', 'BOARDED', 'USED', 'CANCELLED'] AS life
+    FROM (FROM ticket UNION ALL BY NAME FROM valid_ticket)
+)
+SELECT delivery_date, old_status, new_status, count(*) AS lines,
+    coalesce(list_position(life, new_status) < list_position(life, old_status), false) AS is_backwards
+FROM step WHERE delivery_date IS NOT NULL GROUP BY ALL
+"""

@@ -7,10 +7,10 @@ gives the same answer without writing it.
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.model import Tables
-from skyledger.plans.warehouse_queries import first_load
-from skyledger.plans.warehouse_view import warehouse_view
-from skyledger.reports import ancillary, operational, punctuality, revenue
+from skyledger.reports import ancillary, markets, operational, punctuality, revenue
 from skyledger.sources.tables import STORED_AS_OF, stored_tables
+from skyledger.warehouse.trial import first_load
+from skyledger.warehouse.views import warehouse_view
 
 
 def _views(spark: SparkSession, data_dir: str, *materialized: str) -> Tables:
@@ -80,3 +80,13 @@ def service_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations, delays and affected tickets per airline and month."""
     return punctuality.airline_punctuality(_views(spark, data_dir))
+
+
+def country_pair_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales between each pair of countries, domestic ones included."""
+    return markets.country_pair_sales(_views(spark, data_dir))
+
+
+def weekday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats offered and sold per airline and day of the week."""
+    return markets.weekday_demand(_views(spark, data_dir))

@@ -1,8 +1,8 @@
 """What the reports return, stated in DuckDB SQL."""
 
 from skyledger.model import OPERATIONAL
-from skyledger.plans.warehouse_sql import FIRST_LOAD
 from skyledger.sources.sql import LIVE_TICKETS, PLACES, union_of
+from skyledger.warehouse.sql import FIRST_LOAD
 
 _SOLD = f"""{FIRST_LOAD},
 sold AS (
@@ -141,3 +141,28 @@ SELECT airline_code, date_trunc('month', scheduled_date)::DATE AS flight_month,
     coalesce(sum(tickets_sold) FILTER (delay_minutes > 0), 0)::BIGINT AS delayed_tickets
 FROM flight_sales SEMI JOIN flight_1 USING (flight_number, scheduled_date) GROUP BY ALL
 """
+
+COUNTRY_PAIR_SALES = f"""
+WITH {_SOLD},
+located AS (SELECT iata_code, country_code FROM airport JOIN city USING (city_code)),
+pair AS (
+    SELECT year(scheduled_date)::INT AS year, origin.country_code AS origin_country,
+        destination.country_code AS destination_country, count(DISTINCT route_code) AS routes, {_TOTALS},
+        sum(distance_km)::BIGINT AS passenger_km
+    FROM sold JOIN route USING (route_code)
+    JOIN located origin ON origin.iata_code = origin_airport
+    JOIN located destination ON destination.iata_code = destination_airport
+    GROUP BY ALL
+)
+SELECT *, tickets_sold / sum(tickets_sold) OVER (PARTITION BY year, origin_country) AS ticket_share FROM pair
+"""
+
+WEEKDAY_DEMAND = f"""
+WITH {FIRST_LOAD}
+SELECT flight_sales.airline_code, dayofweek(scheduled_date)::SMALLINT AS day_of_week,
+    rpad(dayname(scheduled_date), 9, ' ') AS day_name, isodow(scheduled_date) > 5 AS is_weekend,
+    count(*) AS flights, sum(total_seats)::BIGINT AS seats, sum(tickets_sold)::BIGINT AS tickets_sold,
+    sum(total_revenue)::DECIMAL(20,2) AS total_revenue, sum(tickets_sold) / sum(total_seats) AS load_factor
+FROM flight_sales SEMI JOIN flight_1 USING (flight_number, scheduled_date) JOIN aircraft USING (tail_number)
+WHERE status <> 'CANCELLED' GROUP BY 1, 2, 3, 4
+"""

@@ -1,7 +1,7 @@
 """Starting a Spark session, and keeping it busy with several independent jobs at once."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,11 +12,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
+# No result depends on these settings; they only make the jobs faster and tidier.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs several hundred distinct stages, and the next load runs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning most loads.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -28,13 +31,11 @@ def session_builder(app_name: str = "skyledger") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def submit(pool: Executor, spark: SparkSession, job: Callable[..., Result], *arguments) -> Future[Result]:
-    """Run a job in the pool under the caller's job group and tags, so that cancelling the caller cancels it."""
-    return pool.submit(inheritable_thread_target(spark)(job), *arguments)
-
-
 def for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one job per item side by side, so that small tables do not queue behind large ones."""
+    """Run one job per item side by side, so that small tables do not queue behind large ones.
+
+    The jobs inherit the caller's job group and tags, so cancelling the caller cancels them.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [submit(pool, spark, job, item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

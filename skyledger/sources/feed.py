@@ -18,10 +18,10 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(stored_path(data_dir, "feed_line"))
 
 
-def parsed_lines(feed: DataFrame, table: Table) -> DataFrame:
-    """All of one table's lines with their typed fields and ``faults``. Works on streams too."""
-    lines = feed.where(feed.table_name == table.name)
-    return parse_lines(lines.withColumn(LOAD_TIME, utc_midnight("delivery_date")), table)
+def parsed_lines(feed: DataFrame, *tables: Table) -> DataFrame:
+    """All of the tables' lines with their typed fields and ``faults``, from one scan. Works on streams too."""
+    lines = feed.where(feed.table_name.isin([table.name for table in tables]))
+    return parse_lines(lines.withColumn(LOAD_TIME, utc_midnight("delivery_date")), *tables)
 
 
 def valid_lines(feed: DataFrame, table: Table) -> DataFrame:

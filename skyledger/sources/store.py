@@ -18,10 +18,11 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.model import Table
+from skyledger.model import Table, Tables
 from skyledger.operators import merge
 from skyledger.sources import filesystem
-from skyledger.sources.tables import empty_frame
+from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.tables import LazyTables, empty_frame
 
 # The column of changed rows that tells which of two changes to a key is the later one.
 CHANGE_ORDER = "_version"
@@ -66,9 +67,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.files)
 
-    def has_rows(self, name: str) -> bool:
-        """False if nothing was ever written to the table. True does not rule out that what was written is empty."""
-        return name in self and bool(self.files[name].folders or self.files[name].changes)
+    def filled(self) -> Tables:
+        """The tables that something was written to, though it may have been no rows."""
+        return LazyTables((name for name, files in self.files.items() if files.folders or files.changes), self.get)
 
     def all_keys(self, name: str) -> DataFrame:
         """Every key of a table at least once. Cheaper than reading the table, since no change has to be applied."""
@@ -215,3 +216,8 @@ class TableStore:
     def path(self, folder: str) -> str:
         """Adopted files are listed by their full address, the store's own relative to its root."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
+
+
+def scratch_store(spark: SparkSession, label: str) -> TableStore:
+    """A new, empty store that lasts until the application ends."""
+    return TableStore(spark, scratch_folder(spark, label))

@@ -8,17 +8,16 @@ from skyledger.model import Table
 from skyledger.model.operational import TICKET
 from skyledger.model.warehouse import FACT_TICKET_SALES
 from skyledger.operators.snowflake import with_airline_code, with_flight_month
-from skyledger.plans.warehouse_queries import first_load
 from skyledger.sources.feed import read_feed
-from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import TableStore, scratch_store
 from skyledger.sources.tables import STORED_AS_OF, stored_path, stored_tables
 from skyledger.streaming import bookings, flights, matching, tickets
 from skyledger.streaming.replay import by_delivery_date, replay, scattered
+from skyledger.warehouse.trial import first_load
 
 
 def _new_store(spark: SparkSession, *empty: Table, adopted: tuple[Table, str] | None = None) -> TableStore:
-    draft = TableStore(spark, scratch_folder(spark, "stream")).draft()
+    draft = scratch_store(spark, "stream").draft()
     draft.create(*empty)
     if adopted:
         draft.adopt(*adopted)

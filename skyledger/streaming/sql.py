@@ -1,7 +1,7 @@
 """What the streams have written once all rows have arrived, stated in DuckDB SQL."""
 
-from skyledger.plans.warehouse_sql import FIRST_LOAD
 from skyledger.sources.sql import FEED, PLACES
+from skyledger.warehouse.sql import FIRST_LOAD
 
 STREAM_TICKET_UPSERT = f"""
 WITH {PLACES}, {FEED}

@@ -13,11 +13,12 @@ from skyledger.model.warehouse import FACT_TICKET_SALES
 from skyledger.operators import merge
 from skyledger.operators.parse import is_valid
 from skyledger.plans.quarantine_load import QUARANTINE
-from skyledger.plans.warehouse_load import highest_key, load_inputs, new_rows
 from skyledger.sources.feed import LINE_ORDER, parsed_lines
 from skyledger.sources.scratch import checkpoint
 from skyledger.sources.store import Draft, TableStore
 from skyledger.streaming.sink import into_store
+from skyledger.warehouse.inputs import LoadInputs
+from skyledger.warehouse.load import new_rows
 
 # The ticket table with the position of the line that last wrote each row, null for rows that no line has touched.
 CURRENT_TICKETS = Table(
@@ -54,12 +55,10 @@ def append_sales(tickets: DataFrame, source: Tables, warehouse: TableStore, load
 
     The rows and their keys come from the batch load's own code, so a ticket already in the fact is never added again.
     """
-    hot_passports = checkpoint(load_inputs(source, load_date)["hot_passport"])
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        arrived = {"ticket": batch.dropDuplicates(TICKET.key), "hot_passport": hot_passports}
-        inputs = load_inputs(ChainMap(arrived, source), load_date)
-        fact = FACT_TICKET_SALES
-        draft.append(fact, new_rows(fact, inputs, draft, highest_key(fact, draft)))
+        arrived = ChainMap({"ticket": batch.dropDuplicates(TICKET.key)}, source)
+        load = LoadInputs(arrived, draft.base.filled(), draft, load_date)
+        draft.append(FACT_TICKET_SALES, new_rows(FACT_TICKET_SALES, load))
 
     return into_store(tickets, warehouse, "sales_fact", apply_batch)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_date
 from skyledger.model.operational import PASSENGER
-from skyledger.model.warehouse import PASSENGER_DETAILS, PASSENGER_HISTORY
-from skyledger.operators.merge import latest
+from skyledger.model.warehouse import DIM_PASSENGER, PASSENGER_DETAILS, PASSENGER_HISTORY
+from skyledger.operators.merge import highest_key, latest, unseen, with_generated_key
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.sources.feed import valid_lines
 from skyledger.sources.store import Snapshot, TableStore
@@ -30,15 +30,20 @@ def delivered_sightings(feed: DataFrame) -> DataFrame:
     return last_lines.withColumnRenamed("delivery_date", "valid_from").select(_SIGHTING)
 
 
-def first_sightings(sightings: DataFrame) -> DataFrame:
-    """The earliest sighting of each passport with each e-mail.
+def catch_up_passenger_dimension(store: TableStore, sightings: DataFrame) -> Snapshot:
+    """Add to ``dim_passenger`` in one pass the versions that one load per sighting date would add.
 
-    Loading these into ``dim_passenger`` in one go gives the same versions as one load per date.
+    These are the earliest sightings of each passport with each e-mail. They are sorted by date before they get
+    their keys, so that a later version has a higher key, as it would from a later load.
     """
-    key = ["passport_number", "email"]
+    draft, key = store.draft(), DIM_PASSENGER.key
+    draft.create(DIM_PASSENGER)
     details = F.struct(*(column for column in _SIGHTING if column not in key))
-    firsts = sightings.groupBy(key).agg(F.min_by(details, "valid_from").alias("first"))
-    return firsts.select(*key, "first.*")
+    firsts = sightings.groupBy(*key).agg(F.min_by(details, "valid_from").alias("first")).select(*key, "first.*")
+    versions = unseen(firsts, draft[DIM_PASSENGER.name], key).orderBy("valid_from", *key)
+    used = highest_key(draft, DIM_PASSENGER)
+    draft.append(DIM_PASSENGER, with_generated_key(versions, DIM_PASSENGER.generated_key, above=used))
+    return draft.publish(job="passenger catch-up")
 
 
 def history_changes(history: DataFrame, sightings: DataFrame) -> DataFrame:

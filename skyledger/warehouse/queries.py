@@ -5,49 +5,26 @@ read back from the written tables, with generated keys resolved to the codes tha
 """
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import total
-from skyledger.model import OPERATIONAL, WAREHOUSE, Tables
+from skyledger.model import WAREHOUSE, Tables
 from skyledger.model.warehouse import DIMENSIONS, FACT_FLIGHT_PERFORMANCE, PASSENGER_HISTORY
 from skyledger.operators.merge import union_all, with_change_kind
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.snowflake import with_attributes
-from skyledger.plans import passenger_history as history
-from skyledger.plans import warehouse_load
-from skyledger.plans.restatement import RESTATED_COLUMNS, restate_flight_fact
-from skyledger.plans.warehouse_load import WAREHOUSE_VIOLATIONS, WarehouseLoad, WarehouseRejected, with_ancestors
 from skyledger.reports.control_totals import control_totals, row_counts
 from skyledger.sources.feed import merged_tables, read_feed
-from skyledger.sources.scratch import materialize, scratch_folder
-from skyledger.sources.store import Snapshot, TableStore
+from skyledger.sources.scratch import materialize
+from skyledger.sources.store import Snapshot, TableStore, scratch_store
 from skyledger.sources.tables import STORED_AS_OF, empty_frame, stored_tables
-
-
-def _new_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, scratch_folder(spark, "warehouse"))
-
-
-def first_load(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
-    """A new warehouse with the named tables and their ancestors loaded from the stored tables."""
-    source = stored_tables(spark, data_dir)
-    return warehouse_load.load_warehouse(source, _new_store(spark), STORED_AS_OF, with_ancestors(*names))
-
-
-def _merged_source(spark: SparkSession, data_dir: str) -> tuple[Tables, date]:
-    """The merged tables, and the date of the last delivery in them."""
-    feed = read_feed(spark, data_dir)
-    last_delivery = feed.where(feed.table_name.isin(*OPERATIONAL)).agg(F.max("delivery_date")).first()[0]
-    return merged_tables(stored_tables(spark, data_dir), feed), last_delivery or STORED_AS_OF
-
-
-def _load_and_refresh(spark: SparkSession, data_dir: str, name: str) -> tuple[Snapshot, Snapshot]:
-    first = first_load(spark, data_dir, name)
-    source, load_date = _merged_source(spark, data_dir)
-    return first, warehouse_load.load_warehouse(source, first.store, load_date, with_ancestors(name))
+from skyledger.warehouse import load as warehouse_load
+from skyledger.warehouse import passenger_history as history
+from skyledger.warehouse.load import WAREHOUSE_VIOLATIONS, WarehouseLoad, WarehouseRejected
+from skyledger.warehouse.restatement import RESTATED_COLUMNS, restate_flight_fact
+from skyledger.warehouse.trial import first_load, load_and_refresh, merged_source
 
 
 def _with_load_no(first: Snapshot, second: Snapshot, name: str) -> DataFrame:
@@ -74,7 +51,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, refresh it, refresh it again from the same source, and count what each run added."""
     first = first_load(spark, data_dir, *WAREHOUSE)
-    source, load_date = _merged_source(spark, data_dir)
+    source, load_date = merged_source(spark, data_dir)
     second = warehouse_load.load_warehouse(source, first.store, load_date)
     third = warehouse_load.load_warehouse(source, first.store, load_date)
     return (
@@ -94,7 +71,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: abandon a load after the sales fact, restart it from disk, and total the facts by day."""
-    source, store = stored_tables(spark, data_dir), _new_store(spark)
+    source, store = stored_tables(spark, data_dir), scratch_store(spark, "warehouse")
     WarehouseLoad(source, store, STORED_AS_OF).write([*DIMENSIONS, "fact_ticket_sales"])
     warehouse = warehouse_load.load_warehouse(source, TableStore(spark, store.root), STORED_AS_OF)
 
@@ -118,7 +95,7 @@ def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a strict load and list what keeps it from being published. No rows means that it was published."""
     source = stored_tables(spark, data_dir)
     try:
-        published = warehouse_load.load_warehouse(source, _new_store(spark), STORED_AS_OF, strict=True)
+        published = warehouse_load.load_warehouse(source, scratch_store(spark, "warehouse"), STORED_AS_OF, strict=True)
         violations = published[WAREHOUSE_VIOLATIONS.name]
     except WarehouseRejected as rejection:
         violations = rejection.violations
@@ -127,7 +104,7 @@ def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and refresh the country, city and airport dimensions, and list their members with their parents."""
-    first, second = _load_and_refresh(spark, data_dir, "dim_airport")
+    first, second = load_and_refresh(spark, data_dir, "dim_airport")
 
     def members(level: str, parent: str | None = None) -> DataFrame:
         table = WAREHOUSE[f"dim_{level}"]
@@ -147,7 +124,7 @@ def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and refresh the route dimension, which points to the airport dimension twice."""
-    first, second = _load_and_refresh(spark, data_dir, "dim_route")
+    first, second = load_and_refresh(spark, data_dir, "dim_route")
     routes = _with_load_no(first, second, "dim_route")
     for end in ("origin_airport", "destination_airport"):
         routes = with_attributes(routes, second, "dim_airport", f"iata_code AS {end}", key=f"{end}_key")
@@ -156,7 +133,7 @@ def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and refresh the airline dimension with each airline's home country."""
-    first, second = _load_and_refresh(spark, data_dir, "dim_airline")
+    first, second = load_and_refresh(spark, data_dir, "dim_airline")
     airlines = _with_load_no(first, second, "dim_airline")
     return with_attributes(airlines, second, "dim_country", "country_code", "country_name").select(
         "airline_key", "iata_code", "airline_name", "country_code", "country_name", "load_no"
@@ -165,31 +142,30 @@ def dim_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and refresh the aircraft dimension."""
-    return _with_load_no(*_load_and_refresh(spark, data_dir, "dim_aircraft"), "dim_aircraft")
+    return _with_load_no(*load_and_refresh(spark, data_dir, "dim_aircraft"), "dim_aircraft")
 
 
 def dim_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and refresh the dimension of add-on services."""
-    return _with_load_no(*_load_and_refresh(spark, data_dir, "dim_service"), "dim_service")
+    return _with_load_no(*load_and_refresh(spark, data_dir, "dim_service"), "dim_service")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and refresh the calendar, which has one row per date with a flight."""
-    _, refreshed = _load_and_refresh(spark, data_dir, "dim_time")
+    _, refreshed = load_and_refresh(spark, data_dir, "dim_time")
     return refreshed["dim_time"]
 
 
 def dim_passenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the passenger dimension, then add a version for each e-mail that a delivery first shows on a passport."""
     first = first_load(spark, data_dir, "dim_passenger")
-    _, last_delivery = _merged_source(spark, data_dir)
-    backlog = {"dated_passenger": history.first_sightings(history.delivered_sightings(read_feed(spark, data_dir)))}
-    return warehouse_load.load_warehouse(backlog, first.store, last_delivery, ["dim_passenger"])["dim_passenger"]
+    sightings = history.delivered_sightings(read_feed(spark, data_dir))
+    return history.catch_up_passenger_dimension(first.store, sightings)["dim_passenger"]
 
 
 def passenger_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a full passenger history in which a new e-mail closes the previous version."""
-    store, passengers = _new_store(spark), stored_tables(spark, data_dir)["passenger"]
+    store, passengers = scratch_store(spark, "warehouse"), stored_tables(spark, data_dir)["passenger"]
     history.load_passenger_history(store, history.sightings_on(passengers, STORED_AS_OF))
     delivered = materialize(history.delivered_sightings(read_feed(spark, data_dir)))
     return history.load_passenger_history(store, delivered)[PASSENGER_HISTORY.name]
@@ -230,7 +206,7 @@ def bridge_ticket_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_ticket_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and refresh the service fact, which dates each bridged purchase and links its passenger."""
-    first, second = _load_and_refresh(spark, data_dir, "fact_ticket_service")
+    first, second = load_and_refresh(spark, data_dir, "fact_ticket_service")
     purchases = _with_passenger(_with_load_no(first, second, "fact_ticket_service"), second)
     return with_attributes(purchases, second, "dim_service", "service_code").select(
         *("ticket_service_id", "ticket_number", "service_code", "time_id", "passport_number"),
@@ -240,7 +216,7 @@ def fact_ticket_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_sales_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales facts that a refresh appends: new tickets, and old ones whose parents have since arrived."""
-    first, second = _load_and_refresh(spark, data_dir, "fact_ticket_sales")
+    first, second = load_and_refresh(spark, data_dir, "fact_ticket_sales")
     added = _with_passenger(second.appended_since(first, "fact_ticket_sales"), second, ["passport_number", "email"])
     stored = stored_tables(spark, data_dir)["ticket"].selectExpr("ticket_number", "true AS was_stored")
     return (
@@ -258,7 +234,7 @@ def restate_flight_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later sales, cancellations and status changes into the flight fact, and say how each row changed."""
     fact = FACT_FLIGHT_PERFORMANCE
     first = first_load(spark, data_dir, fact.name)
-    source, load_date = _merged_source(spark, data_dir)
+    source, load_date = merged_source(spark, data_dir)
     restated = restate_flight_fact(source, first.store, load_date)
     compared = with_change_kind(restated[fact.name], first[fact.name], fact.key, RESTATED_COLUMNS)
     return compared.select(*fact.key, *RESTATED_COLUMNS, "change_kind")

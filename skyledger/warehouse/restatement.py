@@ -1,25 +1,25 @@
 """Bringing the flight fact up to date. The regular load never touches a stored row, so its totals go stale."""
 
-from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import date_key
 from skyledger.model import Tables
 from skyledger.model.warehouse import FACT_FLIGHT_PERFORMANCE
-from skyledger.plans.warehouse_load import WarehouseLoad, load_inputs, with_ancestors
+from skyledger.operators.sales import booked_tickets, flights_with_sales
 from skyledger.sources.store import Snapshot, TableStore
+from skyledger.warehouse.facts import dated_flights
+from skyledger.warehouse.load import WarehouseLoad
 
 RESTATED_COLUMNS = ("status", "delay_minutes", "tickets_sold", "total_revenue")
 
 
-def restated_flights(fact: DataFrame, flights_with_sales: DataFrame) -> DataFrame:
+def restated_flights(fact: DataFrame, source: Tables) -> DataFrame:
     """The fact rows whose status, delay or totals have changed, with the new values and their old keys."""
     key = list(FACT_FLIGHT_PERFORMANCE.key)
-    dated = flights_with_sales.withColumn("time_id", date_key("scheduled_date"))
-    compared = fact.join(dated.select(*key, F.struct(*RESTATED_COLUMNS).alias("now")), key)
+    flights = flights_with_sales(dated_flights(source), booked_tickets(source))
+    compared = fact.join(flights.select(*key, F.struct(*RESTATED_COLUMNS).alias("now")), key)
     changed = compared.where(F.col("now") != F.struct(*RESTATED_COLUMNS))
     return changed.drop(*RESTATED_COLUMNS).select("*", "now.*").drop("now")
 
@@ -27,8 +27,7 @@ def restated_flights(fact: DataFrame, flights_with_sales: DataFrame) -> DataFram
 def restate_flight_fact(source: Tables, store: TableStore, load_date: date) -> Snapshot:
     """Add unseen flights and update changed ones, in one version. Unchanged rows are not rewritten."""
     fact = FACT_FLIGHT_PERFORMANCE
-    flights = load_inputs(source, load_date, materialized=["flight_with_sales"])["flight_with_sales"]
-    load = WarehouseLoad(ChainMap({"flight_with_sales": flights}, source), store, load_date)
-    load.write(with_ancestors(fact.name))
-    load.draft.upsert(fact, restated_flights(load.draft[fact.name], flights))
+    load = WarehouseLoad(source, store, load_date)
+    load.write([fact.name])
+    load.draft.upsert(fact, restated_flights(load.draft[fact.name], source))
     return load.publish(restated=[fact.name])

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from skyledger.model import WAREHOUSE, Tables
 from skyledger.operators.merge import with_defaults
-from skyledger.plans.warehouse_load import FIRST_BUILDERS, load_inputs
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import LazyTables
+from skyledger.warehouse.inputs import LoadInputs
+from skyledger.warehouse.load import BUILDERS
 
 
 def warehouse_view(source: Tables, load_date: date, materialized: Collection[str] = ()) -> Tables:
@@ -19,11 +20,10 @@ def warehouse_view(source: Tables, load_date: date, materialized: Collection[str
     The views come from the load's own builders, so a report gives the same answer on either. Nothing is written,
     except that the tables named in ``materialized`` are computed once for reports that read them several times.
     """
-    inputs = load_inputs(source, load_date)
 
     def define(name: str) -> DataFrame:
         table = WAREHOUSE[name]
-        rows = FIRST_BUILDERS[name](inputs, view, lambda rows: rows)
+        rows = BUILDERS[name](inputs)
         if name == "bridge_ticket_service":
             rows = rows.where("ticket_loaded")
         if table.generated_key:
@@ -31,5 +31,5 @@ def warehouse_view(source: Tables, load_date: date, materialized: Collection[str
         rows = with_defaults(rows, table).select(table.columns)
         return materialize(rows) if name in materialized else rows
 
-    view = LazyTables(WAREHOUSE, define)
-    return view
+    inputs = LoadInputs(source, stored={}, warehouse=LazyTables(WAREHOUSE, define), load_date=load_date)
+    return inputs.warehouse

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,13 @@ from pyspark.sql import SparkSession
 from skyledger.session import session_builder
 from skyledger.sources.store import TableStore
 from tests.awkward import write_awkward_folder
+from tests.building import write_data_folder
+from tests.settings import MANY_TASKS, SMALL_DATA, changed_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
-    }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("tests").master("local[*]").config(map=SMALL_DATA).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -23,22 +23,13 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def many_tasks(configure) -> None:
-    """Keep small data spread over all shuffle partitions, as large data would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(MANY_TASKS)
 
 
 @pytest.fixture
@@ -55,3 +46,8 @@ def samples() -> Path:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=7)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})

@@ -17,7 +17,7 @@ from skyledger.plans.transfer import export_tables
 from skyledger.sources.csv_files import Delivery, list_deliveries, open_delivery, read_lines
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
-from tests.building import DAY, at, csv_line, feed_frame, frames, one_sale, write_data_folder, write_delivery
+from tests.building import DAY, at, csv_line, feed_frame, frames, one_sale, row, write_data_folder, write_delivery
 from tests.comparing import rows_of
 
 
@@ -157,6 +157,15 @@ def test_exported_tables_load_back_unchanged(spark, awkward_dir, tmp_path, confi
         assert rows_of(loaded[name], *columns) == rows_of(rows, *columns)
 
 
+def test_fractions_of_a_second_are_exported_but_loaded_only_on_request(spark, tmp_path):
+    instant, files = at("2026-01-10 12:00:00.000250"), str(tmp_path / "files")
+    export_tables(frames(spark, {"booking": [row("booking", booked_at=instant)]}), files)
+    (refused,) = load_folder(spark, files, str(tmp_path / "tables"), at("2026-06-01"))
+    (loaded,) = load_folder(spark, files, str(tmp_path / "tables"), at("2026-06-02"), fractional_seconds=True)
+    assert refused.note["rejected"] == ["booking"]
+    assert rows_of(loaded["booking"], "booked_at") == [(instant,)]
+
+
 def test_a_missing_input_folder_is_an_error_and_not_an_empty_delivery(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_folder(spark, str(tmp_path / "absent"), str(tmp_path / "tables"), at("2026-06-01"))

@@ -11,11 +11,14 @@ import skyledger
 from skyledger import catalog
 from skyledger.model.operational import TICKET
 from skyledger.model.warehouse import FACT_TICKET_SALES, FACT_TICKET_SERVICE
-from skyledger.plans.warehouse_load import load_inputs, load_warehouse, new_rows
 from skyledger.reports import operational
 from skyledger.sources.feed import read_feed, valid_lines
 from skyledger.sources.tables import STORED_AS_OF, stored_tables
+from skyledger.warehouse.inputs import LoadInputs
+from skyledger.warehouse.load import load_warehouse, new_rows
 
+# HotSpot only interprets methods with more bytes than this.
+JIT_METHOD_LIMIT = 8000
 HAZARDS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 LAZY_QUERIES = (
     *("route_revenue", "passenger_activity", "revenue_rollup", "monthly_airline_growth", "top_routes_per_airline"),
@@ -41,7 +44,7 @@ def as_if_large(configure):
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_cross_join_python_function_or_global_window(spark, awkward_dir, plan_of, name):
-    plan = plan_of(catalog.queries()[name](spark, awkward_dir))
+    plan = plan_of(catalog.QUERIES[name](spark, awkward_dir))
     assert not [hazard for hazard in HAZARDS if hazard in plan]
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
@@ -59,11 +62,18 @@ def test_a_line_is_split_once_and_not_shuffled(spark, awkward_dir, plan_of):
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan and "EqualTo(table_name,ticket)" in plan
 
 
+def test_the_line_checks_read_the_feed_once_in_code_small_enough_to_be_compiled(spark, awkward_dir, capsys, plan_of):
+    faults = catalog.QUERIES["check_types"](spark, awkward_dir)
+    assert plan_of(faults).count("FileScan") == 1
+    faults.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_METHOD_LIMIT
+
+
 def test_a_refresh_drops_known_rows_before_any_lookup(spark, awkward_dir, store, plan_of):
     source = stored_tables(spark, awkward_dir)
-    load_warehouse(source, store, STORED_AS_OF)
+    loaded = load_warehouse(source, store, STORED_AS_OF)
     for fact in (FACT_TICKET_SALES, FACT_TICKET_SERVICE):
-        plan = plan_of(new_rows(fact, load_inputs(source, STORED_AS_OF), store.draft(), keys_above=1))
+        plan = plan_of(new_rows(fact, LoadInputs(source, loaded, loaded, STORED_AS_OF)))
         joins_down_to_the_first_scan = re.findall(r"Join .*", plan[: plan.index("FileScan")])
         assert "LeftAnti" in joins_down_to_the_first_scan[-1]
 

@@ -1,17 +1,23 @@
-"""Every query with a fixed result against its DuckDB statement, on a sample and on deliberately awkward rows."""
+"""Every query with a fixed result against its DuckDB statement, on a sample, on awkward rows and on no rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from skyledger import catalog
 from skyledger.analytics import sql as analytics_sql
 from skyledger.network import sql as network_sql
-from skyledger.plans import load_sql, warehouse_sql
+from skyledger.plans import sql as load_sql
 from skyledger.quality import sql as quality_sql
 from skyledger.reports import sql as reports_sql
 from skyledger.streaming import sql as streaming_sql
+from skyledger.warehouse import sql as warehouse_sql
 from tests.comparing import assert_same, records, run_sql
+from tests.settings import MANY_TASKS, changed_settings
 
-QUERIES = catalog.queries()
+QUERIES = catalog.QUERIES
 STATEMENTS = {
     name: getattr(module, constant)
     for module in (load_sql, warehouse_sql, reports_sql, quality_sql, analytics_sql, network_sql, streaming_sql)
@@ -20,6 +26,9 @@ STATEMENTS = {
     if hasattr(module, constant)
 }
 
+# Awkward rows are also spread over many tasks and read in another time zone.
+UNUSUAL_SETTINGS = MANY_TASKS | {"spark.sql.session.timeZone": "America/St_Johns"}
+
 # The generated key in a result, and the column by which later rows must have higher keys.
 GENERATED_KEYS = {
     "dim_geography": ("member_key", "load_no"),
@@ -53,23 +62,36 @@ def check_generated_keys(rows: list[dict], key: str, load: str | None) -> None:
         assert list(loads) == sorted(loads)
 
 
-def check_query(spark, name: str, data_dir: str) -> int:
-    result = QUERIES[name](spark, data_dir).toArrow()
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def run(request, spark, samples, awkward_dir, empty_dir) -> Iterator[tuple[str, dict[str, Future]]]:
+    """A data folder, and the selected queries' results on it. A few run at a time, since one leaves cores idle."""
+    data_dir = {"sample": str(samples / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["name"] for case in cases if case["run"] == request.param]
+
+    def result_of(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with changed_settings(spark, UNUSUAL_SETTINGS if request.param == "awkward" else {}):
+        pool = ThreadPoolExecutor(4)
+        yield data_dir, {name: pool.submit(result_of, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(run, empty_dir, name):
+    data_dir, results = run
+    result = results[name].result()
+    assert result.num_rows > 0 or data_dir == empty_dir
     if name in SORT_ORDERS:
         assert records(result) == records(result.sort_by(SORT_ORDERS[name]))
     if name in GENERATED_KEYS:
         check_generated_keys(result.to_pylist(), *GENERATED_KEYS[name])
         result = result.drop_columns(GENERATED_KEYS[name][0])
     assert_same(result, run_sql(STATEMENTS[name], data_dir))
-    return result.num_rows
-
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, samples, name):
-    assert check_query(spark, name, str(samples / "sf0.01")) > 0
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_data_over_many_tasks_in_another_time_zone(spark, awkward_dir, many_tasks, configure, name):
-    configure({"spark.sql.session.timeZone": "America/St_Johns"})
-    assert check_query(spark, name, awkward_dir) > 0
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_estimates_and_models_have_rows_unless_the_tables_are_empty(run, empty_dir, name):
+    data_dir, results = run
+    assert (results[name].result().num_rows == 0) == (data_dir == empty_dir)

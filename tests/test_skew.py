@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordered import ordered_groups, sum_covering
-from skyledger.operators.skew import MIN_SLICES, hot_keys, salted_join
+from skyledger.operators.skew import frequent_values, hot_keys, salted_join
 from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -68,10 +68,10 @@ def test_sum_covering_agrees_with_comparing_all_pairs(spark):
     assert rows_of(sum_covering(*frames, ["key"], ["amount"]), "id", "amount") == expected
 
 
-def test_hot_keys_are_cut_in_proportion_to_their_share(skewed):
-    ((key, pieces),) = rows_of(hot_keys(skewed, "key"))
-    assert key == 50 and pieces == pytest.approx(MIN_SLICES / 2, abs=2)
-    assert rows_of(hot_keys(skewed.where("id < 0"), "key")) == []
+def test_only_keys_that_overfill_a_partition_are_hot(skewed):
+    assert hot_keys(skewed, "key") == [50]
+    assert hot_keys(skewed.where("id < 0"), "key") == []
+    assert rows_of(frequent_values(skewed, "key", min_share=0.4)) == [(50, pytest.approx(ROWS / 2, rel=0.05), ROWS)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.model.warehouse import DIMENSIONS
-from skyledger.plans.warehouse_load import load_warehouse
 from skyledger.sources.feed import read_feed
 from skyledger.sources.store import Draft
 from skyledger.sources.tables import stored_path, stored_tables
 from skyledger.streaming import bookings, flights, matching, sql, tickets
 from skyledger.streaming.replay import by_delivery_date, replay, scattered
+from skyledger.warehouse.load import load_warehouse
 from tests.building import DAY, at, csv_line, feed_frame, frames, one_sale, row
 from tests.comparing import assert_matches_sql, rows_of
 

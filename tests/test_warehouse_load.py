@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import mean_amount
 from skyledger.model import WAREHOUSE
 from skyledger.model.warehouse import DIMENSIONS
-from skyledger.plans.passenger_history import load_passenger_history, sightings_on
-from skyledger.plans.restatement import restate_flight_fact
-from skyledger.plans.warehouse_load import WarehouseLoad, WarehouseRejected, load_warehouse, with_ancestors
-from skyledger.plans.warehouse_view import warehouse_view
 from skyledger.reports import ancillary, operational, punctuality, revenue
 from skyledger.reports.control_totals import control_totals
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
+from skyledger.warehouse.load import WarehouseLoad, WarehouseRejected, load_warehouse
+from skyledger.warehouse.passenger_history import load_passenger_history, sightings_on
+from skyledger.warehouse.restatement import restate_flight_fact
+from skyledger.warehouse.views import warehouse_view
 from tests.building import at, frames, one_sale, row
 from tests.comparing import assert_same, rows_of
 
@@ -120,7 +120,7 @@ def test_a_strict_load_refuses_more_tickets_on_a_flight_than_a_smallint_holds(sp
         "ticket_number", F.expr("explode(sequence(1, 32768)::array<string>)")
     )
     with pytest.raises(WarehouseRejected) as rejection:
-        load_warehouse(source, store, JUNE, with_ancestors("fact_flight_performance"), strict=True)
+        load_warehouse(source, store, JUNE, ["fact_flight_performance"], strict=True)
     assert rows_of(rejection.value.violations, "rule_name", "row_key") == [("tickets_sold", "A1100|2026-03-01")]
 
 
