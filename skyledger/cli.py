@@ -21,6 +21,7 @@ from skyledger.sources.store import Snapshot, TableStore
 from skyledger.sources.tables import stored_tables
 from skyledger.warehouse import load as warehouse_load
 from skyledger.warehouse import restatement
+from skyledger.warehouse.load import Checks
 
 REJECTED = 1
 
@@ -91,7 +92,7 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
 def load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the warehouse, or add the rows that it has not seen yet."""
     store = TableStore(spark, options.warehouse)
-    warehouse_load.load_warehouse(_tables(spark, options.source), store, options.load_date, strict=options.strict)
+    warehouse_load.load_warehouse(_tables(spark, options.source), store, options.load_date, checks=options.checks)
 
 
 def restate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -151,7 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     add(extract, "settings_file", "store")
     add(export, "source", "output_dir")
     add(load_warehouse, "source", "warehouse", options=[dated]).add_argument(
-        "--strict", action="store_true", help="fail on services without a loaded ticket and on oversized flight totals"
+        "--checks",
+        type=Checks,
+        choices=list(Checks),
+        default=Checks.CONSTRAINTS,
+        help="strict also fails on services without a loaded ticket and on oversized flight totals",
     )
     add(restate, "source", "warehouse", options=[dated])
     add(run, "inbox", "store", "warehouse", "report_dir")

@@ -4,14 +4,13 @@ A violation has ``table_name``, ``rule_kind``, ``rule_name``, ``row_key`` and a
 there, a row's faults travel in a ``faults`` column as ``kind:name`` entries separated by blanks.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import id_text, key_id, key_text
-from skyledger.model import ForeignKey, Rule, Table, Tables
-from skyledger.operators.merge import union_all
+from skyledger.functions.keys import key_text
+from skyledger.model import ForeignKey, Rule, Table
 
 VIOLATION_TYPES = dict.fromkeys(("table_name", "rule_kind", "rule_name", "row_key", "detail"), "string")
 
@@ -72,46 +71,3 @@ def missing_parents(
     orphans = children.join(parent.alias("parent"), F.expr(f"{matches} AND {condition}"), "left_anti")
     orphans = labelled(orphans, "missing_parent", link.columns[0])
     return as_violations(orphans, table, key_text(table.key), key_text(link.columns), per)
-
-
-def _mention(table_name: str, label: str, columns: Sequence[str], holders: int | str) -> str:
-    fields = f"'{table_name}' AS table_name, {label} AS label, {key_id(columns)} AS value, int({holders}) AS holders"
-    return f"struct({fields})"
-
-
-def _mentions(rows: DataFrame, table: Table) -> DataFrame:
-    """Each row once for every key that it holds, once for every key that it refers to, and once with its faults."""
-    held = [_mention(table.name, f"'{key[0]}'", key, holders=1) for key in table.unique_keys]
-    sought = [
-        _mention(link.parent, f"'{link.parent_columns[0]}'", link.columns, holders=0) for link in table.foreign_keys
-    ]
-    faulty = f"IF(faults = '', NULL, {_mention(table.name, 'faults', table.key, holders='NULL')})"
-    judged = with_faults(rows, [*table.not_null_rules, *table.rules])
-    return judged.selectExpr(f"inline(array({', '.join([*held, *sought, faulty])}))")
-
-
-def constraint_violations(tables: Collection[Table], rows: Tables, trusted: Tables) -> DataFrame:
-    """All that is wrong with typed ``rows``: nulls, broken rules, repeated keys, and keys referred to but missing.
-
-    ``trusted`` holds rows that passed earlier, which may be referred to but are not checked again.
-
-    Every table is read once and there is one shuffle, however many constraints there are: each key value that is
-    mentioned anywhere must have exactly one holder. References to a hot parent are combined before the shuffle.
-    """
-    parent_keys = sorted({(link.parent, link.parent_columns) for table in tables for link in table.foreign_keys})
-    mentions = [_mentions(rows[table.name], table) for table in tables]
-    for parent, key in parent_keys:
-        if parent in trusted:
-            held = _mention(parent, f"'{key[0]}'", key, holders=1)
-            mentions.append(trusted[parent].selectExpr(f"inline(array({held}))"))
-    wrong = (
-        union_all(mentions)
-        .where("IF(holders IS NULL, label, value) IS NOT NULL")
-        .groupBy("table_name", "label", "value")
-        .agg(F.sum("holders").alias("holders"))
-        .where("NOT holders <=> 1")
-    )
-    faults = "CASE WHEN holders = 0 THEN 'missing_key:' WHEN holders > 1 THEN 'repeated_key:' ELSE '' END || label"
-    return explode_faults(wrong.withColumn("faults", F.expr(faults))).select(
-        "table_name", "rule_kind", "rule_name", id_text("value").alias("row_key"), F.expr("string(holders) AS detail")
-    )

@@ -21,6 +21,7 @@ from skyledger.sources.feed import read_feed
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.store import Snapshot, TableStore, scratch_store
 from skyledger.sources.tables import literal_frame, stored_tables
+from skyledger.warehouse.load import Checks
 
 _LOOKUP_ROW = plain_table(
     "lookup_row",
@@ -89,10 +90,13 @@ def resume_operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain from CSV deliveries to published reports, and return the monthly revenue report."""
+    """Run the whole chain from CSV deliveries to published reports, and return the monthly revenue report.
+
+    Every delivery is validated on its way in, so the refreshes do not check the same rows again.
+    """
     store, inbox = _prepare(spark, data_dir)
     folder = scratch_folder(spark, "chain")
-    reports = run_chain(spark, inbox, store.root, f"{folder}/warehouse", f"{folder}/reports")
+    reports = run_chain(spark, inbox, store.root, f"{folder}/warehouse", f"{folder}/reports", Checks.NONE)
     return reports["monthly_revenue"].orderBy("year", "month_num")
 
 

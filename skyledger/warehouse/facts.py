@@ -1,6 +1,8 @@
 """The new rows of the facts and the bridge.
 
-Known rows are dropped first, so in a refresh the later joins carry only the new ones.
+Known rows are dropped first, so in a refresh the later joins carry only the new ones. These are also written down,
+which tells Spark their size: while they are few it broadcasts them, and the large tables are not shuffled.
+
 Facts are dated by their flight's scheduled date. Cancelled tickets and their services are loaded like any others;
 only the flight fact's totals and the reports leave them out.
 """
@@ -14,6 +16,7 @@ from skyledger.model import warehouse as model
 from skyledger.operators.sales import flights_with_sales
 from skyledger.operators.skew import salted_join
 from skyledger.operators.snowflake import with_key
+from skyledger.sources.scratch import materialize
 from skyledger.warehouse.inputs import LoadInputs
 
 
@@ -45,6 +48,8 @@ def _service_links(load: LoadInputs) -> DataFrame:
 def fact_ticket_sales(load: LoadInputs) -> DataFrame:
     """Every ticket whose booking, passenger and flight exist, and whose flight's parents are loaded."""
     tickets = load.only_new(load.source["ticket"], model.FACT_TICKET_SALES)
+    if load.is_refresh:
+        tickets = materialize(tickets)
     booked = _with_passenger_key(tickets.join(load.source["booking"], "booking_ref"), load)
     return booked.join(_with_flight_keys(dated_flights(load.source), load.warehouse), FLIGHT_KEY)
 
@@ -68,14 +73,12 @@ def bridge_ticket_service(load: LoadInputs) -> DataFrame:
 
 def fact_ticket_service(load: LoadInputs) -> DataFrame:
     """Bridge rows with the date and passenger that the source has now, which a rebooking may have changed."""
-    if model.FACT_TICKET_SALES.name not in load.stored:
+    if not load.is_refresh:
         # Every sales fact comes from this very source, so one join gives what otherwise takes four.
         links = _service_links(load)
         sold = load.warehouse["fact_ticket_sales"].select("ticket_number", "time_id", "passenger_key")
         return links.join(sold, "ticket_number")
-    booked = (
-        load.only_new(load.warehouse["bridge_ticket_service"], model.FACT_TICKET_SERVICE)
-        .join(load.source["ticket"], "ticket_number")
-        .join(load.source["booking"], "booking_ref")
-    )
+    links = materialize(load.only_new(load.warehouse["bridge_ticket_service"], model.FACT_TICKET_SERVICE))
+    ticketed = materialize(links.join(load.source["ticket"].select("ticket_number", "booking_ref"), "ticket_number"))
+    booked = ticketed.join(load.source["booking"], "booking_ref")
     return _with_passenger_key(booked, load).join(dated_flights(load.source), FLIGHT_KEY)

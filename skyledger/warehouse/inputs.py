@@ -5,6 +5,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.model import Table, Tables
 from skyledger.operators.merge import unseen
@@ -28,6 +29,18 @@ class LoadInputs:
         """Drop the rows whose key the table already has. This is what makes a load safe to repeat."""
         return unseen(rows, self.stored[table.name], table.key) if table.name in self.stored else rows
 
+    @property
+    def is_refresh(self) -> bool:
+        return "fact_ticket_sales" in self.stored
+
     @cached_property
     def hot_passports(self) -> list[str]:
-        return hot_keys(self.source["booking"], "passenger_passport")
+        """The accounts with a large share of all sales.
+
+        A refresh finds them in one column of the stored fact, since reading the source may mean merging its changes.
+        """
+        if not self.is_refresh:
+            return hot_keys(self.source["booking"], "passenger_passport")
+        keys = hot_keys(self.stored["fact_ticket_sales"], "passenger_key")
+        versions = self.stored["dim_passenger"].where(F.col("passenger_key").isin(keys))
+        return [row.passport_number for row in versions.select("passport_number").collect()]

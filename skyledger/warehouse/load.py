@@ -6,6 +6,7 @@ rows are checked against the declared constraints, and then all tables are publi
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from skyledger.functions.keys import key_text
 from skyledger.model import FLIGHT_KEY, WAREHOUSE, Rule, Table, Tables
 from skyledger.model.table import MONEY, plain_table
 from skyledger.model.warehouse import BRIDGE_TICKET_SERVICE, FACT_FLIGHT_PERFORMANCE, FACT_TICKET_SERVICE
-from skyledger.operators import constraints, merge
+from skyledger.operators import constraints, gate, merge
 from skyledger.session import for_each
 from skyledger.sources.store import Draft, Snapshot, TableStore
 from skyledger.sources.tables import LazyTables
@@ -50,6 +51,18 @@ STRICT_MEASURES = (
 )
 
 
+class Checks(StrEnum):
+    """What a load must pass before it is published.
+
+    Service purchases whose ticket is not in the sales fact normally go to ``rejected_service_links`` and are tried
+    again by the next load. A strict load fails on them instead, and on flight totals beyond ``STRICT_MEASURES``.
+    """
+
+    NONE = "none"
+    CONSTRAINTS = "constraints"
+    STRICT = "strict"
+
+
 class WarehouseRejected(Exception):
     """The load broke constraints and no table changed. ``violations`` reads the published list."""
 
@@ -80,14 +93,10 @@ def new_rows(table: Table, load: LoadInputs) -> DataFrame:
 
 
 class WarehouseLoad:
-    """One attempt at a load. If an earlier attempt for the same date stopped, its finished tables are kept.
-
-    Service purchases whose ticket is not in the sales fact go to ``rejected_service_links`` and are tried again by
-    the next load. A ``strict`` load fails on them instead, and on flight totals beyond ``STRICT_MEASURES``.
-    """
+    """One attempt at a load. If an earlier attempt for the same date stopped, its finished tables are kept."""
 
-    def __init__(self, source: Tables, store: TableStore, load_date: date, strict: bool = False):
-        self._strict, self._job = strict, f"load-{load_date}"
+    def __init__(self, source: Tables, store: TableStore, load_date: date, checks: Checks = Checks.CONSTRAINTS):
+        self._checks, self._job = checks, f"load-{load_date}"
         self.draft = store.draft()
         self.draft.create(*WAREHOUSE.values(), REJECTED_LINKS)
         self._written = self.draft.restore_progress(self._job)
@@ -102,9 +111,9 @@ class WarehouseLoad:
     def publish(self, **note) -> Snapshot:
         """Publish all written tables, or only the violations if there are any."""
         load_date = self._inputs.load_date.isoformat()
-        refusal = Draft(self.draft.base)
-        refusal.replace(WAREHOUSE_VIOLATIONS, self._violations())
-        if not refusal[WAREHOUSE_VIOLATIONS.name].isEmpty():
+        if violations := self._violations():
+            refusal = Draft(self.draft.base)
+            refusal.replace(WAREHOUSE_VIOLATIONS, merge.union_all(violations))
             raise WarehouseRejected(refusal.publish(job="rejected", load_date=load_date))
         self.draft.reset(WAREHOUSE_VIOLATIONS)
         return self.draft.publish(job="load", load_date=load_date, **note)
@@ -123,16 +132,20 @@ class WarehouseLoad:
             self._written.add(name)
         return self.draft[name]
 
-    def _violations(self) -> DataFrame:
-        """Check the new rows. Stored rows passed when they were published, and cannot share a new row's key."""
+    def _violations(self) -> list[DataFrame]:
+        """The findings of the checks that fail. Stored rows passed earlier, and cannot share a new row's key."""
+        if self._checks == Checks.NONE:
+            return []
         tables = [table for name, table in WAREHOUSE.items() if name in self._written]
         added = {table.name: self.draft.appended_since(self.draft.base, table.name) for table in tables}
-        found = [constraints.constraint_violations(tables, added, trusted=self._inputs.stored)]
-        if self._strict and FACT_FLIGHT_PERFORMANCE in tables:
-            found.append(_oversized_flights(added[FACT_FLIGHT_PERFORMANCE.name]))
-        if self._strict and BRIDGE_TICKET_SERVICE in tables:
-            found.append(_unloaded_tickets(self.draft[REJECTED_LINKS.name]))
-        return merge.union_all(found)
+        found = []
+        if self._checks == Checks.STRICT:
+            flights = self.draft.appended_since(self.draft.base, FACT_FLIGHT_PERFORMANCE.name)
+            strict = (_oversized_flights(flights), _unloaded_tickets(self.draft[REJECTED_LINKS.name]))
+            found = [rows for rows in strict if not rows.isEmpty()]
+        if not gate.keeps_constraints(tables, added, trusted=self._inputs.stored):
+            found.append(gate.constraint_violations(tables, added, trusted=self._inputs.stored))
+        return found
 
 
 def _oversized_flights(flights: DataFrame) -> DataFrame:
@@ -152,10 +165,10 @@ def load_warehouse(
     store: TableStore,
     load_date: date,
     names: Iterable[str] = WAREHOUSE,
-    strict: bool = False,
+    checks: Checks = Checks.CONSTRAINTS,
     **note,
 ) -> Snapshot:
     """Add the source's unseen rows to the named tables and their ancestors, creating the warehouse if need be."""
-    load = WarehouseLoad(source, store, load_date, strict)
+    load = WarehouseLoad(source, store, load_date, checks)
     load.write(names)
     return load.publish(**note)

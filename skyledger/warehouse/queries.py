@@ -22,11 +22,16 @@ from skyledger.sources.store import Snapshot, TableStore, scratch_store
 from skyledger.sources.tables import STORED_AS_OF, empty_frame, stored_tables
 from skyledger.warehouse import load as warehouse_load
 from skyledger.warehouse import passenger_history as history
-from skyledger.warehouse.load import WAREHOUSE_VIOLATIONS, WarehouseLoad, WarehouseRejected
+from skyledger.warehouse.load import WAREHOUSE_VIOLATIONS, Checks, WarehouseLoad, WarehouseRejected
 from skyledger.warehouse.restatement import RESTATED_COLUMNS, restate_flight_fact
 from skyledger.warehouse.trial import first_load, load_and_refresh, merged_source
 
 
+def _whole_warehouse(spark: SparkSession, data_dir: str, checks: Checks = Checks.CONSTRAINTS) -> Snapshot:
+    store = scratch_store(spark, "warehouse")
+    return warehouse_load.load_warehouse(stored_tables(spark, data_dir), store, STORED_AS_OF, checks=checks)
+
+
 def _with_load_no(first: Snapshot, second: Snapshot, name: str) -> DataFrame:
     loads = enumerate([first[name], second.appended_since(first, name)], start=1)
     return union_all(rows.withColumn("load_no", F.lit(number)) for number, rows in loads)
@@ -45,12 +50,12 @@ def _with_passenger(facts: DataFrame, warehouse: Tables, columns: Iterable[str]
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole warehouse, and return each written table's row count and amount."""
-    return control_totals(first_load(spark, data_dir, *WAREHOUSE), WAREHOUSE)
+    return control_totals(_whole_warehouse(spark, data_dir), WAREHOUSE)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, refresh it, refresh it again from the same source, and count what each run added."""
-    first = first_load(spark, data_dir, *WAREHOUSE)
+    first = _whole_warehouse(spark, data_dir)
     source, load_date = merged_source(spark, data_dir)
     second = warehouse_load.load_warehouse(source, first.store, load_date)
     third = warehouse_load.load_warehouse(source, first.store, load_date)
@@ -75,8 +80,12 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     WarehouseLoad(source, store, STORED_AS_OF).write([*DIMENSIONS, "fact_ticket_sales"])
     warehouse = warehouse_load.load_warehouse(source, TableStore(spark, store.root), STORED_AS_OF)
 
-    amounts = {"dim_time": 0, "fact_flight_performance": 0, "fact_ticket_sales": "price"}
-    amounts["fact_ticket_service"] = "price_paid"
+    amounts = {
+        "dim_time": "0",
+        "fact_flight_performance": "0",
+        "fact_ticket_sales": "price",
+        "fact_ticket_service": "price_paid",
+    }
     rows = union_all(
         warehouse[name].selectExpr("time_id", f"'{name}' AS origin", f"{amount} AS amount")
         for name, amount in amounts.items()
@@ -93,10 +102,8 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a strict load and list what keeps it from being published. No rows means that it was published."""
-    source = stored_tables(spark, data_dir)
     try:
-        published = warehouse_load.load_warehouse(source, scratch_store(spark, "warehouse"), STORED_AS_OF, strict=True)
-        violations = published[WAREHOUSE_VIOLATIONS.name]
+        violations = _whole_warehouse(spark, data_dir, Checks.STRICT)[WAREHOUSE_VIOLATIONS.name]
     except WarehouseRejected as rejection:
         violations = rejection.violations
     return violations.select("table_name", "rule_name", "row_key")

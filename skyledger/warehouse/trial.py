@@ -1,4 +1,7 @@
-"""Trial warehouses: a data folder loaded into scratch space, for jobs that run from start to end."""
+"""Trial warehouses: a data folder loaded into scratch space, for jobs that run from start to end.
+
+They are thrown away afterwards and their source already keeps its constraints, so they are not checked again.
+"""
 
 from datetime import date
 
@@ -9,12 +12,13 @@ from skyledger.model import OPERATIONAL, Tables
 from skyledger.sources.feed import merged_tables, read_feed
 from skyledger.sources.store import Snapshot, scratch_store
 from skyledger.sources.tables import STORED_AS_OF, stored_tables
-from skyledger.warehouse.load import load_warehouse
+from skyledger.warehouse.load import Checks, load_warehouse
 
 
 def first_load(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
     """A new warehouse with the named tables and their ancestors loaded from the stored tables."""
-    return load_warehouse(stored_tables(spark, data_dir), scratch_store(spark, "warehouse"), STORED_AS_OF, names)
+    store = scratch_store(spark, "warehouse")
+    return load_warehouse(stored_tables(spark, data_dir), store, STORED_AS_OF, names, Checks.NONE)
 
 
 def merged_source(spark: SparkSession, data_dir: str) -> tuple[Tables, date]:
@@ -28,4 +32,4 @@ def load_and_refresh(spark: SparkSession, data_dir: str, name: str) -> tuple[Sna
     """A new warehouse after its first load, and after a refresh from the merged tables."""
     first = first_load(spark, data_dir, name)
     source, load_date = merged_source(spark, data_dir)
-    return first, load_warehouse(source, first.store, load_date, [name])
+    return first, load_warehouse(source, first.store, load_date, [name], Checks.NONE)

@@ -16,7 +16,7 @@ def test_from_a_folder_of_files_to_a_report(spark, tmp_path, capsys):
     assert main(["load-csv", write_delivery(tmp_path / "good", **as_lines(one_sale())), tables]) == 0
     assert main(["load-csv", write_delivery(tmp_path / "bad", city=["corrupted on purpose"]), tables]) == REJECTED
     assert main(["compact", tables]) == 0
-    assert main(["load-warehouse", tables, warehouse, "--load-date", "2026-06-01", "--strict"]) == 0
+    assert main(["load-warehouse", tables, warehouse, "--load-date", "2026-06-01", "--checks", "strict"]) == 0
     assert main(["report", "airline_revenue", warehouse, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [("Air One", "Aland", 1, 100, 100)]
 

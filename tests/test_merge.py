@@ -1,11 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.model import OPERATIONAL
-from skyledger.model.operational import BOOKING, TICKET, TICKET_SERVICE
+from skyledger.model.operational import BOOKING
 from skyledger.operators import merge
-from skyledger.operators.constraints import constraint_violations
-from tests.building import at, frames, one_sale, row
+from tests.building import at, frames, row
 from tests.comparing import rows_of
 
 
@@ -48,34 +46,3 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
 def test_generated_keys_are_unique_and_above_the_stored_ones(spark):
     keys = [key for (key,) in rows_of(merge.with_generated_key(spark.range(0, 500, 1, 7), "key", above=41), "key")]
     assert len(set(keys)) == 500 and min(keys) == 42
-
-
-def test_clean_tables_have_no_violations(spark):
-    assert rows_of(constraint_violations(OPERATIONAL.values(), frames(spark, one_sale()), trusted={})) == []
-
-
-def test_each_kind_of_violation_is_found(spark):
-    tickets = [
-        row("ticket", ticket_number="T1", seat_number=None, fare_basis=None),
-        row("ticket", ticket_number="T2", baggage_kg=-1, cabin_class="economy"),
-        *[row("ticket", ticket_number="T3")] * 2,
-        row("ticket", ticket_number="T4", booking_ref="b1"),
-        row("ticket", ticket_number=None, booking_ref=None),
-    ]
-    found = constraint_violations([TICKET], frames(spark, {"ticket": tickets}), trusted=frames(spark, one_sale()))
-    assert rows_of(found, "table_name", "row_key", "rule_kind", "rule_name") == [
-        ("booking", "b1", "missing_key", "booking_ref"),
-        ("ticket", None, "not_null", "booking_ref"),
-        ("ticket", None, "not_null", "ticket_number"),
-        ("ticket", "T1", "not_null", "seat_number"),
-        ("ticket", "T2", "domain", "cabin_class"),
-        ("ticket", "T2", "range", "baggage_kg"),
-        ("ticket", "T3", "repeated_key", "ticket_number"),
-    ]
-
-
-def test_composite_keys_that_only_look_alike_as_text_are_not_repeats(spark):
-    keys = [("a|b", "c"), ("a", "b|c"), ("a~", "|c"), ("a~|", "c"), ("~", "~|"), ("~", "~|")]
-    links = [row("ticket_service", ticket_number=ticket, service_code=service) for ticket, service in keys]
-    found = constraint_violations([TICKET_SERVICE], frames(spark, {"ticket_service": links}), trusted={})
-    assert rows_of(found.where("rule_kind = 'repeated_key'"), "row_key", "detail") == [("~|~|", "2")]

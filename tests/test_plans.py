@@ -69,13 +69,13 @@ def test_the_line_checks_read_the_feed_once_in_code_small_enough_to_be_compiled(
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_METHOD_LIMIT
 
 
-def test_a_refresh_drops_known_rows_before_any_lookup(spark, awkward_dir, store, plan_of):
-    source = stored_tables(spark, awkward_dir)
+def test_a_refresh_broadcasts_its_few_new_rows_instead_of_shuffling_bookings(spark, samples, store, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    source = stored_tables(spark, str(samples / "sf0.01"))
     loaded = load_warehouse(source, store, STORED_AS_OF)
     for fact in (FACT_TICKET_SALES, FACT_TICKET_SERVICE):
         plan = plan_of(new_rows(fact, LoadInputs(source, loaded, loaded, STORED_AS_OF)))
-        joins_down_to_the_first_scan = re.findall(r"Join .*", plan[: plan.index("FileScan")])
-        assert "LeftAnti" in joins_down_to_the_first_scan[-1]
+        assert re.findall(r"(\w+) \[booking_ref#\d+\], .*, Inner, (\w+)", plan) == [("BroadcastHashJoin", "BuildLeft")]
 
 
 def test_spark_can_split_a_booking_that_holds_a_third_of_all_tickets(spark, samples, configure, plan_of):

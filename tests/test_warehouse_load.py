@@ -13,7 +13,7 @@ from skyledger.reports import ancillary, operational, punctuality, revenue
 from skyledger.reports.control_totals import control_totals
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
-from skyledger.warehouse.load import WarehouseLoad, WarehouseRejected, load_warehouse
+from skyledger.warehouse.load import Checks, WarehouseLoad, WarehouseRejected, load_warehouse
 from skyledger.warehouse.passenger_history import load_passenger_history, sightings_on
 from skyledger.warehouse.restatement import restate_flight_fact
 from skyledger.warehouse.views import warehouse_view
@@ -106,11 +106,11 @@ def test_a_service_waits_aside_until_its_ticket_can_be_loaded(spark, store):
 
 def test_a_strict_load_publishes_nothing_and_a_corrected_source_starts_afresh(spark, store):
     with pytest.raises(WarehouseRejected) as rejection:
-        load_warehouse(frames(spark, one_sale(booking=[])), store, JUNE, strict=True)
+        load_warehouse(frames(spark, one_sale(booking=[])), store, JUNE, checks=Checks.STRICT)
     assert rows_of(rejection.value.violations, "rule_name", "row_key") == [("ticket_not_loaded", "T1|MEAL")]
     assert list(store.latest()) == ["warehouse_violations"]
 
-    published = load_warehouse(frames(spark, one_sale()), store, JUNE, strict=True)
+    published = load_warehouse(frames(spark, one_sale()), store, JUNE, checks=Checks.STRICT)
     assert (published["fact_ticket_service"].count(), published["warehouse_violations"].count()) == (1, 0)
 
 
@@ -120,7 +120,7 @@ def test_a_strict_load_refuses_more_tickets_on_a_flight_than_a_smallint_holds(sp
         "ticket_number", F.expr("explode(sequence(1, 32768)::array<string>)")
     )
     with pytest.raises(WarehouseRejected) as rejection:
-        load_warehouse(source, store, JUNE, ["fact_flight_performance"], strict=True)
+        load_warehouse(source, store, JUNE, ["fact_flight_performance"], checks=Checks.STRICT)
     assert rows_of(rejection.value.violations, "rule_name", "row_key") == [("tickets_sold", "A1100|2026-03-01")]
 
 
