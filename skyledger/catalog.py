@@ -4,12 +4,14 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.analytics import bundles, capacity, estimates, passengers, payments
 from skyledger.analytics import queries as analytics_queries
 from skyledger.ml import anomalies, recommendations
 from skyledger.ml import queries as ml_queries
 from skyledger.model import Tables
+from skyledger.model.operational import BOOKING
 from skyledger.network import connections, journeys, paths, rotations, seats, traffic
 from skyledger.network import queries as network_queries
 from skyledger.plans import queries as load_queries
@@ -17,6 +19,9 @@ from skyledger.quality import integrity
 from skyledger.quality import queries as quality_queries
 from skyledger.reports import ancillary, markets, operational, punctuality, revenue
 from skyledger.reports import queries as report_queries
+from skyledger.sources.feed import FEED_SCHEMA
+from skyledger.sources.store import TableStore
+from skyledger.streaming import bookings, flights, matching, tickets
 from skyledger.streaming import queries as streaming_queries
 from skyledger.warehouse import queries as warehouse_queries
 
@@ -93,3 +98,12 @@ _ON_THE_WAREHOUSE = (
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     report.__name__: report for report in (*_ON_OPERATIONAL_TABLES, *_ON_THE_WAREHOUSE)
 }
+
+# Streaming jobs that need nothing but their stream, each with the schema of the rows that it takes.
+STREAMS: dict[str, tuple[Callable[[DataFrame, TableStore], DataStreamWriter], str]] = {
+    "ticket_upsert": (tickets.upsert_tickets, FEED_SCHEMA),
+    "ticket_matching": (matching.match_tickets, FEED_SCHEMA),
+    "flight_alerts": (flights.alert_on_changes, FEED_SCHEMA),
+    "weekly_bookings": (bookings.total_weekly, BOOKING.schema),
+    "booking_sessions": (bookings.group_into_sessions, BOOKING.schema),
+}

@@ -4,7 +4,7 @@ import argparse
 import json
 import sys
 from collections import ChainMap
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -14,14 +14,17 @@ from skyledger import catalog
 from skyledger.model import OPERATIONAL, WAREHOUSE, Tables
 from skyledger.plans import chain, operational_load, setup, transfer
 from skyledger.plans.load_audit import load_audit
+from skyledger.plans.quarantine_load import load_with_quarantine
 from skyledger.session import session_builder
 from skyledger.sources.csv_files import list_deliveries
 from skyledger.sources.database import Database
+from skyledger.sources.feed import read_feed
 from skyledger.sources.store import Snapshot, TableStore
 from skyledger.sources.tables import stored_tables
 from skyledger.warehouse import load as warehouse_load
 from skyledger.warehouse import restatement
 from skyledger.warehouse.load import Checks
+from skyledger.warehouse.passenger_history import load_passenger_history, sightings_on
 
 REJECTED = 1
 
@@ -68,6 +71,12 @@ def load_inbox(spark: SparkSession, options: argparse.Namespace) -> int:
     return _outcome(operational_load.load_deliveries(TableStore(spark, options.store), deliveries))
 
 
+def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a data folder's whole feed into its stored tables at once, quarantining bad lines singly."""
+    stored, feed = stored_tables(spark, options.data_dir), read_feed(spark, options.data_dir)
+    _emit(load_with_quarantine(stored, feed, TableStore(spark, options.store)), options)
+
+
 def audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show what each delivery did to each table."""
     _emit(load_audit(TableStore(spark, options.store)), options)
@@ -101,6 +110,20 @@ def restate(spark: SparkSession, options: argparse.Namespace) -> None:
     restatement.restate_flight_fact(_tables(spark, options.source), store, options.load_date)
 
 
+def load_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Record changed e-mails in the passenger history, closing the versions that they replace."""
+    sightings = sightings_on(_tables(spark, options.source)["passenger"], options.load_date)
+    load_passenger_history(TableStore(spark, options.warehouse), sightings)
+
+
+def stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder. It resumes where it last stopped."""
+    job, schema = catalog.STREAMS[options.name]
+    arriving = spark.readStream.schema(schema).parquet(options.input_dir, recursiveFileLookup=True)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job(arriving, TableStore(spark, options.store)).trigger(**trigger).start().awaitTermination()
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the whole chain: new deliveries, warehouse refreshes and the standard reports."""
     chain.run_chain(spark, options.inbox, options.store, options.warehouse, options.report_dir)
@@ -133,10 +156,14 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing it")
     shown.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print (default: 100)")
 
-    def add(command: Callable, *paths: str, options: Sequence[argparse.ArgumentParser] = ()) -> argparse.ArgumentParser:
+    def add(
+        command: Callable, *paths: str, names: Collection[str] = (), options: Sequence[argparse.ArgumentParser] = ()
+    ) -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         sub = commands.add_parser(name, help=purpose, description=purpose, parents=options)
         sub.set_defaults(command=command)
+        if names:
+            sub.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
         for path in paths:
             sub.add_argument(path)
         return sub
@@ -147,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     csv.add_argument("--load-time", type=datetime.fromisoformat, default=now, help="names the delivery (default: now)")
     csv.add_argument("--fractional-seconds", action="store_true", help="accept times as precise as an export's")
     add(load_inbox, "inbox", "store")
+    add(catch_up, "data_dir", "store", options=[shown])
     add(audit, "store", options=[shown])
     add(compact, "store")
     add(extract, "settings_file", "store")
@@ -159,14 +187,14 @@ def _parser() -> argparse.ArgumentParser:
         help="strict also fails on services without a loaded ticket and on oversized flight totals",
     )
     add(restate, "source", "warehouse", options=[dated])
+    add(load_history, "source", "warehouse", options=[dated])
+    add(stream, "input_dir", "store", names=catalog.STREAMS).add_argument(
+        "--every", metavar="INTERVAL", help="keep running, such as '1 minute' (default: stop when no file is left)"
+    )
     add(run, "inbox", "store", "warehouse", "report_dir")
     add(sql, "statement", options=[shown]).add_argument("folders", nargs="+")
-    reports = add(report, options=[shown])
-    reports.add_argument("name", choices=catalog.REPORTS, metavar="name", help="one of: %(choices)s")
-    reports.add_argument("folders", nargs="+")
-    queries = add(query, options=[shown])
-    queries.add_argument("name", choices=catalog.QUERIES, metavar="name", help="one of: %(choices)s")
-    queries.add_argument("data_dir")
+    add(report, names=catalog.REPORTS, options=[shown]).add_argument("folders", nargs="+")
+    add(query, "data_dir", names=catalog.QUERIES, options=[shown])
     return parser
 
 

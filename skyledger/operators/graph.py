@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import checkpoint, materialize
+from skyledger.sources.scratch import checkpoint
 
 STEPS_PER_CHECKPOINT = 12
 
@@ -26,7 +26,7 @@ def cheapest_paths(
     best = first_legs.groupBy(*ends).agg(F.min(cost).alias(cost))
     best = improved = checkpoint(best.withColumn("min_legs", F.lit(1)))
     for legs in count(2):
-        if not improved.count():
+        if improved.isEmpty():
             return best
         longer = extend(improved).select(*ends, cost, F.lit(legs).alias("min_legs"), F.lit(None).alias("known"))
         merged = (
@@ -50,10 +50,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     shares = links.join(outgoing, "source").selectExpr("source", "target", "double(weight) / outgoing AS share")
     nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
     # An empty link from each node to itself keeps nodes that nothing points to in every step's result.
-    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    shares = checkpoint(shares.union(nodes.select("node", "node", F.lit(0.0))).repartition("source"))
 
     def step(scores: DataFrame) -> DataFrame:
-        passed = scores.withColumnRenamed("node", "source").join(shares, "source")
+        # Scores come out of a step partitioned by node, so a hash join keeps every step to one shuffle.
+        passed = scores.withColumnRenamed("node", "source").hint("shuffle_hash").join(shares, "source")
         return passed.groupBy(F.expr("target AS node")).agg(F.expr(f"1 + {damping}D * sum(score * share) AS score"))
 
     scores = shares.where("share = 0").select(shares.target.alias("node"), F.lit(1 / (1 - damping)).alias("score"))
@@ -80,7 +81,7 @@ def _point_at_roots(pointers: DataFrame) -> DataFrame:
     while True:
         jumped = checkpoint(_redirect(pointers, "component", pointers))
         pointers = jumped.select("node", "component")
-        if not jumped.where("moved").count():
+        if jumped.where("moved").isEmpty():
             return pointers
 
 
@@ -93,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     members = edges.selectExpr("a AS node", "b AS component").where("false")
     while True:
         edges = checkpoint(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-        if not edges.count():
+        if edges.isEmpty():
             return members
         smallest = edges.groupBy(edges.a.alias("node")).agg(F.min("b").alias("component"))
         roots = _point_at_roots(checkpoint(smallest))

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -107,7 +108,9 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     group = F.struct(*keys)
     ends = blocks.groupBy(_BLOCK).agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("groups"))
     split_groups = ends.select(F.inline("groups")).groupBy(*keys).count().where("count > 1").drop("count")
-    return OrderedGroups(blocks, list(keys), list(order), split_groups)
+    # Hashing the block numbers would give some tasks several blocks and others none.
+    spread = blocks.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
+    return OrderedGroups(spread, list(keys), list(order), split_groups)
 
 
 def sum_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_partitions
+
 MIN_SLICES = 200
 
 # A sketch that tracks n values miscounts none by more than 3.5/n of all rows, so this keeps the error under a
@@ -38,7 +40,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 
 
 def _slices(spark: SparkSession) -> int:
-    return max(MIN_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(MIN_SLICES, shuffle_partitions(spark))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

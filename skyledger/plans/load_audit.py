@@ -1,8 +1,14 @@
-"""What each delivery did to each operational table, counted from the published files."""
+"""What each delivery did to each operational table, counted from the published files.
 
+Rows are never deleted, so a table's size at any version is the number of keys first written by then. One scan of
+the key columns therefore gives the sizes before and after every delivery. A rewrite, such as a compaction, forgets
+when each key came, so it starts a new *generation* of the table that is scanned by itself.
+"""
+
+from collections.abc import Iterator
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import key_id
@@ -12,81 +18,52 @@ from skyledger.plans.operational_load import delivery_history
 from skyledger.sources.store import CHANGE_ORDER, Snapshot, TableStore
 from skyledger.sources.tables import empty_frame, literal_frame
 
-_KEY_SCHEMA = f"table_name string, rewrite int, row_key string, {CHANGE_ORDER} int"
-_ENTRY_SCHEMA = (
-    "delivery_date date, table_name string, lines_read bigint, accepted boolean, "
-    "version int, counted_version int, rewrite int"
-)
+_KEY_SCHEMA = "generation int, row_key string, written int"
+_SIZE_SCHEMA = "table_name string, version int, generation int"
+_LOG_SCHEMA = "version int, delivery_date date, table_name string, lines_read bigint, accepted boolean"
+
+
+def _generations(snapshots: list[Snapshot]) -> Iterator[tuple[str, list[Snapshot]]]:
+    """Each table's name with each run of snapshots in which it has the same base folders."""
+    for name in OPERATIONAL:
+        holding = [(snapshot.files[name].folders, snapshot) for snapshot in snapshots if name in snapshot]
+        for _, run in groupby(holding, key=lambda entry: entry[0]):
+            yield name, [snapshot for _, snapshot in run]
 
 
-def _keys_between_rewrites(snapshots: list[Snapshot], name: str) -> DataFrame:
-    """The keys in a run of snapshots that share their base folders, each with the version that wrote it."""
-    files = snapshots[-1].files[name]
-    rows = snapshots[-1].store.read_folders(f"{files.schema}, {CHANGE_ORDER} int", [*files.folders, *files.changes])
-    return rows.select(
-        F.lit(name).alias("table_name"),
-        F.lit(snapshots[0].version).alias("rewrite"),
-        F.expr(key_id(files.key)).alias("row_key"),
-        F.zeroifnull(CHANGE_ORDER).alias(CHANGE_ORDER),
+def table_sizes(store: TableStore, snapshots: list[Snapshot]) -> DataFrame:
+    """The ``row_count`` of every operational table in each of the snapshots, which are given oldest first."""
+    keys, wanted = [empty_frame(store.spark, _KEY_SCHEMA)], []
+    for generation, (name, run) in enumerate(_generations(snapshots)):
+        columns = (str(generation), key_id(OPERATIONAL[name].key), f"zeroifnull({CHANGE_ORDER})")
+        keys.append(run[-1].all_writes(name).selectExpr(*columns).toDF(*keys[0].columns))
+        wanted += [(name, snapshot.version, generation) for snapshot in run]
+    first_writes = union_all(keys).groupBy("row_key", "generation").agg(F.min("written").alias("written"))
+    return (
+        literal_frame(store.spark, wanted, _SIZE_SCHEMA)
+        .join(first_writes.groupBy("generation", "written").count(), "generation", "left")
+        .groupBy("table_name", "version")
+        .agg(F.expr("sum(IF(written <= version, count, 0)) AS row_count"))
     )
 
 
-def load_audit(store: TableStore) -> DataFrame:
-    """One row per recorded delivery and table: lines read, whether they were applied, and the effect on its size.
+def _log_entry(load: Snapshot, name: str) -> tuple:
+    note = load.note
+    accepted = name in note["applied"] or not note["rejected"]
+    return load.version, note["load_date"], name, note["lines_read"].get(name, 0), accepted
+
 
-    Rows are never deleted, so a table's size at any version is the number of keys first written by then. One scan
-    of the key columns therefore gives the sizes before and after every delivery.
-    """
+def load_audit(store: TableStore) -> DataFrame:
+    """One row per recorded delivery and table: lines read, whether they were applied, and the effect on its size."""
     loads = delivery_history(store)
     versions = {version for load in loads for version in (load.version - 1, load.version)}
-    counted = [snapshot for snapshot in store.history() if snapshot.version in versions][::-1]
-
-    keys, rewrites = [empty_frame(store.spark, _KEY_SCHEMA)], {}
-    for name in OPERATIONAL:
-        holding = [(snapshot.files[name].folders, snapshot) for snapshot in counted if name in snapshot]
-        for _, entries in groupby(holding, key=lambda entry: entry[0]):
-            run = [snapshot for _, snapshot in entries]
-            keys.append(_keys_between_rewrites(run, name))
-            rewrites.update({(name, snapshot.version): run[0].version for snapshot in run})
-    new_keys = (
-        union_all(keys)
-        .groupBy("table_name", "rewrite", "row_key")
-        .agg(F.min(CHANGE_ORDER).alias("first_version"))
-        .groupBy("table_name", "rewrite", "first_version")
-        .count()
-    )
-
-    entries = [
-        (
-            load.note["load_date"],
-            name,
-            load.note["lines_read"].get(name, 0),
-            name in load.note["applied"] or not load.note["rejected"],
-            load.version,
-            version,
-            rewrites.get((name, version)),
-        )
-        for load in loads
-        for name in OPERATIONAL
-        for version in (load.version - 1, load.version)
-        if name in load
-    ]
-    sizes = (
-        literal_frame(store.spark, entries, _ENTRY_SCHEMA)
-        .join(new_keys, ["table_name", "rewrite"], "left")
-        .withColumn("present", F.expr("IF(first_version <= counted_version, count, 0)"))
-        .groupBy("version", "delivery_date", "table_name", "lines_read", "accepted")
-        .agg(
-            F.expr("sum(IF(counted_version = version, present, -present))").alias("rows_inserted"),
-            F.expr("sum(IF(counted_version = version, present, 0))").alias("row_count"),
-        )
-    )
-    return sizes.orderBy("version", "table_name").selectExpr(
-        "delivery_date",
-        "table_name",
-        "lines_read",
-        "accepted",
-        "rows_inserted",
-        "IF(accepted, lines_read - rows_inserted, 0) AS rows_updated",
-        "row_count",
+    sizes = table_sizes(store, [snapshot for snapshot in store.history() if snapshot.version in versions][::-1])
+    size_before = F.lag("row_count", default=0).over(Window.partitionBy("table_name").orderBy("version"))
+    log = [_log_entry(load, name) for load in loads for name in OPERATIONAL if name in load]
+    return (
+        sizes.withColumn("rows_inserted", F.col("row_count") - size_before)
+        .join(literal_frame(store.spark, log, _LOG_SCHEMA), ["table_name", "version"])
+        .withColumn("rows_updated", F.expr("IF(accepted, lines_read - rows_inserted, 0)"))
+        .orderBy("version", "table_name")
+        .select("delivery_date", "table_name", "lines_read", "accepted", "rows_inserted", "rows_updated", "row_count")
     )

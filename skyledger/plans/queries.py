@@ -59,7 +59,7 @@ def _load_files(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
     """Upsert the named tables, each by itself: a faulty file is skipped whole and later ones are still tried."""
     store, inbox = _prepare(spark, data_dir, names)
     load_deliveries(store, list_deliveries(spark, inbox), [OPERATIONAL[name] for name in names], per_file=True)
-    return setup.compact_tables(store)
+    return setup.compact_tables(store, names)
 
 
 def load_operational(spark: SparkSession, data_dir: str) -> DataFrame:

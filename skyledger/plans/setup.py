@@ -42,9 +42,10 @@ def adopt_stored_tables(
     return draft.publish(job="adopt", load_date=as_of.isoformat())
 
 
-def compact_tables(store: TableStore) -> Snapshot:
-    """Rewrite every table that has pending upserts as plain Parquet, which makes reading it cheaper."""
+def compact_tables(store: TableStore, names: Iterable[str] | None = None) -> Snapshot:
+    """Rewrite each table that has pending upserts or several folders as one plain folder, which is cheaper to read."""
     draft = store.draft()
-    changed = [name for name, files in draft.files.items() if files.changes]
-    for_each(store.spark, draft.compact, changed)
-    return draft.publish(job="compact") if changed else draft.base
+    chosen = {name: draft.files[name] for name in (draft if names is None else names)}
+    scattered = [name for name, files in chosen.items() if files.changes or len(files.folders) > 1]
+    for_each(store.spark, draft.compact, scattered)
+    return draft.publish(job="compact") if scattered else draft.base

@@ -21,7 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
         if root is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            root = tempfile.mkdtemp(prefix="skyledger-")
+            root = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "skyledger").path
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(root)
     return root

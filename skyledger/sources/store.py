@@ -71,10 +71,10 @@ class Snapshot(Mapping[str, DataFrame]):
         """The tables that something was written to, though it may have been no rows."""
         return LazyTables((name for name, files in self.files.items() if files.folders or files.changes), self.get)
 
-    def all_keys(self, name: str) -> DataFrame:
-        """Every key of a table at least once. Cheaper than reading the table, since no change has to be applied."""
+    def all_writes(self, name: str) -> DataFrame:
+        """A table's rows and all changes to them, side by side. For finding keys this is cheaper than merging."""
         files = self.files[name]
-        return self.store.read_folders(files.schema, [*files.folders, *files.changes]).select(files.key)
+        return self.store.read_folders(f"{files.schema}, {CHANGE_ORDER} int", [*files.folders, *files.changes])
 
     def appended_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The rows appended to a table after an earlier snapshot. The older folders are not opened."""

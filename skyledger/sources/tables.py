@@ -3,6 +3,7 @@
 import json
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextvars import Context
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ class LazyTables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._opened:
-                self._opened[name] = self._open_table(name)
+                # The table is kept, so it must not be opened within the caller's short-lived scratch space.
+                self._opened[name] = Context().run(self._open_table, name)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

@@ -15,7 +15,8 @@ from tests.settings import MANY_TASKS, SMALL_DATA, changed_settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = session_builder("tests").master("local[*]").config(map=SMALL_DATA).getOrCreate()
+    # Two attempts per task, so that tests can make tasks fail as they would on a lost executor.
+    session = session_builder("tests").master("local[*,2]").config(map=SMALL_DATA).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

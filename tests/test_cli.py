@@ -4,7 +4,7 @@ import pytest
 
 from skyledger.cli import REJECTED, main
 from skyledger.sources.store import TableStore
-from tests.building import as_lines, csv_line, one_sale, write_delivery
+from tests.building import DAY, as_lines, csv_line, frames, one_sale, row, write_data_folder, write_delivery
 from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -37,3 +37,21 @@ def test_the_chain_does_only_the_new_work_when_run_again(spark, tmp_path):
     assert TableStore(spark, folders[2]).latest().version == 2 and len(reports) == 7
     assert rows_of(reports["route_revenue"], "total_revenue") == [(5,)]
     assert rows_of(reports["monthly_revenue"], "total_revenue") == [(105,)]
+
+
+def test_a_stream_takes_only_the_files_that_came_since_its_last_run(spark, store, tmp_path):
+    for status in ("PAID", "FAILED"):
+        bookings = frames(spark, {"booking": [row("booking", payment_status=status)]})["booking"]
+        bookings.write.parquet(str(tmp_path / "arriving" / status))
+        assert main(["stream", "weekly_bookings", str(tmp_path / "arriving"), store.root]) == 0
+    assert rows_of(store.latest()["weekly_bookings"], "bookings", "failed_bookings") == [(2, 1)] * 7
+
+
+def test_a_catch_up_feeds_the_passenger_history(spark, store, tmp_path):
+    lines = [(DAY, "passenger", csv_line("passenger", email="new@mail.example"))]
+    data_dir, merged = write_data_folder(tmp_path / "data", one_sale(), lines), str(tmp_path / "merged")
+    assert main(["catch-up", data_dir, merged]) == 0
+    for source, day in ((data_dir, "2026-06-01"), (merged, "2026-06-08")):
+        assert main(["load-history", source, store.root, "--load-date", day]) == 0
+    history = rows_of(store.latest()["passenger_history"], "version_no", "email", "is_current")
+    assert history == [(1, "p1@mail.example", False), (2, "new@mail.example", True)]

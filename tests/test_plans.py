@@ -70,7 +70,8 @@ def test_the_line_checks_read_the_feed_once_in_code_small_enough_to_be_compiled(
 
 
 def test_a_refresh_broadcasts_its_few_new_rows_instead_of_shuffling_bookings(spark, samples, store, configure, plan_of):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    too_small_for_bookings = (samples / "sf0.01" / "booking.parquet").stat().st_size // 10
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(too_small_for_bookings)})
     source = stored_tables(spark, str(samples / "sf0.01"))
     loaded = load_warehouse(source, store, STORED_AS_OF)
     for fact in (FACT_TICKET_SALES, FACT_TICKET_SERVICE):

@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 
 from skyledger.model.table import plain_table
-from skyledger.plans.setup import compact_tables, reset_tables
+from skyledger.plans.setup import append_tables, compact_tables, reset_tables
 from skyledger.sources import filesystem
-from skyledger.sources.scratch import scratch_folder, short_lived_scratch
+from skyledger.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from skyledger.sources.store import TableStore
+from skyledger.sources.tables import LazyTables
 from tests.comparing import rows_of
 
 FARES = plain_table("fares", ("code",), code="string", price="int")
@@ -80,3 +81,17 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         assert filesystem.exists(spark, passing)
     assert filesystem.exists(spark, lasting) and not filesystem.exists(spark, passing)
     assert passing.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def test_a_table_opened_within_a_scope_outlives_it(spark):
+    tables = LazyTables(["fares"], lambda name: materialize(priced(spark, a=1)))
+    with short_lived_scratch():
+        assert tables["fares"].count() == 1
+    assert rows_of(tables["fares"]) == [("a", 1)]
+
+
+def test_compacting_gathers_appended_folders(spark, store):
+    for price in (1, 2):
+        append_tables(store, [TAXES], {"taxes": priced(spark, a=price)})
+    compacted = compact_tables(store)
+    assert len(compacted.files["taxes"].folders) == 1 and rows_of(compacted["taxes"]) == [("a", 1), ("a", 2)]
