@@ -61,8 +61,7 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load_csv(spark: SparkSession, options: argparse.Namespace) -> int:
     """Upsert one folder of CSV files, all or nothing."""
-    folders = options.input_dir, options.store
-    return _outcome(operational_load.load_folder(spark, *folders, options.load_time, options.fractional_seconds))
+    return _outcome(operational_load.load_folder(spark, options.input_dir, options.store, options.load_time))
 
 
 def load_inbox(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -98,6 +97,11 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
     transfer.export_tables(_tables(spark, options.source), options.output_dir)
 
 
+def restore(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load the files of an export, all or nothing."""
+    return _outcome(transfer.restore_tables(spark, options.input_dir, options.store, options.load_time))
+
+
 def load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the warehouse, or add the rows that it has not seen yet."""
     store = TableStore(spark, options.warehouse)
@@ -152,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC)
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--load-date", type=date.fromisoformat, default=now.date(), help="default: today in UTC")
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--load-time", type=datetime.fromisoformat, default=now, help="names the load (default: now)")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing it")
     shown.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print (default: 100)")
@@ -170,15 +176,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(reset, "store").add_argument("layer", choices=["operational", "warehouse"])
     add(adopt, "data_dir", "store", options=[dated])
-    csv = add(load_csv, "input_dir", "store")
-    csv.add_argument("--load-time", type=datetime.fromisoformat, default=now, help="names the delivery (default: now)")
-    csv.add_argument("--fractional-seconds", action="store_true", help="accept times as precise as an export's")
+    add(load_csv, "input_dir", "store", options=[timed])
     add(load_inbox, "inbox", "store")
     add(catch_up, "data_dir", "store", options=[shown])
     add(audit, "store", options=[shown])
     add(compact, "store")
     add(extract, "settings_file", "store")
     add(export, "source", "output_dir")
+    add(restore, "input_dir", "store", options=[timed])
     add(load_warehouse, "source", "warehouse", options=[dated]).add_argument(
         "--checks",
         type=Checks,

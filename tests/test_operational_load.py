@@ -13,7 +13,7 @@ from skyledger.plans.operational_load import BacklogLoad, load_deliveries, load_
 from skyledger.plans.quarantine_load import load_with_quarantine
 from skyledger.plans.setup import adopt_stored_tables, reset_tables
 from skyledger.plans.staging import stage_table
-from skyledger.plans.transfer import export_tables
+from skyledger.plans.transfer import export_tables, restore_tables
 from skyledger.sources.csv_files import Delivery, list_deliveries, open_delivery, read_lines
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
@@ -149,19 +149,19 @@ def test_only_the_first_line_of_a_file_is_its_header_however_it_is_split(spark,
 
 def test_exported_tables_load_back_unchanged(spark, awkward_dir, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    stored = {name: rows for name, rows in stored_tables(spark, awkward_dir).items() if name != "city"}
+    stored = stored_tables(spark, awkward_dir)
     export_tables(stored, str(tmp_path / "files"))
-    (loaded,) = load_folder(spark, str(tmp_path / "files"), str(tmp_path / "tables"), at("2026-06-01"))
+    (loaded,) = restore_tables(spark, str(tmp_path / "files"), str(tmp_path / "tables"), at("2026-06-01"))
     for name, rows in stored.items():
         columns = OPERATIONAL[name].delivered_columns
         assert rows_of(loaded[name], *columns) == rows_of(rows, *columns)
 
 
-def test_fractions_of_a_second_are_exported_but_loaded_only_on_request(spark, tmp_path):
+def test_fractions_of_a_second_can_be_restored_but_not_delivered(spark, tmp_path):
     instant, files = at("2026-01-10 12:00:00.000250"), str(tmp_path / "files")
     export_tables(frames(spark, {"booking": [row("booking", booked_at=instant)]}), files)
     (refused,) = load_folder(spark, files, str(tmp_path / "tables"), at("2026-06-01"))
-    (loaded,) = load_folder(spark, files, str(tmp_path / "tables"), at("2026-06-02"), fractional_seconds=True)
+    (loaded,) = restore_tables(spark, files, str(tmp_path / "tables"), at("2026-06-02"))
     assert refused.note["rejected"] == ["booking"]
     assert rows_of(loaded["booking"], "booked_at") == [(instant,)]
 
