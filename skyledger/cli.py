@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 from collections import ChainMap
 from collections.abc import Callable, Collection, Sequence
@@ -152,6 +153,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
+    parser.add_argument("--verbose", action="store_true", help="log every folder written and version published")
     commands = parser.add_subparsers(required=True, metavar="command")
     now = datetime.now(UTC)
     dated = argparse.ArgumentParser(add_help=False)
@@ -206,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is ``REJECTED`` if data was refused."""
     options = _parser().parse_args(arguments)
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         return options.command(session_builder().getOrCreate(), options) or 0
     except warehouse_load.WarehouseRejected as rejection:

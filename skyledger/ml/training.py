@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 HASHED_FEATURES = 1024
 
 
@@ -59,7 +61,7 @@ class Predictor:
         examples = past.withColumns(self._inputs).select(*self._inputs, label).persist()
         try:
             if not examples.count():
-                logging.getLogger(__name__).warning("there are no rows to train the model for %s on", model_dir)
+                logger.warning("there are no rows to train the model for %s on", model_dir)
                 return later.withColumn("estimate", F.lit(0.5 if self._is_classifier else 0.0))
             hasher = FeatureHasher(inputCols=list(self._inputs), outputCol="features", numFeatures=HASHED_FEATURES)
             Pipeline(stages=[hasher, self.estimator]).fit(examples).save(model_dir)

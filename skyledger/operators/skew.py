@@ -6,12 +6,14 @@ side is an aggregate or a window on the same key it cannot, and ``salted_join``
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_partitions
 
-MIN_SLICES = 200
+# A key is hot from this share of the rows on, and is then cut into at least this many pieces.
+HOT_SHARE = 0.005
+MIN_PIECES = 200
 
 # A sketch that tracks n values miscounts none by more than 3.5/n of all rows, so this keeps the error under a
 # fifth of the share asked for. Spark allows no larger sketch than the maximum.
@@ -39,13 +41,9 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     )
 
 
-def _slices(spark: SparkSession) -> int:
-    return max(MIN_SLICES, shuffle_partitions(spark))
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that would each overfill a shuffle partition. There cannot be many more of them than partitions."""
-    return [row[key] for row in frequent_values(rows, key, 1 / _slices(rows.sparkSession)).collect()]
+    """The keys with at least ``HOT_SHARE`` of the rows. There are about 200 at most, whatever the size of the data."""
+    return [row[key] for row in frequent_values(rows, key, HOT_SHARE).collect()]
 
 
 def salted_join(
@@ -61,9 +59,9 @@ def salted_join(
 
     Only the parents of hot keys are copied. The salt is a hash of ``spread_by``, not a random number, so a task
     that is run again sends its rows to the same place. Both sides are shuffled afresh, which also lets adaptive
-    execution split a key that turns out to be hot without being listed.
+    execution split a key that overfills a partition without being listed.
     """
-    pieces = F.when(F.col(key).isin(list(hot)), _slices(rows.sparkSession)).otherwise(1)
+    pieces = F.when(F.col(key).isin(list(hot)), max(MIN_PIECES, shuffle_partitions(rows.sparkSession))).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
     copied = parents.withColumn("_copy", F.explode(F.sequence(F.lit(0), pieces - 1))).withColumnRenamed(key, "_parent")
     matches = F.expr(f"{key} = _parent AND _salt = _copy")

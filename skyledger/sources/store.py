@@ -10,6 +10,7 @@ writes only the rows that it adds or changes. One writer at a time is assumed.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -24,6 +25,8 @@ from skyledger.sources import filesystem
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import LazyTables, empty_frame
 
+logger = logging.getLogger(__name__)
+
 # The column of changed rows that tells which of two changes to a key is the later one.
 CHANGE_ORDER = "_version"
 
@@ -154,6 +157,8 @@ class Draft(Snapshot):
         for record in filesystem.list_names(spark, folder):
             finished |= json.loads(filesystem.read_text(spark, f"{folder}/{record}"))
         self.files.update({name: TableFiles(**entry) for name, entry in finished.items()})
+        if finished:
+            logger.info("resuming %s with %s already written", job, ", ".join(finished))
         return set(finished)
 
     def publish(self, **note) -> Snapshot:
@@ -162,6 +167,7 @@ class Draft(Snapshot):
         manifest = {"note": self.note, "tables": {name: asdict(files) for name, files in self.files.items()}}
         store = self.store
         filesystem.create_text(store.spark, store.log, f"{self.version:012d}.json", json.dumps(manifest, indent=1))
+        logger.info("published version %d of %s: %s", self.version, store.root, self.note)
         return Snapshot(store, self.version, dict(self.files), self.note)
 
     def _amend(self, name: str, **parts: list[str]) -> None:
@@ -200,6 +206,7 @@ class TableStore:
         """Write rows to a new folder and return its path within the store. No table includes it yet."""
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(self.path(folder), partitionBy=partition_by)
+        logger.info("wrote %s", self.path(folder))
         return folder
 
     def write_split(self, name: str, rows: DataFrame, by: Column) -> dict[str, str]:

@@ -15,7 +15,7 @@ from skyledger.model.operational import BOOKING, TICKET
 from skyledger.model.table import plain_table
 from skyledger.operators.merge import conform, union_all
 from skyledger.sources.feed import valid_lines
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Draft, TableStore
 from skyledger.streaming.sink import into_store
 
@@ -62,7 +62,7 @@ def _new_matches(lines: DataFrame) -> DataFrame:
 def _apply_batch(feed: DataFrame, draft: Draft) -> None:
     draft.create(*TABLES)
     arrived = union_all(conform(valid_lines(feed, table), RECENT_LINES) for table in (TICKET, BOOKING))
-    arrived = checkpoint(arrived.withColumns({"is_waiting": F.isnotnull("ticket_number"), "is_new": F.lit(True)}))
+    arrived = materialize(arrived.withColumns({"is_waiting": F.isnotnull("ticket_number"), "is_new": F.lit(True)}))
     lines = arrived.unionByName(draft[RECENT_LINES.name].withColumn("is_new", F.lit(False)))
     newest, out_of_order = lines.selectExpr(
         "max(delivery_date)", "min(IF(is_new, delivery_date, NULL)) < max(IF(is_new, NULL, delivery_date))"

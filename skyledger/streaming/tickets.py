@@ -14,7 +14,7 @@ from skyledger.operators import merge
 from skyledger.operators.parse import is_valid
 from skyledger.plans.quarantine_load import QUARANTINE
 from skyledger.sources.feed import LINE_ORDER, parsed_lines
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Draft, TableStore
 from skyledger.streaming.sink import into_store
 from skyledger.warehouse.inputs import LoadInputs
@@ -37,7 +37,7 @@ def upsert_tickets(feed: DataFrame, store: TableStore) -> DataStreamWriter:
 
     def apply_batch(lines: DataFrame, draft: Draft) -> None:
         draft.create(CURRENT_TICKETS)
-        parsed = checkpoint(parsed_lines(lines, TICKET))
+        parsed = materialize(parsed_lines(lines, TICKET))
         draft.append(QUARANTINE, parsed.where(~is_valid()))
         newest = merge.latest(parsed.where(is_valid()).select(*LINE_ORDER, *TICKET.columns), TICKET.key, LINE_ORDER)
         written = draft[CURRENT_TICKETS.name].selectExpr(

@@ -100,6 +100,7 @@ class WarehouseLoad:
         self.draft = store.draft()
         self.draft.create(*WAREHOUSE.values(), REJECTED_LINKS)
         self._written = self.draft.restore_progress(self._job)
+        self._failure: Exception | None = None
         # Looking a table up writes it, or waits for the thread that is doing so. That orders parents and children.
         self._loaded = LazyTables(WAREHOUSE, self._load_table)
         self._inputs = LoadInputs(source, self.draft.base.filled(), self._loaded, load_date)
@@ -119,19 +120,28 @@ class WarehouseLoad:
         return self.draft.publish(job="load", load_date=load_date, **note)
 
     def _load_table(self, name: str) -> DataFrame:
+        """Write a table unless that is done. After a failure no table is started, nor the failed one tried again."""
+        if self._failure:
+            raise self._failure
         if name not in self._written:
-            table = WAREHOUSE[name]
-            rows = new_rows(table, self._inputs)
-            if table is BRIDGE_TICKET_SERVICE:
-                self.draft.reset(REJECTED_LINKS)
-                self.draft.append_split(rows, rows.ticket_loaded, table, REJECTED_LINKS)
-                self.draft.save_progress(self._job, name, REJECTED_LINKS.name)
-            else:
-                self.draft.append(table, rows)
-                self.draft.save_progress(self._job, name)
+            try:
+                self._write_table(WAREHOUSE[name])
+            except Exception as failure:
+                self._failure = failure
+                raise
             self._written.add(name)
         return self.draft[name]
 
+    def _write_table(self, table: Table) -> None:
+        rows = new_rows(table, self._inputs)
+        if table is BRIDGE_TICKET_SERVICE:
+            self.draft.reset(REJECTED_LINKS)
+            self.draft.append_split(rows, rows.ticket_loaded, table, REJECTED_LINKS)
+            self.draft.save_progress(self._job, table.name, REJECTED_LINKS.name)
+        else:
+            self.draft.append(table, rows)
+            self.draft.save_progress(self._job, table.name)
+
     def _violations(self) -> list[DataFrame]:
         """The findings of the checks that fail. Stored rows passed earlier, and cannot share a new row's key."""
         if self._checks == Checks.NONE:

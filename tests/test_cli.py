@@ -1,7 +1,11 @@
 """The command line, from made-up CSV files to reports."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from skyledger import catalog
 from skyledger.cli import REJECTED, main
 from skyledger.sources.store import TableStore
 from tests.building import DAY, as_lines, csv_line, frames, one_sale, row, write_data_folder, write_delivery
@@ -55,3 +59,8 @@ def test_a_catch_up_feeds_the_passenger_history(spark, store, tmp_path):
         assert main(["load-history", source, store.root, "--load-date", day]) == 0
     history = rows_of(store.latest()["passenger_history"], "version_no", "email", "is_current")
     assert history == [(1, "p1@mail.example", False), (2, "new@mail.example", True)]
+
+
+def test_every_query_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(catalog.QUERIES)

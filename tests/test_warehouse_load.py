@@ -13,7 +13,7 @@ from skyledger.reports import ancillary, operational, punctuality, revenue
 from skyledger.reports.control_totals import control_totals
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
-from skyledger.warehouse.load import Checks, WarehouseLoad, WarehouseRejected, load_warehouse
+from skyledger.warehouse.load import BUILDERS, Checks, WarehouseLoad, WarehouseRejected, load_warehouse
 from skyledger.warehouse.passenger_history import load_passenger_history, sightings_on
 from skyledger.warehouse.restatement import restate_flight_fact
 from skyledger.warehouse.views import warehouse_view
@@ -156,6 +156,20 @@ def test_a_restart_keeps_the_tables_written_before_the_stop(spark, store, awkwar
         assert_same(report(finished).toArrow(), report(view).toArrow())
 
 
+def test_a_failed_table_is_tried_once_and_a_restart_completes_the_load(spark, store, monkeypatch):
+    source, attempts = frames(spark, one_sale()), []
+
+    def fail(load):
+        attempts.append(load)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setitem(BUILDERS, "fact_ticket_sales", fail)
+        load_warehouse(source, store, JUNE)
+    assert (len(attempts), store.latest().version) == (1, 0)
+    assert load_warehouse(source, store, JUNE)["fact_ticket_service"].count() == 1
+
+
 def test_restating_updates_a_flight_under_its_old_key_and_is_repeatable(spark, store):
     fact = "fact_flight_performance"
     ((key,),) = rows_of(restate_flight_fact(frames(spark, one_sale()), store, JUNE)[fact], "flight_perf_id")
