@@ -129,9 +129,12 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(arriving, TableStore(spark, options.store)).trigger(**trigger).start().awaitTermination()
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
+def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the whole chain: new deliveries, warehouse refreshes and the standard reports."""
+    store = TableStore(spark, options.store)
+    recorded = len(operational_load.delivery_history(store))
     chain.run_chain(spark, options.inbox, options.store, options.warehouse, options.report_dir)
+    return _outcome(operational_load.delivery_history(store)[recorded:])
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -42,7 +42,10 @@ class _Key:
 
     @property
     def description(self) -> str:
-        value = "text" if not self.has_number else "text || '|' || number" if len(self.columns) > 1 else "number"
+        """SQL that names the key and puts a mentioned value together again."""
+        value = "text"
+        if self.has_number:
+            value = "number" if len(self.columns) == 1 else "text || '|' || number"
         return f"struct('{self.table_name}' AS table_name, '{self.columns[0]}' AS key_name, string({value}) AS value)"
 
 

@@ -2,6 +2,9 @@
 
 Lines of several tables are parsed in one pass. The work is laid out by field position, and what differs between
 the tables is looked up in constant arrays, so the generated code stays small enough for the JVM to compile.
+A ticket's sixth field, for example, goes through these columns::
+
+    raw_line  ->  _text_5  ->  _decimal_5  ->  price
 """
 
 from collections import defaultdict
@@ -92,6 +95,20 @@ def _select_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
 
 
+def _split_into_texts(lines: DataFrame, tables: Sequence[Table], positions: Sequence[_Position]) -> DataFrame:
+    """Add the number of the line's ``_table`` and each position's text. ``_fields`` is null if it is malformed."""
+    table_number = by_table({table.name: str(number) for number, table in enumerate(tables)})
+    own_width, widest = _for_own_table(len(table.delivered_fields) for table in tables), len(positions)
+    split = (
+        lines.selectExpr("*", f"{table_number} AS _table", f"{csv_fields.split_record('raw_line', widest)} AS _split")
+        .selectExpr("*", f"IF(array_size(_split) = {own_width}, _split, NULL) AS _fields")
+        .selectExpr("*", *(f"get(_fields, {at}) AS _field_{at}" for at in range(widest)))
+        .selectExpr("*", *(f"{csv_fields.unquote(f'_field_{at}')} AS _unquoted_{at}" for at in range(widest)))
+        .selectExpr("*", *(f"{position.unpadded} AS {position.text}" for position in positions))
+    )
+    return _select_once(split, *lines.columns, "_table", "_fields", *(position.text for position in positions))
+
+
 def parse_lines(lines: DataFrame, *tables: Table) -> DataFrame:
     """Add the tables' columns and ``faults`` to rows that have ``table_name``, ``raw_line`` and ``load_time``.
 
@@ -99,19 +116,9 @@ def parse_lines(lines: DataFrame, *tables: Table) -> DataFrame:
     Columns that files do not carry get their defaults, and those of other tables than the line's own are null.
     No line is dropped and nothing is shuffled.
     """
-    layouts = [table.delivered_fields for table in tables]
-    positions = [_Position(number, fields) for number, fields in enumerate(zip_longest(*layouts))]
-    width = len(positions)
-    table_number = by_table({table.name: str(number) for number, table in enumerate(tables)})
-    split = (
-        lines.selectExpr("*", f"{table_number} AS _table")
-        .selectExpr("*", f"{csv_fields.split_record('raw_line', width)} AS _split")
-        .selectExpr("*", f"IF(array_size(_split) = {_for_own_table(map(len, layouts))}, _split, NULL) AS _fields")
-        .selectExpr("*", *(f"get(_fields, {at}) AS _field_{at}" for at in range(width)))
-        .selectExpr("*", *(f"{csv_fields.unquote(f'_field_{at}')} AS _unquoted_{at}" for at in range(width)))
-        .selectExpr("*", *(f"{position.unpadded} AS {position.text}" for position in positions))
-    )
-    texts = _select_once(split, *lines.columns, "_table", "_fields", *(each.text for each in positions))
+    layouts = zip_longest(*(table.delivered_fields for table in tables))
+    positions = [_Position(number, fields) for number, fields in enumerate(layouts)]
+    texts = _split_into_texts(lines, tables, positions)
 
     values = {name: sql for position in positions for name, sql in position.values.items()}
     columns = _named_columns(tables)
@@ -120,6 +127,7 @@ def parse_lines(lines: DataFrame, *tables: Table) -> DataFrame:
     rule_faults = by_table({table.name: broken_rules(table.rules) for table in tables})
     faults = f"rtrim(concat_ws(' ', {', '.join(position.fault for position in positions)}, {rule_faults}))"
     judged = _select_once(typed, *lines.columns, *values, f"IF(_fields IS NULL, 'malformed:*', {faults}) AS faults")
+    # The columns are named once more behind the generator, where Spark can prune those that nobody reads.
     return judged.selectExpr(*lines.columns, *columns, "faults")
 
 

@@ -105,6 +105,11 @@ class Draft(Snapshot):
         for table in tables:
             self.files[table.name] = TableFiles(table.schema, list(table.key), table.kept_columns)
 
+    def widen(self, table: Table) -> None:
+        """Create the table, or give it the further columns that it now declares. They are null in stored rows."""
+        self.create(table)
+        self._amend(table.name, schema=table.schema)
+
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet files the table's content without copying them. They must stay where they are."""
         self.reset(table)

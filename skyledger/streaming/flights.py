@@ -1,6 +1,6 @@
 """Alerts on changes to a flight's status or delay.
 
-Each flight's state is kept in a table, which can start out as the stored flights and is published together with
+Each flight's state is kept in a table, which starts out as the store's flights and is published together with
 the alerts. A flight that floods a batch with lines is spread over tasks like any other.
 """
 
@@ -33,6 +33,8 @@ ALERTS = plain_table(
 
 
 def _apply_batch(feed: DataFrame, draft: Draft) -> None:
+    if FLIGHT_STATE.name not in draft and FLIGHT.name in draft:
+        draft.append(FLIGHT_STATE, draft[FLIGHT.name])
     draft.create(FLIGHT_STATE)
     state = F.struct("status", "delay_minutes")
     lines = ordered_groups(valid_lines(feed, FLIGHT).select(*LINE_ORDER, *FLIGHT_STATE.columns), FLIGHT_KEY, LINE_ORDER)

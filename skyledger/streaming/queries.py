@@ -5,23 +5,21 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_live, total
 from skyledger.model import Table
-from skyledger.model.operational import TICKET
 from skyledger.model.warehouse import FACT_TICKET_SALES
+from skyledger.operators.merge import conform
 from skyledger.operators.snowflake import with_airline_code, with_flight_month
+from skyledger.plans.setup import adopt_stored_tables, reset_tables
 from skyledger.sources.feed import read_feed
 from skyledger.sources.store import TableStore, scratch_store
-from skyledger.sources.tables import STORED_AS_OF, stored_path, stored_tables
+from skyledger.sources.tables import STORED_AS_OF, stored_tables
 from skyledger.streaming import bookings, flights, matching, tickets
 from skyledger.streaming.replay import by_delivery_date, replay, scattered
 from skyledger.warehouse.trial import first_load
 
 
-def _new_store(spark: SparkSession, *empty: Table, adopted: tuple[Table, str] | None = None) -> TableStore:
-    draft = scratch_store(spark, "stream").draft()
-    draft.create(*empty)
-    if adopted:
-        draft.adopt(*adopted)
-    return draft.publish(job="adopt").store
+def _new_store(spark: SparkSession, *outputs: Table) -> TableStore:
+    """A store in which a job's outputs can be read even if no row ever arrives."""
+    return reset_tables(scratch_store(spark, "stream"), outputs).store
 
 
 def _lines_for(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -30,11 +28,10 @@ def _lines_for(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 def stream_ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored ticket table current from a stream of CSV lines that arrive out of order."""
-    store = _new_store(spark, adopted=(tickets.CURRENT_TICKETS, stored_path(data_dir, "ticket")))
-    replay(
-        _lines_for(spark, data_dir, "ticket"), scattered("line_id"), lambda feed: tickets.upsert_tickets(feed, store)
-    )
-    return store.latest()[tickets.CURRENT_TICKETS.name].select(*TICKET.columns, "last_line_id")
+    store, lines = _new_store(spark), _lines_for(spark, data_dir, "ticket")
+    adopt_stored_tables(store, data_dir, ["ticket"])
+    replay(lines, scattered("line_id"), lambda feed: tickets.upsert_tickets(feed, store))
+    return conform(store.latest()["ticket"], tickets.CURRENT_TICKETS).drop("last_delivery_date")
 
 
 def stream_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +79,7 @@ def stream_ticket_booking_match(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_flight_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every streamed line that changes a flight's status or delay."""
-    store = _new_store(spark, flights.ALERTS, adopted=(flights.FLIGHT_STATE, stored_path(data_dir, "flight")))
-    lines = _lines_for(spark, data_dir, "flight")
+    store, lines = _new_store(spark, flights.ALERTS), _lines_for(spark, data_dir, "flight")
+    adopt_stored_tables(store, data_dir, ["flight"])
     replay(lines, by_delivery_date(lines), lambda feed: flights.alert_on_changes(feed, store))
     return store.latest()[flights.ALERTS.name]

@@ -33,10 +33,13 @@ CURRENT_TICKETS = Table(
 
 
 def upsert_tickets(feed: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``ticket`` at each key's last valid line, in whatever order lines arrive. Others go to ``quarantine``."""
+    """Keep ``ticket`` at each key's last valid line, in whatever order lines arrive. Others go to ``quarantine``.
+
+    The store may be new, or an operational one that already has tickets.
+    """
 
     def apply_batch(lines: DataFrame, draft: Draft) -> None:
-        draft.create(CURRENT_TICKETS)
+        draft.widen(CURRENT_TICKETS)
         parsed = materialize(parsed_lines(lines, TICKET))
         draft.append(QUARANTINE, parsed.where(~is_valid()))
         newest = merge.latest(parsed.where(is_valid()).select(*LINE_ORDER, *TICKET.columns), TICKET.key, LINE_ORDER)

@@ -32,10 +32,11 @@ def test_from_a_folder_of_files_to_a_report(spark, tmp_path, capsys):
 def test_the_chain_does_only_the_new_work_when_run_again(spark, tmp_path):
     folders = [str(tmp_path / name) for name in ("inbox", "tables", "warehouse", "reports")]
     write_delivery(tmp_path / "inbox" / "2026-06-01", **as_lines(one_sale()))
-    main(["run", *folders])
+    assert main(["run", *folders]) == 0
     tickets = [csv_line("ticket", ticket_status="CANCELLED"), csv_line("ticket", ticket_number="T2", price=5)]
     write_delivery(tmp_path / "inbox" / "2026-06-08", ticket=tickets)
-    main(["run", *folders])
+    write_delivery(tmp_path / "inbox" / "2026-06-15", ticket=["corrupted on purpose"])
+    assert main(["run", *folders]) == REJECTED
 
     reports = TableStore(spark, folders[3]).latest()
     assert TableStore(spark, folders[2]).latest().version == 2 and len(reports) == 7

@@ -7,9 +7,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.model.warehouse import DIMENSIONS
+from skyledger.plans.setup import adopt_stored_tables
 from skyledger.sources.feed import read_feed
 from skyledger.sources.store import Draft
-from skyledger.sources.tables import stored_path, stored_tables
+from skyledger.sources.tables import stored_tables
 from skyledger.streaming import bookings, flights, matching, sql, tickets
 from skyledger.streaming.replay import by_delivery_date, replay, scattered
 from skyledger.warehouse.load import load_warehouse
@@ -55,9 +56,8 @@ def test_sessions_survive_failures(spark, awkward_dir, store, crashing):
 
 
 def test_alerts_survive_failures(spark, awkward_dir, store, crashing):
-    draft, feed = store.draft(), read_feed(spark, awkward_dir)
-    draft.adopt(flights.FLIGHT_STATE, stored_path(awkward_dir, "flight"))
-    draft.publish()
+    feed = read_feed(spark, awkward_dir)
+    adopt_stored_tables(store, awkward_dir, ["flight"])
     replay(feed, by_delivery_date(feed, 2), crashing(lambda stream: flights.alert_on_changes(stream, store)))
     assert_matches_sql(store.latest()["flight_alerts"], sql.STREAM_FLIGHT_STATUS_CHANGES, awkward_dir)
 
