@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import HOUR_MICROS, whole_units
 from skyledger.functions.measures import is_operated
 from skyledger.model import Tables
-from skyledger.operators.graph import page_rank
+from skyledger.operators.page_rank import page_rank
 from skyledger.operators.sales import booked_tickets, flights_with_sales, routed_flights, sales_per_route
 from skyledger.sources.scratch import materialize
 

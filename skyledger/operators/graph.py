@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import checkpoint
 
-STEPS_PER_CHECKPOINT = 12
-
 
 def cheapest_paths(
     first_legs: DataFrame, extend: Callable[[DataFrame], DataFrame], ends: Sequence[str], cost: str
@@ -39,37 +37,6 @@ def cheapest_paths(
         best, improved = merged.drop("known"), merged.where(f"NOT {cost} <=> known").drop("known")
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Weighted PageRank of links with ``source``, ``target`` and a positive ``weight``, as ``node`` and ``score``.
-
-    The scores add up to 1, and their errors to less than ``tolerance``. A node without outgoing links spreads its
-    score evenly, exactly as a random jump does. That only rescales the solution, so it is left to the final
-    normalisation and no step needs a global sum.
-    """
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = links.join(outgoing, "source").selectExpr("source", "target", "double(weight) / outgoing AS share")
-    nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
-    # An empty link from each node to itself keeps nodes that nothing points to in every step's result.
-    shares = checkpoint(shares.union(nodes.select("node", "node", F.lit(0.0))).repartition("source"))
-
-    def step(scores: DataFrame) -> DataFrame:
-        # Scores come out of a step partitioned by node, so a hash join keeps every step to one shuffle.
-        passed = scores.withColumnRenamed("node", "source").hint("shuffle_hash").join(shares, "source")
-        return passed.groupBy(F.expr("target AS node")).agg(F.expr(f"1 + {damping}D * sum(score * share) AS score"))
-
-    scores = shares.where("share = 0").select(shares.target.alias("node"), F.lit(1 / (1 - damping)).alias("score"))
-    contraction = damping**STEPS_PER_CHECKPOINT
-    while True:
-        before = scores
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = step(scores)
-        scores = checkpoint(scores)
-        compared = scores.join(before.withColumnRenamed("score", "before"), "node")
-        mass, change = compared.selectExpr("sum(score)", "sum(abs(score - before))").first()
-        if mass is None or 2 * change * contraction / (1 - contraction) < tolerance * mass:
-            return scores.withColumn("score", F.col("score") / (mass or 1))
-
-
 def _redirect(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace ``column`` by the node it points to, where it points to one, and flag those rows as ``moved``."""
     followed = rows.join(pointers.selectExpr(f"node AS {column}", "component AS _next"), column, "left")

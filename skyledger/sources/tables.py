@@ -47,7 +47,7 @@ class LazyTables(Mapping[str, DataFrame]):
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
-    return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).where("false")
+    return spark.sql(f"SELECT shape.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS shape) WHERE false")
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

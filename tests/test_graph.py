@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 
 from skyledger.network.queries import airport_importance
-from skyledger.operators.graph import connected_components, page_rank
+from skyledger.operators.graph import connected_components
+from skyledger.operators.page_rank import STEPS_PER_CHECKPOINT, page_rank
 from skyledger.sources.sql import LIVE_TICKETS
 from tests.comparing import records, rows_of, run_sql
 
@@ -40,6 +41,12 @@ def test_page_rank_with_a_cycle_a_dead_end_and_an_unreached_node(spark):
     assert scores == pytest.approx(solved_page_rank(links), abs=1e-10)
 
 
+def test_page_rank_along_a_chain_that_is_longer_than_the_steps_between_checkpoints(spark):
+    links = [(node, node + 1, 1) for node in range(2 * STEPS_PER_CHECKPOINT)]
+    scores = dict(rows_of(page_rank(frame(spark, links, "source", "target", "weight"), tolerance=1e-4)))
+    assert sum(abs(scores[node] - exact) for node, exact in solved_page_rank(links).items()) < 1e-4
+
+
 def test_airport_importance_is_the_exact_fixed_point(spark, samples):
     data_dir = str(samples / "sf0.01")
     sql = f"""WITH {LIVE_TICKETS} SELECT origin_airport, destination_airport, count(*)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 import skyledger
 from skyledger import catalog
-from skyledger.model.operational import TICKET
+from skyledger.model.operational import AIRCRAFT, TICKET
 from skyledger.model.warehouse import FACT_TICKET_SALES, FACT_TICKET_SERVICE
+from skyledger.operators.merge import upsert
 from skyledger.reports import operational
 from skyledger.sources.feed import read_feed, valid_lines
-from skyledger.sources.tables import STORED_AS_OF, stored_tables
+from skyledger.sources.tables import STORED_AS_OF, empty_frame, stored_tables
 from skyledger.warehouse.inputs import LoadInputs
 from skyledger.warehouse.load import load_warehouse, new_rows
 
@@ -57,6 +58,11 @@ def test_filters_and_column_choices_reach_the_scans_and_nothing_forces_a_broadca
     assert "GreaterThan(delay_minutes,0)" in plan_of(operational.delayed_flights(tables))
 
 
+def test_an_upsert_into_an_empty_table_needs_no_join(spark, awkward_dir, plan_of):
+    batch = stored_tables(spark, awkward_dir)["aircraft"]
+    assert "Join" not in plan_of(upsert(empty_frame(spark, AIRCRAFT.schema), batch, AIRCRAFT.key, ["first_seats"]))
+
+
 def test_a_line_is_split_once_and_not_shuffled(spark, awkward_dir, plan_of):
     plan = plan_of(valid_lines(read_feed(spark, awkward_dir), TICKET).where("price > 1"))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan and "EqualTo(table_name,ticket)" in plan
