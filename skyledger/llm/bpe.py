@@ -81,7 +81,8 @@ class ByteBpe:
         preceding = np.zeros(len(forced), np.int32)
         for width in (1, 2, 3):
             preceding |= data[np.maximum(forced - width, 0)].astype(np.int32) << 8 * (width - 1)
-            usable &= ~np.isin(preceding, [int.from_bytes(space) for space in _WHITE_SPACE if len(space) == width])
+            spaces = [int.from_bytes(space) for space in _WHITE_SPACE if len(space) == width]
+            usable &= np.isin(preceding, spaces, invert=True, kind="sort")
         return forced[usable]
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -109,7 +110,8 @@ class FragmentEncoder:
         bounds = np.flatnonzero(is_bound)
         fragments = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         numbered = fragments.dictionary_encode()
-        packed = [self._known.get(fragment) or self._merge(fragment) for fragment in numbered.dictionary.to_pylist()]
+        different = numbered.dictionary.to_numpy(zero_copy_only=False)
+        packed = [self._known.get(fragment) or self._merge(fragment) for fragment in different]
         ids, id_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(numbered.indices))
         offsets = id_bounds[np.searchsorted(bounds, text_bounds)] // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(np.int32))
