@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, language, mixing, quality, repeats, simhash, top_k, url_filter
+from skyledger.llm import bpe, language, mixing, quality, repeats, simhash, top_k, toxicity, url_filter
 from skyledger.llm.settings import SITE_RULES, TRAINING_MIX, held_out, read_table, tokenizer_path, with_domain
 
 NEIGHBOURS = 5
@@ -29,6 +29,13 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that has not seen the labels of the held-out ones."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(toxicity.labelled_sample(docs, labels.where(~held_out())))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     tokenizer = bpe.load_bpe(spark, tokenizer_path())
