@@ -46,7 +46,10 @@ def _settle_locally(keys: pa.Array, found: list[tuple[int, bool, Ranges]]) -> pa
     # Repeated rows yield the very same occurrence again.
     distinct = is_first | (np.diff(position[order], prepend=-1) != 0)
     order, is_first = order[distinct], is_first[distinct]
-    earliest = position[order[is_first]][np.cumsum(is_first) - 1]
+    first = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
+    is_repeat = position[order] - position[order[first]] >= (end - start)[order]
+    # Two occurrences of an anchor must reach its group, so that the earliest learns that it is shared.
+    settled = np.where(is_anchor[order], np.arange(len(order)) - first >= 2, is_repeat)
     return pa.record_batch(
         {
             **dict(zip(keys.type.names, keys.take(document[order]).flatten(), strict=True)),
@@ -54,7 +57,7 @@ def _settle_locally(keys: pa.Array, found: list[tuple[int, bool, Ranges]]) -> pa
             "start": start[order].astype(np.int32),
             "end": end[order].astype(np.int32),
             "is_anchor": is_anchor[order],
-            "settled": position[order] - earliest >= (end - start)[order],
+            "settled": settled,
         }
     )
 
@@ -62,8 +65,8 @@ def _settle_locally(keys: pa.Array, found: list[tuple[int, bool, Ranges]]) -> pa
 def _repeats(docs: DataFrame, id_type: str, cutter: Cutter) -> DataFrame:
     """Per document ``key``: the ``starts`` and ``ends`` of ranges that occur earlier, and its shared ``anchors``.
 
-    However common a digest is, only its earliest occurrence within a task is sent to its group. The others are known
-    to be repeats already, and are spread evenly.
+    However common a digest is, only its earliest occurrences within a task are sent to its group. The others are
+    known to be repeats already, and are spread evenly.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,14 +130,16 @@ def remove_repeats(
         return batch["key"], map(units.parts_and_anchors, batch["text"].to_pylist())
 
     def passages(batch: pa.RecordBatch):
-        known = (_numpy_lists(batch[found].field(name)) for name in ("anchors", "starts", "ends"))
-        return batch[found].field("key"), zip(map(units.passages, batch[readable].to_pylist(), *known))
+        findings, suspect_texts = batch["row"].field(found), batch["row"].field(readable).to_pylist()
+        known = (_numpy_lists(findings.field(name)) for name in ("anchors", "starts", "ends"))
+        return findings.field("key"), zip(map(units.passages, suspect_texts, *known))
 
     repeats = materialize(_repeats(texts, id_type, parts_and_anchors))
     if units.passage_words is not None:
         # This join takes the same columns as the last one, so that Spark shuffles the documents once for both.
         suspects = look_up(docs, key, repeats, found).where(F.size(F.col(found)["anchors"]) > 0)
-        both = repeats.unionByName(_repeats(suspects.withColumn(readable, text_of(text_column)), id_type, passages))
+        suspects = suspects.withColumn(readable, text_of(text_column)).drop(text_column)
+        both = repeats.unionByName(_repeats(suspects.select(F.struct("*").alias("row")), id_type, passages))
         merged = (F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends"))
         repeats = both.where("size(starts) > 0").groupBy("key").agg(*merged)
 
