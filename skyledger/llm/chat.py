@@ -54,7 +54,8 @@ def render_turns(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
     parts = turns.select(*keys, "position", role.alias("role"), escape(text_of("text")).alias("body"))
     start = F.when(parts.role == TRAINED_ROLE, F.length(opener))
     rendered = F.concat(opener, "body", closer).alias("rendered")
-    return parts.select(*keys, "position", rendered, start.alias("loss_start"), (start + F.length("body")).alias("loss_end"))
+    end = start + F.length("body")
+    return parts.select(*keys, "position", rendered, start.alias("loss_start"), end.alias("loss_end"))
 
 
 def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +67,7 @@ def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy("position", "rendered").rowsBetween(Window.unboundedPreceding, -1)
     offset = len(BEGIN) + F.zeroifnull(F.sum(F.length("rendered")).over(earlier))
     placed = render_turns(turns, keys).withColumn("offset", offset)
-    span = F.struct((placed.loss_start + F.col("offset")).alias("start"), (placed.loss_end + F.col("offset")).alias("end"))
+    span = F.expr("struct(`offset` + loss_start AS start, `offset` + loss_end AS `end`)")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "rendered")))["rendered"]
     return placed.groupBy(*keys).agg(
         F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("formatted"),
@@ -99,7 +100,7 @@ def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     """The original text under each span of the loss mask."""
     return F.transform(
         loss_spans,
-        lambda span: unescape(formatted.substr((span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))),
+        lambda span: unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"])),
     )
 
 
@@ -108,7 +109,8 @@ def read_back_digests(conversations: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
     turns, trained = F.col("turns"), F.col("trained")
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parsed = {"turns": parse_turns(formatted), "trained": F.array_join(trained_texts(formatted, F.col("loss_spans")), "")}
+    masked = trained_texts(formatted, F.col("loss_spans"))
+    parsed = {"turns": parse_turns(formatted), "trained": F.array_join(masked, "")}
     digests = {
         "n_turns": F.size(turns).cast("long"),
         "turns_sha256": F.sha2(F.array_join(lines, ""), 256),

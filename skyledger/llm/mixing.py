@@ -41,7 +41,7 @@ class Level:
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``total_tokens`` or else ``share`` times the corpus, and no document more than ``max_epochs`` times."""
+    """The mix holds ``total_tokens`` or else ``share`` times the corpus, and reads no leaf beyond ``max_epochs``."""
 
     levels: Sequence[Level]
     total_tokens: int | None = None
@@ -119,7 +119,8 @@ def _reading_ends(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     )
     placed = sized.join(plans.where("rest > 0"), "key")
     placed = placed.withColumn("place", _place(placed.identity, placed.full_epochs, seed))
-    placed = materialize(placed.selectExpr("key", "rest", "place", "tokens", f"place div ({2**63 - 1} div ranges) AS part"))
+    part = f"place div ({2**63 - 1} div ranges) AS part"
+    placed = materialize(placed.selectExpr("key", "rest", "place", "tokens", part))
 
     def where_rest_runs_out(rows: DataFrame, order: str) -> DataFrame:
         sums = rows.groupBy("key", "rest", order).agg(F.sum("tokens").alias("tokens"))
@@ -128,7 +129,7 @@ def _reading_ends(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
 
     last_ranges = materialize(where_rest_runs_out(placed, "part"))
     last = where_rest_runs_out(placed.drop("rest").join(last_ranges, ["key", "part"]), "place")
-    return materialize(plans.select("key", "full_epochs").join(last.selectExpr("key", "place AS last_place"), "key", "left"))
+    return materialize(plans.join(last, "key", "left").selectExpr("key", "full_epochs", "place AS last_place"))
 
 
 def mix(

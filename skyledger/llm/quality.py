@@ -172,7 +172,8 @@ def judge_quality(
     A null or blank text has no words and fails. A null language or source is a group like any other. Ids may be
     null or repeated; every row is counted and judged on its own, and a value exactly on a limit passes.
     """
-    signals = materialize(with_signals(docs.select(id_column, *policy.groups, text_column), text_column).drop(text_column))
+    needed = docs.select(id_column, *policy.groups, text_column)
+    signals = materialize(with_signals(needed, text_column).drop(text_column))
     return apply_limits(signals, learn_limits(sketch_signals(signals, policy), policy), policy)
 
 

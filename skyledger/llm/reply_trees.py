@@ -77,7 +77,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     steps = _climb(nodes)
     rooted = reduce(DataFrame.union, (step.where("above IS NULL") for step in steps))
     leaves = rooted.join(nodes.selectExpr("parent AS node").distinct(), "node", "left_anti")
-    paths = leaves.selectExpr("node", "node.tree AS tree_id", "node.id AS leaf_id", "total / length AS path_score", "length")
+    paths = leaves.selectExpr("*", "node.tree AS tree_id", "node.id AS leaf_id", "total / length AS path_score")
     by_merit = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("length"), "leaf_id")
     paths = paths.withColumn("path_rank", F.row_number().over(by_merit))
     if paths_per_tree is not None:
@@ -90,5 +90,6 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
         jumps = steps[power].where("above IS NOT NULL").select("node", "above")
         here = F.struct("node", "position")
         there = F.struct(F.col("above").alias("node"), (F.col("position") - 2**power).alias("position"))
-        members = members.join(jumps, "node", "left").select(*path, F.inline(F.array(here, there))).where("position >= 0")
+        reached = members.join(jumps, "node", "left").select(*path, F.inline(F.array(here, there)))
+        members = reached.where("position >= 0")
     return members.join(nodes.select("node", "role", "text"), "node").drop("node")

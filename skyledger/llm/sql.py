@@ -1,5 +1,7 @@
 """What the corpus queries return, stated in DuckDB SQL where it can be."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from skyledger.llm.quantile_sketch import GROWTH, SMALLEST
 from skyledger.llm.url_filter import SOFT_TERMS, STRICT_TERMS
 
@@ -56,8 +58,7 @@ WITH rules(verdict, host, path) AS (
         ('block', 'net', '/es/'), ('block', 'net', '/fr/')
 ), parsed AS (
     SELECT page_id, coalesce(url, '') AS address, regexp_extract(address, '://[^/?#]*([^?#]*)', 1) AS path,
-        translate(regexp_extract(address, '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS host,
+        translate(regexp_extract(address, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host,
         regexp_extract_all(lower(coalesce(try(url_decode(address)), address)), '\pL+') AS words,
         len([word FOR word IN words IF word IN {list(STRICT_TERMS)}])::INT AS strict_hits,
         list_intersect(words, {list(SOFT_TERMS)}) AS soft
@@ -68,7 +69,8 @@ WITH rules(verdict, host, path) AS (
 SELECT page_id, page.host, page.path, rules.host || rules.path AS rule,
     coalesce(verdict, if(strict_hits > 0 OR (len(soft) >= 2 AND soft_weight >= 2), 'block', 'allow')) AS verdict,
     strict_hits, len(soft)::INT AS soft_hits, soft_weight
-FROM weighed page LEFT JOIN rules ON ends_with('.' || page.host, '.' || rules.host) AND starts_with(page.path, rules.path)
+FROM weighed page
+LEFT JOIN rules ON ends_with('.' || page.host, '.' || rules.host) AND starts_with(page.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 

@@ -44,7 +44,7 @@ class SubsequenceKernel:
         return coder, weights / np.linalg.norm(weights)
 
     def features(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Blocks of equally long words: their positions, a row of subsequence codes for each, and the columns' weights."""
+        """Blocks of equally long words: their positions, a row of subsequence codes each, and the codes' weights."""
         sizes = np.fromiter(map(len, words), int, len(words))
         for size in np.unique(sizes[sizes > 0]):
             coder, weights = self._patterns(size + 2)

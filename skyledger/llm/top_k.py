@@ -110,7 +110,8 @@ def _search(queries: _Block, steps: list[_Block], k: int, metric: str) -> pa.Tab
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str, copies: int) -> DataFrame:
     """The rows that take part. More than ``copies`` of one row cannot change the result, and would overfill a block."""
-    typed = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast(f"array<{number}>")).toDF("id", "vector")
+    vector = F.col(vector_column).cast(f"array<{number}>")
+    typed = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
     finite = typed.where(F.isnotnull("id") & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
     counted = finite.groupBy("id", "vector").count()
     repeated = F.explode(F.array_repeat("vector", F.least("count", F.lit(copies)).cast("int")))

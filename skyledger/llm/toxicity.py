@@ -62,7 +62,7 @@ def labelled_sample(
 
     Null labels and ids are skipped, and a document with conflicting labels is toxic. No text is shuffled.
     """
-    known = labels.where(F.isnotnull("toxic")).groupBy(id_column).agg(F.max(labels.toxic.cast("boolean")).alias("toxic"))
+    known = labels.where("toxic IS NOT NULL").groupBy(id_column).agg(F.expr("max(boolean(toxic)) AS toxic"))
     present = known.join(docs.select(id_column).distinct(), id_column, "left_semi")
     chosen = present.orderBy(F.xxhash64(id_column), id_column).limit(max_labelled)
     return docs.select(id_column, F.col(text_column).alias("text")).join(F.broadcast(chosen), id_column).drop(id_column)
@@ -82,13 +82,14 @@ def label_sentences(texts: DataFrame) -> DataFrame:
     All sentences of a clean text are clean. Of a toxic text only those count that hold a ``cue``: one of its words
     that are most peculiar to toxic texts.
     """
-    words = materialize(texts.select(F.xxhash64("text").alias("text_no"), "toxic", F.explode(_words("text")).alias("word")))
+    word = F.explode(_words("text")).alias("word")
+    words = materialize(texts.select(F.xxhash64("text").alias("text_no"), "toxic", word))
     share = words.agg(F.avg(words.toxic.cast("int"))).first()[0] or 0.0
     counts = words.groupBy("word").agg(F.count_if(words.toxic).alias("bad"), F.count_if(~words.toxic).alias("good"))
     peculiar = counts.where((counts.bad >= 2) & (counts.bad > _CUE_ODDS * counts.good))
     # Four imagined texts of the usual mix keep rare words from looking certain.
     peculiarity = (counts.bad + 4 * share) / (counts.bad + counts.good + 4)
-    candidates = words.where("toxic").join(materialize(peculiar.select("word", peculiarity.alias("peculiarity"))), "word")
+    candidates = words.where("toxic").join(materialize(peculiar.withColumn("peculiarity", peculiarity)), "word")
     place = F.row_number().over(Window.partitionBy("text_no").orderBy(F.desc("peculiarity"), "word"))
     best = candidates.withColumn("place", place).where(F.col("place") <= _CUES_PER_TEXT)
     cues = best.groupBy("text_no").agg(F.collect_list("word").alias("cues"))
@@ -100,13 +101,14 @@ def label_sentences(texts: DataFrame) -> DataFrame:
 
 
 def _fit(toxic: Counter, clean: Counter, landmark_order: list[str], plan: TrainingPlan) -> KernelSvm:
-    disguised = {spelling: count for word, count in toxic.items() for spelling in disguises(word) if spelling not in clean}
+    disguised = {other: count for word, count in toxic.items() for other in disguises(word) if other not in clean}
     chosen = list(dict.fromkeys([*list(toxic)[: plan.landmarks // 2], *landmark_order]))[: plan.landmarks]
     words = np.array([*toxic, *disguised, *clean], object)
     sizes = [len(toxic), len(disguised), len(clean)]
     counts = np.array([*toxic.values(), *disguised.values(), *clean.values()])
     costs = plan.cost * np.sqrt(counts) * np.repeat([1, _DISGUISE_COST, 1], sizes)
-    return fit_svm(Landmarks(plan.kernel, np.array(chosen, object)), words, np.repeat([True, True, False], sizes), costs)
+    landmarks = Landmarks(plan.kernel, np.array(chosen, object))
+    return fit_svm(landmarks, words, np.repeat([True, True, False], sizes), costs)
 
 
 def fit_sentences(sentences: DataFrame, plan: TrainingPlan = TrainingPlan()) -> KernelSvm:

@@ -80,7 +80,7 @@ class Vocabulary:
         def hits(url: str) -> tuple:
             plain = f" {unquote(url).casefold()} "
             matches = automaton.iter(plain) if len(automaton) else ()
-            found = [term for end, term in matches if not (plain[end - len(term)].isalpha() or plain[end + 1].isalpha())]
+            found = [term for at, term in matches if not (plain[at - len(term)].isalpha() or plain[at + 1].isalpha())]
             n_strict, soft = sum(term in strict for term in found), sorted(set(found) - strict)
             weight = float(sum(weights[term] for term in soft))
             rejected = n_strict > 0 or (len(soft) >= self.min_soft_terms and weight >= self.min_soft_weight)

@@ -51,7 +51,8 @@ def test_cuts_fall_between_bytes_that_no_token_joins(bpe):
 def test_any_ids_decode_as_the_library_does(bpe, library):
     lists = [[], [127], [8582, 249], [50256, 64, 60_000], list(range(256))]
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
-    assert bpe.decode(pa.array([*lists, None, [None, -1, 64]], pa.list_(pa.int32()))).to_pylist() == [*expected, "", "a"]
+    batch = pa.array([*lists, None, [None, -1, 64]], pa.list_(pa.int32()))
+    assert bpe.decode(batch).to_pylist() == [*expected, "", "a"]
 
 
 def test_other_kinds_of_tokenizer_are_refused():

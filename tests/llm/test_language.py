@@ -9,7 +9,14 @@ import pytest
 from skyledger.llm import language
 from skyledger.llm.language import MIN_SCORE, ORDER, identify_language, learn_languages
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, assert_clashing_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    SYLLABLES,
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 TRAINING = [(number, prose(number, 60, lang), lang) for number in range(20) for lang in SYLLABLES]
 
@@ -56,7 +63,8 @@ def test_code_lengths_are_those_of_a_byte_by_byte_coder(model, monkeypatch, piec
 @pytest.mark.parametrize(("order", "max_nodes"), [(3, 100_000), (5, 600)])
 def test_unseen_texts_get_their_language(spark, order, max_nodes):
     learned = learn_languages(documents(spark, TRAINING), order, max_nodes)
-    unseen = documents(spark, [(0, prose(-size, size, lang).upper(), lang) for size in range(3, 40) for lang in SYLLABLES])
+    texts = [(0, prose(-size, size, lang).upper(), lang) for size in range(3, 40) for lang in SYLLABLES]
+    unseen = documents(spark, texts)
     assert identify_language(unseen, learned).where("lang_pred != lang OR score < 0.99").isEmpty()
 
 

@@ -43,7 +43,8 @@ def test_held_out_labels_cannot_reach_a_score(spark, samples, tmp_path):
     labels = read_table(spark, data_dir, "labels")
     flipped = labels.withColumn("toxic", (labels.toxic + held_out().cast("int")) % 2)
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    assert rows_of(queries.document_toxicity(spark, str(tmp_path))) == rows_of(queries.document_toxicity(spark, data_dir))
+    before, after = (rows_of(queries.document_toxicity(spark, folder)) for folder in (data_dir, str(tmp_path)))
+    assert before == after
 
 
 def test_quality_mixing_and_formatting_run_no_python_and_no_cross_join(spark, samples, monkeypatch, capsys):

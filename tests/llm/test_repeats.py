@@ -25,7 +25,8 @@ def surviving_words(texts: list[str], units: Units) -> list[list[str]]:
         for start in range(len(words) - units.passage_words + 1):
             places = range(start, start + units.passage_words)
             if not gone_as_lines.issuperset(places):
-                first_text, first_end = passages_seen.setdefault(tuple(words[start : places.stop]), (number, places.stop))
+                passage = tuple(words[start : places.stop])
+                first_text, first_end = passages_seen.setdefault(passage, (number, places.stop))
                 if first_text != number or start >= first_end:
                     gone.update(places)
         survivors.append([word for place, word in enumerate(text.split()) if place not in gone])

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import golay
-from skyledger.llm.simhash import drop_near_duplicates, fingerprint, fuzzy_keys, link_fingerprints, near_duplicate_classes
+from skyledger.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    fuzzy_keys,
+    link_fingerprints,
+    near_duplicate_classes,
+)
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, frame, prose, with_clashing_columns
 
@@ -60,7 +66,8 @@ def test_every_way_to_differ_meets_under_a_key(max_distance):
 def test_links_connect_what_all_pairs_would(spark, many_tasks, max_distance, crowded_from):
     chance = random.Random(4)
     centres = [0, -1, *(chance.getrandbits(63) for _ in range(20))]
-    values = {chance.choice(centres[:2] * 9 + centres) ^ sum(chance.sample(BITS, chance.randint(0, 4))) for _ in range(600)}
+    centres += centres[:2] * 9
+    values = {chance.choice(centres) ^ sum(chance.sample(BITS, chance.randint(0, 4))) for _ in range(600)}
     rows = frame(spark, zip(values), pa.schema({"fingerprint": pa.int64()}))
     links = rows_of(link_fingerprints(rows, max_distance, crowded_from))
     assert all(distance(*link) <= max_distance for link in links)

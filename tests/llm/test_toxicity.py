@@ -30,7 +30,8 @@ def model(spark):
 
 
 def predictions(spark, model, texts: list[str]) -> list[int]:
-    return [flag for _, flag in rows_of(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "predicted")]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    return [flag for _, flag in rows_of(scored, "doc_id", "predicted")]
 
 
 def test_the_kernel_sums_over_common_subsequences():
