@@ -56,7 +56,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix. A document that is read in two epochs comes twice; a null language or source is its own leaf."""
+    """The training mix. A document read in two epochs comes twice, and a null language or source is its own leaf."""
     return mixing.mix(with_domain(_documents(spark, docs)), TRAINING_MIX).select(DOCUMENT_COLUMNS)
 
 
