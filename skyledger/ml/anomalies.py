@@ -2,9 +2,10 @@
 
 Each booking is tested for a list of warning signs. A sign weighs the logarithm of how rare it is in the data, so
 a booking's score says how surprising its combination of signs is, and the signs themselves say why.
+A booking or a day is always compared with the others, never with a norm that it is part of.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_date
@@ -17,13 +18,29 @@ from skyledger.sources.scratch import materialize
 # Amounts are compared as logarithms. This much spread is always assumed, so that a few equal ones flag nothing.
 _MIN_SPREAD = 0.25
 
+
+def _moments(value: str) -> Column:
+    return F.expr(f"struct(count({value}) AS n, sum(double({value})) AS total, sum(pow({value}, 2)) AS squares)")
+
+
+def _of_others(moments: str, value: str) -> tuple[str, str]:
+    """SQL for the mean and the standard deviation of a group without one of its values. Null if it has no other."""
+    mean = f"try_divide({moments}.total - {value}, {moments}.n - 1)"
+    return mean, f"sqrt(abs(try_divide({moments}.squares - pow({value}, 2), {moments}.n - 1) - pow({mean}, 2)))"
+
+
+def _deviation(moments: str) -> str:
+    mean, spread = _of_others(moments, "fare")
+    return f"(fare - {mean}) / greatest({spread}, {_MIN_SPREAD}D)"
+
+
 WARNING_SIGNS = {
     "amount_differs_from_tickets": "total_amount != ticket_total",
     "paid_without_ticket": "tickets IS NULL AND payment_status = 'PAID'",
     "live_ticket_not_paid": "live_tickets > 0 AND payment_status IN ('FAILED', 'REFUNDED')",
     "free_of_charge": "tickets > 0 AND total_amount = 0",
-    "fare_unusual_for_route": "abs(fare - route.mean) > 4 * route.spread AND route.bookings >= 20",
-    "fare_unusual_for_account": "fare - account.mean > 3 * account.spread AND account.bookings >= 10",
+    "fare_unusual_for_route": f"abs({_deviation('route')}) > 4 AND route.n > 20",
+    "fare_unusual_for_account": f"{_deviation('account')} > 3 AND account.n > 10",
     "booked_after_departure": "booked_at > departure_time",
     "booked_before_birth": "booked_on < date_of_birth",
     "unknown_passenger": "date_of_birth IS NULL",
@@ -49,33 +66,36 @@ def _booking_facts(tables: Tables) -> DataFrame:
     )
 
 
-def _fare_profile(name: str) -> Column:
-    spread = F.greatest(F.stddev_pop("fare"), F.lit(_MIN_SPREAD))
-    return F.struct(F.avg("fare").alias("mean"), spread.alias("spread"), F.count("fare").alias("bookings")).alias(name)
-
-
 def _suspicious_days(bookings: DataFrame) -> DataFrame:
-    """Days on which an account booked or failed to pay far more than it usually does. An agency has its own norm."""
-    days = bookings.groupBy("passenger_passport", "booked_on").agg(
-        F.count("*").alias("made"), F.expr("count_if(payment_status = 'FAILED') AS failed")
-    )
+    """Days on which an account booked or failed to pay far more than on its other days, so an agency has its own norm.
+
+    An account without other days is compared with the days of all accounts.
+    """
+    per_day = bookings.groupBy("passenger_passport", "booked_on")
+    days = materialize(per_day.agg(F.count("*").alias("made"), F.expr("count_if(payment_status = 'FAILED') AS failed")))
+    counts = ("made", "failed")
+    overall = days.selectExpr("count(*) AS days", *(f"zeroifnull(sum({name})) AS {name}" for name in counts)).first()
+    accounts = days.groupBy("passenger_passport").agg(*(_moments(name).alias(f"all_{name}") for name in counts))
 
     def far_above_norm(count: str, at_least: int) -> Column:
-        usual = F.avg(count).over(Window.partitionBy("passenger_passport"))
-        return (F.col(count) >= at_least) & (F.col(count) > usual + 2 * F.sqrt(usual))
+        own, spread = _of_others(f"all_{count}", count)
+        usual = f"coalesce({own}, try_divide({overall[count]} - {count}, {overall.days} - 1), 0)"
+        return F.expr(f"{count} >= {at_least} AND {count} > {usual} + 4 * greatest(sqrt({usual}), {spread})")
 
-    flagged = days.withColumns({"is_burst": far_above_norm("made", 5), "has_failures": far_above_norm("failed", 2)})
-    return flagged.where("is_burst OR has_failures").drop("made", "failed")
+    signs = {"is_burst": far_above_norm("made", 5), "has_failures": far_above_norm("failed", 2)}
+    flagged = days.join(accounts, "passenger_passport").withColumns(signs).where("is_burst OR has_failures")
+    return flagged.select("passenger_passport", "booked_on", *signs)
 
 
 def score_bookings(tables: Tables) -> DataFrame:
     """Every booking with its ``anomaly_score`` (0 if nothing is odd) and the ``reasons`` for it, comma-separated."""
     bookings = materialize(_booking_facts(tables))
-    norms = [bookings.groupBy("route_code", "is_premium").agg(_fare_profile("route")), _suspicious_days(bookings)]
+    route_fares = bookings.groupBy("route_code", "is_premium").agg(_moments("fare").alias("route"))
+    norms = [route_fares, _suspicious_days(bookings)]
     routes, days = for_each(bookings.sparkSession, materialize, norms)
     births = tables["passenger"].selectExpr("passport_number AS passenger_passport", "date_of_birth")
     account = "passenger_passport"
-    accounts = bookings.groupBy(account).agg(_fare_profile("account")).join(births, account, "left")
+    accounts = bookings.groupBy(account).agg(_moments("fare").alias("account")).join(births, account, "left")
 
     compared = bookings.join(routes, ["route_code", "is_premium"], "left").join(days, [account, "booked_on"], "left")
     compared = salted_join(compared, accounts, account, hot_keys(bookings, account), spread_by="booking_ref")

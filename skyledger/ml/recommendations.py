@@ -1,66 +1,83 @@
 """Recommending add-on services that a passenger has not bought yet.
 
-A naive Bayes model learns to guess each service that a passenger bought from their other purchases. Baskets, the
-model and the work per passenger are all bounded by the service catalogue, which does not grow with sales.
+A naive Bayes model learns to guess each service that a passenger bought from their other purchases. It is a table of
+how often two services were bought together, and baskets are scored by joining it, so the catalogue may have any size.
+Passengers with the same basket are counted and scored once.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.ml.training import Period
 from skyledger.model import Tables
 from skyledger.model.table import plain_table
+from skyledger.operators.ordered import ordered_groups
 from skyledger.operators.sales import live_tickets
 from skyledger.sources.scratch import materialize
-from skyledger.sources.tables import empty_frame
 
 RECOMMENDATIONS = plain_table(
     "service_recommendations", passenger_passport="string", rec_rank="int", service_code="string", score="double"
 )
 
-# The model holds one number per pair of services: 32 MB at this size.
-MAX_CATALOGUE = 2000
-
 
 def training_baskets(tables: Tables, period: Period) -> DataFrame:
     """The known services that each passport bought on live tickets for flights before ``period.start``."""
     purchases = tables["ticket_service"].join(tables["service"], "service_code", "left_semi")
     bought = purchases.join(live_tickets(tables).where(period.is_training), "ticket_number")
-    return bought.groupBy("passenger_passport").agg(F.collect_set("service_code").alias("basket"))
+    baskets = bought.groupBy("passenger_passport").agg(F.sort_array(F.collect_set("service_code")).alias("basket"))
+    return baskets.withColumn("basket_id", F.unhex(F.sha2(F.to_json("basket"), 224)))
+
+
+def _items(baskets: DataFrame) -> DataFrame:
+    """One row per different basket and service in it, with the basket's ``size`` and number of ``buyers``."""
+    different = baskets.groupBy("basket_id", "basket").count()
+    return different.selectExpr(
+        "basket_id", "size(basket) AS size", "count AS buyers", "explode(basket) AS service_code"
+    )
+
 
+def _affinities(items: DataFrame) -> DataFrame:
+    """What having bought ``given`` adds to the score of ``service_code``. Pairs that nobody bought add nothing."""
+    together = items.join(items.selectExpr("basket_id", "service_code AS given"), "basket_id")
+    pairs = together.where("given != service_code").groupBy("given", "service_code")
+    return pairs.agg(F.log1p(F.sum("buyers")).alias("affinity"))
 
-def _catalogue(services: DataFrame, baskets: DataFrame) -> tuple[list[str], list[str]]:
-    """The codes of the services that someone has bought, and of those that nobody has."""
-    if services.count() > MAX_CATALOGUE:
-        raise ValueError(f"the service catalogue has more than {MAX_CATALOGUE} entries")
-    sold = baskets.selectExpr("explode(basket) AS service_code", "true AS sold").distinct()
-    codes = dict(services.select("service_code").join(sold, "service_code", "left").collect())
-    return sorted(code for code in codes if codes[code]), sorted(code for code in codes if not codes[code])
+
+def _catalogue(services: DataFrame, items: DataFrame) -> DataFrame:
+    """Every service with its ``prior``, its ``cost`` per item of a basket, and its ``place`` among the best sellers."""
+    bought_with_it = F.sum(items.buyers * (items["size"] - 1)).alias("others")
+    sales = items.groupBy("service_code").agg(F.sum("buyers").alias("buyers"), bought_with_it)
+    scored = services.join(sales, "service_code", "left").selectExpr(
+        "service_code",
+        "log1p(zeroifnull(buyers)) AS prior",
+        f"ln(zeroifnull(others) + {services.count()}) AS cost",
+        "-zeroifnull(buyers) AS unpopularity",
+        "0 AS everything",
+    )
+    in_order = ordered_groups(scored, ["everything"], ["unpopularity", "service_code"])
+    return in_order.with_rank_and_size("place", "services").rows.select("service_code", "prior", "cost", "place")
 
 
 def recommend_services(tables: Tables, period: Period = Period(), per_passenger: int = 3) -> DataFrame:
-    """For each passport with a training purchase, its most probable next services, best first."""
+    """For each passport with a training purchase, its most probable next services, best first.
+
+    The candidates are all services ever bought together with one of the passenger's, and enough best sellers to fill
+    the list. ``score`` is a log-probability up to a constant per basket. Services that nobody bought come last.
+    """
     baskets = materialize(training_baskets(tables, period))
-    sold, never_sold = _catalogue(tables["service"], baskets)
-    if not sold:
-        return empty_frame(baskets.sparkSession, RECOMMENDATIONS.schema)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(sold, inputCol="basket", outputCol="features")
-    held_out = baskets.select("basket", F.explode("basket").alias("service_code")).select(
-        F.array_remove("basket", F.col("service_code")).alias("basket"),
-        (F.array_position(F.lit(sold), F.col("service_code")) - 1).alias("label"),
-    )
-    scored = NaiveBayes().fit(vectorizer.transform(held_out)).transform(vectorizer.transform(baskets))
+    items = materialize(_items(baskets))
+    catalogue = materialize(_catalogue(tables["service"], items))
 
-    scores = F.concat(vector_to_array(scored.probability), F.array_repeat(F.lit(0.0), len(never_sold)))
-    ranked = F.sort_array(
-        F.arrays_zip(scores.alias("score"), F.lit(sold + never_sold).alias("service_code")), asc=False
-    )
-    unbought = F.filter(ranked, lambda offer: ~F.array_contains("basket", offer.service_code))
-    best = scored.select(
-        "passenger_passport", F.posexplode(F.slice(unbought, 1, per_passenger)).alias("place", "offer")
-    )
-    return best.selectExpr("passenger_passport", "place + 1 AS rec_rank", "offer.service_code", "offer.score")
+    related = items.withColumnRenamed("service_code", "given").join(materialize(_affinities(items)), "given")
+    places = F.explode(F.sequence(F.lit(1), F.col("size") + per_passenger)).alias("place")
+    best_sellers = items.select("basket_id", "size").distinct().select("*", places).join(catalogue, "place")
+    offer = ["basket_id", "size", "service_code"]
+    offers = related.select(*offer, "affinity").union(best_sellers.select(*offer, F.lit(0.0)))
+    unbought = offers.groupBy(offer).agg(F.sum("affinity").alias("affinity")).join(items, offer, "left_anti")
+    # No service with a buyer can score below -size * the highest cost.
+    floor = catalogue.agg(F.max("cost")).first()[0] or 0.0
+    score = F.expr(f"round(IF(prior > 0, prior + affinity - size * cost, -size * {floor}D), 9)")
+    rank = F.row_number().over(Window.partitionBy("basket_id").orderBy(F.desc("score"), "service_code"))
+    ranked = unbought.join(catalogue, "service_code").withColumn("score", score).withColumn("rec_rank", rank)
+    best = materialize(ranked.where(ranked.rec_rank <= per_passenger))
+    return baskets.join(best, "basket_id").select(RECOMMENDATIONS.columns)

@@ -28,7 +28,9 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 
     It takes one scan and shuffles only sketches. The result has about ``1 / min_share`` rows at most.
     """
-    tracked = min(round(_TRACKED_PER_FREQUENT_VALUE / min_share), _MAX_TRACKED)
+    if not _TRACKED_PER_FREQUENT_VALUE / _MAX_TRACKED <= min_share <= 1:
+        raise ValueError(f"a sketch resolves shares from {_TRACKED_PER_FREQUENT_VALUE / _MAX_TRACKED} to 1")
+    tracked = round(_TRACKED_PER_FREQUENT_VALUE / min_share)
     return (
         rows.select(column, F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group"))
         .groupBy("group")

@@ -153,10 +153,68 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
 
 def test_services_that_nobody_bought_are_offered_when_nothing_else_is_left(spark):
     tables = frames(spark, one_sale(service=[row("service"), row("service", service_code="BAG")]))
-    assert rows_of(recommend_services(tables, Period(start=DAY + timedelta(days=1)))) == [("P1", 1, "BAG", 0.0)]
+    offers = rows_of(recommend_services(tables, Period(start=DAY + timedelta(days=1))))
+    assert offers == [("P1", 1, "BAG", pytest.approx(-math.log(2)))]
     assert rows_of(recommend_services(tables, Period(start=DAY))) == []
 
 
+def test_the_catalogue_may_have_any_size(spark):
+    baskets = {"1": ["S7"], "2": ["S7", "S2400"], "3": ["S9"], "4": ["S9"]}
+    rows = one_sale(
+        service=[row("service", service_code=f"S{number}") for number in range(2500)],
+        booking=[row("booking", booking_ref=buyer, passenger_passport=buyer) for buyer in baskets],
+        ticket=[row("ticket", ticket_number=buyer, booking_ref=buyer) for buyer in baskets],
+        ticket_service=[
+            row("ticket_service", ticket_number=buyer, service_code=code)
+            for buyer, basket in baskets.items()
+            for code in basket
+        ],
+    )
+    offers = recommend_services(frames(spark, rows), Period(start=DAY + timedelta(days=1)))
+    to_first_buyer = rows_of(offers.where("passenger_passport = '1'"), "rec_rank", "service_code")
+    assert to_first_buyer == [(1, "S2400"), (2, "S9"), (3, "S0")]
+
+
+def test_every_warning_sign_fires_where_it_should_and_nowhere_else(spark):
+    def booked(account: str, count: int, every: timedelta, **values) -> list[dict]:
+        times = (at("2025-01-01") + every * number for number in range(count))
+        return [row("booking", passenger_passport=account, booked_at=time, **values) for time in times]
+
+    minute, day = timedelta(minutes=1), timedelta(days=1)
+    expected = {
+        "new_and_failing": "live_ticket_not_paid,burst_of_bookings,repeated_payment_failures",
+        "no_ticket": "paid_without_ticket",
+        "free": "free_of_charge",
+        "unborn": "booked_before_birth",
+    }
+    bookings = [
+        *booked("agency", 24 * 20, timedelta(hours=1)),
+        *booked("commuter", 200, day),
+        *booked("family", 4, minute),
+        *booked("new_and_failing", 50, minute, payment_status="FAILED"),
+        *booked("no_ticket", 1, day),
+        *booked("free", 1, day, total_amount=Decimal(0)),
+        *booked("unborn", 1, day),
+        *booked("newborn", 1, day),
+    ]
+    bookings = [booking | {"booking_ref": str(number)} for number, booking in enumerate(bookings)]
+    births = {"unborn": at("2025-01-02").date(), "newborn": at("2025-01-01").date()}
+    rows = one_sale(
+        booking=bookings,
+        ticket=[
+            row("ticket", booking_ref=each["booking_ref"], price=each["total_amount"])
+            for each in bookings
+            if each["passenger_passport"] != "no_ticket"
+        ],
+        passenger=[
+            row("passenger", passport_number=account, date_of_birth=births.get(account, at("1990-01-01").date()))
+            for account in {each["passenger_passport"] for each in bookings}
+        ],
+    )
+    flagged = score_bookings(frames(spark, rows)).where("anomaly_score > 0")
+    assert set(rows_of(flagged, "passenger_passport", "reasons")) == set(expected.items()) and flagged.count() == 53
+
+
 def test_planted_anomalies_are_named_and_outscore_ordinary_bookings(spark):
     planted = {
         "B0": (

@@ -82,3 +82,8 @@ def test_a_salted_join_agrees_with_a_plain_one_and_spreads_the_hot_key(spark, sk
     plain = skewed.join(parents, "key", how)
     assert rows_of(salted, *plain.columns) == rows_of(plain)
     assert largest_share(salted, F.spark_partition_id()) < 0.2 < 0.5 < largest_share(plain, F.spark_partition_id())
+
+
+def test_a_share_that_no_sketch_can_resolve_is_refused(spark):
+    with pytest.raises(ValueError, match="resolves shares"):
+        frequent_values(spark.range(1), "id", min_share=1e-6)
