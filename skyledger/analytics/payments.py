@@ -7,6 +7,10 @@ from skyledger.functions.dates import month_start, utc_date
 from skyledger.functions.measures import as_total, is_live, is_operated, ratio, summed_sales_totals, total
 from skyledger.model import FLIGHT_KEY, Tables
 from skyledger.operators.sales import booked_tickets, sales_per_flight
+from skyledger.sources.scratch import materialize
+
+# No single traveller makes this many bookings; such an account books for others.
+AGENCY_BOOKINGS = 200
 
 
 def booking_amount_mismatches(tables: Tables) -> DataFrame:
@@ -87,11 +91,15 @@ def revenue_at_risk(tables: Tables) -> DataFrame:
     )
 
 
-def duplicate_bookings(tables: Tables) -> DataFrame:
+def duplicate_bookings(tables: Tables, agency_bookings: int = AGENCY_BOOKINGS) -> DataFrame:
     """Passports that hold live tickets for one flight on several bookings, with the booking that came first.
 
     ``surplus_tickets`` are the live tickets on the later bookings: seats that are blocked but likely to stay empty.
+    That does not hold where ``is_agency`` marks an account with at least ``agency_bookings`` bookings in all, since
+    its tickets are for different travellers.
     """
+    accounts = tables["booking"].groupBy("passenger_passport").count()
+    agencies = materialize(accounts.where(F.col("count") >= agency_bookings))
     tickets = tables["ticket"].where(is_live()).groupBy("booking_ref").agg(F.count("*").alias("tickets"))
     return (
         tables["booking"]
@@ -103,11 +111,13 @@ def duplicate_bookings(tables: Tables) -> DataFrame:
             F.min(F.struct("booked_at", "booking_ref", "tickets")).alias("earliest"),
         )
         .where("bookings > 1")
+        .join(agencies, "passenger_passport", "left")
         .selectExpr(
             "passenger_passport",
             *FLIGHT_KEY,
             "bookings",
             "earliest.booking_ref AS first_booking_ref",
             "tickets - earliest.tickets AS surplus_tickets",
+            "count IS NOT NULL AS is_agency",
         )
     )

@@ -146,14 +146,15 @@ FROM live JOIN flight USING (flight_number, scheduled_date) GROUP BY 1, 2, 3
 DUPLICATE_BOOKINGS = f"""
 WITH {LIVE_TICKETS}
 SELECT passenger_passport, flight_number, scheduled_date, count(DISTINCT booking_ref) AS bookings, first_booking_ref,
-    count(*) FILTER (booking_ref <> first_booking_ref) AS surplus_tickets
+    count(*) FILTER (booking_ref <> first_booking_ref) AS surplus_tickets,
+    passenger_passport IN (SELECT passenger_passport FROM booking GROUP BY 1 HAVING count(*) >= 200) AS is_agency
 FROM (
     SELECT *, first(booking_ref) OVER (
         PARTITION BY passenger_passport, flight_number, scheduled_date ORDER BY booked_at, booking_ref
     ) AS first_booking_ref
     FROM live
 )
-GROUP BY ALL HAVING bookings > 1
+GROUP BY 1, 2, 3, 5 HAVING bookings > 1
 """
 
 PASSENGER_VALUE_DECILES = """

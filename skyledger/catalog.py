@@ -15,7 +15,7 @@ from skyledger.model.operational import BOOKING
 from skyledger.network import connections, journeys, paths, rotations, seats, traffic
 from skyledger.network import queries as network_queries
 from skyledger.plans import queries as load_queries
-from skyledger.quality import integrity
+from skyledger.quality import integrity, profile
 from skyledger.quality import queries as quality_queries
 from skyledger.reports import ancillary, markets, operational, punctuality, revenue
 from skyledger.reports import queries as report_queries
@@ -51,6 +51,7 @@ _ON_OPERATIONAL_TABLES = (
     operational.row_count_audit,
     integrity.orphans,
     integrity.shared_unique_values,
+    profile.column_profiles,
     payments.booking_amount_mismatches,
     payments.duplicate_bookings,
     payments.payment_mix,

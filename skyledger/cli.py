@@ -12,12 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import catalog
+from skyledger.functions.csv_fields import with_fractional_seconds
 from skyledger.model import OPERATIONAL, WAREHOUSE, Tables
 from skyledger.plans import chain, operational_load, setup, transfer
 from skyledger.plans.load_audit import load_audit
 from skyledger.plans.quarantine_load import load_with_quarantine
 from skyledger.session import session_builder
-from skyledger.sources.csv_files import list_deliveries
+from skyledger.sources.csv_files import list_deliveries, read_lines, read_records
 from skyledger.sources.database import Database
 from skyledger.sources.feed import read_feed
 from skyledger.sources.store import Snapshot, TableStore
@@ -42,6 +43,11 @@ def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.show, truncate=False)
 
 
+def _dialect(options: argparse.Namespace) -> dict:
+    tables = [with_fractional_seconds(table) if options.fractional_seconds else table for table in OPERATIONAL.values()]
+    return {"tables": tables, "read": read_records if options.multiline else read_lines}
+
+
 def _outcome(snapshots: list[Snapshot]) -> int:
     for note in (snapshot.note for snapshot in snapshots):
         verdict = "rejected, see load_violations" if note["rejected"] else "applied"
@@ -62,13 +68,14 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load_csv(spark: SparkSession, options: argparse.Namespace) -> int:
     """Upsert one folder of CSV files, all or nothing."""
-    return _outcome(operational_load.load_folder(spark, options.input_dir, options.store, options.load_time))
+    folders = (options.input_dir, options.store)
+    return _outcome(operational_load.load_folder(spark, *folders, options.load_time, **_dialect(options)))
 
 
 def load_inbox(spark: SparkSession, options: argparse.Namespace) -> int:
     """Upsert every new delivery in a folder of dated folders."""
     deliveries = list_deliveries(spark, options.inbox)
-    return _outcome(operational_load.load_deliveries(TableStore(spark, options.store), deliveries))
+    return _outcome(operational_load.load_deliveries(TableStore(spark, options.store), deliveries, **_dialect(options)))
 
 
 def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,7 +140,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the whole chain: new deliveries, warehouse refreshes and the standard reports."""
     store = TableStore(spark, options.store)
     recorded = len(operational_load.delivery_history(store))
-    chain.run_chain(spark, options.inbox, options.store, options.warehouse, options.report_dir)
+    chain.run_chain(spark, options.inbox, options.store, options.warehouse, options.report_dir, **_dialect(options))
     return _outcome(operational_load.delivery_history(store)[recorded:])
 
 
@@ -163,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--load-date", type=date.fromisoformat, default=now.date(), help="default: today in UTC")
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--load-time", type=datetime.fromisoformat, default=now, help="names the load (default: now)")
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("--multiline", action="store_true", help="let quoted fields span lines, as standard CSV does")
+    csv.add_argument("--fractional-seconds", action="store_true", help="accept times with up to six decimals")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing it")
     shown.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print (default: 100)")
@@ -181,8 +191,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(reset, "store").add_argument("layer", choices=["operational", "warehouse"])
     add(adopt, "data_dir", "store", options=[dated])
-    add(load_csv, "input_dir", "store", options=[timed])
-    add(load_inbox, "inbox", "store")
+    add(load_csv, "input_dir", "store", options=[timed, csv])
+    add(load_inbox, "inbox", "store", options=[csv])
     add(catch_up, "data_dir", "store", options=[shown])
     add(audit, "store", options=[shown])
     add(compact, "store")
@@ -201,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     add(stream, "input_dir", "store", names=catalog.STREAMS).add_argument(
         "--every", metavar="INTERVAL", help="keep running, such as '1 minute' (default: stop when no file is left)"
     )
-    add(run, "inbox", "store", "warehouse", "report_dir")
+    add(run, "inbox", "store", "warehouse", "report_dir", options=[csv])
     add(sql, "statement", options=[shown]).add_argument("folders", nargs="+")
     add(report, names=catalog.REPORTS, options=[shown]).add_argument("folders", nargs="+")
     add(query, "data_dir", names=catalog.QUERIES, options=[shown])

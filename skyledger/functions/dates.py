@@ -26,6 +26,11 @@ def utc_date(instant: str) -> Column:
     return F.date_from_unix_date(whole_units(F.unix_micros(instant), DAY_MICROS).cast("int"))
 
 
+def utc_clock(micros: str) -> str:
+    """SQL that spells microseconds since 1970 as a UTC date and time, its fraction without trailing zeros."""
+    return f"string(timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
+
+
 def utc_midnight(day: str) -> Column:
     return F.timestamp_micros(F.unix_date(day) * DAY_MICROS)
 

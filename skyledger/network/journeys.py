@@ -51,17 +51,20 @@ def passenger_journeys(tables: Tables) -> DataFrame:
 def missed_connections(tables: Tables) -> DataFrame:
     """Per transfer airport and month: booked connections, and those broken by a cancellation or by a delay.
 
-    A delay breaks a connection if it cuts the layover to less than the 45 minutes needed to change planes.
+    Changing planes takes 45 minutes. A delay breaks a connection that was booked with at least that and is left with
+    less. One booked with less, and not saved by a late departure, is counted as ``too_short_as_booked`` instead.
     """
     lost_minutes = F.col("previous.delay_minutes").cast("bigint") - F.col("delay_minutes")
     cancelled = ~is_operated() | (F.col("previous.status") == "CANCELLED")
-    too_late = (lost_minutes > 0) & (_layover() - lost_minutes * MINUTE_MICROS < MIN_CONNECTION_MICROS)
+    too_late = _layover() - lost_minutes * MINUTE_MICROS < MIN_CONNECTION_MICROS
+    too_short = _layover() < MIN_CONNECTION_MICROS
     connections = _legs_with_previous(tables, "status", "delay_minutes").rows.where(_connects())
     return connections.groupBy(
         F.col("origin_airport").alias("hub_airport"), month_start("scheduled_date").alias("flight_month")
     ).agg(
         F.count("*").alias("connections"),
         F.count_if(cancelled).alias("broken_by_cancellation"),
-        F.count_if(too_late & ~cancelled).alias("broken_by_delay"),
+        F.count_if(too_late & ~too_short & ~cancelled).alias("broken_by_delay"),
+        F.count_if(too_late & too_short & ~cancelled).alias("too_short_as_booked"),
         ratio(F.count_if(cancelled | too_late), F.count("*")).alias("missed_share"),
     )

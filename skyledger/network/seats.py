@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 
 from skyledger.model import FLIGHT_KEY, Tables
+from skyledger.operators.key_filter import narrowed
 from skyledger.operators.ordered import ordered_groups
 from skyledger.operators.sales import live_tickets
+from skyledger.sources.scratch import materialize
 
 
 def seat_conflicts(tables: Tables) -> DataFrame:
     """Every live ticket that shares its seat on a flight, with its place in the order of booking."""
     seat, claim_order = [*FLIGHT_KEY, "seat_number"], ["booked_at", "ticket_number"]
-    claims = ordered_groups(live_tickets(tables).select(*seat, *claim_order), seat, claim_order)
+    tickets = live_tickets(tables).select(*seat, *claim_order)
+    # Counting first leaves only the few shared seats to be put in order.
+    contested = materialize(tickets.groupBy(seat).count().where("count > 1"))
+    claims = ordered_groups(materialize(narrowed(tickets, contested, seat)), seat, claim_order)
     shared = claims.with_rank_and_size("claim_rank", "holders").rows.where("holders > 1")
     return shared.selectExpr("ticket_number", *seat, "holders", "int(claim_rank) AS claim_rank")

@@ -158,7 +158,8 @@ transfer AS (
 )
 SELECT origin_airport AS hub_airport, date_trunc('month', scheduled_date)::DATE AS flight_month,
     count(*) AS connections, count(*) FILTER (cancelled) AS broken_by_cancellation,
-    count(*) FILTER (NOT cancelled AND planned + gained < least(planned, 2700000000)) AS broken_by_delay,
-    (broken_by_cancellation + broken_by_delay) / connections AS missed_share
+    count(*) FILTER (NOT cancelled AND planned + gained < 2700000000 AND planned >= 2700000000) AS broken_by_delay,
+    count(*) FILTER (NOT cancelled AND greatest(planned + gained, planned) < 2700000000) AS too_short_as_booked,
+    (broken_by_cancellation + broken_by_delay + too_short_as_booked) / connections AS missed_share
 FROM transfer WHERE planned BETWEEN 0 AND 21600000000 GROUP BY 1, 2
 """

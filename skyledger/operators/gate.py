@@ -2,7 +2,8 @@
 
 Every row mentions the keys that it holds and the keys that it refers to. Grouped by key, the mentions show both
 kinds of trouble at once: a key with several holders, and a key that is referred to but has none. References to a
-hot parent are combined before the shuffle, so they cause no skew.
+hot parent are combined before the shuffle, so they cause no skew. Of rows that passed earlier, only those that a new
+row mentions are shuffled.
 
 Generated keys are mostly consecutive, so 64 of them share one group as the bits of a mask. That is exact about
 whether anything is wrong, but not about which key. Only if something is, a second pass names the keys singly.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import id_text, key_id
 from skyledger.model import Table, Tables
 from skyledger.operators.constraints import explode_faults, with_faults
+from skyledger.operators.key_filter import narrowed
 from skyledger.operators.merge import union_all
 
 _MASK_WIDTH = 64
@@ -71,11 +73,14 @@ def _mentions(tables: Collection[Table], rows: Tables, trusted: Tables) -> DataF
         ]
         judged = with_faults(rows[table.name], [*table.not_null_rules, *table.rules])
         frames.append(judged.selectExpr("faults", f"inline(array({', '.join(mentions)}))"))
-    for parent, key in sorted({(link.parent, link.parent_columns) for table in tables for link in table.foreign_keys}):
-        if parent in trusted:
-            held = keys[parent, key].mention(key, _HOLDS)
-            frames.append(trusted[parent].selectExpr("'' AS faults", f"inline(array({held}))"))
-    return union_all(frames).where(f"role = {_REPORTS} OR (text IS NOT NULL AND number IS NOT NULL)")
+    own = union_all(frames).where(f"role = {_REPORTS} OR (text IS NOT NULL AND number IS NOT NULL)")
+    links = sorted({(link.parent, link.parent_columns) for table in tables for link in table.foreign_keys})
+    held = [
+        trusted[parent].selectExpr("'' AS faults", f"inline(array({keys[parent, key].mention(key, _HOLDS)}))")
+        for parent, key in links
+        if parent in trusted
+    ]
+    return own.unionByName(narrowed(union_all(held), own, ["key_no", "text", "number"])) if held else own
 
 
 def _wrong_groups(mentions: DataFrame, width: int) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.model import Table, Tables
+from skyledger.model import Table
+from skyledger.sources.scratch import materialize
+
+# Spark's increasing ids hold the task's number above this many bits, and the row's number within the task below.
+_ROW_BITS = 33
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -79,17 +84,22 @@ def with_change_kind(batch: DataFrame, stored: DataFrame, key: Sequence[str], co
     return matched.withColumn("change_kind", kind).drop("_stored")
 
 
-def highest_key(stored: Tables, table: Table) -> int:
-    """The largest generated key in use, or 0 if the table is not stored or empty."""
-    if table.name not in stored:
-        return 0
-    return stored[table.name].agg(F.max(table.generated_key)).first()[0] or 0
+def row_in_task(increasing_id: Column) -> Column:
+    return increasing_id % (1 << _ROW_BITS)
 
 
 def with_generated_key(rows: DataFrame, column: str, above: int) -> DataFrame:
-    """Give each row a unique integer greater than ``above``, rising with the rows' order.
+    """Give each row a unique integer greater than ``above``, rising with the rows' order. Nothing is shuffled.
 
-    Each task numbers its rows within a range of its own, so there is no shuffle and no second pass, at the price
-    of gaps. The numbers are only fixed once written: write the result and read the keys from the written table.
+    A table's first rows are numbered in one pass, each task within a wide range of its own. Doing that at every load
+    would use up the keys, so later rows are written down, counted per task and numbered without gaps. The numbers are
+    only fixed once written: write the result and read the keys from the written table.
     """
-    return rows.withColumn(column, F.monotonically_increasing_id() + (above + 1))
+    numbered = rows.withColumn(column, F.monotonically_increasing_id())
+    if above == 0:
+        return numbered.withColumn(column, F.col(column) + 1)
+    numbered = materialize(numbered)
+    task, row = F.shiftright(column, _ROW_BITS).cast("int"), row_in_task(F.col(column))
+    sizes = dict(numbered.groupBy(task).count().collect())
+    firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=above + 1))
+    return numbered.withColumn(column, F.from_json(F.lit(str(firsts)), "array<bigint>")[task] + row)

@@ -1,8 +1,8 @@
 """What each delivery did to each operational table, counted from the published files.
 
-Rows are never deleted, so a table's size at any version is the number of keys first written by then. One scan of
-the key columns therefore gives the sizes before and after every delivery. A rewrite, such as a compaction, forgets
-when each key came, so it starts a new *generation* of the table that is scanned by itself.
+Rows are never deleted, so a table's size at any version is the number of keys first written by then. The rows it
+started with are only counted; just the delivered keys are grouped and looked up among them. A rewrite, such as a
+compaction, forgets when each key came, so it starts a new *generation* of the table that is counted by itself.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.keys import key_id
 from skyledger.model import OPERATIONAL
+from skyledger.operators.key_filter import narrowed
 from skyledger.operators.merge import union_all
 from skyledger.plans.operational_load import delivery_history
 from skyledger.sources.store import CHANGE_ORDER, Snapshot, TableStore
@@ -33,15 +34,19 @@ def _generations(snapshots: list[Snapshot]) -> Iterator[tuple[str, list[Snapshot
 
 def table_sizes(store: TableStore, snapshots: list[Snapshot]) -> DataFrame:
     """The ``row_count`` of every operational table in each of the snapshots, which are given oldest first."""
-    keys, wanted = [empty_frame(store.spark, _KEY_SCHEMA)], []
+    nothing = empty_frame(store.spark, _KEY_SCHEMA)
+    bases, changes, wanted = [nothing], [nothing], []
     for generation, (name, run) in enumerate(_generations(snapshots)):
-        columns = (str(generation), key_id(OPERATIONAL[name].key), f"zeroifnull({CHANGE_ORDER})")
-        keys.append(run[-1].all_writes(name).selectExpr(*columns).toDF(*keys[0].columns))
+        last, columns = run[-1], (str(generation), key_id(OPERATIONAL[name].key), f"zeroifnull({CHANGE_ORDER})")
+        for keys, folders in ((bases, last.files[name].folders), (changes, last.files[name].changes)):
+            keys.append(last.read_writes(name, folders).selectExpr(*columns).toDF(*nothing.columns))
         wanted += [(name, snapshot.version, generation) for snapshot in run]
-    first_writes = union_all(keys).groupBy("row_key", "generation").agg(F.min("written").alias("written"))
+    base, delivered, key = union_all(bases), union_all(changes), ["generation", "row_key"]
+    first_writes = delivered.union(narrowed(base, delivered, key)).groupBy(key).agg(F.min("written").alias("written"))
+    arrivals = base.unionByName(first_writes.where("written > 0")).groupBy("generation", "written").count()
     return (
         literal_frame(store.spark, wanted, _SIZE_SCHEMA)
-        .join(first_writes.groupBy("generation", "written").count(), "generation", "left")
+        .join(arrivals, "generation", "left")
         .groupBy("table_name", "version")
         .agg(F.expr("sum(IF(written <= version, count, 0)) AS row_count"))
     )

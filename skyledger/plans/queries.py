@@ -10,18 +10,17 @@ from skyledger.model import OPERATIONAL, WAREHOUSE
 from skyledger.model.operational import BOOKING
 from skyledger.model.table import LOAD_TIME, MONEY, plain_table
 from skyledger.operators.merge import conform, union_all
-from skyledger.plans import quarantine_load, setup
+from skyledger.plans import load_findings, quarantine_load, setup
 from skyledger.plans.chain import run_chain
 from skyledger.plans.load_audit import load_audit
-from skyledger.plans.operational_load import BacklogLoad, load_deliveries
+from skyledger.plans.operational_load import LOAD_VIOLATIONS, MISSING_PARENTS, BacklogLoad, load_deliveries
 from skyledger.plans.staging import stage_table
 from skyledger.reports.control_totals import control_totals, row_counts
-from skyledger.sources.csv_files import land_feed, list_deliveries
-from skyledger.sources.feed import read_feed
+from skyledger.sources.csv_files import land_feed, list_deliveries, read_landed_lines
+from skyledger.sources.feed import feed_deliveries, read_feed, read_feed_lines
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.store import Snapshot, TableStore, scratch_store
 from skyledger.sources.tables import literal_frame, stored_tables
-from skyledger.warehouse.load import Checks
 
 _LOOKUP_ROW = plain_table(
     "lookup_row",
@@ -55,20 +54,42 @@ def _prepare(spark: SparkSession, data_dir: str, names: Iterable[str] = OPERATIO
     return store, inbox
 
 
+def _load_inbox(store: TableStore, inbox: str, **options) -> list[Snapshot]:
+    return load_deliveries(store, list_deliveries(store.spark, inbox), read=read_landed_lines, **options)
+
+
+def _load_feed(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The stored tables after every delivery has been tried, with findings that name the feed's own lines."""
+    store = setup.reset_tables(scratch_store(spark, "load"), [LOAD_VIOLATIONS, MISSING_PARENTS]).store
+    setup.adopt_stored_tables(store, data_dir)
+    load_deliveries(store, feed_deliveries(spark, data_dir), read=read_feed_lines)
+    return store.latest()
+
+
 def _load_files(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
     """Upsert the named tables, each by itself: a faulty file is skipped whole and later ones are still tried."""
     store, inbox = _prepare(spark, data_dir, names)
-    load_deliveries(store, list_deliveries(spark, inbox), [OPERATIONAL[name] for name in names], per_file=True)
+    _load_inbox(store, inbox, tables=[OPERATIONAL[name] for name in names], per_file=True)
     return setup.compact_tables(store, names)
 
 
 def load_operational(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery, all or nothing, and audit what each did to the twelve tables."""
     store, inbox = _prepare(spark, data_dir)
-    load_deliveries(store, list_deliveries(spark, inbox))
+    _load_inbox(store, inbox)
     return load_audit(store)
 
 
+def rejected_delivery_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery, all or nothing, and list each fault of each line for which one was rejected."""
+    return load_findings.rejection_reasons(_load_feed(spark, data_dir))
+
+
+def delivered_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery, all or nothing, and list the applied lines whose parent had not arrived yet."""
+    return load_findings.missing_parents(_load_feed(spark, data_dir))
+
+
 def resume_operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: abandon the load inside its first good delivery, then restart it from disk.
 
@@ -76,27 +97,24 @@ def resume_operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, inbox = _prepare(spark, data_dir)
     for delivery in list_deliveries(spark, inbox):
-        (draft,) = BacklogLoad(store, [delivery]).drafts()
+        (draft,) = BacklogLoad(store, [delivery], read=read_landed_lines).drafts()
         if not draft.note["rejected"]:
             break
         draft.publish()
     at_stop = row_counts(store.latest(), OPERATIONAL).withColumnRenamed("row_count", "rows_at_stop")
 
     restarted = TableStore(spark, store.root)
-    load_deliveries(restarted, list_deliveries(spark, inbox))
-    if load_deliveries(restarted, list_deliveries(spark, inbox)):
+    _load_inbox(restarted, inbox)
+    if _load_inbox(restarted, inbox):
         raise RuntimeError("a further start loaded a delivery again")
     return at_stop.join(control_totals(restarted.latest(), OPERATIONAL), "table_name")
 
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain from CSV deliveries to published reports, and return the monthly revenue report.
-
-    Every delivery is validated on its way in, so the refreshes do not check the same rows again.
-    """
+    """Run the whole chain from CSV deliveries to published reports, and return the monthly revenue report."""
     store, inbox = _prepare(spark, data_dir)
     folder = scratch_folder(spark, "chain")
-    reports = run_chain(spark, inbox, store.root, f"{folder}/warehouse", f"{folder}/reports", Checks.NONE)
+    reports = run_chain(spark, inbox, store.root, f"{folder}/warehouse", f"{folder}/reports", read=read_landed_lines)
     return reports["monthly_revenue"].orderBy("year", "month_num")
 
 
@@ -122,8 +140,8 @@ def stage_booking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read booking files into a typed staging table without constraints, setting unreadable lines aside."""
     folder = scratch_folder(spark, "staging")
     deliveries = land_feed(read_feed(spark, data_dir), f"{folder}/inbox", ["booking"])
-    staged = stage_table(TableStore(spark, f"{folder}/staging"), BOOKING, deliveries)["staged_booking"]
-    return staged.select(utc_date(LOAD_TIME).alias("delivery_date"), *BOOKING.columns)
+    staged = stage_table(TableStore(spark, f"{folder}/staging"), BOOKING, deliveries, read_landed_lines)
+    return staged["staged_booking"].select(utc_date(LOAD_TIME).alias("delivery_date"), *BOOKING.columns)
 
 
 def load_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from skyledger.model import OPERATIONAL, Table, Tables
 from skyledger.session import for_each
-from skyledger.sources.store import Snapshot, TableStore
+from skyledger.sources.store import COMPACTION, Snapshot, TableStore
 from skyledger.sources.tables import PLACE_KINDS, STORED_AS_OF, stored_path, stored_tables
 
 
@@ -48,4 +48,4 @@ def compact_tables(store: TableStore, names: Iterable[str] | None = None) -> Sna
     chosen = {name: draft.files[name] for name in (draft if names is None else names)}
     scattered = [name for name, files in chosen.items() if files.changes or len(files.folders) > 1]
     for_each(store.spark, draft.compact, scattered)
-    return draft.publish(job="compact") if scattered else draft.base
+    return draft.publish(job=COMPACTION) if scattered else draft.base

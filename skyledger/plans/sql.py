@@ -1,6 +1,6 @@
 """What the operational loads return, stated in DuckDB SQL."""
 
-from skyledger.model import OPERATIONAL, WAREHOUSE
+from skyledger.model import OPERATIONAL, WAREHOUSE, ForeignKey
 from skyledger.sources.sql import FEED, PLACES, listed, overlaid, union_of
 
 AMOUNTS = {"booking": "total_amount", "ticket": "price", "service": "base_price", "ticket_service": "price_paid"}
@@ -183,3 +183,49 @@ SELECT table_name, lines_read, lines_read - valid_lines AS quarantined, valid_li
     different - (row_count - stored_rows) AS updated, row_count
 FROM ({union_of(map(_outcomes, OPERATIONAL))})
 """
+
+
+def _reasons(name: str) -> str:
+    table, line = OPERATIONAL[name], "SELECT delivery_date, table_name, line_id"
+    key = listed(table.key)
+    in_file = f"PARTITION BY delivery_date, {key}"
+    last = f"(FROM valid_{name} QUALIFY line_id = max(line_id) OVER ({in_file}))"
+    found = [
+        f"""{line}, CASE WHEN fault[1] IN ('too_long', 'bad_value') THEN 'unfit'
+                WHEN fault[1] = 'not_null' THEN 'missing'
+                WHEN fault[1] = 'malformed' THEN 'malformed' ELSE 'rule' END AS reason,
+            if(fault[1] = 'cross', '*', fault[2]) AS column_name
+        FROM (SELECT *, unnest(faults) AS fault FROM {name}_line)""",
+        f"{line}, 'repeated_key', '*' FROM valid_{name} QUALIFY count(*) OVER ({in_file}) > 1",
+    ]
+    if name == "aircraft":
+        found.append(f"""{line}, 'seats', '*' FROM {last} new JOIN aircraft old USING (tail_number)
+            WHERE new.economy_seats::INT + new.business_seats + old.first_seats > new.total_seats""")
+    if table.unique:
+        row = f"{key} AS code, [{listed(table.unique)}] AS held"
+        found.append(f"""SELECT day, '{name}', line_id, 'unique', '*' FROM (
+            FROM delivery JOIN (SELECT {row}, DATE '-infinity' AS day, 0 AS line_id FROM {name}
+                                UNION ALL SELECT {row}, delivery_date, line_id FROM valid_{name})
+            ON day <= delivery_date WHERE isinf(day) OR day = delivery_date OR day IN (FROM applied_country)
+            QUALIFY row_number() OVER (PARTITION BY delivery_date, code ORDER BY day DESC, line_id DESC) = 1
+        ) QUALIFY count(*) OVER (PARTITION BY delivery_date, held) > 1 AND day = delivery_date""")
+    return union_of(found)
+
+
+REJECTED_DELIVERY_REASONS = f"{_DELIVERIES}, {_loaded(*OPERATIONAL)} {union_of(map(_reasons, OPERATIONAL))}"
+
+
+def _orphans(name: str, link: ForeignKey) -> str:
+    matches = " AND ".join(f"parent.{b} = line.{a}" for a, b in zip(link.columns, link.parent_columns, strict=True))
+    return f"""
+    SELECT delivery_date, table_name, line_id, '{link.columns[0]}' AS column_name,
+        concat_ws('|', {listed(OPERATIONAL[name].key)}) AS row_key,
+        concat_ws('|', {listed(link.columns)}) AS missing_value
+    FROM accepted_{name} line
+    WHERE NOT EXISTS (FROM {link.parent} parent WHERE {matches}) AND NOT EXISTS (
+        FROM accepted_{link.parent} parent WHERE {matches} AND parent.delivery_date <= line.delivery_date)"""
+
+
+DELIVERED_MISSING_PARENTS = f"{_DELIVERIES}, {_loaded(*OPERATIONAL)}" + union_of(
+    _orphans(name, link) for name, table in OPERATIONAL.items() for link in table.foreign_keys
+)

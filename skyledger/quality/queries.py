@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.quality import integrity, lines, reconciliation, transitions
+from skyledger.quality import integrity, lines, profile, reconciliation, transitions
 from skyledger.sources.feed import merged_tables, read_feed
 from skyledger.sources.tables import STORED_AS_OF, stored_tables
 from skyledger.warehouse.trial import first_load
@@ -39,6 +39,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(stored_tables(spark, data_dir))
 
 
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, distinct values, range and most frequent value of every stored column."""
+    return profile.column_profiles(stored_tables(spark, data_dir))
+
+
 def late_parent_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long bookings, tickets and services wait for parents that are delivered late or never."""
     return integrity.parent_waits(stored_tables(spark, data_dir), read_feed(spark, data_dir), STORED_AS_OF)
@@ -64,7 +69,7 @@ def stale_ticket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names, seats, distances and prices in the dimensions that the deliveries since have made out of date."""
+    """Values, parents and passenger details in the dimensions that the deliveries since have made out of date."""
     stored = stored_tables(spark, data_dir)
     merged = merged_tables(stored, read_feed(spark, data_dir))
     return reconciliation.stale_members(merged, warehouse_view(stored, STORED_AS_OF))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import key_date, month_start
 from skyledger.functions.measures import is_live, total
 from skyledger.model import FLIGHT_KEY, OPERATIONAL, WAREHOUSE, Tables
-from skyledger.operators.merge import union_all
+from skyledger.operators.merge import latest, union_all
 from skyledger.operators.sales import live_tickets
+from skyledger.operators.snowflake import with_attributes
 from skyledger.session import for_each
 
 # A flight's parents, in the order in which a missing one is blamed, with the flight column that names each.
@@ -19,8 +20,8 @@ _FLIGHT_PARENTS = {"route": "route_code", "airline": "airline_code", "aircraft":
 _TICKET_VALUES = ("booking_ref", "cabin_class", "price", "baggage_kg", "ticket_status")
 _BOOKING_VALUES = ("scheduled_date", "payment_method", "payment_status")
 
-# The operational tables whose dimension has one row per code, which keeps the values it was first loaded with.
-_UNVERSIONED_SOURCES = ("country", "city", "airport", "route", "airline", "aircraft", "service")
+# The operational tables whose dimension rows keep the values that they were first loaded with.
+_DIMENSION_SOURCES = ("country", "city", "airport", "route", "airline", "aircraft", "service", "passenger")
 
 
 def dropped_tickets(source: Tables, warehouse: Tables) -> DataFrame:
@@ -84,14 +85,27 @@ def stale_sales(source: Tables, warehouse: Tables) -> DataFrame:
     return _differences(facts, tickets, "ticket_number", (*_TICKET_VALUES, *_BOOKING_VALUES))
 
 
+def _members(warehouse: Tables, name: str) -> DataFrame:
+    """A dimension in the shape of its source: parents by their codes, and each passenger's newest version only."""
+    table, dimension = OPERATIONAL[name], WAREHOUSE[f"dim_{name}"]
+    members = warehouse[dimension.name]
+    if dimension.key != table.key:
+        members = latest(members, table.key, [dimension.generated_key])
+    # A dimension has either none of its source's parents or all of them, in the same order.
+    for by_key, by_code in zip(dimension.foreign_keys, table.foreign_keys):
+        code = f"{by_code.parent_columns[0]} AS {by_code.columns[0]}"
+        members = with_attributes(members, warehouse, by_key.parent, code, key=by_key.columns[0])
+    return members
+
+
 def stale_members(source: Tables, warehouse: Tables) -> DataFrame:
-    """One row per dimension member and copied column whose value in the source has changed since it was loaded."""
+    """One row per dimension member and copied value or parent that has changed in the source since it was loaded."""
 
     def changes(name: str) -> DataFrame:
-        table, dimension = OPERATIONAL[name], WAREHOUSE[f"dim_{name}"]
+        table, members = OPERATIONAL[name], _members(warehouse, name)
         (code,) = table.key
-        copied = [column for column in table.delivered_columns if column in dimension.columns and column != code]
-        found = _differences(warehouse[dimension.name], source[name], code, copied)
-        return found.withColumnRenamed(code, "code").selectExpr(f"'{dimension.name}' AS table_name", "*")
+        copied = [column for column in table.delivered_columns if column in members.columns and column != code]
+        found = _differences(members, source[name], code, copied)
+        return found.withColumnRenamed(code, "code").selectExpr(f"'dim_{name}' AS table_name", "*")
 
-    return union_all(for_each(warehouse["dim_country"].sparkSession, changes, _UNVERSIONED_SOURCES))
+    return union_all(for_each(warehouse["dim_country"].sparkSession, changes, _DIMENSION_SOURCES))

@@ -1,6 +1,6 @@
 """What the checks and audits return, stated in DuckDB SQL."""
 
-from skyledger.model import OPERATIONAL
+from skyledger.model import OPERATIONAL, Field
 from skyledger.sources.sql import FEED, PLACES, listed, union_of
 from skyledger.warehouse.sql import FIRST_LOAD
 
@@ -142,10 +142,11 @@ FROM ({_COPIED_VALUES}) WHERE warehouse_value IS DISTINCT FROM source_value
 
 _MEMBER_VALUES = {
     "country": ["country_name"],
-    "city": ["city_name"],
-    "airport": ["airport_name"],
-    "route": ["distance_km"],
-    "airline": ["airline_name"],
+    "city": ["city_name", "country_code"],
+    "airport": ["airport_name", "city_code"],
+    "route": ["distance_km", "origin_airport", "destination_airport"],
+    "airline": ["airline_name", "country_code"],
+    "passenger": ["first_name", "last_name", "nationality", "email", "phone"],
     "aircraft": ["model", "total_seats", "economy_seats", "business_seats"],
     "service": ["service_name", "category", "base_price"],
 }
@@ -153,7 +154,8 @@ _MEMBER_VALUES = {
 STALE_DIMENSIONS = f"WITH {FIRST_LOAD}, {FEED} " + union_of(
     f"""SELECT 'dim_{name}' AS table_name, {_KEYS[name]} AS code, '{column}' AS column_name,
         old.{column}::VARCHAR AS warehouse_value, new.{column}::VARCHAR AS source_value
-    FROM {name}_1 old JOIN merged_{name} new USING ({_KEYS[name]}) WHERE old.{column} <> new.{column}"""
+    FROM {name}_1 old JOIN merged_{name} new USING ({_KEYS[name]})
+    WHERE old.{column} IS DISTINCT FROM new.{column}"""
     for name, columns in _MEMBER_VALUES.items()
     for column in columns
 )
@@ -181,6 +183,24 @@ step AS (
     FROM (FROM ticket UNION ALL BY NAME FROM valid_ticket)
 )
 SELECT delivery_date, old_status, new_status, count(*) AS lines,
-    coalesce(list_position(life, new_status) < list_position(life, old_status), false) AS is_backwards
+    coalesce(list_position(life, new_status) < list_position(life, old_status)
+        OR (old_status = 'USED' AND new_status = 'CANCELLED'), false) AS is_backwards
 FROM step WHERE delivery_date IS NOT NULL GROUP BY ALL
 """
+
+
+def _profile(name: str, field: Field) -> str:
+    column = field.name
+    spell = "strftime(timezone('UTC', {}), '%Y-%m-%d %H:%M:%S.%f')" if field.kind == "timestamp" else "{}::VARCHAR"
+    top = f"FROM {name} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1"
+    return f"""
+    SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+        {spell.format(f"min({column})")} AS min_value, {spell.format(f"max({column})")} AS max_value,
+        (SELECT {spell.format(column)} {top}) AS top_value, coalesce((SELECT count(*) {top}), 0) AS top_count
+    FROM {name}"""
+
+
+PROFILE_TABLES = f"WITH {PLACES} " + union_of(
+    _profile(name, field) for name, table in OPERATIONAL.items() for field in table.fields
+)

@@ -15,12 +15,14 @@ def _stage_of_life(status: str) -> Column:
 def status_transitions(stored_tickets: DataFrame, feed: DataFrame) -> DataFrame:
     """Per delivery, how many valid lines take a ticket from one status to another. New tickets have no old status.
 
-    Statuses run from ISSUED to USED or CANCELLED. A line that ``is_backwards`` is most likely an old row sent again.
+    Statuses run from ISSUED to USED or CANCELLED, which are both final. A line that ``is_backwards`` is most likely an
+    old row sent again.
     """
     lines = valid_lines(feed, TICKET).select(*LINE_ORDER, "ticket_number", F.col("ticket_status").alias("new_status"))
     in_order = ordered_groups(lines, ["ticket_number"], LINE_ORDER).with_previous("sent_before", F.col("new_status"))
     old_status = F.coalesce("sent_before", "ticket_status").alias("old_status")
-    is_backwards = F.coalesce(_stage_of_life("new_status") < _stage_of_life("old_status"), F.lit(False))
+    reopened = F.expr("old_status IN ('USED', 'CANCELLED') AND new_status != old_status")
+    is_backwards = F.coalesce(reopened | (_stage_of_life("new_status") < _stage_of_life("old_status")), F.lit(False))
     return (
         in_order.rows.join(stored_tickets, "ticket_number", "left")
         .groupBy("delivery_date", old_status, "new_status")

@@ -7,8 +7,8 @@ gives the same answer without writing it.
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.model import Tables
-from skyledger.reports import ancillary, markets, operational, punctuality, revenue
-from skyledger.sources.tables import STORED_AS_OF, stored_tables
+from skyledger.reports import ancillary, currency, markets, operational, punctuality, revenue
+from skyledger.sources.tables import STORED_AS_OF, exchange_rates, stored_tables
 from skyledger.warehouse.trial import first_load
 from skyledger.warehouse.views import warehouse_view
 
@@ -42,6 +42,12 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_revenue(first_load(spark, data_dir, "fact_ticket_sales"))
 
 
+def revenue_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live tickets and revenue per month of flight in euros, each ticket at the rate of the day it was booked."""
+    warehouse, bookings = first_load(spark, data_dir, "fact_ticket_sales"), stored_tables(spark, data_dir)["booking"]
+    return currency.monthly_revenue_in_euros(warehouse, bookings, exchange_rates(spark, data_dir))
+
+
 def airline_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live tickets, revenue and mean price per airline and home country."""
     return revenue.airline_revenue(first_load(spark, data_dir, "fact_ticket_sales"))

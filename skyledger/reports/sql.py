@@ -166,3 +166,20 @@ SELECT flight_sales.airline_code, dayofweek(scheduled_date)::SMALLINT AS day_of_
 FROM flight_sales SEMI JOIN flight_1 USING (flight_number, scheduled_date) JOIN aircraft USING (tail_number)
 WHERE status <> 'CANCELLED' GROUP BY 1, 2, 3, 4
 """
+
+REVENUE_IN_ONE_CURRENCY = f"""
+WITH {_SOLD},
+paid AS (
+    SELECT flight_month, price, timezone('UTC', booked_at)::DATE AS day,
+        translate(currency, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code
+    FROM sold
+),
+converted AS (
+    SELECT flight_month, round(price::DECIMAL(24,2) * if(code = 'EUR', 1, eur_per_unit), 2) AS euros
+    FROM paid ASOF LEFT JOIN (FROM exchange_rate WHERE eur_per_unit > 0) ON code = currency AND day >= rate_date
+)
+SELECT year(flight_month)::SMALLINT AS year, month(flight_month)::SMALLINT AS month_num,
+    rpad(monthname(flight_month), 9, ' ') AS month_name, count(*) AS tickets_sold,
+    count(*) - count(euros) AS tickets_unconverted, coalesce(sum(euros), 0)::DECIMAL(20,2) AS revenue_eur
+FROM converted GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
 """Starting a Spark session, and keeping it busy with several independent jobs at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -31,6 +31,17 @@ def session_builder(app_name: str = "skyledger") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:
+    """A copy of the session with some settings changed or, for None, unset. Jobs in other threads are not affected."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        if value is None:
+            copy.conf.unset(name)
+        else:
+            copy.conf.set(name, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before adaptive execution merges small ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,12 +1,17 @@
 """The feed: a table of raw CSV lines, each with its delivery date and the table it is meant for."""
 
+from collections.abc import Mapping
+from datetime import UTC, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_midnight
 from skyledger.model import OPERATIONAL, Table, Tables
 from skyledger.model.table import LOAD_TIME
 from skyledger.operators.merge import latest, upsert
 from skyledger.operators.parse import is_valid, parse_lines
+from skyledger.sources.csv_files import Delivery
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import LazyTables, stored_path
 
@@ -18,6 +23,22 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(stored_path(data_dir, "feed_line"))
 
 
+def feed_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
+    """The feed's dates as deliveries, to be loaded with ``read_feed_lines`` without landing them as files first."""
+    lines = read_feed(spark, data_dir).where(F.col("table_name").isin(*OPERATIONAL))
+    dates, path = lines.groupBy("delivery_date").agg(F.collect_set("table_name")), stored_path(data_dir, "feed_line")
+    return [Delivery(datetime.combine(day, time(), UTC), dict.fromkeys(names, path)) for day, names in dates.collect()]
+
+
+def read_feed_lines(spark: SparkSession, table: Table, deliveries: Mapping[int, Delivery]) -> DataFrame:
+    """The ``Reader`` for ``feed_deliveries``. Lines keep their own ``line_id``."""
+    (path,) = {each.files[table.name] for each in deliveries.values() if table.name in each.files}
+    lines = spark.read.schema(FEED_SCHEMA).parquet(path).where(F.col("table_name") == table.name)
+    origins = (F.when(lines.delivery_date == each.load_time.date(), each.stamp(no)) for no, each in deliveries.items())
+    located = lines.withColumn("_origin", F.coalesce(*origins)).where("_origin IS NOT NULL")
+    return located.select("_origin.*", "table_name", F.lit(path).alias("source_file"), "raw_line", "line_id")
+
+
 def parsed_lines(feed: DataFrame, *tables: Table) -> DataFrame:
     """All of the tables' lines with their typed fields and ``faults``, from one scan. Works on streams too."""
     lines = feed.where(feed.table_name.isin([table.name for table in tables]))
@@ -28,6 +49,11 @@ def valid_lines(feed: DataFrame, table: Table) -> DataFrame:
     return parsed_lines(feed, table).where(is_valid()).select(*LINE_ORDER, *table.columns)
 
 
+def last_valid_lines(feed: DataFrame, table: Table) -> DataFrame:
+    """Each key's last valid line, with the defaults of its first."""
+    return latest(valid_lines(feed, table), table.key, LINE_ORDER, table.kept_columns).select(table.columns)
+
+
 def merged_tables(stored: Tables, feed: DataFrame) -> Tables:
     """The stored tables with each key's last valid line laid over them.
 
@@ -37,7 +63,6 @@ def merged_tables(stored: Tables, feed: DataFrame) -> Tables:
 
     def merge(name: str) -> DataFrame:
         table = OPERATIONAL[name]
-        winners = latest(valid_lines(feed, table), table.key, LINE_ORDER, table.kept_columns)
-        return upsert(stored[name], materialize(winners.select(table.columns)), table.key, table.kept_columns)
+        return upsert(stored[name], materialize(last_valid_lines(feed, table)), table.key, table.kept_columns)
 
     return LazyTables(OPERATIONAL, merge)

@@ -29,6 +29,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """Changes when a file or folder is replaced, or gains, loses or resizes a file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return f"{path} is missing"
+    content, modified = system.getContentSummary(location), system.getFileStatus(location).getModificationTime()
+    return f"{system.makeQualified(location)} {content.getFileCount()} {content.getLength()} {modified}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
     system, location = _locate(spark, folder)

@@ -6,21 +6,24 @@ A job writes into new folders and then publishes one small manifest that lists e
     <root>/_versions/000000000007.json
 
 Readers follow the newest manifest, so they never see a job halfway. Nothing is overwritten or deleted, and a job
-writes only the rows that it adds or changes. One writer at a time is assumed.
+writes only the rows that it adds or changes. Changes are applied when a table is read, until a compaction is asked
+for. One writer at a time is assumed.
 """
 
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import takewhile
+from itertools import chain, pairwise, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import Table, Tables
 from skyledger.operators import merge
+from skyledger.operators.key_filter import narrowed
 from skyledger.sources import filesystem
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import LazyTables, empty_frame
@@ -30,19 +33,27 @@ logger = logging.getLogger(__name__)
 # The column of changed rows that tells which of two changes to a key is the later one.
 CHANGE_ORDER = "_version"
 
-# Changes are applied when a table is read. Once this many have piled up, the table is rewritten.
-MAX_CHANGE_FOLDERS = 16
+# The job that rewrites tables without changing their content.
+COMPACTION = "compact"
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table lies: ``folders`` hold its rows, and ``changes`` hold upserts made since they were written."""
+    """Where a table lies: ``folders`` hold its rows, and ``changes`` hold upserts made since they were written.
+
+    ``marks`` are what jobs have noted about its content. They last until the table is reset.
+    """
 
     schema: str
     key: list[str]
     kept: list[str]
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    marks: dict = field(default_factory=dict)
+
+    @property
+    def writes(self) -> list[str]:
+        return [*self.folders, *self.changes]
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -52,14 +63,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.store, self.version, self.files, self.note = store, version, files, note
 
     def __getitem__(self, name: str) -> DataFrame:
-        files = self.files[name]
-        rows = self.store.read_folders(files.schema, files.folders)
-        if not files.changes:
-            return rows
-        changes = self.store.read_folders(f"{files.schema}, {CHANGE_ORDER} int", files.changes)
-        if len(files.changes) > 1:
-            changes = merge.latest(changes, files.key, [CHANGE_ORDER], files.kept)
-        return merge.upsert(rows, changes, files.key, files.kept)
+        return self.merged(name, lambda rows: rows)
 
     def __contains__(self, name: object) -> bool:
         return name in self.files
@@ -70,14 +74,54 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.files)
 
+    @property
+    def identity(self) -> str:
+        """Equal for two snapshots only if they read the same files."""
+        writes = {name: files.writes for name, files in self.files.items()}
+        return hashlib.sha256(json.dumps(writes, sort_keys=True).encode()).hexdigest()
+
+    def merged(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A table with its changes applied, after ``narrow`` has cut both down.
+
+        If ``narrow`` keeps a version of a row, it must keep all later ones.
+        """
+        files = self.files[name]
+        rows = narrow(self.store.read_folders(files.schema, files.folders))
+        if not files.changes:
+            return rows
+        changes = narrow(self.read_writes(name, files.changes))
+        if len(files.changes) > 1:
+            changes = merge.latest(changes, files.key, [CHANGE_ORDER], files.kept)
+        return merge.upsert(rows, changes, files.key, files.kept)
+
     def filled(self) -> Tables:
-        """The tables that something was written to, though it may have been no rows."""
-        return LazyTables((name for name, files in self.files.items() if files.folders or files.changes), self.get)
+        """``all_writes`` of the tables that something was written to, though it may have been no rows."""
+        return LazyTables((name for name, files in self.files.items() if files.writes), self.all_writes)
+
+    def read_writes(self, name: str, folders: list[str]) -> DataFrame:
+        return self.store.read_folders(f"{self.files[name].schema}, {CHANGE_ORDER} int", folders)
 
     def all_writes(self, name: str) -> DataFrame:
         """A table's rows and all changes to them, side by side. For finding keys this is cheaper than merging."""
-        files = self.files[name]
-        return self.store.read_folders(f"{files.schema}, {CHANGE_ORDER} int", [*files.folders, *files.changes])
+        return self.read_writes(name, self.files[name].writes)
+
+    def new_writes(self, previous: "Snapshot", name: str) -> list[str]:
+        """The folders with which this version added to a table or changed it."""
+        if name not in self or self.note.get("job") == COMPACTION:
+            return []
+        known = set(previous.files[name].writes) if name in previous else set()
+        return [folder for folder in self.files[name].writes if folder not in known]
+
+    def written_since(self, identity: str, name: str) -> DataFrame | None:
+        """Every row written to a table after the snapshot with this identity, or None if the store had no such one."""
+        folders = []
+        if identity == self.identity:
+            return self.read_writes(name, folders)
+        for later, earlier in pairwise(chain([self], self.store.history(before=self.version))):
+            folders += later.new_writes(earlier, name)
+            if earlier.identity == identity:
+                return self.read_writes(name, sorted(set(folders)))
+        return None
 
     def appended_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The rows appended to a table after an earlier snapshot. The older folders are not opened."""
@@ -105,11 +149,6 @@ class Draft(Snapshot):
         for table in tables:
             self.files[table.name] = TableFiles(table.schema, list(table.key), table.kept_columns)
 
-    def widen(self, table: Table) -> None:
-        """Create the table, or give it the further columns that it now declares. They are null in stored rows."""
-        self.create(table)
-        self._amend(table.name, schema=table.schema)
-
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet files the table's content without copying them. They must stay where they are."""
         self.reset(table)
@@ -143,8 +182,23 @@ class Draft(Snapshot):
         """Upsert a folder that is already written, with this draft's version in its ``CHANGE_ORDER`` column."""
         self.create(table)
         self._amend(table.name, changes=[*self.files[table.name].changes, folder])
-        if len(self.files[table.name].changes) >= MAX_CHANGE_FOLDERS:
-            self.compact(table.name)
+
+    def detach_rows(self, table: Table, folders: Sequence[str]) -> None:
+        """Take appended folders out of a table. Their files stay, for readers of earlier versions."""
+        self._amend(table.name, folders=[each for each in self.files[table.name].folders if each not in folders])
+
+    def mark(self, name: str, **marks) -> None:
+        self._amend(name, marks=self.files[name].marks | marks)
+
+    def with_new_keys(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Give rows generated keys above all that the table holds. No folder is searched for its highest key twice."""
+        files, key = self.files[table.name], table.generated_key
+        highest, last_searched = files.marks.get("highest_key", (0, None))
+        unsearched = list(takewhile(lambda folder: folder != last_searched, reversed(files.folders)))
+        if unsearched:
+            highest = max(highest, self.store.read_folders(files.schema, unsearched).agg(F.max(key)).first()[0] or 0)
+            self.mark(table.name, highest_key=[highest, unsearched[0]])
+        return merge.with_generated_key(rows.select(*filter(table.columns.__contains__, rows.columns)), key, highest)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain Parquet folder with all its changes applied."""
@@ -175,7 +229,7 @@ class Draft(Snapshot):
         logger.info("published version %d of %s: %s", self.version, store.root, self.note)
         return Snapshot(store, self.version, dict(self.files), self.note)
 
-    def _amend(self, name: str, **parts: list[str]) -> None:
+    def _amend(self, name: str, **parts) -> None:
         self.files[name] = replace(self.files[name], **parts)
 
     def _progress_folder(self, job: str) -> str:
@@ -193,12 +247,15 @@ class TableStore:
     def latest(self) -> Snapshot:
         return next(self.history(), Snapshot(self, 0, {}, {}))
 
-    def history(self) -> Iterator[Snapshot]:
-        """The published snapshots, newest first."""
+    def history(self, before: int | None = None) -> Iterator[Snapshot]:
+        """The published snapshots, or those ``before`` a version, newest first."""
         for name in reversed(filesystem.list_names(self.spark, self.log)):
+            version = int(name.removesuffix(".json"))
+            if before is not None and version >= before:
+                continue
             manifest = json.loads(filesystem.read_text(self.spark, f"{self.log}/{name}"))
             files = {table: TableFiles(**entry) for table, entry in manifest["tables"].items()}
-            yield Snapshot(self, int(name.removesuffix(".json")), files, manifest["note"])
+            yield Snapshot(self, version, files, manifest["note"])
 
     def since_reset(self) -> Iterator[Snapshot]:
         """The snapshots after the last reset, newest first. What jobs noted before it no longer applies."""
@@ -230,6 +287,17 @@ class TableStore:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
 
+def rows_for(tables: Tables, name: str, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A table's rows that agree with a ``wanted`` row in the columns ``on``, and a few more. No others are shuffled."""
+    if not isinstance(tables, Snapshot) or not tables.files[name].changes:
+        return narrowed(tables[name], wanted, on)
+    key = tables.files[name].key
+    if not set(on) <= set(key):
+        # A change may have moved a row away from a wanted value, so all versions of such a row must meet.
+        wanted, on = narrowed(tables.all_writes(name), wanted, on), key
+    return tables.merged(name, lambda rows: narrowed(rows, wanted, on))
+
+
 def scratch_store(spark: SparkSession, label: str) -> TableStore:
     """A new, empty store that lasts until the application ends."""
     return TableStore(spark, scratch_folder(spark, label))

@@ -1,5 +1,6 @@
 """The operational tables as a folder of Parquet files, and lazily opened sets of tables in general."""
 
+import hashlib
 import json
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import OPERATIONAL, Table, Tables
+from skyledger.sources import filesystem
 
 # When a data folder's stored tables were taken. The feed has everything delivered since.
 STORED_AT = datetime(2026, 6, 1, tzinfo=UTC)
@@ -18,6 +20,7 @@ STORED_AS_OF = STORED_AT.date()
 # Countries and cities share one stored table.
 PLACE_KINDS = ("country", "city")
 _PLACE_SCHEMA = "place_code string, place_kind string, place_name string, country_code string"
+_RATE_SCHEMA = "currency string, rate_date date, eur_per_unit decimal(12,6)"
 
 
 class LazyTables(Mapping[str, DataFrame]):
@@ -67,12 +70,28 @@ def _read_places(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return places.where(places.place_kind == table.name).select(columns).toDF(*table.columns)
 
 
+class _DataFolder(LazyTables):
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(OPERATIONAL, self._read)
+        self._spark, self._data_dir = spark, data_dir
+
+    def _read(self, name: str) -> DataFrame:
+        if name in PLACE_KINDS:
+            return _read_places(self._spark, self._data_dir, OPERATIONAL[name])
+        return self._spark.read.schema(OPERATIONAL[name].schema).parquet(stored_path(self._data_dir, name))
+
+    @property
+    def identity(self) -> str:
+        """Stays the same for as long as the files do."""
+        stored = ["place", *(name for name in OPERATIONAL if name not in PLACE_KINDS)]
+        signatures = [filesystem.signature(self._spark, stored_path(self._data_dir, name)) for name in stored]
+        return hashlib.sha256(json.dumps(signatures).encode()).hexdigest()
+
+
 def stored_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The twelve operational tables of a data folder, read under their declared schemas."""
+    return _DataFolder(spark, data_dir)
 
-    def read(name: str) -> DataFrame:
-        if name in PLACE_KINDS:
-            return _read_places(spark, data_dir, OPERATIONAL[name])
-        return spark.read.schema(OPERATIONAL[name].schema).parquet(stored_path(data_dir, name))
 
-    return LazyTables(OPERATIONAL, read)
+def exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(_RATE_SCHEMA).parquet(stored_path(data_dir, "exchange_rate"))

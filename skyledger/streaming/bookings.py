@@ -8,7 +8,9 @@ from skyledger.functions.dates import MINUTE_MICROS, micros_between, whole_units
 from skyledger.functions.measures import total
 from skyledger.model import Tables
 from skyledger.model.table import MONEY_TOTAL, plain_table
-from skyledger.sources.store import Draft, TableStore
+from skyledger.operators.key_filter import narrowed
+from skyledger.sources.scratch import materialize
+from skyledger.sources.store import Draft, Snapshot, TableStore
 from skyledger.streaming.sink import into_store
 
 SESSION_GAP_MICROS = 30 * MINUTE_MICROS
@@ -53,20 +55,30 @@ def current_sessions(tables: Tables) -> DataFrame:
     return tables[SESSIONS.name].where("bookings > 0")
 
 
-def session_changes(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The sessions that new bookings create, extend or merge away.
-
-    An account's bookings in the same half hour always share a session, so they are summed first. The window that
-    follows then holds at most two rows per half hour of the calendar, even for an agency's account.
-    """
+def _half_hours(bookings: DataFrame) -> DataFrame:
+    """An account's bookings in the same half hour always share a session, so they are summed first."""
     half_hour = whole_units(F.unix_micros("booked_at"), SESSION_GAP_MICROS).alias("half_hour")
-    new_pieces = bookings.groupBy("passenger_passport", half_hour).agg(
+    return bookings.groupBy("passenger_passport", half_hour).agg(
         F.min("booked_at").alias("session_start"),
         F.max("booked_at").alias("session_end"),
         F.count("*").alias("bookings"),
         F.expr(_FAILED_BOOKINGS),
     )
-    touched = sessions.join(new_pieces, "passenger_passport", "left_semi")
+
+
+def _sessions_near(tables: Snapshot, new_pieces: DataFrame) -> DataFrame:
+    """The stored sessions that reach into or next to a half hour in which their account has new bookings."""
+    first, last = (whole_units(F.unix_micros(edge), SESSION_GAP_MICROS) for edge in ("session_start", "session_end"))
+    reach = tables.all_writes(SESSIONS.name).withColumn("half_hour", F.explode(F.sequence(first - 1, last + 1)))
+    near = narrowed(reach, new_pieces, ["passenger_passport", "half_hour"])
+    return tables.merged(SESSIONS.name, lambda rows: narrowed(rows, near, SESSIONS.key)).where("bookings > 0")
+
+
+def session_changes(touched: DataFrame, new_pieces: DataFrame) -> DataFrame:
+    """The sessions that new half hours of bookings create, extend or merge away.
+
+    The window holds a few rows per half hour in which an account has new bookings, even for an agency's account.
+    """
     pieces = new_pieces.unionByName(touched, allowMissingColumns=True).withColumn("is_new", F.isnotnull("half_hour"))
 
     in_order = Window.partitionBy("passenger_passport").orderBy("session_start", "is_new")
@@ -91,6 +103,7 @@ def group_into_sessions(bookings: DataFrame, store: TableStore) -> DataStreamWri
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         draft.create(SESSIONS)
-        draft.upsert(SESSIONS, session_changes(current_sessions(draft), batch))
+        new_pieces = materialize(_half_hours(batch))
+        draft.upsert(SESSIONS, session_changes(materialize(_sessions_near(draft, new_pieces)), new_pieces))
 
     return into_store(bookings, store, "booking_sessions", apply_batch)

@@ -14,7 +14,8 @@ from skyledger.model.table import plain_table
 from skyledger.operators.merge import latest
 from skyledger.operators.ordered import ordered_groups
 from skyledger.sources.feed import LINE_ORDER, valid_lines
-from skyledger.sources.store import Draft, TableStore
+from skyledger.sources.scratch import materialize
+from skyledger.sources.store import Draft, TableStore, rows_for
 from skyledger.streaming.sink import into_store
 
 FLIGHT_STATE = plain_table(
@@ -37,11 +38,13 @@ def _apply_batch(feed: DataFrame, draft: Draft) -> None:
         draft.append(FLIGHT_STATE, draft[FLIGHT.name])
     draft.create(FLIGHT_STATE)
     state = F.struct("status", "delay_minutes")
-    lines = ordered_groups(valid_lines(feed, FLIGHT).select(*LINE_ORDER, *FLIGHT_STATE.columns), FLIGHT_KEY, LINE_ORDER)
+    arrived = materialize(valid_lines(feed, FLIGHT).select(*LINE_ORDER, *FLIGHT_STATE.columns))
+    carried = rows_for(draft, FLIGHT_STATE.name, arrived, FLIGHT_KEY).select(*FLIGHT_KEY, state.alias("carried"))
     changes = (
-        lines.with_previous("in_batch", state)
+        ordered_groups(arrived, FLIGHT_KEY, LINE_ORDER)
+        .with_previous("in_batch", state)
         .rows.where(~state.eqNullSafe(F.col("in_batch")))
-        .join(draft[FLIGHT_STATE.name].select(*FLIGHT_KEY, state.alias("carried")), FLIGHT_KEY, "left")
+        .join(carried, FLIGHT_KEY, "left")
         .withColumn("old", F.coalesce("in_batch", "carried"))
         .where(~state.eqNullSafe(F.col("old")))
     )
@@ -54,7 +57,7 @@ def _apply_batch(feed: DataFrame, draft: Draft) -> None:
         "delay_minutes AS new_delay",
     )
     draft.append(ALERTS, alerts)
-    draft.upsert(FLIGHT_STATE, latest(lines.rows, FLIGHT_KEY, LINE_ORDER))
+    draft.upsert(FLIGHT_STATE, latest(arrived, FLIGHT_KEY, LINE_ORDER))
 
 
 def alert_on_changes(feed: DataFrame, store: TableStore) -> DataStreamWriter:

@@ -2,9 +2,10 @@
 
 The last week's lines are kept in a table and not in a stream-to-stream join's state. A much-repeated booking can
 then be split over tasks, and tickets that are still waiting for their booking can be queried at any time.
+Lines are written once, in folders by delivery date, and a folder leaves the table when its week is over.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.model import Tables
 from skyledger.model.operational import BOOKING, TICKET
 from skyledger.model.table import plain_table
-from skyledger.operators.merge import conform, union_all
+from skyledger.operators.key_filter import narrowed
+from skyledger.operators.merge import conform, union_all, unseen
 from skyledger.sources.feed import valid_lines
-from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Draft, TableStore
 from skyledger.streaming.sink import into_store
 
@@ -31,7 +32,7 @@ MATCHES = plain_table(
     lag_days="int",
 )
 UNMATCHED = plain_table("unmatched_tickets", line_id="bigint", ticket_number="string", booking_ref="string")
-# Ticket lines have a ticket_number and booking lines a payment_status. Only tickets can be waiting.
+# Ticket lines have a ticket_number and booking lines a payment_status.
 RECENT_LINES = plain_table(
     "recent_lines",
     line_id="bigint",
@@ -39,46 +40,51 @@ RECENT_LINES = plain_table(
     booking_ref="string",
     ticket_number="string",
     payment_status="string",
-    is_waiting="boolean",
 )
 TABLES = (MATCHES, UNMATCHED, RECENT_LINES)
 
 
-def _new_matches(lines: DataFrame) -> DataFrame:
-    tickets = lines.where("ticket_number IS NOT NULL").selectExpr(
-        "booking_ref",
-        "line_id AS ticket_line_id",
-        "ticket_number",
-        "delivery_date AS ticket_date",
-        "is_new AS new_ticket",
+def _pairs(ticket_lines: DataFrame, booking_lines: DataFrame) -> DataFrame:
+    tickets = ticket_lines.where("ticket_number IS NOT NULL").selectExpr(
+        "booking_ref", "line_id AS ticket_line_id", "ticket_number", "delivery_date AS ticket_date"
     )
-    bookings = lines.where("ticket_number IS NULL").selectExpr(
-        "booking_ref", "line_id AS booking_line_id", "payment_status", "delivery_date", "is_new AS new_booking"
+    bookings = booking_lines.where("ticket_number IS NULL").selectExpr(
+        "booking_ref", "line_id AS booking_line_id", "payment_status", "delivery_date"
     )
     pairs = tickets.join(bookings, "booking_ref").withColumn("lag_days", F.datediff("delivery_date", "ticket_date"))
-    return pairs.where(f"(new_ticket OR new_booking) AND abs(lag_days) <= {MAX_LAG_DAYS}")
+    return pairs.where(f"abs(lag_days) <= {MAX_LAG_DAYS}")
+
+
+def _without_match(lines: DataFrame, tables: Tables) -> DataFrame:
+    tickets = lines.where("ticket_number IS NOT NULL").select(UNMATCHED.columns)
+    matched = tables[MATCHES.name].selectExpr("ticket_line_id AS line_id")
+    return unseen(tickets, narrowed(matched, tickets, ["line_id"]).distinct(), ["line_id"])
+
+
+def _delivery_date(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
 
 
 def _apply_batch(feed: DataFrame, draft: Draft) -> None:
     draft.create(*TABLES)
-    arrived = union_all(conform(valid_lines(feed, table), RECENT_LINES) for table in (TICKET, BOOKING))
-    arrived = materialize(arrived.withColumns({"is_waiting": F.isnotnull("ticket_number"), "is_new": F.lit(True)}))
-    lines = arrived.unionByName(draft[RECENT_LINES.name].withColumn("is_new", F.lit(False)))
-    newest, out_of_order = lines.selectExpr(
-        "max(delivery_date)", "min(IF(is_new, delivery_date, NULL)) < max(IF(is_new, NULL, delivery_date))"
-    ).first()
-    if out_of_order:
-        raise ValueError("deliveries must arrive in date order, or their partners may already have been let go")
-    if newest is None:
+    store, earlier = draft.store, draft.files[RECENT_LINES.name].folders
+    lines = union_all(conform(valid_lines(feed, table), RECENT_LINES) for table in (TICKET, BOOKING))
+    arrived = list(store.write_split(RECENT_LINES.name, lines, lines.delivery_date).values())
+    if not arrived:
         return
+    if earlier and min(map(_delivery_date, arrived)) < max(map(_delivery_date, earlier)):
+        raise ValueError("deliveries must arrive in date order, or their partners may already have been let go")
+
+    new = store.read_folders(RECENT_LINES.schema, arrived)
+    old = narrowed(draft[RECENT_LINES.name], new, ["booking_ref"])
+    draft.append(MATCHES, _pairs(new, new.union(old)).union(_pairs(old, new)))
+    for folder in arrived:
+        draft.attach_rows(RECENT_LINES, folder)
 
-    draft.append(MATCHES, _new_matches(lines))
-    matched = draft.appended_since(draft.base, MATCHES.name).selectExpr("ticket_line_id AS line_id", "true AS matched")
-    lines = lines.join(matched.distinct(), "line_id", "left")
-    lines = lines.withColumn("is_waiting", F.expr("is_waiting AND matched IS NULL"))
-    can_still_match = F.col("delivery_date") >= newest - timedelta(days=MAX_LAG_DAYS)
-    draft.reset(RECENT_LINES)
-    draft.append_split(lines.where(can_still_match | lines.is_waiting), can_still_match, RECENT_LINES, UNMATCHED)
+    oldest_useful = max(map(_delivery_date, arrived)) - timedelta(days=MAX_LAG_DAYS)
+    if expired := [folder for folder in (*earlier, *arrived) if _delivery_date(folder) < oldest_useful]:
+        draft.append(UNMATCHED, _without_match(store.read_folders(RECENT_LINES.schema, expired), draft))
+        draft.detach_rows(RECENT_LINES, expired)
 
 
 def match_tickets(feed: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -88,6 +94,6 @@ def match_tickets(feed: DataFrame, store: TableStore) -> DataStreamWriter:
 
 def match_report(tables: Tables) -> DataFrame:
     """All matches so far, and one row with a null booking for each ticket line that has none yet."""
-    waiting = tables[RECENT_LINES.name].where("is_waiting").select(UNMATCHED.columns)
+    waiting = _without_match(tables[RECENT_LINES.name], tables)
     unmatched = tables[UNMATCHED.name].union(waiting).withColumnRenamed("line_id", "ticket_line_id")
     return tables[MATCHES.name].union(conform(unmatched, MATCHES))

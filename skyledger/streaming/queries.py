@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import is_live, total
 from skyledger.model import Table
 from skyledger.model.warehouse import FACT_TICKET_SALES
-from skyledger.operators.merge import conform
 from skyledger.operators.snowflake import with_airline_code, with_flight_month
 from skyledger.plans.setup import adopt_stored_tables, reset_tables
 from skyledger.sources.feed import read_feed
@@ -28,10 +27,10 @@ def _lines_for(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 def stream_ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored ticket table current from a stream of CSV lines that arrive out of order."""
-    store, lines = _new_store(spark), _lines_for(spark, data_dir, "ticket")
+    store, lines = _new_store(spark, tickets.TICKET_POSITIONS), _lines_for(spark, data_dir, "ticket")
     adopt_stored_tables(store, data_dir, ["ticket"])
     replay(lines, scattered("line_id"), lambda feed: tickets.upsert_tickets(feed, store))
-    return conform(store.latest()["ticket"], tickets.CURRENT_TICKETS).drop("last_delivery_date")
+    return tickets.tickets_with_last_line(store.latest())
 
 
 def stream_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:

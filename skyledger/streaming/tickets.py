@@ -1,34 +1,29 @@
-"""Streams of tickets: into the ticket table and into the sales fact."""
+"""Streams of tickets: into the ticket table and into the sales fact. A batch shuffles only rows with its own keys."""
 
-from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.model import Field, Table, Tables
+from skyledger.model import Tables
 from skyledger.model.operational import TICKET
+from skyledger.model.table import plain_table
 from skyledger.model.warehouse import FACT_TICKET_SALES
-from skyledger.operators import merge
+from skyledger.operators import gate, merge
 from skyledger.operators.parse import is_valid
 from skyledger.plans.quarantine_load import QUARANTINE
 from skyledger.sources.feed import LINE_ORDER, parsed_lines
 from skyledger.sources.scratch import materialize
-from skyledger.sources.store import Draft, TableStore
+from skyledger.sources.store import Draft, TableStore, rows_for
 from skyledger.streaming.sink import into_store
+from skyledger.warehouse.facts import sales_of
 from skyledger.warehouse.inputs import LoadInputs
-from skyledger.warehouse.load import new_rows
-
-# The ticket table with the position of the line that last wrote each row, null for rows that no line has touched.
-CURRENT_TICKETS = Table(
-    "ticket",
-    (
-        *TICKET.fields,
-        Field("last_delivery_date", "date", nullable=True),
-        Field("last_line_id", "bigint", nullable=True),
-    ),
-    key=TICKET.key,
+from skyledger.warehouse.load import refuse
+
+# The line that last wrote each ticket. Other jobs can upsert the ticket table without disturbing this one.
+TICKET_POSITIONS = plain_table(
+    "ticket_positions", TICKET.key, ticket_number="string", delivery_date="date", line_id="bigint"
 )
 
 
@@ -39,29 +34,39 @@ def upsert_tickets(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     """
 
     def apply_batch(lines: DataFrame, draft: Draft) -> None:
-        draft.widen(CURRENT_TICKETS)
+        draft.create(TICKET_POSITIONS)
         parsed = materialize(parsed_lines(lines, TICKET))
         draft.append(QUARANTINE, parsed.where(~is_valid()))
         newest = merge.latest(parsed.where(is_valid()).select(*LINE_ORDER, *TICKET.columns), TICKET.key, LINE_ORDER)
-        written = draft[CURRENT_TICKETS.name].selectExpr(
-            "ticket_number AS written", "last_delivery_date", "last_line_id"
-        )
-        outdated = F.expr("ticket_number = written AND (delivery_date, line_id) <= (last_delivery_date, last_line_id)")
-        winners = newest.join(written.where("last_line_id IS NOT NULL"), outdated, "left_anti")
-        draft.upsert(CURRENT_TICKETS, winners.withColumnsRenamed({column: f"last_{column}" for column in LINE_ORDER}))
+        written = rows_for(draft, TICKET_POSITIONS.name, parsed, TICKET.key).toDF("written", "last_date", "last_line")
+        outdated = F.expr("ticket_number = written AND (delivery_date, line_id) <= (last_date, last_line)")
+        winners = materialize(newest.join(written, outdated, "left_anti"))
+        draft.upsert(TICKET, winners)
+        draft.upsert(TICKET_POSITIONS, winners)
 
     return into_store(feed, store, "ticket_upsert", apply_batch)
 
 
+def tickets_with_last_line(tables: Tables) -> DataFrame:
+    """Every ticket with the ``last_line_id`` that the stream wrote to it, or null if there was none."""
+    positions = tables[TICKET_POSITIONS.name].selectExpr("ticket_number", "line_id AS last_line_id")
+    return tables[TICKET.name].join(positions, "ticket_number", "left")
+
+
 def append_sales(tickets: DataFrame, source: Tables, warehouse: TableStore, load_date: date) -> DataStreamWriter:
     """Append streaming tickets to the sales fact of a warehouse whose dimensions are loaded from ``source``.
 
-    The rows and their keys come from the batch load's own code, so a ticket already in the fact is never added again.
+    A ticket already in the fact is never added again. The rows pass the same checks as those of a batch load, and
+    a batch that fails them stops the stream.
     """
+    fact = FACT_TICKET_SALES
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        arrived = ChainMap({"ticket": batch.dropDuplicates(TICKET.key)}, source)
-        load = LoadInputs(arrived, draft.base.filled(), draft, load_date)
-        draft.append(FACT_TICKET_SALES, new_rows(FACT_TICKET_SALES, load))
+        arrived, stored = materialize(batch.dropDuplicates(TICKET.key)), draft.base.filled()
+        new = merge.unseen(arrived, rows_for(draft, fact.name, arrived, fact.key), fact.key)
+        draft.append(fact, draft.with_new_keys(fact, sales_of(new, LoadInputs(source, stored, draft, load_date))))
+        added = {fact.name: draft.appended_since(draft.base, fact.name)}
+        if not gate.keeps_constraints([fact], added, trusted=stored):
+            raise refuse(draft.base, gate.constraint_violations([fact], added, trusted=stored), load_date)
 
     return into_store(tickets, warehouse, "sales_fact", apply_batch)

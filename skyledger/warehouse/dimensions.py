@@ -8,51 +8,54 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import calendar_attributes
 from skyledger.model import warehouse as model
+from skyledger.operators.merge import unseen
 from skyledger.operators.snowflake import with_key
 from skyledger.warehouse.inputs import LoadInputs
 
 
 def dim_country(load: LoadInputs) -> DataFrame:
-    return load.only_new(load.source["country"], model.DIM_COUNTRY)
+    return load.unloaded(model.DIM_COUNTRY)
 
 
 def dim_city(load: LoadInputs) -> DataFrame:
-    cities = load.only_new(load.source["city"], model.DIM_CITY)
+    cities = load.unloaded(model.DIM_CITY)
     return with_key(cities, load.warehouse, "dim_country", "country_code")
 
 
 def dim_airport(load: LoadInputs) -> DataFrame:
-    airports = load.only_new(load.source["airport"], model.DIM_AIRPORT)
+    airports = load.unloaded(model.DIM_AIRPORT)
     return with_key(airports, load.warehouse, "dim_city", "city_code")
 
 
 def dim_route(load: LoadInputs) -> DataFrame:
-    routes = load.only_new(load.source["route"], model.DIM_ROUTE)
+    routes = load.unloaded(model.DIM_ROUTE)
     routes = with_key(routes, load.warehouse, "dim_airport", "origin_airport", "origin_airport_key")
     return with_key(routes, load.warehouse, "dim_airport", "destination_airport", "destination_airport_key")
 
 
 def dim_airline(load: LoadInputs) -> DataFrame:
-    airlines = load.only_new(load.source["airline"], model.DIM_AIRLINE)
+    airlines = load.unloaded(model.DIM_AIRLINE)
     return with_key(airlines, load.warehouse, "dim_country", "country_code")
 
 
 def dim_aircraft(load: LoadInputs) -> DataFrame:
     """The warehouse does not track first-class seats; the column stays at its default."""
-    return load.only_new(load.source["aircraft"], model.DIM_AIRCRAFT).drop("first_seats")
+    return load.unloaded(model.DIM_AIRCRAFT).drop("first_seats")
 
 
 def dim_time(load: LoadInputs) -> DataFrame:
     """Only dates that have a flight."""
-    dates = load.source["flight"].selectExpr("scheduled_date AS full_date").distinct()
-    return load.only_new(dates.withColumns(calendar_attributes("full_date")), model.DIM_TIME)
+    table = model.DIM_TIME
+    dates = load.origin_rows(table).selectExpr("scheduled_date AS full_date").distinct()
+    days = dates.withColumns(calendar_attributes("full_date"))
+    return unseen(days, load.stored[table.name], table.key) if table.name in load.stored else days
 
 
 def dim_passenger(load: LoadInputs) -> DataFrame:
     """The dimension's key is passport and e-mail, so only a new e-mail adds a version. None is ever closed."""
-    versions = load.only_new(load.source["passenger"], model.DIM_PASSENGER)
+    versions = load.unloaded(model.DIM_PASSENGER)
     return versions.withColumn("valid_from", F.lit(load.load_date))
 
 
 def dim_service(load: LoadInputs) -> DataFrame:
-    return load.only_new(load.source["service"], model.DIM_SERVICE)
+    return load.unloaded(model.DIM_SERVICE)

@@ -1,7 +1,7 @@
 """The new rows of the facts and the bridge.
 
-Known rows are dropped first, so in a refresh the later joins carry only the new ones. These are also written down,
-which tells Spark their size: while they are few it broadcasts them, and the large tables are not shuffled.
+A first load joins whole tables. A refresh writes its new rows down and narrows every table that they meet to their
+keys, so the large tables are scanned but only their matching rows are shuffled.
 
 Facts are dated by their flight's scheduled date. Cancelled tickets and their services are loaded like any others;
 only the flight fact's totals and the reports leave them out.
@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import date_key
 from skyledger.model import FLIGHT_KEY, Tables
 from skyledger.model import warehouse as model
+from skyledger.operators.key_filter import narrowed
 from skyledger.operators.sales import flights_with_sales
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.snowflake import with_key
 from skyledger.sources.scratch import materialize
+from skyledger.sources.store import rows_for
 from skyledger.warehouse.inputs import LoadInputs
 
+_ACCOUNT = "passenger_passport"
 
-def dated_flights(source: Tables) -> DataFrame:
-    return source["flight"].withColumn("time_id", date_key("scheduled_date"))
+
+def dated(flights: DataFrame) -> DataFrame:
+    return flights.withColumn("time_id", date_key("scheduled_date"))
 
 
 def _with_flight_keys(flights: DataFrame, warehouse: Tables) -> DataFrame:
@@ -30,55 +34,67 @@ def _with_flight_keys(flights: DataFrame, warehouse: Tables) -> DataFrame:
     return with_key(flights, warehouse, "dim_route", "route_code")
 
 
-def _with_passenger_key(tickets: DataFrame, load: LoadInputs) -> DataFrame:
+def _passenger_versions(load: LoadInputs) -> DataFrame:
+    return load.warehouse["dim_passenger"].selectExpr(f"passport_number AS {_ACCOUNT}", "passenger_key")
+
+
+def _with_passenger_key(booked: DataFrame, versions: DataFrame, hot: list[str]) -> DataFrame:
     """Link tickets to their passenger's newest version, so that having several never multiplies a fact."""
-    hot = load.hot_passports
-    newest = (
-        load.warehouse["dim_passenger"]
-        .groupBy(F.col("passport_number").alias("passenger_passport"))
-        .agg(F.max("passenger_key").alias("passenger_key"))
-    )
-    return salted_join(tickets, newest, "passenger_passport", hot, spread_by="ticket_number")
+    newest = versions.groupBy(_ACCOUNT).agg(F.max("passenger_key").alias("passenger_key"))
+    return salted_join(booked, newest, _ACCOUNT, hot, spread_by="ticket_number")
+
 
+def _look_up_trip(tickets: DataFrame, load: LoadInputs) -> DataFrame:
+    """Add the booking, the passenger's key and the flight to the new rows of a refresh."""
+    tickets = materialize(tickets)
+    booked = materialize(tickets.join(rows_for(load.source, "booking", tickets, ["booking_ref"]), "booking_ref"))
+    versions = narrowed(_passenger_versions(load), booked, [_ACCOUNT])
+    flights = dated(rows_for(load.source, "flight", booked, FLIGHT_KEY))
+    return _with_passenger_key(booked, versions, hot_keys(booked, _ACCOUNT)).join(flights, FLIGHT_KEY)
 
-def _service_links(load: LoadInputs) -> DataFrame:
-    return with_key(load.source["ticket_service"], load.warehouse, "dim_service", "service_code")
+
+def sales_of(tickets: DataFrame, load: LoadInputs) -> DataFrame:
+    """The sales facts of some new tickets."""
+    return _with_flight_keys(_look_up_trip(tickets, load), load.warehouse)
 
 
 def fact_ticket_sales(load: LoadInputs) -> DataFrame:
     """Every ticket whose booking, passenger and flight exist, and whose flight's parents are loaded."""
-    tickets = load.only_new(load.source["ticket"], model.FACT_TICKET_SALES)
+    tickets = load.unloaded(model.FACT_TICKET_SALES)
     if load.is_refresh:
-        tickets = materialize(tickets)
-    booked = _with_passenger_key(tickets.join(load.source["booking"], "booking_ref"), load)
-    return booked.join(_with_flight_keys(dated_flights(load.source), load.warehouse), FLIGHT_KEY)
+        return sales_of(tickets, load)
+    bookings = load.source["booking"]
+    hot = hot_keys(bookings, _ACCOUNT)
+    booked = _with_passenger_key(tickets.join(bookings, "booking_ref"), _passenger_versions(load), hot)
+    return booked.join(_with_flight_keys(dated(load.source["flight"]), load.warehouse), FLIGHT_KEY)
 
 
 def fact_flight_performance(load: LoadInputs) -> DataFrame:
     """Every flight whose parents are loaded. Its tickets count whether or not their passenger is known."""
-    flights = load.only_new(dated_flights(load.source), model.FACT_FLIGHT_PERFORMANCE)
-    bookings = load.source["booking"]
-    if model.FACT_FLIGHT_PERFORMANCE.name in load.stored:
-        bookings = bookings.join(flights, FLIGHT_KEY, "left_semi")
-    totals = flights_with_sales(flights, load.source["ticket"].join(bookings, "booking_ref"))
-    return _with_flight_keys(totals, load.warehouse)
+    flights = load.unloaded(model.FACT_FLIGHT_PERFORMANCE)
+    if model.FACT_FLIGHT_PERFORMANCE.name not in load.stored:
+        totals = flights_with_sales(flights, load.source["ticket"].join(load.source["booking"], "booking_ref"))
+        return _with_flight_keys(totals, load.warehouse)
+    flights = materialize(_with_flight_keys(flights, load.warehouse))
+    bookings = materialize(rows_for(load.source, "booking", flights, FLIGHT_KEY).select("booking_ref", *FLIGHT_KEY))
+    tickets = rows_for(load.source, "ticket", bookings, ["booking_ref"])
+    return flights_with_sales(flights, tickets.join(bookings, "booking_ref"))
 
 
 def bridge_ticket_service(load: LoadInputs) -> DataFrame:
     """Purchases of known services. Those without ``ticket_loaded`` must not enter the bridge."""
-    links = load.only_new(_service_links(load), model.BRIDGE_TICKET_SERVICE)
+    links = load.unloaded(model.BRIDGE_TICKET_SERVICE).where("service_key IS NOT NULL")
     sold = load.warehouse["fact_ticket_sales"].selectExpr("ticket_number", "true AS ticket_loaded")
-    return links.join(sold, "ticket_number", "left")
+    return links.join(load.among_candidates(sold, model.BRIDGE_TICKET_SERVICE), "ticket_number", "left")
 
 
 def fact_ticket_service(load: LoadInputs) -> DataFrame:
     """Bridge rows with the date and passenger that the source has now, which a rebooking may have changed."""
+    fact = model.FACT_TICKET_SERVICE
     if not load.is_refresh:
         # Every sales fact comes from this very source, so one join gives what otherwise takes four.
-        links = _service_links(load)
         sold = load.warehouse["fact_ticket_sales"].select("ticket_number", "time_id", "passenger_key")
-        return links.join(sold, "ticket_number")
-    links = materialize(load.only_new(load.warehouse["bridge_ticket_service"], model.FACT_TICKET_SERVICE))
-    ticketed = materialize(links.join(load.source["ticket"].select("ticket_number", "booking_ref"), "ticket_number"))
-    booked = ticketed.join(load.source["booking"], "booking_ref")
-    return _with_passenger_key(booked, load).join(dated_flights(load.source), FLIGHT_KEY)
+        return load.unloaded(fact).where("service_key IS NOT NULL").join(sold, "ticket_number")
+    links = materialize(load.only_new(load.among_candidates(load.warehouse["bridge_ticket_service"], fact), fact))
+    tickets = rows_for(load.source, "ticket", links, ["ticket_number"]).select("ticket_number", "booking_ref")
+    return _look_up_trip(links.join(tickets, "ticket_number"), load)

@@ -1,15 +1,59 @@
 """What the new rows of a warehouse table are built from."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.model import Table, Tables
+from skyledger.functions.dates import date_key, key_date
+from skyledger.model import FLIGHT_KEY, OPERATIONAL, Table, Tables
+from skyledger.operators.key_filter import narrowed
 from skyledger.operators.merge import unseen
-from skyledger.operators.skew import hot_keys
+from skyledger.sources.store import rows_for
+
+
+def _with_time_id(flights: DataFrame, warehouse: Tables) -> DataFrame:
+    return flights.withColumn("time_id", date_key("scheduled_date"))
+
+
+def _with_service_key(links: DataFrame, warehouse: Tables) -> DataFrame:
+    return links.join(warehouse["dim_service"].select("service_code", "service_key"), "service_code", "left")
+
+
+@dataclass(frozen=True)
+class Origin:
+    """The operational table whose rows become those of a warehouse table.
+
+    ``keyed`` adds what they lack of the warehouse table's key. A refresh picks out the rows that it must look at by
+    the columns ``tracked_by``. Tables that do not grow have none, and are compared whole.
+    """
+
+    name: str
+    tracked_by: tuple[str, ...] = ()
+    keyed: Callable[[DataFrame, Tables], DataFrame] = lambda rows, warehouse: rows
+
+    def tracking_table(self, name: str) -> Table:
+        return Table(name, tuple(column for column in OPERATIONAL[self.name].fields if column.name in self.tracked_by))
+
+
+_FLIGHTS = Origin("flight", tuple(FLIGHT_KEY), _with_time_id)
+_LINKS = Origin("ticket_service", ("ticket_number",), _with_service_key)
+ORIGINS = {
+    "dim_country": Origin("country"),
+    "dim_city": Origin("city"),
+    "dim_airport": Origin("airport"),
+    "dim_route": Origin("route"),
+    "dim_airline": Origin("airline"),
+    "dim_aircraft": Origin("aircraft"),
+    "dim_service": Origin("service"),
+    "dim_time": _FLIGHTS,
+    "dim_passenger": Origin("passenger", ("passport_number",)),
+    "fact_ticket_sales": Origin("ticket", ("ticket_number",)),
+    "fact_flight_performance": _FLIGHTS,
+    "bridge_ticket_service": _LINKS,
+    "fact_ticket_service": _LINKS,
+}
 
 
 @dataclass
@@ -17,30 +61,41 @@ class LoadInputs:
     """The operational ``source``, and the warehouse both before and during one load.
 
     ``stored`` has only the tables that earlier loads wrote to. ``warehouse`` is where parents are looked up, so it
-    includes the rows that this load adds to them.
+    includes the rows that this load adds to them. Where a table has ``candidates``, it lacks no rows but those.
     """
 
     source: Tables
     stored: Tables
     warehouse: Tables
     load_date: date
+    candidates: Tables = field(default_factory=dict)
+
+    def origin_rows(self, table: Table) -> DataFrame:
+        """The source rows that the table may lack."""
+        origin = ORIGINS[table.name]
+        if table.name not in self.candidates:
+            return origin.keyed(self.source[origin.name], self.warehouse)
+        rows = rows_for(self.source, origin.name, self.candidates[table.name], origin.tracked_by)
+        return origin.keyed(rows, self.warehouse)
+
+    def among_candidates(self, rows: DataFrame, table: Table) -> DataFrame:
+        if table.name not in self.candidates:
+            return rows
+        tracked_by = ORIGINS[table.name].tracked_by
+        if "scheduled_date" in tracked_by:
+            rows = rows.withColumn("scheduled_date", key_date("time_id"))
+        return narrowed(rows, self.candidates[table.name], tracked_by)
 
     def only_new(self, rows: DataFrame, table: Table) -> DataFrame:
-        """Drop the rows whose key the table already has. This is what makes a load safe to repeat."""
-        return unseen(rows, self.stored[table.name], table.key) if table.name in self.stored else rows
+        """Drop those of some candidate rows whose key the table already has. This makes a load safe to repeat."""
+        if table.name not in self.stored:
+            return rows
+        return unseen(rows, self.among_candidates(self.stored[table.name], table), table.key)
+
+    def unloaded(self, table: Table) -> DataFrame:
+        """The source rows that the table lacks."""
+        return self.only_new(self.origin_rows(table), table)
 
     @property
     def is_refresh(self) -> bool:
         return "fact_ticket_sales" in self.stored
-
-    @cached_property
-    def hot_passports(self) -> list[str]:
-        """The accounts with a large share of all sales.
-
-        A refresh finds them in one column of the stored fact, since reading the source may mean merging its changes.
-        """
-        if not self.is_refresh:
-            return hot_keys(self.source["booking"], "passenger_passport")
-        keys = hot_keys(self.stored["fact_ticket_sales"], "passenger_key")
-        versions = self.stored["dim_passenger"].where(F.col("passenger_key").isin(keys))
-        return [row.passport_number for row in versions.select("passport_number").collect()]

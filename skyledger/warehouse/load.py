@@ -2,11 +2,18 @@
 
 Each table gets one new folder with its new rows; stored rows and their generated keys are never rewritten. The new
 rows are checked against the declared constraints, and then all tables are published together or none is.
+
+A refresh from a store costs what changed. Each table notes which version of the source it has seen, and each fact has
+a list of the rows that are still waiting for a parent. Only those, and the rows written since, are looked at again.
+Any other source, such as a plain data folder, has no history and is compared whole.
 """
 
+import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import date
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +22,13 @@ from skyledger.functions.dates import key_date
 from skyledger.functions.keys import key_text
 from skyledger.model import FLIGHT_KEY, WAREHOUSE, Rule, Table, Tables
 from skyledger.model.table import MONEY, plain_table
-from skyledger.model.warehouse import BRIDGE_TICKET_SERVICE, FACT_FLIGHT_PERFORMANCE, FACT_TICKET_SERVICE
+from skyledger.model.warehouse import BRIDGE_TICKET_SERVICE, FACT_FLIGHT_PERFORMANCE, FACT_TICKET_SERVICE, FACTS
 from skyledger.operators import constraints, gate, merge
 from skyledger.session import for_each
 from skyledger.sources.store import Draft, Snapshot, TableStore
 from skyledger.sources.tables import LazyTables
 from skyledger.warehouse import dimensions, facts
-from skyledger.warehouse.inputs import LoadInputs
+from skyledger.warehouse.inputs import ORIGINS, LoadInputs
 
 BUILDERS: dict[str, Callable[[LoadInputs], DataFrame]] = {
     "dim_country": dimensions.dim_country,
@@ -42,6 +49,7 @@ BUILDERS: dict[str, Callable[[LoadInputs], DataFrame]] = {
 REJECTED_LINKS = plain_table(
     "rejected_service_links", ticket_number="string", service_code="string", quantity="smallint", price_paid=MONEY
 )
+WAITING = {name: ORIGINS[name].tracking_table(f"waiting_for_{name}") for name in FACTS}
 WAREHOUSE_VIOLATIONS = plain_table("warehouse_violations", **constraints.VIOLATION_TYPES)
 
 # A strict load keeps a flight's totals within smallint and decimal(10,2), for consumers that store them so.
@@ -58,7 +66,6 @@ class Checks(StrEnum):
     again by the next load. A strict load fails on them instead, and on flight totals beyond ``STRICT_MEASURES``.
     """
 
-    NONE = "none"
     CONSTRAINTS = "constraints"
     STRICT = "strict"
 
@@ -71,6 +78,13 @@ class WarehouseRejected(Exception):
         self.violations = snapshot[WAREHOUSE_VIOLATIONS.name]
 
 
+def refuse(base: Snapshot, violations: DataFrame, load_date: date) -> WarehouseRejected:
+    """Publish the violations of a load and nothing else of it."""
+    refusal = Draft(base)
+    refusal.replace(WAREHOUSE_VIOLATIONS, violations)
+    return WarehouseRejected(refusal.publish(job="rejected", load_date=load_date.isoformat()))
+
+
 def with_ancestors(names: Iterable[str]) -> list[str]:
     """The named warehouse tables and all that they are built from, parents first."""
     needed = set(names)
@@ -84,26 +98,39 @@ def with_ancestors(names: Iterable[str]) -> list[str]:
     return [name for name in WAREHOUSE if name in needed]
 
 
-def new_rows(table: Table, load: LoadInputs) -> DataFrame:
-    """The rows that a table should hold but does not yet, with generated keys above all stored ones."""
-    if not table.generated_key:
-        return BUILDERS[table.name](load)
-    used = merge.highest_key(load.stored, table)
-    return merge.with_generated_key(BUILDERS[table.name](load), table.generated_key, above=used)
+def _candidates(source: Tables, warehouse: Snapshot) -> Tables:
+    """For each table that has seen an earlier version of this source, the keys of all rows that it can lack."""
+    if not isinstance(source, Snapshot):
+        return {}
+    candidates = {}
+    for name, origin in ORIGINS.items():
+        seen = name in warehouse and warehouse.files[name].marks.get("source")
+        if not (seen and origin.tracked_by and origin.name in source):
+            continue
+        if (written := source.written_since(seen, origin.name)) is not None:
+            keys = written.select(*origin.tracked_by)
+            candidates[name] = keys.union(warehouse[WAITING[name].name]) if name in WAITING else keys
+    return candidates
 
 
 class WarehouseLoad:
-    """One attempt at a load. If an earlier attempt for the same date stopped, its finished tables are kept."""
+    """One attempt at a load.
+
+    If an earlier attempt for the same date and the very same source files stopped, its finished tables are kept.
+    Tables from two states of the source are never mixed.
+    """
 
     def __init__(self, source: Tables, store: TableStore, load_date: date, checks: Checks = Checks.CONSTRAINTS):
-        self._checks, self._job = checks, f"load-{load_date}"
+        self._source_identity = getattr(source, "identity", None) or uuid.uuid4().hex
+        self._checks, self._job = checks, f"load-{load_date}-{self._source_identity}"
         self.draft = store.draft()
         self.draft.create(*WAREHOUSE.values(), REJECTED_LINKS)
         self._written = self.draft.restore_progress(self._job)
         self._failure: Exception | None = None
         # Looking a table up writes it, or waits for the thread that is doing so. That orders parents and children.
         self._loaded = LazyTables(WAREHOUSE, self._load_table)
-        self._inputs = LoadInputs(source, self.draft.base.filled(), self._loaded, load_date)
+        before = self.draft.base
+        self._inputs = LoadInputs(source, before.filled(), self._loaded, load_date, _candidates(source, before))
 
     def write(self, names: Iterable[str] = WAREHOUSE) -> None:
         """Write the named tables and their ancestors side by side. Each starts as soon as its parents are written."""
@@ -111,13 +138,15 @@ class WarehouseLoad:
 
     def publish(self, **note) -> Snapshot:
         """Publish all written tables, or only the violations if there are any."""
-        load_date = self._inputs.load_date.isoformat()
-        if violations := self._violations():
-            refusal = Draft(self.draft.base)
-            refusal.replace(WAREHOUSE_VIOLATIONS, merge.union_all(violations))
-            raise WarehouseRejected(refusal.publish(job="rejected", load_date=load_date))
+        load_date, names = self._inputs.load_date, self._written & WAREHOUSE.keys()
+        jobs = [self._violations, *(partial(self._record_waiting, name) for name in names & WAITING.keys())]
+        violations, *_ = for_each(self.draft.store.spark, lambda job: job(), jobs)
+        if violations:
+            raise refuse(self.draft.base, merge.union_all(violations), load_date)
+        for name in names:
+            self.draft.mark(name, source=self._source_identity)
         self.draft.reset(WAREHOUSE_VIOLATIONS)
-        return self.draft.publish(job="load", load_date=load_date, **note)
+        return self.draft.publish(job="load", load_date=load_date.isoformat(), **note)
 
     def _load_table(self, name: str) -> DataFrame:
         """Write a table unless that is done. After a failure no table is started, nor the failed one tried again."""
@@ -133,7 +162,9 @@ class WarehouseLoad:
         return self.draft[name]
 
     def _write_table(self, table: Table) -> None:
-        rows = new_rows(table, self._inputs)
+        rows = BUILDERS[table.name](self._inputs)
+        if table.generated_key:
+            rows = self.draft.with_new_keys(table, rows)
         if table is BRIDGE_TICKET_SERVICE:
             self.draft.reset(REJECTED_LINKS)
             self.draft.append_split(rows, rows.ticket_loaded, table, REJECTED_LINKS)
@@ -142,10 +173,12 @@ class WarehouseLoad:
             self.draft.append(table, rows)
             self.draft.save_progress(self._job, table.name)
 
+    def _record_waiting(self, name: str) -> None:
+        after = replace(self._inputs, stored={name: self.draft.all_writes(name)})
+        self.draft.replace(WAITING[name], after.unloaded(WAREHOUSE[name]))
+
     def _violations(self) -> list[DataFrame]:
         """The findings of the checks that fail. Stored rows passed earlier, and cannot share a new row's key."""
-        if self._checks == Checks.NONE:
-            return []
         tables = [table for name, table in WAREHOUSE.items() if name in self._written]
         added = {table.name: self.draft.appended_since(self.draft.base, table.name) for table in tables}
         found = []

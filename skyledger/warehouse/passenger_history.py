@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import utc_date
 from skyledger.model.operational import PASSENGER
 from skyledger.model.warehouse import DIM_PASSENGER, PASSENGER_DETAILS, PASSENGER_HISTORY
-from skyledger.operators.merge import highest_key, latest, unseen, with_generated_key
+from skyledger.operators.merge import latest, unseen
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.sources.feed import valid_lines
 from skyledger.sources.store import Snapshot, TableStore
@@ -41,8 +41,7 @@ def catch_up_passenger_dimension(store: TableStore, sightings: DataFrame) -> Sna
     details = F.struct(*(column for column in _SIGHTING if column not in key))
     firsts = sightings.groupBy(*key).agg(F.min_by(details, "valid_from").alias("first")).select(*key, "first.*")
     versions = unseen(firsts, draft[DIM_PASSENGER.name], key).orderBy("valid_from", *key)
-    used = highest_key(draft, DIM_PASSENGER)
-    draft.append(DIM_PASSENGER, with_generated_key(versions, DIM_PASSENGER.generated_key, above=used))
+    draft.append(DIM_PASSENGER, draft.with_new_keys(DIM_PASSENGER, versions))
     return draft.publish(job="passenger catch-up")
 
 

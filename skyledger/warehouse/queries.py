@@ -24,7 +24,7 @@ from skyledger.warehouse import load as warehouse_load
 from skyledger.warehouse import passenger_history as history
 from skyledger.warehouse.load import WAREHOUSE_VIOLATIONS, Checks, WarehouseLoad, WarehouseRejected
 from skyledger.warehouse.restatement import RESTATED_COLUMNS, restate_flight_fact
-from skyledger.warehouse.trial import first_load, load_and_refresh, merged_source
+from skyledger.warehouse.trial import first_load, load_and_refresh, source_versions
 
 
 def _whole_warehouse(spark: SparkSession, data_dir: str, checks: Checks = Checks.CONSTRAINTS) -> Snapshot:
@@ -55,8 +55,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, refresh it, refresh it again from the same source, and count what each run added."""
-    first = _whole_warehouse(spark, data_dir)
-    source, load_date = merged_source(spark, data_dir)
+    stored, source, load_date = source_versions(spark, data_dir)
+    first = warehouse_load.load_warehouse(stored, scratch_store(spark, "warehouse"), STORED_AS_OF)
     second = warehouse_load.load_warehouse(source, first.store, load_date)
     third = warehouse_load.load_warehouse(source, first.store, load_date)
     return (
@@ -240,8 +240,8 @@ def ticket_sales_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_flight_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later sales, cancellations and status changes into the flight fact, and say how each row changed."""
     fact = FACT_FLIGHT_PERFORMANCE
-    first = first_load(spark, data_dir, fact.name)
-    source, load_date = merged_source(spark, data_dir)
+    stored, source, load_date = source_versions(spark, data_dir, [fact.name])
+    first = warehouse_load.load_warehouse(stored, scratch_store(spark, "warehouse"), STORED_AS_OF, [fact.name])
     restated = restate_flight_fact(source, first.store, load_date)
     compared = with_change_kind(restated[fact.name], first[fact.name], fact.key, RESTATED_COLUMNS)
     return compared.select(*fact.key, *RESTATED_COLUMNS, "change_kind")

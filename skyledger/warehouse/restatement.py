@@ -9,7 +9,7 @@ from skyledger.model import Tables
 from skyledger.model.warehouse import FACT_FLIGHT_PERFORMANCE
 from skyledger.operators.sales import booked_tickets, flights_with_sales
 from skyledger.sources.store import Snapshot, TableStore
-from skyledger.warehouse.facts import dated_flights
+from skyledger.warehouse.facts import dated
 from skyledger.warehouse.load import WarehouseLoad
 
 RESTATED_COLUMNS = ("status", "delay_minutes", "tickets_sold", "total_revenue")
@@ -18,7 +18,7 @@ RESTATED_COLUMNS = ("status", "delay_minutes", "tickets_sold", "total_revenue")
 def restated_flights(fact: DataFrame, source: Tables) -> DataFrame:
     """The fact rows whose status, delay or totals have changed, with the new values and their old keys."""
     key = list(FACT_FLIGHT_PERFORMANCE.key)
-    flights = flights_with_sales(dated_flights(source), booked_tickets(source))
+    flights = flights_with_sales(dated(source["flight"]), booked_tickets(source))
     compared = fact.join(flights.select(*key, F.struct(*RESTATED_COLUMNS).alias("now")), key)
     changed = compared.where(F.col("now") != F.struct(*RESTATED_COLUMNS))
     return changed.drop(*RESTATED_COLUMNS).select("*", "now.*").drop("now")

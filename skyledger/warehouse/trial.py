@@ -1,35 +1,43 @@
-"""Trial warehouses: a data folder loaded into scratch space, for jobs that run from start to end.
-
-They are thrown away afterwards and their source already keeps its constraints, so they are not checked again.
-"""
+"""Trial warehouses: a data folder loaded into scratch space, for jobs that run from start to end."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.model import OPERATIONAL, Tables
-from skyledger.sources.feed import merged_tables, read_feed
+from skyledger.model import OPERATIONAL, WAREHOUSE
+from skyledger.model.warehouse import FACTS
+from skyledger.plans.setup import adopt_stored_tables
+from skyledger.session import for_each
+from skyledger.sources.feed import last_valid_lines, read_feed
 from skyledger.sources.store import Snapshot, scratch_store
 from skyledger.sources.tables import STORED_AS_OF, stored_tables
-from skyledger.warehouse.load import Checks, load_warehouse
+from skyledger.warehouse.inputs import ORIGINS
+from skyledger.warehouse.load import load_warehouse, with_ancestors
 
 
 def first_load(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
     """A new warehouse with the named tables and their ancestors loaded from the stored tables."""
-    store = scratch_store(spark, "warehouse")
-    return load_warehouse(stored_tables(spark, data_dir), store, STORED_AS_OF, names, Checks.NONE)
-
-
-def merged_source(spark: SparkSession, data_dir: str) -> tuple[Tables, date]:
-    """The stored tables with the feed's valid lines laid over them, and the date of the last delivery."""
-    feed = read_feed(spark, data_dir)
+    return load_warehouse(stored_tables(spark, data_dir), scratch_store(spark, "warehouse"), STORED_AS_OF, names)
+
+
+def source_versions(
+    spark: SparkSession, data_dir: str, names: Iterable[str] = WAREHOUSE
+) -> tuple[Snapshot, Snapshot, date]:
+    """The sources of the named warehouse tables as stored, the same with the feed's valid lines upserted, and the
+    date of the last delivery."""
+    loaded = with_ancestors(names)
+    needed = {ORIGINS[name].name for name in loaded} | ({"booking", "ticket"} if FACTS.keys() & loaded else set())
+    stored = adopt_stored_tables(scratch_store(spark, "operational"), data_dir, needed)
+    feed, draft = read_feed(spark, data_dir), stored.store.draft()
+    for_each(spark, lambda table: draft.upsert(table, last_valid_lines(feed, table)), map(OPERATIONAL.get, needed))
     last_delivery = feed.where(feed.table_name.isin(*OPERATIONAL)).agg(F.max("delivery_date")).first()[0]
-    return merged_tables(stored_tables(spark, data_dir), feed), last_delivery or STORED_AS_OF
+    return stored, draft.publish(job="catch-up"), last_delivery or STORED_AS_OF
 
 
 def load_and_refresh(spark: SparkSession, data_dir: str, name: str) -> tuple[Snapshot, Snapshot]:
     """A new warehouse after its first load, and after a refresh from the merged tables."""
-    first = first_load(spark, data_dir, name)
-    source, load_date = merged_source(spark, data_dir)
-    return first, load_warehouse(source, first.store, load_date, [name], Checks.NONE)
+    stored, merged, load_date = source_versions(spark, data_dir, [name])
+    store = scratch_store(spark, "warehouse")
+    return load_warehouse(stored, store, STORED_AS_OF, [name]), load_warehouse(merged, store, load_date, [name])

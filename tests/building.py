@@ -43,6 +43,7 @@ _ARROW_TYPES = {
 }
 _FEED = pa.schema({"line_id": pa.int64(), "delivery_date": pa.date32(), "table_name": pa.utf8(), "raw_line": pa.utf8()})
 _PLACE = pa.schema(dict.fromkeys(["place_code", "place_kind", "place_name", "country_code"], pa.string()))
+_RATES = pa.schema({"currency": pa.string(), "rate_date": pa.date32(), "eur_per_unit": pa.decimal128(12, 6)})
 
 FeedLine = tuple[date, str, str]
 
@@ -99,6 +100,7 @@ def write_data_folder(folder: Path, rows: dict[str, list[dict]], lines: Iterable
     places = [(each["country_code"], "country", each["country_name"], None) for each in rows.get("country", [])]
     places += [(each["city_code"], "city", each["city_name"], each["country_code"]) for each in rows.get("city", [])]
     tables = {name: _arrow(name, rows.get(name, [])) for name in OPERATIONAL if name not in ("country", "city")}
+    tables["exchange_rate"] = pa.Table.from_pylist(rows.get("exchange_rate", []), _RATES)
     folder.mkdir(exist_ok=True)
     for name, table in (tables | {"place": _from_tuples(places, _PLACE), "feed_line": _feed(lines)}).items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -43,6 +43,8 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
         merge.conform(bookings.drop("total_amount"), BOOKING)
 
 
-def test_generated_keys_are_unique_and_above_the_stored_ones(spark):
-    keys = [key for (key,) in rows_of(merge.with_generated_key(spark.range(0, 500, 1, 7), "key", above=41), "key")]
-    assert len(set(keys)) == 500 and min(keys) == 42
+def test_first_keys_are_unique_and_later_ones_leave_no_gaps(spark):
+    rows = spark.range(0, 700, 1, 7).where("id NOT BETWEEN 100 AND 299")
+    first, later = ([key for _, key in rows_of(merge.with_generated_key(rows, "key", above))] for above in (0, 41))
+    assert first == sorted(set(first)) and first[0] == 1
+    assert later == list(range(42, 542))

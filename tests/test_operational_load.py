@@ -1,5 +1,6 @@
 """The CSV load. All rows are made up, and the faulty ones are corrupted on purpose."""
 
+import csv
 import gzip
 from datetime import date
 from pathlib import Path
@@ -9,11 +10,12 @@ import pytest
 from skyledger.model import OPERATIONAL
 from skyledger.model.operational import BOOKING
 from skyledger.plans.load_audit import load_audit
+from skyledger.plans.load_findings import rejection_reasons
 from skyledger.plans.operational_load import BacklogLoad, load_deliveries, load_folder
 from skyledger.plans.quarantine_load import load_with_quarantine
-from skyledger.plans.setup import adopt_stored_tables, reset_tables
+from skyledger.plans.setup import adopt_stored_tables, compact_tables, reset_tables
 from skyledger.plans.staging import stage_table
-from skyledger.plans.transfer import export_tables, restore_tables
+from skyledger.plans.transfer import export_tables, load_standard_export, restore_tables
 from skyledger.sources.csv_files import Delivery, list_deliveries, open_delivery, read_lines
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
@@ -75,7 +77,32 @@ def test_one_fault_rejects_the_whole_delivery(tables, deliver, name, lines, kind
     before = tables.latest()
     (after,) = load_deliveries(tables, deliver({"city": [csv_line("city", city_code="NEW")], name: lines}))
     assert all(after.files[table] == before.files[table] for table in OPERATIONAL)
-    assert rows_of(after["load_violations"], "load_time", "table_name", "rule_kind") == [(at("2026-06-02"), name, kind)]
+    found = rows_of(after["load_violations"], "load_time", "table_name", "rule_kind")
+    assert found == [(at("2026-06-02"), name, kind)] * (2 if kind == "repeated_key" else 1)
+
+
+def test_a_rejected_delivery_has_all_its_faults_listed_by_line(tables, deliver):
+    passengers = [with_email("P2", "p1"), with_email("P2", "twin"), with_email("P3", "twin"), with_email("P4", "p1")]
+    aircraft = [csv_line("aircraft", total_seats=95), csv_line("aircraft", tail_number=None, total_seats=-1), "a,b"]
+    (after,) = load_deliveries(tables, deliver({"passenger": passengers, "aircraft": aircraft}))
+    assert rows_of(rejection_reasons(after), "table_name", "line_id", "reason", "column_name") == [
+        ("aircraft", 2, "seats", "*"),
+        ("aircraft", 3, "missing", "tail_number"),
+        ("aircraft", 3, "rule", "*"),
+        ("aircraft", 3, "rule", "total_seats"),
+        ("aircraft", 4, "malformed", "*"),
+        ("passenger", 2, "repeated_key", "*"),
+        ("passenger", 3, "repeated_key", "*"),
+        ("passenger", 3, "unique", "*"),
+        ("passenger", 4, "unique", "*"),
+        ("passenger", 5, "unique", "*"),
+    ]
+
+
+def test_a_value_given_up_in_an_earlier_run_is_free(tables, deliver):
+    load_deliveries(tables, deliver({"passenger": [with_email("P1", "other")]}))
+    loads = load_deliveries(tables, deliver(*({"passenger": [with_email("P2", email)]} for email in ("other", "p1"))))
+    assert [bool(load.note["applied"]) for load in loads] == [False, True]
 
 
 def test_a_value_is_free_only_if_the_delivery_that_gave_it_up_was_applied(tables, deliver):
@@ -121,12 +148,11 @@ def test_deliveries_count_as_new_after_a_reset(store, deliver):
     assert load_deliveries(store, deliveries)[0]["city"].count() == 1
 
 
-def test_the_audit_counts_across_empty_files_and_compactions(store, deliver, monkeypatch):
-    monkeypatch.setattr("skyledger.sources.store.MAX_CHANGE_FOLDERS", 2)
-    files = (["A"], ["A", "B"], [], ["C", "C"], ["B", "C", "D"])
-    load_deliveries(
-        store, deliver(*({"city": [csv_line("city", city_code=code) for code in codes]} for codes in files))
-    )
+def test_the_audit_counts_across_empty_files_and_compactions(store, deliver):
+    for files in ((["A"], ["A", "B"]), ([], ["C", "C"], ["B", "C", "D"])):
+        lines = ({"city": [csv_line("city", city_code=code) for code in codes]} for codes in files)
+        load_deliveries(store, deliver(*lines))
+        compact_tables(store)
     audit = rows_of(load_audit(store).where("table_name = 'city'"))
     assert [entry[2:] for entry in audit] == [
         (1, True, 1, 0, 1),
@@ -140,7 +166,7 @@ def test_the_audit_counts_across_empty_files_and_compactions(store, deliver, mon
 @pytest.mark.parametrize(("line_end", "suffix"), [("\n", ".csv"), ("\r\n", ".csv"), ("\r\n", ".csv.gz")])
 def test_only_the_first_line_of_a_file_is_its_header_however_it_is_split(spark, configure, tmp_path, line_end, suffix):
     configure({"spark.sql.files.maxPartitionBytes": "64"})
-    lines = [f"{number},name {number}" for number in range(30)] + ["cc,name", "", " ", '#"open', " x,\\ "]
+    lines = [f"{number},name {number}" for number in range(30)] + ["cc,name", "", " ", '#"open', " x,\\ ", "a\ufdd0nb"]
     content = line_end.join(["\ufeffcc,name", *lines]).encode()
     (tmp_path / f"country{suffix}").write_bytes(gzip.compress(content) if suffix.endswith("gz") else content)
     read = read_lines(spark, OPERATIONAL["country"], {7: open_delivery(spark, str(tmp_path), at("2026-06-08"))})
@@ -157,6 +183,37 @@ def test_exported_tables_load_back_unchanged(spark, awkward_dir, tmp_path, confi
         assert rows_of(loaded[name], *columns) == rows_of(rows, *columns)
 
 
+AWKWARD_NAMES = ["a\nb", "\r", "\r\n\n", ' "\n" ', "\ufdd0n", '","', "x\n" * 40, ""]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_standard_csv_is_read_from_and_by_other_programs(spark, configure, many_tasks, tmp_path, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "64"})
+    records = [
+        [f"P{number}", name, "Ash", "1990-01-01", "XA", f"{number}@mail.example", name[:9]]
+        for number, name in enumerate(AWKWARD_NAMES)
+    ]
+    (tmp_path / "theirs").mkdir()
+    with open(tmp_path / "theirs" / "passenger.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([["two\nline header"], *records])
+    (loaded,) = load_standard_export(spark, str(tmp_path / "theirs"), str(tmp_path / "tables"), at("2026-06-01"))
+    assert [name for _, name in rows_of(loaded["passenger"], "passport_number", "first_name")] == AWKWARD_NAMES
+
+    export_tables({"passenger": loaded["passenger"]}, str(tmp_path / "ours"), line_end)
+    read_back = []
+    for path in (tmp_path / "ours" / "passenger").glob("part-*"):
+        with open(path, newline="", encoding="utf-8") as file:
+            read_back += list(csv.reader(file))[1:]
+    assert sorted(read_back) == records
+
+
+def test_a_restore_keeps_and_reports_cities_without_a_country(spark, tmp_path):
+    cities = [row("city"), row("city", city_code="NIL", country_code=None)]
+    export_tables(frames(spark, {"city": cities, "ticket": []}), str(tmp_path / "files"))
+    (loaded,) = restore_tables(spark, str(tmp_path / "files"), str(tmp_path / "tables"), at("2026-06-01"))
+    assert loaded["city"].count() == 2 and rows_of(loaded["cities_without_country"]) == [("NIL", "Aville")]
+
+
 def test_fractions_of_a_second_can_be_restored_but_not_delivered(spark, tmp_path):
     instant, files = at("2026-01-10 12:00:00.000250"), str(tmp_path / "files")
     export_tables(frames(spark, {"booking": [row("booking", booked_at=instant)]}), files)

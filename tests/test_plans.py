@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 import skyledger
 from skyledger import catalog
 from skyledger.model.operational import AIRCRAFT, TICKET
-from skyledger.model.warehouse import FACT_TICKET_SALES, FACT_TICKET_SERVICE
 from skyledger.operators.merge import upsert
 from skyledger.reports import operational
 from skyledger.sources.feed import read_feed, valid_lines
-from skyledger.sources.tables import STORED_AS_OF, empty_frame, stored_tables
-from skyledger.warehouse.inputs import LoadInputs
-from skyledger.warehouse.load import load_warehouse, new_rows
+from skyledger.sources.tables import empty_frame, stored_tables
 
 # HotSpot only interprets methods with more bytes than this.
 JIT_METHOD_LIMIT = 8000
@@ -75,16 +72,6 @@ def test_the_line_checks_read_the_feed_once_in_code_small_enough_to_be_compiled(
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_METHOD_LIMIT
 
 
-def test_a_refresh_broadcasts_its_few_new_rows_instead_of_shuffling_bookings(spark, samples, store, configure, plan_of):
-    too_small_for_bookings = (samples / "sf0.01" / "booking.parquet").stat().st_size // 10
-    configure({"spark.sql.autoBroadcastJoinThreshold": str(too_small_for_bookings)})
-    source = stored_tables(spark, str(samples / "sf0.01"))
-    loaded = load_warehouse(source, store, STORED_AS_OF)
-    for fact in (FACT_TICKET_SALES, FACT_TICKET_SERVICE):
-        plan = plan_of(new_rows(fact, LoadInputs(source, loaded, loaded, STORED_AS_OF)))
-        assert re.findall(r"(\w+) \[booking_ref#\d+\], .*, Inner, (\w+)", plan) == [("BroadcastHashJoin", "BuildLeft")]
-
-
 def test_spark_can_split_a_booking_that_holds_a_third_of_all_tickets(spark, samples, configure, plan_of):
     configure(
         {

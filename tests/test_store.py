@@ -7,7 +7,7 @@ from skyledger.model.table import plain_table
 from skyledger.plans.setup import append_tables, compact_tables, reset_tables
 from skyledger.sources import filesystem
 from skyledger.sources.scratch import materialize, scratch_folder, short_lived_scratch
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import TableStore, rows_for
 from skyledger.sources.tables import LazyTables
 from tests.comparing import rows_of
 
@@ -46,10 +46,28 @@ def test_later_upserts_win_and_old_snapshots_stay_readable(store):
     assert rows_of(first["fares"]) == [("a", 1), ("b", 1)]
 
 
-def test_piled_up_changes_are_compacted_automatically(store, monkeypatch):
-    monkeypatch.setattr("skyledger.sources.store.MAX_CHANGE_FOLDERS", 3)
-    assert [len(upsert(store, a=price).files["fares"].changes) for price in range(4)] == [1, 2, 0, 1]
-    assert rows_of(store.latest()["fares"]) == [("a", 3)]
+def test_no_upsert_rewrites_its_table(store):
+    for price in range(20):
+        files = upsert(store, a=price).files["fares"]
+    assert (files.folders, len(files.changes)) == ([], 20)
+    assert rows_of(store.latest()["fares"]) == [("a", 19)]
+
+
+def test_rows_written_since_a_snapshot_are_found_across_a_compaction(store):
+    seen = upsert(store, a=1, b=1)
+    upsert(store, b=2)
+    compact_tables(store)
+    latest = upsert(store, c=3)
+    assert rows_of(latest.written_since(seen.identity, "fares"), "code") == [("b",), ("c",)]
+    assert latest.written_since(latest.identity, "fares").isEmpty()
+    assert latest.written_since("of another store", "fares") is None
+
+
+def test_a_lookup_by_value_sees_only_current_versions(spark, store):
+    upsert(store, a=1, b=1, c=2)
+    latest = upsert(store, b=2, c=1)
+    found = rows_for(latest, "fares", priced(spark, any=1), ["price"])
+    assert rows_of(found.where("price = 1")) == [("a", 1), ("c", 1)]
 
 
 def test_the_slower_of_two_writers_is_refused(store):

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.model.warehouse import DIMENSIONS
+from skyledger.plans.operational_load import load_folder
 from skyledger.plans.setup import adopt_stored_tables
 from skyledger.sources.feed import read_feed
 from skyledger.sources.store import Draft
@@ -14,7 +15,7 @@ from skyledger.sources.tables import stored_tables
 from skyledger.streaming import bookings, flights, matching, sql, tickets
 from skyledger.streaming.replay import by_delivery_date, replay, scattered
 from skyledger.warehouse.load import load_warehouse
-from tests.building import DAY, at, csv_line, feed_frame, frames, one_sale, row
+from tests.building import DAY, at, csv_line, feed_frame, frames, one_sale, row, write_delivery
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -101,6 +102,24 @@ def test_an_older_line_that_arrives_later_does_not_overwrite(spark, store):
     assert rows_of(store.latest()["quarantine"], "faults") == [("bad_value:price",)]
 
 
+def test_a_csv_upsert_in_between_does_not_let_an_old_line_win(spark, store, tmp_path):
+    def job(feed):
+        if store.latest():
+            files = write_delivery(tmp_path / "files", ticket=[csv_line("ticket", price=3)])
+            load_folder(spark, files, store.root, at("2026-06-10"))
+        return tickets.upsert_tickets(feed, store)
+
+    lines = [(date(2026, 6, day), "ticket", csv_line("ticket", price=price)) for day, price in ((2, 1), (9, 2))]
+    replay(feed_frame(spark, lines), 31 - F.day("delivery_date"), job)
+    assert rows_of(store.latest()["ticket"], "price") == [(3,)]
+
+
+def test_sessions_are_the_same_over_twenty_batches(spark, awkward_dir, store):
+    rows = stored_tables(spark, awkward_dir)["booking"]
+    replay(rows, scattered("booking_ref", 20), lambda stream: bookings.group_into_sessions(stream, store))
+    assert_matches_sql(bookings.current_sessions(store.latest()), sql.STREAM_BOOKING_SESSIONS, awkward_dir)
+
+
 def test_a_late_booking_joins_two_sessions(spark, store):
     arrivals = {"10:00:00": 0, "11:00:00": 0, "11:30:01": 0, "10:30:00": 1}
     rows = [row("booking", booked_at=at(f"2026-01-01 {time}"), currency=str(batch)) for time, batch in arrivals.items()]

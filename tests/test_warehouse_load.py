@@ -7,17 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import mean_amount
-from skyledger.model import WAREHOUSE
+from skyledger.model import OPERATIONAL, WAREHOUSE
 from skyledger.model.warehouse import DIMENSIONS
+from skyledger.plans.chain import catch_up_warehouse
+from skyledger.plans.quarantine_load import load_with_quarantine
+from skyledger.plans.setup import adopt_stored_tables, compact_tables
 from skyledger.reports import ancillary, operational, punctuality, revenue
 from skyledger.reports.control_totals import control_totals
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
+from skyledger.streaming.replay import replay
+from skyledger.streaming.tickets import upsert_tickets
 from skyledger.warehouse.load import BUILDERS, Checks, WarehouseLoad, WarehouseRejected, load_warehouse
 from skyledger.warehouse.passenger_history import load_passenger_history, sightings_on
 from skyledger.warehouse.restatement import restate_flight_fact
 from skyledger.warehouse.views import warehouse_view
-from tests.building import at, frames, one_sale, row
+from tests.building import DAY, at, csv_line, feed_frame, frames, one_sale, row, write_data_folder
 from tests.comparing import assert_same, rows_of
 
 JUNE, JULY, AUGUST = (date(2026, month, 1) for month in (6, 7, 8))
@@ -156,6 +161,45 @@ def test_a_restart_keeps_the_tables_written_before_the_stop(spark, store, awkwar
         assert_same(report(finished).toArrow(), report(view).toArrow())
 
 
+def test_a_restart_on_a_changed_source_starts_afresh(spark, store, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", one_sale())
+    WarehouseLoad(stored_tables(spark, data_dir), store, JUNE).write(["fact_ticket_sales"])
+    write_data_folder(tmp_path / "data", one_sale(ticket=[row("ticket"), row("ticket", ticket_number="T2")]))
+    finished = load_warehouse(stored_tables(spark, data_dir), store, JUNE)
+    assert finished["fact_ticket_sales"].count() == 2
+    assert rows_of(finished["fact_flight_performance"], "tickets_sold") == [(2,)]
+
+
+def test_unchanged_rows_enter_once_their_parents_arrive(spark, store, tmp_path):
+    source = TableStore(spark, str(tmp_path / "tables"))
+    adopt_stored_tables(source, write_data_folder(tmp_path / "data", one_sale(country=[], service=[])))
+    facts = ("fact_flight_performance", "fact_ticket_sales", "bridge_ticket_service", "fact_ticket_service")
+    counts = [[load_warehouse(source.latest(), store, JUNE)[facts[0]].count()]]
+    for parent, names in (("country", facts), ("service", facts[:3]), ("aircraft", facts)):
+        draft = source.draft()
+        draft.upsert(OPERATIONAL[parent], frames(spark, {parent: [row(parent)]})[parent])
+        refreshed = load_warehouse(draft.publish(), store, JULY, names)
+        counts.append([refreshed[name].count() for name in facts])
+    assert counts == [[0], [1, 1, 0, 0], [1, 1, 1, 0], [1, 1, 1, 1]]
+    assert all(refreshed[f"waiting_for_{name}"].isEmpty() for name in facts)
+
+
+def test_the_chain_takes_up_streamed_caught_up_and_extracted_rows(spark, store, tmp_path):
+    source = TableStore(spark, str(tmp_path / "tables"))
+    adopt_stored_tables(source, write_data_folder(tmp_path / "data", one_sale()))
+    lines = (csv_line("ticket", ticket_number=number) for number in ("T2", "T3"))
+    streamed, caught_up = (feed_frame(spark, [(DAY, "ticket", line)]) for line in lines)
+    replay(streamed, F.lit(0), lambda feed: upsert_tickets(feed, source))
+    assert compact_tables(source)["ticket"].columns == OPERATIONAL["ticket"].columns
+    load_with_quarantine(source.latest(), caught_up, source)
+    draft = source.draft()
+    draft.replace(OPERATIONAL["ticket"], frames(spark, {"ticket": [row("ticket", ticket_number="T4")]})["ticket"])
+    draft.publish(job="extract")
+    warehouse = catch_up_warehouse(source, store)
+    assert rows_of(warehouse["fact_ticket_sales"], "ticket_number") == [("T1",), ("T2",), ("T3",), ("T4",)]
+    assert catch_up_warehouse(source, store).version == warehouse.version == 4
+
+
 def test_a_failed_table_is_tried_once_and_a_restart_completes_the_load(spark, store, monkeypatch):
     source, attempts = frames(spark, one_sale()), []
 
