@@ -18,10 +18,10 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
-def document_key(id_column: str, text_column: str) -> Column:
+def document_key(id_column: str, content: str | Column) -> Column:
     """Tells documents apart even where ids repeat or are null. Sorts by id, with null ids last."""
     return F.struct(
-        F.isnull(id_column).alias("anonymous"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("content")
+        F.isnull(id_column).alias("anonymous"), F.col(id_column).alias("id"), F.xxhash64(content).alias("content")
     )
 
 

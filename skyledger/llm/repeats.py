@@ -55,7 +55,7 @@ def _settle_locally(keys: pa.Array, found: list[tuple[int, bool, Ranges]]) -> pa
             **dict(zip(keys.type.names, keys.take(document[order]).flatten(), strict=True)),
             "digest": digest[order].view(np.int64),
             "start": start[order].astype(np.int32),
-            "end": end[order].astype(np.int32),
+            "words": (end - start)[order].astype(np.int32),
             "is_anchor": is_anchor[order],
             "settled": settled,
         }
@@ -84,20 +84,21 @@ def _repeats(docs: DataFrame, id_type: str, cutter: Cutter) -> DataFrame:
             yield _settle_locally(pa.concat_arrays(keys), found)
 
     key_fields = ("anonymous", "id", "content")
-    columns = "digest long, start int, end int, is_anchor boolean, settled boolean"
+    columns = "digest long, start int, words int, is_anchor boolean, settled boolean"
     rows = docs.mapInArrow(occurrences, f"anonymous boolean, id {id_type}, content long, {columns}")
     rows = rows.withColumn("digest", F.when(rows.settled, F.xxhash64(*rows.columns)).otherwise(rows.digest))
 
+    end = rows.start + rows.words
     group = Window.partitionBy("digest").orderBy(*key_fields, "start")
     group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_earliest = rows.id.eqNullSafe(F.first("id").over(group)) & (rows.content == F.first("content").over(group))
     # A passage that overlaps its own earliest occurrence stays, or that one would be damaged.
-    later = ~in_earliest | (rows.start >= F.first("end").over(group))
+    later = ~in_earliest | (rows.start >= F.first(end).over(group))
     wanted = rows.settled | F.when(rows.is_anchor, F.count("*").over(group) > 1).otherwise(later)
     per_document = rows.withColumn("wanted", wanted).where("wanted").groupBy(F.struct(*key_fields).alias("key"))
     return per_document.agg(
         F.collect_list(F.when(~rows.is_anchor, rows.start)).alias("starts"),
-        F.collect_list(F.when(~rows.is_anchor, rows.end)).alias("ends"),
+        F.collect_list(F.when(~rows.is_anchor, end)).alias("ends"),
         F.collect_list(F.when(rows.is_anchor, rows.start)).alias("anchors"),
     )
 
@@ -121,7 +122,9 @@ def remove_repeats(
     ids by a hash of the text. Rows that repeat both id and text are one document, and all get its result. Null and
     empty texts stay as they are, a text of any length is compared in full, and a complete copy becomes empty.
     """
-    key = document_key(id_column, text_column)
+    # Every digest carries its document's key. Where ids are unique, a constant in place of the text's hash is enough.
+    ids_are_unique = docs.select(F.col(id_column).alias("id")).groupBy("id").count().where("count > 1").isEmpty()
+    key = document_key(id_column, F.lit(0) if ids_are_unique else text_column)
     texts = docs.select(key.alias("key"), text_of(text_column).alias("text"))
     id_type = texts.schema["key"].dataType["id"].dataType.simpleString()
     found, readable = unused_name(docs, "found"), unused_name(docs, "text")
