@@ -16,6 +16,7 @@ from skyledger.plans.load_audit import load_audit
 from skyledger.plans.operational_load import LOAD_VIOLATIONS, MISSING_PARENTS, BacklogLoad, load_deliveries
 from skyledger.plans.staging import stage_table
 from skyledger.reports.control_totals import control_totals, row_counts
+from skyledger.session import side_by_side
 from skyledger.sources.csv_files import land_feed, list_deliveries, read_landed_lines
 from skyledger.sources.feed import feed_deliveries, read_feed, read_feed_lines
 from skyledger.sources.scratch import scratch_folder
@@ -49,8 +50,11 @@ def _prepare(spark: SparkSession, data_dir: str, names: Iterable[str] = OPERATIO
     """A new store that holds the stored tables, and an inbox with their deliveries as CSV files."""
     folder = scratch_folder(spark, "load")
     store, inbox = TableStore(spark, f"{folder}/operational"), f"{folder}/inbox"
-    setup.adopt_stored_tables(store, data_dir, names)
-    land_feed(read_feed(spark, data_dir), inbox, names)
+    side_by_side(
+        spark,
+        lambda: setup.adopt_stored_tables(store, data_dir, names),
+        lambda: land_feed(read_feed(spark, data_dir), inbox, names),
+    )
     return store, inbox
 
 

@@ -56,3 +56,8 @@ def for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs at once, and return their results in order."""
+    return for_each(spark, lambda job: job(), jobs)

@@ -5,7 +5,7 @@ rows are checked against the declared constraints, and then all tables are publi
 
 A refresh from a store costs what changed. Each table notes which version of the source it has seen, and each fact has
 a list of the rows that are still waiting for a parent. Only those, and the rows written since, are looked at again.
-Any other source, such as a plain data folder, has no history and is compared whole.
+Any other source, such as a plain data folder, has no history and is compared whole once it has changed.
 """
 
 import uuid
@@ -24,7 +24,7 @@ from skyledger.model import FLIGHT_KEY, WAREHOUSE, Rule, Table, Tables
 from skyledger.model.table import MONEY, plain_table
 from skyledger.model.warehouse import BRIDGE_TICKET_SERVICE, FACT_FLIGHT_PERFORMANCE, FACT_TICKET_SERVICE, FACTS
 from skyledger.operators import constraints, gate, merge
-from skyledger.session import for_each
+from skyledger.session import for_each, side_by_side
 from skyledger.sources.store import Draft, Snapshot, TableStore
 from skyledger.sources.tables import LazyTables
 from skyledger.warehouse import dimensions, facts
@@ -98,16 +98,20 @@ def with_ancestors(names: Iterable[str]) -> list[str]:
     return [name for name in WAREHOUSE if name in needed]
 
 
-def _candidates(source: Tables, warehouse: Snapshot) -> Tables:
-    """For each table that has seen an earlier version of this source, the keys of all rows that it can lack."""
-    if not isinstance(source, Snapshot):
-        return {}
+def _written_since(source: Tables, identity: str, seen: str, name: str) -> DataFrame | None:
+    if seen == identity:
+        return source[name].where("false")
+    return source.written_since(seen, name) if isinstance(source, Snapshot) else None
+
+
+def _candidates(source: Tables, identity: str, warehouse: Snapshot) -> Tables:
+    """For each table that has seen this source or an earlier version of it, the keys of all rows that it can lack."""
     candidates = {}
     for name, origin in ORIGINS.items():
         seen = name in warehouse and warehouse.files[name].marks.get("source")
         if not (seen and origin.tracked_by and origin.name in source):
             continue
-        if (written := source.written_since(seen, origin.name)) is not None:
+        if (written := _written_since(source, identity, seen, origin.name)) is not None:
             keys = written.select(*origin.tracked_by)
             candidates[name] = keys.union(warehouse[WAITING[name].name]) if name in WAITING else keys
     return candidates
@@ -129,8 +133,8 @@ class WarehouseLoad:
         self._failure: Exception | None = None
         # Looking a table up writes it, or waits for the thread that is doing so. That orders parents and children.
         self._loaded = LazyTables(WAREHOUSE, self._load_table)
-        before = self.draft.base
-        self._inputs = LoadInputs(source, before.filled(), self._loaded, load_date, _candidates(source, before))
+        candidates = _candidates(source, self._source_identity, self.draft.base)
+        self._inputs = LoadInputs(source, self.draft.base.filled(), self._loaded, load_date, candidates)
 
     def write(self, names: Iterable[str] = WAREHOUSE) -> None:
         """Write the named tables and their ancestors side by side. Each starts as soon as its parents are written."""
@@ -139,8 +143,8 @@ class WarehouseLoad:
     def publish(self, **note) -> Snapshot:
         """Publish all written tables, or only the violations if there are any."""
         load_date, names = self._inputs.load_date, self._written & WAREHOUSE.keys()
-        jobs = [self._violations, *(partial(self._record_waiting, name) for name in names & WAITING.keys())]
-        violations, *_ = for_each(self.draft.store.spark, lambda job: job(), jobs)
+        bookkeeping = (partial(self._record_waiting, name) for name in names & WAITING.keys())
+        violations, *_ = side_by_side(self.draft.store.spark, self._violations, *bookkeeping)
         if violations:
             raise refuse(self.draft.base, merge.union_all(violations), load_date)
         for name in names:
