@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 INNER_PRODUCT, DISTANCE = "inner_product", "squared_distance"
@@ -24,6 +26,7 @@ INNER_PRODUCT, DISTANCE = "inner_product", "squared_distance"
 BLOCK_COMPONENTS = 1 << 20
 
 _STEP = 256
+_TASKS_PER_PARTITION = 16
 # Bounds are computed in floating point, so they prune only what they miss by more than this share.
 _SLACK = 1e-9
 _LONG_LIMIT = float(2**63 - 1024)
@@ -154,19 +157,24 @@ def top_k(
     def steps(rows: pa.Table) -> list[_Block]:
         return [_Block.of(rows.slice(start, _STEP), width) for start in range(0, len(rows), _STEP)]
 
-    def search_blocks(asking: pa.Table, offered: pa.Table) -> pa.Table:
+    def search_tile(tile: pa.Table) -> pa.Table:
+        asking, offered = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
         if len(asking) == 0 or len(offered) == 0:
             cost = pa.int64() if number == "long" else pa.float64()
             return pa.schema({"query_id": pa.int64(), "id": pa.int64(), "cost": cost}).empty_table()
         offered_steps = steps(offered)
         return pa.concat_tables(_search(step, offered_steps, k, metric) for step in steps(asking))
 
-    left = queries.select("*", own(query_blocks).alias("row"), every(candidate_blocks).alias("column"))
-    right = candidates.select("*", every(query_blocks).alias("row"), own(candidate_blocks).alias("column"))
-    # A task's work is the product of two blocks, so Spark must not merge tasks because their input is small.
-    tiles = query_blocks * candidate_blocks
-    left, right = (side.repartition(tiles, "row", "column").groupBy("row", "column") for side in (left, right))
-    best = left.cogroup(right).applyInArrow(search_blocks, f"query_id long, id long, cost {number}")
+    def tiled(rows: DataFrame, asks: bool, query_block: Column, candidate_block: Column) -> DataFrame:
+        placed = rows.select("*", F.lit(asks).alias("asks"), query_block.alias("down"), candidate_block.alias("across"))
+        return placed.selectExpr("id", "vector", "asks", f"bigint(down) * {candidate_blocks} + across AS tile")
+
+    left = tiled(queries, True, own(query_blocks), every(candidate_blocks))
+    right = tiled(candidates, False, every(query_blocks), own(candidate_blocks))
+    # A tile's work is the product of its blocks, so tiles are dealt out in turn and never hashed or merged by size.
+    tasks = min(query_blocks * candidate_blocks, _TASKS_PER_PARTITION * shuffle_partitions(left.sparkSession))
+    dealt = left.union(right).withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+    best = dealt.groupBy("task", "tile").applyInArrow(search_tile, f"query_id long, id long, cost {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", "id"))
     score = best.cost if metric == DISTANCE else -best.cost
     ranked = best.select("query_id", rank.alias("rank"), best.id.alias(id_column), score.alias("score"))
