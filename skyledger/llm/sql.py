@@ -38,7 +38,8 @@ WITH split AS (
         FROM signals WHERE n_words > 0
     )
 ), fenced AS (
-    SELECT *, CASE WHEN count(sketched) OVER own >= 50 THEN quantile_disc(sketched, [0.25, 0.75]) OVER own
+    SELECT *, CASE WHEN count(sketched) OVER own = 0 THEN NULL
+        WHEN count(sketched) OVER own >= 50 THEN quantile_disc(sketched, [0.25, 0.75]) OVER own
         WHEN count(sketched) OVER spoken >= 50 THEN quantile_disc(sketched, [0.25, 0.75]) OVER spoken
         ELSE quantile_disc(sketched, [0.25, 0.75]) OVER (PARTITION BY rule) END AS quartiles
     FROM measured WINDOW own AS (PARTITION BY rule, lang, source), spoken AS (PARTITION BY rule, lang)

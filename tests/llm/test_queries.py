@@ -1,27 +1,64 @@
 """The corpus queries and the pipeline over the sample tables."""
 
 import re
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skyledger.llm import queries, sql
 from skyledger.llm.chat import format_reply_trees
 from skyledger.llm.reply_trees import turns_as_messages
-from skyledger.llm.settings import held_out, read_table
+from skyledger.llm.settings import held_out, read_table, tokenizer_path
+from skyledger.llm.simhash import fingerprint
 from skyledger.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A data folder with the odd rows, numbered afresh."""
+    folder = tmp_path_factory.mktemp("odd")
+    rows = [(number, *row[1:]) for number, row in enumerate(ODD_ROWS)]
+    pq.write_table(documents(spark, rows).toArrow(), folder / "documents.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", ["document_quality", "url_verdicts", "nearest_embeddings"])
 def test_query_matches_its_statement(spark, samples, name):
     data_dir = str(samples / "sf0.01")
     assert_matches_sql(getattr(queries, name)(spark, data_dir), getattr(sql, name.upper()), data_dir)
 
 
+def test_quality_matches_its_statement_on_odd_rows(spark, odd_dir):
+    assert_matches_sql(queries.document_quality(spark, odd_dir), sql.DOCUMENT_QUALITY, odd_dir)
+
+
+def test_token_digests_are_those_of_the_library_s_ids(spark, odd_dir):
+    library, expected = Tokenizer.from_file(tokenizer_path().removeprefix("file:")), []
+    for number, (_, text, *_) in enumerate(ODD_ROWS):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        spelled = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        expected.append((number, len(ids), *(sha256(each.encode()).hexdigest() for each in spelled)))
+    assert rows_of(queries.token_round_trip(spark, odd_dir)) == expected
+
+
+def test_fingerprints_are_spelled_as_sixteen_hexadecimal_digits(spark, odd_dir):
+    expected = [f"{fingerprint((text or '').encode()) % 2**64:016x}" for _, text, *_ in ODD_ROWS]
+    classes = [(number, digits, expected.index(digits)) for number, digits in enumerate(expected)]
+    assert rows_of(queries.near_duplicate_documents(spark, odd_dir)) == classes
+
+
+def test_the_training_mix_meets_the_weights_of_its_domains(spark, samples):
+    tokens = dict(rows_of(queries.training_mix(spark, str(samples / "sf0.1")).groupBy("domain").sum("n_tokens")))
+    shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
+    assert shares == pytest.approx({"web": 0.55, "news": 0.25, "reference": 0.2}, abs=0.01)
+
+
 def test_held_out_languages_are_right(spark, samples):
     data_dir = str(samples / "sf0.01")
     tested = queries.document_languages(spark, data_dir).where("held_out")
