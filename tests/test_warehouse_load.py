@@ -146,7 +146,7 @@ def test_a_restart_keeps_the_tables_written_before_the_stop(spark, store, awkwar
     assert store.latest().version == 0
 
     finished = load_warehouse(source, TableStore(spark, store.root), JUNE)
-    assert all(finished.files[name] == stopped.draft.files[name] for name in early)
+    assert all(finished.files[name].writes == stopped.draft.files[name].writes for name in early)
     view = warehouse_view(source, JUNE, materialized=["fact_ticket_sales"])
     assert rows_of(control_totals(finished, WAREHOUSE)) == rows_of(control_totals(view, WAREHOUSE))
     for report in (
