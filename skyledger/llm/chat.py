@@ -58,18 +58,20 @@ def render_turns(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parts.select(*keys, "position", rendered, start.alias("loss_start"), end.alias("loss_end"))
 
 
-def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
+def format_conversations(turns: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Per ``keys``: the turns in order of ``position`` as ``formatted`` text, and its ``loss_spans``.
 
     The spans are half-open code point ranges, one for each assistant text and without markers. Null roles and texts
-    are empty, null keys group together, and turns at the same position go by their rendered text.
+    are empty, null keys group together, and turns at the same position go by their rendered text. The ``carried``
+    columns must be the same on all turns of a conversation.
     """
     earlier = Window.partitionBy(*keys).orderBy("position", "rendered").rowsBetween(Window.unboundedPreceding, -1)
     offset = len(BEGIN) + F.zeroifnull(F.sum(F.length("rendered")).over(earlier))
-    placed = render_turns(turns, keys).withColumn("offset", offset)
+    placed = render_turns(turns, [*keys, *carried]).withColumn("offset", offset)
     span = F.expr("struct(`offset` + loss_start AS start, `offset` + loss_end AS `end`)")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "rendered")))["rendered"]
     return placed.groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in carried),
         F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("formatted"),
         F.sort_array(F.collect_list(F.when(placed.loss_start.isNotNull(), span))).alias("loss_spans"),
     )
@@ -77,7 +79,8 @@ def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def format_reply_trees(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
     """One formatted conversation for each of the ``best_paths`` of every tree, which also defines the odd cases."""
-    return format_conversations(best_paths(messages, paths_per_tree), ["tree_id", "leaf_id", "path_rank", "path_score"])
+    turns = best_paths(messages, paths_per_tree)
+    return format_conversations(turns, ["tree_id", "leaf_id"], carried=["path_rank", "path_score"])
 
 
 def parse_turns(formatted: Column) -> Column:

@@ -41,6 +41,9 @@ def _nodes(messages: DataFrame) -> DataFrame:
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
+    rows = materialize(rows)
+    if rows.groupBy("node").count().where("count > 1").isEmpty():
+        return rows
     version = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "parent", "role", "text"))
     return materialize(rows.withColumn("version", version).where("version = 1").drop("version"))
 
