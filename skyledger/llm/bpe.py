@@ -7,6 +7,7 @@ task merges each different fragment once and assembles its documents from the re
 
 import json
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
@@ -140,6 +141,23 @@ def encode(docs: DataFrame, bpe: ByteBpe, text_column: str = "text") -> DataFram
     return with_fields(docs, F.struct(ids.alias("token_ids"))).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def round_trip(docs: DataFrame, bpe: ByteBpe, text_column: str = "text") -> DataFrame:
+    """As ``encode``, and add the ``decoded_text`` of the ids. Doing both at once needs one Python process per task."""
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder = FragmentEncoder(bpe)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            fields = [ids, ids.value_lengths().cast(pa.int64()), bpe.decode(ids)]
+            return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "decoded_text"])
+
+        return there_and_back
+
+    result_type = "token_ids array<int>, n_tokens long, decoded_text string"
+    return with_fields(docs, map_texts(text_column, prepare, result_type))
+
+
 def decoded(ids: str | Column, bpe: ByteBpe) -> Column:
     """The text of a list of token ids, special tokens included.
 

@@ -39,11 +39,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     tokenizer = bpe.load_bpe(spark, tokenizer_path())
-    return bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer).select(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from skyledger.llm.batches import flat_bytes
-from skyledger.llm.bpe import ByteBpe, FragmentEncoder, decoded, encode
+from skyledger.llm.bpe import ByteBpe, FragmentEncoder, decoded, encode, round_trip
 from skyledger.llm.settings import TOKENIZER_FILE
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, with_clashing_columns
@@ -67,4 +67,6 @@ def test_odd_rows_make_the_round_trip(spark, bpe, library):
     for text, ids, n_tokens, restored in rows:
         assert (ids, n_tokens, restored) == (library.encode(text or "").ids, len(ids), text or "")
     assert_clashing_columns_survive(encoded, "token_ids", "n_tokens")
-    assert encode(documents(spark, []), bpe).isEmpty()
+    at_once = round_trip(with_clashing_columns(documents(spark, ODD_ROWS)), bpe)
+    assert rows_of(at_once, "text", "token_ids", "n_tokens", "decoded_text") == rows
+    assert encode(documents(spark, []), bpe).isEmpty() and round_trip(documents(spark, []), bpe).isEmpty()
