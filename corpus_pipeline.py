@@ -65,10 +65,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` tells whether the ids decode to the text again.
     """
-    tokenizer = bpe.load_bpe(spark, tokenizer_path())
-    encoded = bpe.encode(_documents(spark, docs), tokenizer)
-    restored = bpe.decoded("token_ids", tokenizer) == F.coalesce("text", F.lit(""))
-    return encoded.withColumn("round_trip", restored).drop("text")
+    encoded = bpe.round_trip(_documents(spark, docs), bpe.load_bpe(spark, tokenizer_path()))
+    restored = F.col("decoded_text") == F.coalesce("text", F.lit(""))
+    return encoded.withColumn("round_trip", restored).drop("text", "decoded_text")
 
 
 STAGES = [
