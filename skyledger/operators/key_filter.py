@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 WORDS = 1 << 21
 
+_WORD = f"pmod(_digest, {WORDS})"
+_MASK = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (32, 38, 44, 50))
+
 
 def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows that agree with a ``wanted`` row in the columns ``on``, which must have the same types, and a few more.
 
     Whether a row passes depends on those columns alone, so all rows with one key pass or none does.
     """
-    digest = f"xxhash64({', '.join(on)})"
-    word = f"pmod({digest}, {WORDS})"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 38, 44, 50))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({mask}) & ~_bits) = 0"), "left_semi")
+    # Behind a generator the key is hashed once, and the filter is not copied into every branch of a union.
+    digest = f"explode(array(xxhash64({', '.join(on)}))) AS _digest"
+    words = wanted.selectExpr(digest).groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_MASK}) AS _bits"))
+    passes = F.expr(f"{_WORD} = _word AND (({_MASK}) & ~_bits) = 0")
+    return rows.selectExpr("*", digest).join(F.broadcast(words), passes, "left_semi").drop("_digest")

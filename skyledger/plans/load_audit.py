@@ -16,6 +16,8 @@ from skyledger.model import OPERATIONAL
 from skyledger.operators.key_filter import narrowed
 from skyledger.operators.merge import union_all
 from skyledger.plans.operational_load import delivery_history
+from skyledger.session import for_each
+from skyledger.sources.scratch import materialize
 from skyledger.sources.store import CHANGE_ORDER, Snapshot, TableStore
 from skyledger.sources.tables import empty_frame, literal_frame
 
@@ -34,14 +36,19 @@ def _generations(snapshots: list[Snapshot]) -> Iterator[tuple[str, list[Snapshot
 
 def table_sizes(store: TableStore, snapshots: list[Snapshot]) -> DataFrame:
     """The ``row_count`` of every operational table in each of the snapshots, which are given oldest first."""
-    nothing = empty_frame(store.spark, _KEY_SCHEMA)
-    bases, changes, wanted = [nothing], [nothing], []
-    for generation, (name, run) in enumerate(_generations(snapshots)):
-        last, columns = run[-1], (str(generation), key_id(OPERATIONAL[name].key), f"zeroifnull({CHANGE_ORDER})")
-        for keys, folders in ((bases, last.files[name].folders), (changes, last.files[name].changes)):
-            keys.append(last.read_writes(name, folders).selectExpr(*columns).toDF(*nothing.columns))
-        wanted += [(name, snapshot.version, generation) for snapshot in run]
-    base, delivered, key = union_all(bases), union_all(changes), ["generation", "row_key"]
+    nothing, generations = empty_frame(store.spark, _KEY_SCHEMA), list(_generations(snapshots))
+    wanted = [(name, snapshot.version, number) for number, (name, run) in enumerate(generations) for snapshot in run]
+
+    def keys_in(part: str) -> DataFrame:
+        def read(number: int) -> DataFrame:
+            name, (*_, last) = generations[number]
+            rows = last.read_writes(name, getattr(last.files[name], part))
+            row_key, written = key_id(OPERATIONAL[name].key), f"zeroifnull({CHANGE_ORDER})"
+            return rows.selectExpr(f"{number} AS generation", f"{row_key} AS row_key", f"{written} AS written")
+
+        return union_all([nothing, *for_each(store.spark, read, range(len(generations)))])
+
+    base, delivered, key = keys_in("folders"), materialize(keys_in("changes")), ["generation", "row_key"]
     first_writes = delivered.union(narrowed(base, delivered, key)).groupBy(key).agg(F.min("written").alias("written"))
     arrivals = base.unionByName(first_writes.where("written > 0")).groupBy("generation", "written").count()
     return (
