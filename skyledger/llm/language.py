@@ -1,6 +1,6 @@
 """Language identification by compression: a text belongs to the language whose PPM model codes it in fewest bits."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,22 +9,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm import ppm
+from skyledger.llm import ppm, ppm_joins
 from skyledger.llm.batches import PIECE_BYTES, map_texts, pieces
-from skyledger.llm.frames import text_of, with_fields
+from skyledger.llm.frames import look_up, text_of, unused_name, with_fields
 from skyledger.sources.scratch import materialize
 
 UNDETERMINED = "und"
 ORDER = 3
-# The size of the model that every task receives, at about 30 bytes per node.
-MAX_NODES = 2_000_000
+# The most that a task receives of a model, at about 30 bytes per node. No prediction depends on it.
+SHIPPED_NODES = 2_000_000
 MIN_SCORE = 0.65
 
 _COUNTS_HELD = 500_000
+_VERDICT = "lang_pred string, score double, bits_per_byte double"
+
+
+def _verdicts(languages: Sequence[str], bits: np.ndarray, n_bytes: np.ndarray) -> pa.Array:
+    """Choose from the ``bits`` of each text (rows) under each language (columns). No bytes means undetermined."""
+    size, decided = len(n_bytes), (n_bytes > 0) & bool(languages)
+    chosen, scores, rates = np.full(size, UNDETERMINED, object), np.zeros(size), np.zeros(size)
+    if decided.any():
+        bits, n_bytes = bits[decided], n_bytes[decided]
+        fewest = bits.min(axis=1)
+        # Storing the bytes as they are competes too, so a text that no model compresses scores near 0.
+        rivals = np.column_stack([bits, 8.0 * n_bytes]) - fewest[:, None]
+        chosen[decided] = np.array(languages, object)[bits.argmin(axis=1)]
+        scores[decided] = np.exp2(-np.logaddexp2.reduce(-rivals, axis=1))
+        rates[decided] = fewest / n_bytes
+    fields = [pa.array(chosen, pa.string()), pa.array(scores), pa.array(rates, mask=~decided)]
+    return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """Context trees that are small enough to send to every task, so that texts are scored without a shuffle."""
+
     order: int
     trees: dict[str, ppm.ContextTree]
 
@@ -43,18 +62,36 @@ class LanguageModel:
         return bits, np.diff(bounds) - self.order
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        languages, scores, rates = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
-        decided = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.trees)
-        if decided.any():
-            bits, n_bytes = self.code_lengths(texts.filter(decided))
-            fewest = bits.min(axis=1)
-            # Storing the bytes as they are competes too, so a text that no model compresses scores near 0.
-            rivals = np.column_stack([bits, 8.0 * n_bytes]) - fewest[:, None]
-            languages[decided] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
-            scores[decided] = np.exp2(-np.logaddexp2.reduce(-rivals, axis=1))
-            rates[decided] = fewest / n_bytes
-        fields = [pa.array(languages, pa.string()), pa.array(scores), pa.array(rates, mask=~decided)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
+        bits, n_bytes = self.code_lengths(texts)
+        return _verdicts(list(self.trees), bits, n_bytes * ppm.has_letter(texts))
+
+    def identify(self, docs: DataFrame, text_column: str) -> DataFrame:
+        return with_fields(docs, map_texts(text_column, lambda: self.predict, _VERDICT))
+
+
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """Context trees of any size, kept as a table of ``counts``. Its verdicts are those of ``LanguageModel``."""
+
+    order: int
+    languages: list[str]
+    counts: DataFrame
+    shipped_nodes: int
+
+    def identify(self, docs: DataFrame, text_column: str) -> DataFrame:
+        languages = self.languages
+
+        @F.arrow_udf(_VERDICT)
+        def verdict(bits: pa.Array, n_bytes: pa.Array) -> pa.Array:
+            return _verdicts(languages, bits.flatten().to_numpy().reshape(-1, len(languages)), n_bytes.to_numpy())
+
+        key, found = F.unhex(F.sha2(text_of(text_column), 256)), unused_name(docs, "language")
+        texts = docs.select(key.alias("key"), text_of(text_column).alias("text"))
+        grams = _count_grams(texts.selectExpr("'' AS lang", "text"), self.order).selectExpr("gram", "n AS uses")
+        prices = materialize(ppm_joins.price_grams(grams, self.counts, self.order))
+        lengths = ppm_joins.code_lengths(texts, prices, self.order, len(languages), self.shipped_nodes)
+        verdicts = materialize(lengths.select("key", verdict("bits", "n_bytes").alias("verdict")))
+        return with_fields(look_up(docs, key, verdicts, found), F.col(found)["verdict"]).drop(found)
 
 
 def _gram_counts(batch: pa.RecordBatch, order: int) -> Iterator[pa.Table]:
@@ -72,12 +109,8 @@ def _summed(tables: list[pa.Table]) -> pa.Table:
     return sums.rename_columns({"n_sum": "n"})
 
 
-def count_contexts(
-    docs: DataFrame, order: int = ORDER, label_column: str = "lang", text_column: str = "text"
-) -> DataFrame:
-    """How often (``n``) each ``gram`` with each context length (``depth``) occurs in each ``lang``, over all rows."""
-    if not 1 <= order <= ppm.MAX_ORDER:
-        raise ValueError(f"the order must be between 1 and {ppm.MAX_ORDER}")
+def _count_grams(texts: DataFrame, order: int) -> DataFrame:
+    """How often (``n``) each ``gram`` with its full context occurs in the ``text`` of each ``lang``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
@@ -90,42 +123,50 @@ def count_contexts(
         if held:
             yield from _summed(held).to_batches()
 
+    return texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
+def count_contexts(
+    docs: DataFrame, order: int = ORDER, label_column: str = "lang", text_column: str = "text"
+) -> DataFrame:
+    """How often (``n``) each ``gram`` with each context length (``depth``) occurs in each ``lang``, over all rows."""
+    if not 1 <= order <= ppm.MAX_ORDER:
+        raise ValueError(f"the order must be between 1 and {ppm.MAX_ORDER}")
     labelled = docs.select(F.col(label_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
-    partial = labelled.where("lang IS NOT NULL").mapInArrow(count, "lang string, gram long, n long")
-    longest = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    suffixes = F.array(*(F.col("gram").bitwiseAND(ppm.suffix_mask(depth)) for depth in range(order + 1)))
-    every_depth = longest.select("lang", F.posexplode(suffixes).alias("depth", "gram"), "n")
+    every_depth = _count_grams(labelled.where("lang IS NOT NULL"), order).select("lang", ppm_joins.suffixes(order), "n")
     return every_depth.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n"))
 
 
 def learn_languages(
     docs: DataFrame,
     order: int = ORDER,
-    max_nodes: int = MAX_NODES,
+    shipped_nodes: int = SHIPPED_NODES,
     label_column: str = "lang",
     text_column: str = "text",
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Count the contexts of all labelled texts in full, and freeze them into one tree per language.
 
-    Rows with a null label or an empty text teach nothing, and repeated rows count each time. If the trees together
-    have more than ``max_nodes`` nodes, those that are rarest within their language give way to shorter contexts.
+    Rows with a null label or an empty text teach nothing, and repeated rows count each time. No count is dropped: if
+    the trees together have more than ``shipped_nodes`` nodes, they stay in a table and texts are scored by joins.
     """
     counts = materialize(count_contexts(docs, order, label_column, text_column))
-    sizes = materialize(counts.where("depth = 0").groupBy("lang").agg(F.sum("n").alias("size")))
-    commonest = counts.join(sizes, "lang").orderBy(F.expr("n / size").desc(), "depth", "lang", "gram").limit(max_nodes)
-    nodes = commonest.drop("size").toArrow()
-    trees = {}
-    for language in sorted(nodes["lang"].unique().to_pylist()):
+    sizes = dict(counts.groupBy("lang").count().collect())
+    if sum(sizes.values()) > shipped_nodes:
+        return StoredLanguageModel(order, sorted(sizes), counts, shipped_nodes)
+    nodes, trees = counts.toArrow(), {}
+    for language in sorted(sizes):
         own = nodes.filter(pc.equal(nodes["lang"], language))
         trees[language] = ppm.ContextTree(order, *(own[name].to_numpy() for name in ("depth", "gram", "n")))
     return LanguageModel(order, trees)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred``, its probability ``score`` and ``bits_per_byte`` from the whole text, without a shuffle.
+def identify_language(
+    docs: DataFrame, model: LanguageModel | StoredLanguageModel, text_column: str = "text"
+) -> DataFrame:
+    """Add ``lang_pred``, its probability ``score`` and ``bits_per_byte`` from the whole text, however long it is.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model that learned nothing.
-    Equal code lengths go to the language that sorts first. Repeated rows get the same answer.
+    Equal code lengths go to the language that sorts first. Repeated rows get the same answer, and an empty table gives
+    an empty result. Input columns with those three names are replaced, and all others pass through.
     """
-    result_type = "lang_pred string, score double, bits_per_byte double"
-    return with_fields(docs, map_texts(text_column, lambda: model.predict, result_type))
+    return model.identify(docs, text_column)

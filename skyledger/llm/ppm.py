@@ -24,6 +24,10 @@ def suffix_mask(depth: int) -> int:
     return (1 << 8 * (depth + 1)) - 1
 
 
+def has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def byte_stream(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The bytes to be coded and where each text starts in them.
 
@@ -72,7 +76,7 @@ class _Level:
 
 
 class ContextTree:
-    """One language's counts. Every gram must come with all its suffixes, as it does when rare ones are pruned."""
+    """One language's counts. Every gram must come with all its suffixes."""
 
     def __init__(self, order: int, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray):
         self._levels: list[_Level] = []
