@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import language
-from skyledger.llm.language import MIN_SCORE, ORDER, identify_language, learn_languages
-from tests.comparing import rows_of
+from skyledger.llm.language import MIN_SCORE, ORDER, StoredLanguageModel, identify_language, learn_languages
+from tests.comparing import assert_same, rows_of
 from tests.llm.corpus import (
     ODD_ROWS,
     SYLLABLES,
@@ -60,23 +60,41 @@ def test_code_lengths_are_those_of_a_byte_by_byte_coder(model, monkeypatch, piec
     assert np.allclose(bits, [[bits_by_hand(text, lang) for lang in SYLLABLES] for text in texts])
 
 
-@pytest.mark.parametrize(("order", "max_nodes"), [(3, 100_000), (5, 600)])
-def test_unseen_texts_get_their_language(spark, order, max_nodes):
-    learned = learn_languages(documents(spark, TRAINING), order, max_nodes)
+@pytest.mark.parametrize(("order", "shipped_nodes"), [(3, 100_000), (5, 600)])
+def test_unseen_texts_get_their_language(spark, order, shipped_nodes):
+    learned = learn_languages(documents(spark, TRAINING), order, shipped_nodes)
     texts = [(0, prose(-size, size, lang).upper(), lang) for size in range(3, 40) for lang in SYLLABLES]
     unseen = documents(spark, texts)
     assert identify_language(unseen, learned).where("lang_pred != lang OR score < 0.99").isEmpty()
 
 
+@pytest.mark.parametrize("shipped_nodes", [0, 900])
+def test_a_model_too_large_to_ship_gives_the_same_verdicts(spark, model, shipped_nodes):
+    stored = learn_languages(documents(spark, TRAINING), shipped_nodes=shipped_nodes)
+    assert isinstance(stored, StoredLanguageModel)
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (11, "12 + 🛫"), (12, "ta 漢字 sch"), (13, "e")]))
+    joined = identify_language(docs, stored)
+    assert_same(joined.toArrow(), identify_language(docs, model).toArrow())
+    assert_clashing_columns_survive(joined, "lang_pred", "score")
+
+
+def test_a_model_too_large_to_ship_takes_an_empty_table(spark, model):
+    stored, nothing = learn_languages(documents(spark, TRAINING), shipped_nodes=30), documents(spark, [])
+    identified = identify_language(nothing, stored)
+    assert identified.isEmpty() and identified.dtypes == identify_language(nothing, model).dtypes
+
+
 def test_the_whole_text_counts_and_unknown_scripts_score_low(model):
     texts = [f"{prose(1, 2000, 'aa')} {prose(1, 9000, 'bb')}", "これは別の言語です" * 5]
     mixed, unknown = model.predict(pa.array(texts)).to_pylist()
     assert mixed["lang_pred"] == "bb" and unknown["lang_pred"] in SYLLABLES and unknown["score"] < MIN_SCORE
 
 
-def test_equal_models_tie_in_favour_of_the_first_language(spark):
+@pytest.mark.parametrize("shipped_nodes", [100, 100_000])
+def test_equal_models_tie_in_favour_of_the_first_language(spark, shipped_nodes):
     docs = documents(spark, [(1, prose(1, 99), "zz"), (2, prose(1, 99), "yy")])
-    assert rows_of(identify_language(docs, learn_languages(docs)), "lang_pred", "score") == [("yy", 0.5)] * 2
+    identified = identify_language(docs, learn_languages(docs, shipped_nodes=shipped_nodes))
+    assert rows_of(identified, "lang_pred", "score") == [("yy", 0.5)] * 2
 
 
 def test_odd_rows(spark, model):
