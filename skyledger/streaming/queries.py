@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import is_live, total
 from skyledger.model import Table
 from skyledger.model.warehouse import FACT_TICKET_SALES
-from skyledger.operators.snowflake import with_airline_code, with_flight_month
 from skyledger.plans.setup import adopt_stored_tables, reset_tables
 from skyledger.sources.feed import read_feed
 from skyledger.sources.store import TableStore, scratch_store
@@ -42,17 +40,7 @@ def stream_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         scattered("ticket_number"),
         lambda stream: tickets.append_sales(stream, source, store, STORED_AS_OF),
     )
-    warehouse = store.latest()
-    totals = (
-        with_flight_month(warehouse[FACT_TICKET_SALES.name])
-        .groupBy("airline_key", "flight_month")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_if(is_live()).alias("tickets_sold"),
-            total("price", is_live()).alias("total_revenue"),
-        )
-    )
-    return with_airline_code(totals, warehouse).select("airline_code", *totals.columns[1:])
+    return tickets.sales_per_airline_and_month(store.latest())
 
 
 def stream_weekly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

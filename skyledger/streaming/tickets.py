@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.measures import is_live, total
 from skyledger.model import Tables
 from skyledger.model.operational import TICKET
 from skyledger.model.table import plain_table
 from skyledger.model.warehouse import FACT_TICKET_SALES
 from skyledger.operators import gate, merge
 from skyledger.operators.parse import is_valid
+from skyledger.operators.snowflake import with_airline_code, with_flight_month
 from skyledger.plans.quarantine_load import QUARANTINE
 from skyledger.sources.feed import LINE_ORDER, parsed_lines
 from skyledger.sources.scratch import materialize
@@ -70,3 +72,17 @@ def append_sales(tickets: DataFrame, source: Tables, warehouse: TableStore, load
             raise refuse(draft.base, gate.constraint_violations([fact], added, trusted=stored), load_date)
 
     return into_store(tickets, warehouse, "sales_fact", apply_batch)
+
+
+def sales_per_airline_and_month(warehouse: Tables) -> DataFrame:
+    """The sales fact's rows, live tickets and their revenue per airline and month of the flight."""
+    totals = (
+        with_flight_month(warehouse[FACT_TICKET_SALES.name])
+        .groupBy("airline_key", "flight_month")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if(is_live()).alias("tickets_sold"),
+            total("price", is_live()).alias("total_revenue"),
+        )
+    )
+    return with_airline_code(totals, warehouse).select("airline_code", *totals.columns[1:])

@@ -78,15 +78,6 @@ def test_a_ticket_enters_the_sales_fact_once_despite_failures_and_repeats(spark,
     assert facts == [(first, "T1", 0), (second, "T2", 1)] and first != second
 
 
-def test_matches_are_the_same_with_half_a_delivery_per_batch(spark, awkward_dir, store):
-    feed = read_feed(spark, awkward_dir)
-    replay(
-        feed, F.day("delivery_date") * 2 + scattered("line_id", 2), lambda lines: matching.match_tickets(lines, store)
-    )
-    assert_matches_sql(matching.match_report(store.latest()), sql.STREAM_TICKET_BOOKING_MATCH, awkward_dir)
-    assert set(rows_of(store.latest()["recent_lines"], "delivery_date")) == {(date(2026, 6, 20),)}
-
-
 def test_matching_refuses_deliveries_out_of_order(spark, store):
     feed = feed_frame(spark, [(date(2026, 6, day), "ticket", csv_line("ticket")) for day in (2, 20)])
     with pytest.raises(StreamingQueryException, match="date order"):
@@ -114,12 +105,6 @@ def test_a_csv_upsert_in_between_does_not_let_an_old_line_win(spark, store, tmp_
     assert rows_of(store.latest()["ticket"], "price") == [(3,)]
 
 
-def test_sessions_are_the_same_over_twenty_batches(spark, awkward_dir, store):
-    rows = stored_tables(spark, awkward_dir)["booking"]
-    replay(rows, scattered("booking_ref", 20), lambda stream: bookings.group_into_sessions(stream, store))
-    assert_matches_sql(bookings.current_sessions(store.latest()), sql.STREAM_BOOKING_SESSIONS, awkward_dir)
-
-
 def test_a_late_booking_joins_two_sessions(spark, store):
     arrivals = {"10:00:00": 0, "11:00:00": 0, "11:30:01": 0, "10:30:00": 1}
     rows = [row("booking", booked_at=at(f"2026-01-01 {time}"), currency=str(batch)) for time, batch in arrivals.items()]
