@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.analytics import passengers, payments
 from skyledger.model import OPERATIONAL
-from skyledger.network import connections, journeys, rotations
+from skyledger.network import connections, journeys, paths, rotations
 from skyledger.quality import lines, profile, reconciliation, transitions
 from skyledger.reports import currency, markets
 from skyledger.sources.tables import literal_frame
@@ -42,6 +42,24 @@ def test_connections_leave_between_45_and_240_minutes_after_landing(spark):
     assert rows_of(found.where("hub_airport = 'BBB'"), "connections", "min_wait_minutes") == [(2, 45)]
 
 
+def test_the_earliest_arrival_leaves_45_minutes_to_change_planes(spark):
+    flights = [row("flight"), onward("EARLY", 45 - TICK), onward("MADE", 45), onward("LATE", 46)]
+    found = paths.earliest_arrivals(frames(spark, one_sale(flight=flights, route=ROUTES))).where("min_legs = 2")
+    assert rows_of(found, "destination_airport", "earliest_arrival") == [("CCC", at("2026-03-01 10:45"))]
+
+
+def test_a_journey_goes_on_after_a_layover_of_up_to_six_hours(spark):
+    second_legs = [onward(f"F{number}", wait) for number, wait in enumerate((-TICK, 0, 360, 360 + TICK))]
+    numbers = [leg["flight_number"] for leg in second_legs]
+    trips = ({"passenger_passport": own, "flight_number": leg} for own in numbers for leg in ("A1100", own))
+    rows = one_sale(flight=[row("flight"), *second_legs], route=ROUTES, **sold(*trips))
+    assert rows_of(journeys.passenger_journeys(frames(spark, rows))) == [
+        ("AAA", "BBB", 1, 2, 2),
+        ("AAA", "CCC", 2, 2, 2),
+        ("BBB", "CCC", 1, 2, 2),
+    ]
+
+
 def test_missed_connections_tell_delays_from_layovers_booked_too_short(spark):
     second_legs = [
         onward("SHORT", 45 - TICK),
