@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import text_of
+from skyledger.operators.ordered import ordered_groups
 from skyledger.sources.scratch import checkpoint, materialize
 
+# Up to this rank, Spark picks each task's best rows of a group before it shuffles them.
+_RANKS_PICKED_EARLY = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def turns_as_messages(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees without branches: each row answers the one before.
@@ -68,6 +72,21 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     return steps
 
 
+def _ranked(paths: DataFrame, limit: int | None) -> DataFrame:
+    """The paths up to a ``path_rank`` of ``limit`` within their tree. No task gets all paths of a large tree.
+
+    A few are picked before the shuffle. If many or all are wanted, the tree is cut into ranges of merit instead.
+    """
+    if limit is not None and limit <= int(paths.sparkSession.conf.get(_RANKS_PICKED_EARLY)):
+        by_merit = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("length"), "leaf_id")
+        ranked = paths.withColumn("path_rank", F.row_number().over(by_merit))
+    else:
+        keyed = paths.selectExpr("*", "struct(tree_id) AS tree", "-path_score AS demerit", "-length AS shortness")
+        in_order = ordered_groups(keyed, ["tree"], ["demerit", "shortness", "leaf_id"])
+        ranked = in_order.with_rank_and_size("place", "paths").rows.withColumn("path_rank", F.col("place").cast("int"))
+    return ranked if limit is None else ranked.where(ranked.path_rank <= limit)
+
+
 def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
     """The messages of each tree's best paths, or of all its paths for ``None``.
 
@@ -81,10 +100,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     rooted = reduce(DataFrame.union, (step.where("above IS NULL") for step in steps))
     leaves = rooted.join(nodes.selectExpr("parent AS node").distinct(), "node", "left_anti")
     paths = leaves.selectExpr("*", "node.tree AS tree_id", "node.id AS leaf_id", "total / length AS path_score")
-    by_merit = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("length"), "leaf_id")
-    paths = paths.withColumn("path_rank", F.row_number().over(by_merit))
-    if paths_per_tree is not None:
-        paths = paths.where(paths.path_rank <= paths_per_tree)
+    paths = _ranked(paths, paths_per_tree)
 
     # From each leaf, taking or leaving every jump in turn reaches each of its ancestors exactly once.
     path = ["tree_id", "leaf_id", "path_rank", "path_score"]

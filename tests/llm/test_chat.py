@@ -1,14 +1,17 @@
 """All chat turns are made up."""
 
 import random
+import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.chat import CONTROL_STRINGS, format_reply_trees, parse_turns, trained_texts
 from skyledger.llm.reply_trees import best_paths, turns_as_messages
 from tests.comparing import rows_of
 from tests.llm.corpus import frame, with_clashing_columns
+from tests.measuring import measured
 
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 MESSAGES = pa.schema(
@@ -55,6 +58,26 @@ def test_all_paths_and_their_ranks_match_walking_up_from_each_leaf(spark):
     assert rows_of(found, "tree_id", "path_rank", "position", "text") == expected
 
 
+@pytest.mark.parametrize(
+    ("limit", "spread_by"), [(3, "WindowGroupLimit.*Partial"), (1100, "rangepartitioning"), (None, "rangepartitioning")]
+)
+def test_a_tree_with_most_of_the_paths_is_ranked_across_tasks(spark, many_tasks, tmp_path, limit, spread_by):
+    messages, expected = [], []
+    for tree, size in ((None, 1200), (1, 6)):
+        messages += [(tree, node, 0 if node else None, "user", "", node % 7) for node in range(size)]
+        best = sorted(range(1, size), key=lambda leaf: (-(leaf % 7), leaf))[:limit]
+        expected += [(tree, rank, leaf) for rank, leaf in enumerate(best, 1)]
+    with measured(spark, tmp_path / "events") as work:
+        found = best_paths(frame(spark, messages, MESSAGES), limit).where("position = 1")
+        assert rows_of(found, "tree_id", "path_rank", "leaf_id") == expected
+    assert any(re.search(spread_by, plan, re.DOTALL) for plan in work.plans)
+    assert dict(found.dtypes)["path_rank"] == "int"
+
+
+def test_no_messages_have_no_paths(spark):
+    assert best_paths(frame(spark, [], MESSAGES), paths_per_tree=None).isEmpty()
+
+
 def test_missing_parents_cycles_and_repeated_ids(spark):
     messages = [
         (None, 1, 99, None, None, None),
