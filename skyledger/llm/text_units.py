@@ -1,7 +1,7 @@
 """Cutting one text into the normalised units that substring deduplication compares, and removing some of them.
 
 Units are ranges of words. Two are equal if their words are, whatever their case, Unicode composition, spacing and
-the punctuation around each word.
+the punctuation around each word. A line or paragraph of punctuation alone is compared by that punctuation.
 """
 
 import re
@@ -18,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 LINES, PARAGRAPHS = r"\n", r"\n[^\S\n]*\n"
 
 _WORD = re.compile(r"(\S+)")
+_ONLY_PUNCTUATION = np.uint64(xxh3_64_intdigest(b""))
 # Any odd number has an inverse modulo 2^64, which lets all window digests come from one running sum.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -46,25 +47,25 @@ def _covered(n_words: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 class Units:
     """What counts as a repeat.
 
-    The parts between matches of ``separator`` (``LINES`` or ``PARAGRAPHS``) are units if they have ``min_words``.
-    Shorter ones, such as headings and greetings, recur in unrelated texts; lower the limit to remove those too.
+    Every non-blank part between matches of ``separator`` (``LINES`` or ``PARAGRAPHS``) is a unit, since boilerplate
+    is mostly short. A caller who wants to keep repeated headings and greetings can raise ``min_words``.
     A quotation that starts in mid-line equals no line, so any ``passage_words`` consecutive words are compared as
     well. ``None`` turns that off.
     """
 
     separator: str = LINES
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
 
     def __post_init__(self):
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 2):
             raise ValueError("a unit has at least one word, and a passage at least two")
 
-    def _read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """A hash per normalised word, and the word positions at which the parts begin and the last one ends."""
+    def _read(self, text: str) -> tuple[np.ndarray, list[list[str]]]:
+        """A hash per normalised word, and the words of each part with their punctuation."""
         parts = [part.split() for part in re.split(self.separator, unicodedata.normalize("NFC", text.casefold()))]
         bare = map(str.strip, chain.from_iterable(parts), repeat(string.punctuation))
-        return np.fromiter(map(xxh3_64_intdigest, map(str.encode, bare)), np.uint64), np.cumsum([0, *map(len, parts)])
+        return np.fromiter(map(xxh3_64_intdigest, map(str.encode, bare)), np.uint64), parts
 
     def _anchor_of_each_passage(self, hashes: np.ndarray) -> Ranges:
         """The stretch of two thirds of a passage that has the least digest. Equal passages have equal anchors."""
@@ -77,11 +78,15 @@ class Units:
         return Ranges(digests[start], start, start + width)
 
     def parts_and_anchors(self, text: str) -> tuple[Ranges, Ranges]:
-        """The lines or paragraphs that are long enough, and the anchors. Neighbouring passages mostly share one."""
-        hashes, bounds = self._read(text)
+        """The lines or paragraphs, and the anchors. Neighbouring passages mostly share one."""
+        hashes, parts = self._read(text)
+        bounds = np.cumsum([0, *map(len, parts)])
         long_enough = np.flatnonzero(np.diff(bounds) >= self.min_words)
         start, end = bounds[long_enough], bounds[long_enough + 1]
         digests = np.array([xxh3_64_intdigest(hashes[a:b]) for a, b in zip(start, end, strict=True)], np.uint64)
+        for unit in np.flatnonzero(hashes[start] == _ONLY_PUNCTUATION):
+            if (hashes[start[unit] : end[unit]] == _ONLY_PUNCTUATION).all():
+                digests[unit] = xxh3_64_intdigest(" ".join(parts[long_enough[unit]]).encode())
         anchors = self._anchor_of_each_passage(hashes)
         new = np.flatnonzero(np.diff(anchors.start, prepend=-1))
         return Ranges(digests, start, end), Ranges(*(values[new] for values in anchors))

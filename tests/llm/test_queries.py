@@ -110,6 +110,12 @@ def test_every_stage_takes_effect(spark):
     assert rows_of(encoded.where("round_trip AND n_tokens > 0"), "doc_id") == rows_of(mixed, "doc_id")
 
 
+def test_the_pipeline_cuts_short_repeated_lines_and_drops_short_copies(spark):
+    texts = ["one two\nthree", "four\none two", "one two\nthree"]
+    cleaned = corpus_pipeline.remove_repeats(spark, documents(spark, enumerate(texts)), "")
+    assert rows_of(cleaned, "doc_id", "text", "n_chars") == [(0, texts[0], None), (1, "four", 4)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     result = stage(spark, with_clashing_columns(documents(spark, ODD_ROWS)), "")

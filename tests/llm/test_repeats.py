@@ -58,6 +58,20 @@ def test_a_passage_in_mid_line_is_cut_out_exactly_from_fifty_words_on(spark):
     assert result == [(0, texts[0], []), (1, f"🛫 d e {short} f", [{"start": 4, "end": 5 + len(long)}])]
 
 
+def test_a_line_of_any_length_stays_only_where_it_occurs_first(spark, many_tasks):
+    # The heading and the licence line are made up for this test.
+    licence, first, second = "Free to share under the Example Licence.", prose(1, 12), prose(2, 12)
+    texts = [f"Menu\n{first}\n{licence}", f"MENU:\n{licence}\n{second}\n\nend\nend", f"Menu\n{first}\n{licence}"]
+    result = rows_of(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert result == [(0, texts[0]), (1, f"{second}\n\nend"), (2, "")]
+
+
+def test_a_line_of_punctuation_repeats_only_the_same_punctuation(spark):
+    texts = ["one\n---", "two\n}\n ---", "one\n---"]
+    result = rows_of(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert result == [(0, texts[0]), (1, "two\n}"), (2, "")]
+
+
 def test_paragraphs_match_whatever_their_case_wrapping_and_punctuation(spark):
     texts = ["Über uns:\nwir drei\n\nend", "start\n \n  U\u0308BER uns wir\tdrei!\n\nwir drei"]
     units = Units(PARAGRAPHS, min_words=2, passage_words=None)
