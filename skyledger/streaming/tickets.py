@@ -65,7 +65,7 @@ def append_sales(tickets: DataFrame, source: Tables, warehouse: TableStore, load
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         arrived, stored = materialize(batch.dropDuplicates(TICKET.key)), draft.base.filled()
-        new = merge.unseen(arrived, rows_for(draft, fact.name, arrived, fact.key), fact.key)
+        new = materialize(merge.unseen(arrived, rows_for(draft, fact.name, arrived, fact.key), fact.key))
         draft.append(fact, draft.with_new_keys(fact, sales_of(new, LoadInputs(source, stored, draft, load_date))))
         added = {fact.name: draft.appended_since(draft.base, fact.name)}
         if not gate.keeps_constraints([fact], added, trusted=stored):
