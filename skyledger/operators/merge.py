@@ -18,6 +18,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def lookup(parents: DataFrame) -> DataFrame:
+    """Mark a growing table of narrow rows with distinct keys as the side of a join that is hashed per partition.
+
+    The rows that meet it are then neither sorted nor spilled. Nor is the table sent through the driver, as Spark does
+    with millions of rows when their compressed files look small. One shuffle partition of it must fit in a task.
+    """
+    return parents.hint("shuffle_hash")
+
+
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Add the columns that the rows lack: with their default, or as null if they may be. Nulls in the rows stay."""
     present = set(rows.columns)

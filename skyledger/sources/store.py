@@ -267,7 +267,7 @@ class TableStore:
     def write_folder(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder and return its path within the store. No table includes it yet."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.path(folder), partitionBy=partition_by)
+        rows.write.parquet(self.path(folder), partitionBy=partition_by, compression="zstd")
         logger.info("wrote %s", self.path(folder))
         return folder
 

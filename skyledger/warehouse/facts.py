@@ -14,6 +14,7 @@ from skyledger.functions.dates import date_key
 from skyledger.model import FLIGHT_KEY, Tables
 from skyledger.model import warehouse as model
 from skyledger.operators.key_filter import narrowed
+from skyledger.operators.merge import lookup
 from skyledger.operators.sales import flights_with_sales
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.snowflake import with_key
@@ -38,10 +39,10 @@ def _passenger_versions(load: LoadInputs) -> DataFrame:
     return load.warehouse["dim_passenger"].selectExpr(f"passport_number AS {_ACCOUNT}", "passenger_key")
 
 
-def _with_passenger_key(booked: DataFrame, versions: DataFrame, hot: list[str]) -> DataFrame:
-    """Link tickets to their passenger's newest version, so that having several never multiplies a fact."""
+def _with_passenger_key(booked: DataFrame, versions: DataFrame, spread_by: str) -> DataFrame:
+    """Link rows to their passenger's newest version, so that having several never multiplies a fact."""
     newest = versions.groupBy(_ACCOUNT).agg(F.max("passenger_key").alias("passenger_key"))
-    return salted_join(booked, newest, _ACCOUNT, hot, spread_by="ticket_number")
+    return salted_join(booked, lookup(newest), _ACCOUNT, hot_keys(booked, _ACCOUNT), spread_by)
 
 
 def _look_up_trip(tickets: DataFrame, load: LoadInputs) -> DataFrame:
@@ -49,7 +50,7 @@ def _look_up_trip(tickets: DataFrame, load: LoadInputs) -> DataFrame:
     booked = materialize(tickets.join(rows_for(load.source, "booking", tickets, ["booking_ref"]), "booking_ref"))
     versions = narrowed(_passenger_versions(load), booked, [_ACCOUNT])
     flights = dated(rows_for(load.source, "flight", booked, FLIGHT_KEY))
-    return _with_passenger_key(booked, versions, hot_keys(booked, _ACCOUNT)).join(flights, FLIGHT_KEY)
+    return _with_passenger_key(booked, versions, "ticket_number").join(flights, FLIGHT_KEY)
 
 
 def sales_of(tickets: DataFrame, load: LoadInputs) -> DataFrame:
@@ -62,10 +63,10 @@ def fact_ticket_sales(load: LoadInputs) -> DataFrame:
     tickets = load.new_tickets
     if load.is_refresh:
         return sales_of(tickets, load)
-    bookings = load.source["booking"]
-    hot = hot_keys(bookings, _ACCOUNT)
-    booked = _with_passenger_key(tickets.join(bookings, "booking_ref"), _passenger_versions(load), hot)
-    return booked.join(_with_flight_keys(dated(load.source["flight"]), load.warehouse), FLIGHT_KEY)
+    # Bookings get their keys before they meet their tickets, so the wide rows of the fact are never shuffled.
+    bookings = _with_passenger_key(load.source["booking"], _passenger_versions(load), "booking_ref")
+    bookings = bookings.join(lookup(_with_flight_keys(load.source["flight"], load.warehouse)), FLIGHT_KEY)
+    return dated(tickets.join(bookings, "booking_ref"))
 
 
 def fact_flight_performance(load: LoadInputs) -> DataFrame:

@@ -44,9 +44,18 @@ def plan_that_writes(work: Work, name: str) -> str:
     return next(plan for plan in work.plans if re.search(rf"Arguments: file:\S*/{name}/\w+,", plan))
 
 
+def shuffles_of(column: str, plan: str) -> int:
+    return sum(f"{column}#" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan))
+
+
 def test_a_refresh_lists_waiting_rows_without_searching_the_source_again(loads):
     assert "/ticket.parquet" not in plan_that_writes(loads.refresh, "waiting_for_fact_ticket_sales")
     assert "/ticket_service.parquet" not in plan_that_writes(loads.refresh, "waiting_for_fact_ticket_service")
     assert rows_of(loads.refreshed["waiting_for_fact_ticket_sales"]) == [("X1",), ("X2",)]
     for name in ("bridge_ticket_service", "fact_ticket_service"):
         assert rows_of(loads.refreshed[f"waiting_for_{name}"]) == [("T1",), ("X1",)]
+
+
+def test_a_first_load_shuffles_the_columns_of_a_ticket_once(loads):
+    assert shuffles_of("cabin_class", plan_that_writes(loads.first, "fact_ticket_sales")) == 1
+    assert loads.loaded["fact_ticket_sales"].count() == 50
