@@ -94,7 +94,7 @@ def fact_ticket_service(load: LoadInputs) -> DataFrame:
     if not load.is_refresh:
         # Every sales fact comes from this very source, so one join gives what otherwise takes four.
         sold = load.warehouse["fact_ticket_sales"].select("ticket_number", "time_id", "passenger_key")
-        return load.unloaded(fact).where("service_key IS NOT NULL").join(sold, "ticket_number")
+        return load.unloaded(fact).where("service_key IS NOT NULL").join(lookup(sold), "ticket_number")
     links = load.new_links
     tickets = rows_for(load.source, "ticket", links, ["ticket_number"]).select("ticket_number", "booking_ref")
     return _look_up_trip(materialize(links.join(tickets, "ticket_number")), load)

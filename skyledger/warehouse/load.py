@@ -195,7 +195,10 @@ class WarehouseLoad:
             without_service = load.origin_rows(table).where("service_key IS NULL")
             return without_service.select(REJECTED_LINKS.columns).union(self.draft[REJECTED_LINKS.name])
         added = merge.lookup(self.draft.appended_since(self.draft.base, table.name))
-        if table is FACT_TICKET_SERVICE and bridge in self._written and load.is_refresh:
+        if table is FACT_TICKET_SERVICE and bridge in self._written:
+            if not load.is_refresh and bridge not in load.stored:
+                # A first load takes the same purchases into the bridge and the fact.
+                return self._waiting[bridge]
             return self._waiting[bridge].union(merge.unseen(load.new_links, added, table.key).select("ticket_number"))
         return merge.unseen(load.new_tickets if table is FACT_TICKET_SALES else load.unloaded(table), added, table.key)
 

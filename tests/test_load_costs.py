@@ -59,3 +59,8 @@ def test_a_refresh_lists_waiting_rows_without_searching_the_source_again(loads):
 def test_a_first_load_shuffles_the_columns_of_a_ticket_once(loads):
     assert shuffles_of("cabin_class", plan_that_writes(loads.first, "fact_ticket_sales")) == 1
     assert loads.loaded["fact_ticket_sales"].count() == 50
+
+
+def test_a_first_load_lists_waiting_purchases_without_a_shuffle(loads):
+    assert "Exchange" not in plan_that_writes(loads.first, "waiting_for_fact_ticket_service")
+    assert rows_of(loads.loaded["waiting_for_fact_ticket_service"]) == [("T1",), ("X1",)]
