@@ -4,11 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.model import OPERATIONAL
+from skyledger.reports.control_totals import copy_differences
 from skyledger.sources.store import TableStore
 from skyledger.warehouse.load import load_warehouse
-from tests.building import frames, row
+from tests.building import frames, one_sale, row
 from tests.comparing import rows_of
 from tests.measuring import Work, measured
 from tests.settings import changed_settings
@@ -64,3 +66,20 @@ def test_a_first_load_shuffles_the_columns_of_a_ticket_once(loads):
 def test_a_first_load_lists_waiting_purchases_without_a_shuffle(loads):
     assert "Exchange" not in plan_that_writes(loads.first, "waiting_for_fact_ticket_service")
     assert rows_of(loads.loaded["waiting_for_fact_ticket_service"]) == [("T1",), ("X1",)]
+
+
+def test_comparing_a_copy_finds_each_changed_row_without_shuffling_the_others(spark, tmp_path):
+    tables, size = frames(spark, one_sale()), 50_000
+    numbers = F.expr(f"explode(sequence(1, {size})::array<string>)")
+    tickets = tables["ticket"].withColumn("ticket_number", numbers).withColumn("fare_basis", F.expr("string(NULL)"))
+    changes = {
+        "price": "IF(ticket_number = '1', 7, price)::decimal(10,2)",
+        "cabin_class": "IF(ticket_number = '2', NULL, cabin_class)",
+        "fare_basis": "IF(ticket_number = '2', cabin_class, IF(ticket_number = '3', '', NULL))",
+        "ticket_number": "IF(ticket_number = '4', 'other', ticket_number)",
+    }
+    changed = tickets.withColumns({name: F.expr(sql) for name, sql in changes.items()})
+    with measured(spark, tmp_path / "events") as work:
+        found = rows_of(copy_differences(tables | {"ticket": changed}, tables | {"ticket": tickets}))
+    assert [each for each in found if each[-1]] == [("ticket", size, size - 1, 4)]
+    assert work.records_shuffled < size / 4
