@@ -1,15 +1,23 @@
 """An exact profile of every column, to spot missing values, odd ranges and hot keys before a load."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_clock
 from skyledger.model import OPERATIONAL, Field, Table, Tables
 from skyledger.operators.merge import union_all
+from skyledger.reports.control_totals import row_counts
+from skyledger.session import shuffle_partitions, with_settings
+from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import literal_frame
 
+# Counted values take many times their compressed size in memory, so a task gets far fewer bytes than is usual.
+TASK_BYTES = 8 << 20
+# About what a value adds to the shuffle if no other row has it.
+_BYTES_PER_VALUE = 12
+
 # For each kind of value that is not text: SQL that turns it into an integer of the same order, and that spells it.
 _AS_NUMBER = {
     "smallint": ("{}", "string({})"),
@@ -64,3 +72,26 @@ def column_profiles(rows: Tables, tables: Iterable[Table] = OPERATIONAL.values()
         f"{_spelled('top.value')} AS top_value",
         "zeroifnull(-top.rarity) AS top_count",
     )
+
+
+def profile_in_small_tasks(
+    spark: SparkSession, open_tables: Callable[[SparkSession], Tables], task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """``column_profiles`` of the operational tables, with more tasks for more data instead of larger ones.
+
+    The session that opens a file decides how it is split, so the tables are opened here.
+    """
+    sizes = row_counts(open_tables(spark), OPERATIONAL).collect()
+    values = sum(rows * len(OPERATIONAL[name].fields) for name, rows in sizes)
+    partitions = max(shuffle_partitions(spark), values * _BYTES_PER_VALUE // task_bytes)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(task_bytes // 8),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": None,
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    profiles = column_profiles(open_tables(with_settings(spark, settings)))
+    path = f"{scratch_folder(spark, 'profile')}/rows"
+    profiles.write.parquet(path)
+    return spark.read.schema(profiles.schema).parquet(path)

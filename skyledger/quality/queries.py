@@ -41,7 +41,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values, range and most frequent value of every stored column."""
-    return profile.column_profiles(stored_tables(spark, data_dir))
+    return profile.profile_in_small_tasks(spark, lambda session: stored_tables(session, data_dir))
 
 
 def late_parent_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 class Work:
     records_read: int = 0
     records_shuffled: int = 0
+    most_records_to_a_task: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -38,5 +39,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
         if metrics := event.get("Task Metrics"):
             work.records_read += metrics["Input Metrics"]["Records Read"]
             work.records_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            work.most_records_to_a_task = max(work.most_records_to_a_task, received)
         if "physicalPlanDescription" in event:
             work.plans.append(event["physicalPlanDescription"])

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.model import OPERATIONAL
+from skyledger.quality.profile import column_profiles, profile_in_small_tasks
 from skyledger.reports.control_totals import copy_differences
 from skyledger.sources.store import TableStore
+from skyledger.sources.tables import stored_tables
 from skyledger.warehouse.load import load_warehouse
-from tests.building import frames, one_sale, row
+from tests.building import frames, one_sale, row, write_data_folder
 from tests.comparing import rows_of
 from tests.measuring import Work, measured
 from tests.settings import changed_settings
@@ -83,3 +85,13 @@ def test_comparing_a_copy_finds_each_changed_row_without_shuffling_the_others(sp
         found = rows_of(copy_differences(tables | {"ticket": changed}, tables | {"ticket": tickets}))
     assert [each for each in found if each[-1]] == [("ticket", size, size - 1, 4)]
     assert work.records_shuffled < size / 4
+
+
+def test_a_profile_spreads_its_distinct_values_over_small_tasks(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", one_sale(**sales(range(3000))))
+    with measured(spark, tmp_path / "plain") as plain:
+        expected = rows_of(column_profiles(stored_tables(spark, data_dir)))
+    with measured(spark, tmp_path / "spread") as spread:
+        found = profile_in_small_tasks(spark, lambda session: stored_tables(session, data_dir), task_bytes=32 << 10)
+    assert rows_of(found) == expected
+    assert spread.most_records_to_a_task < plain.most_records_to_a_task / 4
