@@ -73,8 +73,8 @@ def fact_flight_performance(load: LoadInputs) -> DataFrame:
     """Every flight whose parents are loaded. Its tickets count whether or not their passenger is known."""
     flights = load.unloaded(model.FACT_FLIGHT_PERFORMANCE)
     if model.FACT_FLIGHT_PERFORMANCE.name not in load.stored:
-        totals = flights_with_sales(flights, load.source["ticket"].join(load.source["booking"], "booking_ref"))
-        return _with_flight_keys(totals, load.warehouse)
+        booked = load.source["ticket"].join(lookup(load.source["booking"]), "booking_ref")
+        return _with_flight_keys(flights_with_sales(flights, booked), load.warehouse)
     flights = materialize(_with_flight_keys(flights, load.warehouse))
     bookings = materialize(rows_for(load.source, "booking", flights, FLIGHT_KEY).select("booking_ref", *FLIGHT_KEY))
     tickets = rows_for(load.source, "ticket", bookings, ["booking_ref"])

@@ -52,6 +52,10 @@ def shuffles_of(column: str, plan: str) -> int:
     return sum(f"{column}#" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan))
 
 
+def sorts_by(column: str, plan: str) -> bool:
+    return bool(re.search(rf"\) Sort.*\nInput .*\nArguments: \[{column}#", plan))
+
+
 def test_a_refresh_lists_waiting_rows_without_searching_the_source_again(loads):
     assert "/ticket.parquet" not in plan_that_writes(loads.refresh, "waiting_for_fact_ticket_sales")
     assert "/ticket_service.parquet" not in plan_that_writes(loads.refresh, "waiting_for_fact_ticket_service")
@@ -95,3 +99,8 @@ def test_a_profile_spreads_its_distinct_values_over_small_tasks(spark, tmp_path)
         found = profile_in_small_tasks(spark, lambda session: stored_tables(session, data_dir), task_bytes=32 << 10)
     assert rows_of(found) == expected
     assert spread.most_records_to_a_task < plain.most_records_to_a_task / 4
+
+
+def test_flight_totals_sort_neither_tickets_nor_bookings(loads):
+    assert not sorts_by("booking_ref", plan_that_writes(loads.first, "fact_flight_performance"))
+    assert rows_of(loads.loaded["fact_flight_performance"], "tickets_sold", "total_revenue") == [(1, 100)] * 50
