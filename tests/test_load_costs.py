@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.model import OPERATIONAL
+from skyledger.operators import gate
 from skyledger.quality.profile import column_profiles, profile_in_small_tasks
 from skyledger.reports.control_totals import copy_differences
 from skyledger.sources.store import TableStore
@@ -104,3 +105,15 @@ def test_a_profile_spreads_its_distinct_values_over_small_tasks(spark, tmp_path)
 def test_flight_totals_sort_neither_tickets_nor_bookings(loads):
     assert not sorts_by("booking_ref", plan_that_writes(loads.first, "fact_flight_performance"))
     assert rows_of(loads.loaded["fact_flight_performance"], "tickets_sold", "total_revenue") == [(1, 100)] * 50
+
+
+def test_a_first_load_is_checked_in_small_splits_and_leaves_the_session_alone(spark, store, monkeypatch):
+    setting, splits, check = "spark.sql.files.maxPartitionBytes", [], gate.keeps_constraints
+
+    def watched(tables, rows, trusted):
+        splits.extend(each.sparkSession.conf.get(setting) for each in rows.values())
+        return check(tables, rows, trusted)
+
+    monkeypatch.setattr(gate, "keeps_constraints", watched)
+    load_warehouse(frames(spark, one_sale()), store, JUNE, ["dim_passenger"])
+    assert splits == ["16m"] != [spark.conf.get(setting)]
