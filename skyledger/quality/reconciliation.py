@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import key_date, month_start
 from skyledger.functions.measures import is_live, total
 from skyledger.model import FLIGHT_KEY, OPERATIONAL, WAREHOUSE, Tables
-from skyledger.operators.merge import latest, union_all
-from skyledger.operators.sales import live_tickets
+from skyledger.operators.merge import latest, lookup, union_all
 from skyledger.operators.snowflake import with_attributes
 from skyledger.session import for_each
 
@@ -50,8 +49,9 @@ def monthly_reconciliation(source: Tables, warehouse: Tables) -> DataFrame:
     """Live tickets and revenue per month of flight in the source, the flight fact and the sales fact."""
     flight_day, one = key_date("time_id"), F.lit(1)
     flights = warehouse["fact_flight_performance"].where("tickets_sold > 0")
+    booked = source["ticket"].join(lookup(source["booking"]), "booking_ref")
     layers = {
-        "source": live_tickets(source).select("scheduled_date", one, "price"),
+        "source": booked.where(is_live()).select("scheduled_date", one, "price"),
         "flight_fact": flights.select(flight_day, "tickets_sold", "total_revenue"),
         "sales_fact": warehouse["fact_ticket_sales"].where(is_live()).select(flight_day, one, "price"),
     }

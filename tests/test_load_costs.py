@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.model import OPERATIONAL
 from skyledger.operators import gate
 from skyledger.quality.profile import column_profiles, profile_in_small_tasks
+from skyledger.quality.reconciliation import monthly_reconciliation
 from skyledger.reports.control_totals import copy_differences
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
@@ -117,3 +118,9 @@ def test_a_first_load_is_checked_in_small_splits_and_leaves_the_session_alone(sp
     monkeypatch.setattr(gate, "keeps_constraints", watched)
     load_warehouse(frames(spark, one_sale()), store, JUNE, ["dim_passenger"])
     assert splits == ["16m"] != [spark.conf.get(setting)]
+
+
+def test_a_reconciliation_sorts_neither_tickets_nor_bookings(spark, loads, tmp_path):
+    with measured(spark, tmp_path / "events") as work:
+        assert rows_of(monthly_reconciliation(loads.source, loads.loaded), "source_tickets", "balanced") == [(50, True)]
+    assert not any(sorts_by("booking_ref", plan) for plan in work.plans)
