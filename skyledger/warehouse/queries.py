@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import total
 from skyledger.model import WAREHOUSE, Tables
 from skyledger.model.warehouse import DIMENSIONS, FACT_FLIGHT_PERFORMANCE, PASSENGER_HISTORY
-from skyledger.operators.merge import union_all, with_change_kind
+from skyledger.operators.merge import lookup, union_all, with_change_kind
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.snowflake import with_attributes
 from skyledger.reports.control_totals import control_totals, row_counts
@@ -44,7 +44,7 @@ def _with_flight_codes(facts: DataFrame, warehouse: Tables) -> DataFrame:
 
 
 def _with_passenger(facts: DataFrame, warehouse: Tables, columns: Iterable[str] = ("passport_number",)) -> DataFrame:
-    passengers = warehouse["dim_passenger"].select("passenger_key", *columns)
+    passengers = lookup(warehouse["dim_passenger"].select("passenger_key", *columns))
     return salted_join(facts, passengers, "passenger_key", hot_keys(facts, "passenger_key"), "ticket_number")
 
 

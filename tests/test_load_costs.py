@@ -13,6 +13,7 @@ from skyledger.quality.reconciliation import monthly_reconciliation
 from skyledger.reports.control_totals import copy_differences
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
+from skyledger.warehouse import queries
 from skyledger.warehouse.load import load_warehouse
 from tests.building import frames, one_sale, row, write_data_folder
 from tests.comparing import rows_of
@@ -124,3 +125,10 @@ def test_a_reconciliation_sorts_neither_tickets_nor_bookings(spark, loads, tmp_p
     with measured(spark, tmp_path / "events") as work:
         assert rows_of(monthly_reconciliation(loads.source, loads.loaded), "source_tickets", "balanced") == [(50, True)]
     assert not any(sorts_by("booking_ref", plan) for plan in work.plans)
+
+
+def test_sales_are_not_sorted_to_name_their_passengers(spark, tmp_path):
+    sold = queries.fact_ticket_sales(spark, write_data_folder(tmp_path / "data", one_sale()))
+    with measured(spark, tmp_path / "events") as work:
+        assert rows_of(sold, "ticket_number", "passport_number") == [("T1", "P1")]
+    assert not any(sorts_by("passenger_key", plan) for plan in work.plans)
