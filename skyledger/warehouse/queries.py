@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import total
 from skyledger.model import WAREHOUSE, Tables
 from skyledger.model.warehouse import DIMENSIONS, FACT_FLIGHT_PERFORMANCE, PASSENGER_HISTORY
+from skyledger.operators.key_filter import narrowed
 from skyledger.operators.merge import lookup, union_all, with_change_kind
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.snowflake import with_attributes
@@ -224,11 +225,12 @@ def fact_ticket_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_sales_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales facts that a refresh appends: new tickets, and old ones whose parents have since arrived."""
     first, second = load_and_refresh(spark, data_dir, "fact_ticket_sales")
-    added = _with_passenger(second.appended_since(first, "fact_ticket_sales"), second, ["passport_number", "email"])
+    appended = second.appended_since(first, "fact_ticket_sales")
+    added = _with_passenger(appended, second, ["passport_number", "email"])
     stored = stored_tables(spark, data_dir)["ticket"].selectExpr("ticket_number", "true AS was_stored")
     return (
         with_attributes(added, second, "dim_route", "route_code")
-        .join(stored, "ticket_number", "left")
+        .join(narrowed(stored, appended, ["ticket_number"]), "ticket_number", "left")
         .fillna({"was_stored": False})
         .select(
             *("ticket_sales_id", "ticket_number", "time_id", "passport_number", "email", "route_code"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.model import OPERATIONAL
 from skyledger.operators import gate
+from skyledger.operators.skew import MIN_PIECES
 from skyledger.quality.profile import column_profiles, profile_in_small_tasks
 from skyledger.quality.reconciliation import monthly_reconciliation
 from skyledger.reports.control_totals import copy_differences
@@ -15,7 +16,7 @@ from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
 from skyledger.warehouse import queries
 from skyledger.warehouse.load import load_warehouse
-from tests.building import frames, one_sale, row, write_data_folder
+from tests.building import csv_line, frames, one_sale, row, write_data_folder
 from tests.comparing import rows_of
 from tests.measuring import Work, measured
 from tests.settings import changed_settings
@@ -132,3 +133,14 @@ def test_sales_are_not_sorted_to_name_their_passengers(spark, tmp_path):
     with measured(spark, tmp_path / "events") as work:
         assert rows_of(sold, "ticket_number", "passport_number") == [("T1", "P1")]
     assert not any(sorts_by("passenger_key", plan) for plan in work.plans)
+
+
+def test_listing_an_increment_does_not_shuffle_the_stored_tickets(spark, tmp_path):
+    tickets = [row("ticket", ticket_number=f"T{number}") for number in range(500)]
+    lines = [(JUNE, "ticket", csv_line("ticket", ticket_number="NEW"))]
+    data_dir = write_data_folder(tmp_path / "data", one_sale(ticket=tickets), lines)
+    added = queries.ticket_sales_increment(spark, data_dir)
+    with measured(spark, tmp_path / "events") as work:
+        assert rows_of(added, "ticket_number", "was_stored") == [("NEW", False)]
+    # The only passenger is hot, and is therefore shuffled once per piece.
+    assert work.records_shuffled - MIN_PIECES < 50
