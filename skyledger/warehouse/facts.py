@@ -85,7 +85,7 @@ def bridge_ticket_service(load: LoadInputs) -> DataFrame:
     """Purchases of known services. Those without ``ticket_loaded`` must not enter the bridge."""
     links = load.unloaded(model.BRIDGE_TICKET_SERVICE).where("service_key IS NOT NULL")
     sold = load.warehouse["fact_ticket_sales"].selectExpr("ticket_number", "true AS ticket_loaded")
-    return links.join(load.among_candidates(sold, model.BRIDGE_TICKET_SERVICE), "ticket_number", "left")
+    return links.join(lookup(load.among_candidates(sold, model.BRIDGE_TICKET_SERVICE)), "ticket_number", "left")
 
 
 def fact_ticket_service(load: LoadInputs) -> DataFrame:

@@ -144,3 +144,9 @@ def test_listing_an_increment_does_not_shuffle_the_stored_tickets(spark, tmp_pat
         assert rows_of(added, "ticket_number", "was_stored") == [("NEW", False)]
     # The only passenger is hot, and is therefore shuffled once per piece.
     assert work.records_shuffled - MIN_PIECES < 50
+
+
+def test_purchases_meet_their_tickets_unsorted(loads):
+    for name in ("bridge_ticket_service", "fact_ticket_service"):
+        assert not sorts_by("ticket_number", plan_that_writes(loads.first, name))
+        assert loads.loaded[name].count() == 50
