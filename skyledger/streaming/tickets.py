@@ -64,8 +64,10 @@ def append_sales(tickets: DataFrame, source: Tables, warehouse: TableStore, load
     fact = FACT_TICKET_SALES
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        arrived, stored = materialize(batch.dropDuplicates(TICKET.key)), draft.base.filled()
-        new = materialize(merge.unseen(arrived, rows_for(draft, fact.name, arrived, fact.key), fact.key))
+        batch = batch.select(*(column for column in TICKET.columns if column in fact.columns))
+        # One shuffle and one sort serve both to drop repeats and to meet the stored facts.
+        arrived, stored = batch.repartition(*TICKET.key).dropDuplicates(TICKET.key), draft.base.filled()
+        new = materialize(merge.unseen(arrived, rows_for(draft, fact.name, batch, fact.key), fact.key))
         draft.append(fact, draft.with_new_keys(fact, sales_of(new, LoadInputs(source, stored, draft, load_date))))
         added = {fact.name: draft.appended_since(draft.base, fact.name)}
         if not gate.keeps_constraints([fact], added, trusted=stored):

@@ -23,6 +23,7 @@ from skyledger.sources.store import rows_for
 from skyledger.warehouse.inputs import LoadInputs
 
 _ACCOUNT = "passenger_passport"
+_BOOKING_COLUMNS = ["booking_ref", _ACCOUNT, *FLIGHT_KEY, "payment_method", "payment_status"]
 
 
 def dated(flights: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def _with_passenger_key(booked: DataFrame, versions: DataFrame, spread_by: str)
 
 def _look_up_trip(tickets: DataFrame, load: LoadInputs) -> DataFrame:
     """Add the booking, the passenger's key and the flight to the new rows of a refresh."""
-    booked = materialize(tickets.join(rows_for(load.source, "booking", tickets, ["booking_ref"]), "booking_ref"))
+    bookings = rows_for(load.source, "booking", tickets, ["booking_ref"]).select(_BOOKING_COLUMNS)
+    booked = materialize(tickets.join(lookup(bookings), "booking_ref"))
     versions = narrowed(_passenger_versions(load), booked, [_ACCOUNT])
     flights = dated(rows_for(load.source, "flight", booked, FLIGHT_KEY))
     return _with_passenger_key(booked, versions, "ticket_number").join(flights, FLIGHT_KEY)

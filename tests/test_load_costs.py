@@ -14,6 +14,8 @@ from skyledger.quality.reconciliation import monthly_reconciliation
 from skyledger.reports.control_totals import copy_differences
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import stored_tables
+from skyledger.streaming.replay import replay
+from skyledger.streaming.tickets import append_sales
 from skyledger.warehouse import queries
 from skyledger.warehouse.load import load_warehouse
 from tests.building import csv_line, frames, one_sale, row, write_data_folder
@@ -150,3 +152,14 @@ def test_purchases_meet_their_tickets_unsorted(loads):
     for name in ("bridge_ticket_service", "fact_ticket_service"):
         assert not sorts_by("ticket_number", plan_that_writes(loads.first, name))
         assert loads.loaded[name].count() == 50
+
+
+def test_a_batch_of_streamed_tickets_is_written_down_once(spark, store, tmp_path):
+    source = frames(spark, one_sale())
+    load_warehouse(source, store, JUNE, ["fact_ticket_sales"])
+    tickets = frames(spark, {"ticket": [row("ticket", ticket_number=number) for number in ("T1", "T2", "T2")]})
+    with measured(spark, tmp_path / "events") as work:
+        replay(tickets["ticket"], F.lit(0), lambda stream: append_sales(stream, source, store, JUNE))
+    writes = set(re.findall(r"Arguments: (file:\S*/rows), .*\[(.*)\]", "".join(work.plans)))
+    assert sum("cabin_class" in columns and "payment_status" not in columns for _, columns in writes) == 1
+    assert rows_of(store.latest()["fact_ticket_sales"], "ticket_number") == [("T1",), ("T2",)]
