@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -42,6 +42,12 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Sp
     return copy
 
 
+def under_settings(rows: DataFrame, settings: Mapping[str, str | None]) -> DataFrame:
+    """The same rows, computed ``with_settings``. A union runs in the session of its first side, here an empty one."""
+    nothing = with_settings(rows.sparkSession, settings).range(0).where("false").drop("id")
+    return nothing.unionByName(rows, allowMissingColumns=True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before adaptive execution merges small ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.model import Table, Tables
 from skyledger.operators import merge
 from skyledger.operators.key_filter import narrowed
+from skyledger.session import under_settings
 from skyledger.sources import filesystem
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import LazyTables, empty_frame
@@ -36,6 +37,9 @@ CHANGE_ORDER = "_version"
 # The job that rewrites tables without changing their content.
 COMPACTION = "compact"
 
+# A task sorts its rows by folder before it writes them, unless it may keep more files open than it has folders.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -160,8 +164,9 @@ class Draft(Snapshot):
     def append_split(self, rows: DataFrame, passes: Column, passed: Table, failed: Table) -> None:
         """Append each row to one of two tables in a single pass. The rows must have the columns of both."""
         self.create(passed, failed)
-        target = F.when(passes, "accepted").otherwise("rejected")
-        for outcome, folder in self.store.write_split(passed.name, rows, target).items():
+        judged = rows.withColumn("part", F.when(passes, "accepted").otherwise("rejected"))
+        unsorted = under_settings(judged, _TWO_OPEN_FILES)
+        for outcome, folder in self.store.write_split(passed.name, unsorted, F.col("part")).items():
             self.attach_rows(passed if outcome == "accepted" else failed, folder)
 
     def replace(self, table: Table, rows: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """The new rows of the facts and the bridge.
 
-A first load joins whole tables. A refresh writes its new rows down and narrows every table that they meet to their
-keys, so the large tables are scanned but only their matching rows are shuffled.
+A first load joins whole tables, each pair once: the flight fact is totalled from the tickets as the sales fact joined
+them, and the service fact is read from the bridge. A refresh writes its new rows down and narrows every table that they
+meet to their keys, so the large tables are scanned but only their matching rows are shuffled.
 
 Facts are dated by their flight's scheduled date. Cancelled tickets and their services are loaded like any others;
 only the flight fact's totals and the reports leave them out.
@@ -10,7 +11,7 @@ only the flight fact's totals and the reports leave them out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import date_key
+from skyledger.functions.dates import date_key, key_date
 from skyledger.model import FLIGHT_KEY, Tables
 from skyledger.model import warehouse as model
 from skyledger.operators.key_filter import narrowed
@@ -22,6 +23,9 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.store import rows_for
 from skyledger.warehouse.inputs import LoadInputs
 
+# A ticket gets its passenger's key only through a booking on a loaded flight.
+SALE_IS_COMPLETE = "passenger_key IS NOT NULL"
+
 _ACCOUNT = "passenger_passport"
 _BOOKING_COLUMNS = ["booking_ref", _ACCOUNT, *FLIGHT_KEY, "payment_method", "payment_status"]
 
@@ -40,10 +44,10 @@ def _passenger_versions(load: LoadInputs) -> DataFrame:
     return load.warehouse["dim_passenger"].selectExpr(f"passport_number AS {_ACCOUNT}", "passenger_key")
 
 
-def _with_passenger_key(booked: DataFrame, versions: DataFrame, spread_by: str) -> DataFrame:
+def _with_passenger_key(booked: DataFrame, versions: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
     """Link rows to their passenger's newest version, so that having several never multiplies a fact."""
     newest = versions.groupBy(_ACCOUNT).agg(F.max("passenger_key").alias("passenger_key"))
-    return salted_join(booked, lookup(newest), _ACCOUNT, hot_keys(booked, _ACCOUNT), spread_by)
+    return salted_join(booked, lookup(newest), _ACCOUNT, hot_keys(booked, _ACCOUNT), spread_by, how)
 
 
 def _look_up_trip(tickets: DataFrame, load: LoadInputs) -> DataFrame:
@@ -61,22 +65,31 @@ def sales_of(tickets: DataFrame, load: LoadInputs) -> DataFrame:
 
 
 def fact_ticket_sales(load: LoadInputs) -> DataFrame:
-    """Every ticket whose booking, passenger and flight exist, and whose flight's parents are loaded."""
+    """Every ticket whose booking, passenger and flight exist, and whose flight's parents are loaded.
+
+    A first load gets the other tickets too. They fail ``SALE_IS_COMPLETE`` and must not enter the fact.
+    """
     tickets = load.new_tickets
     if load.is_refresh:
         return sales_of(tickets, load)
     # Bookings get their keys before they meet their tickets, so the wide rows of the fact are never shuffled.
-    bookings = _with_passenger_key(load.source["booking"], _passenger_versions(load), "booking_ref")
+    bookings = _with_passenger_key(load.source["booking"], _passenger_versions(load), "booking_ref", "left")
     bookings = bookings.join(lookup(_with_flight_keys(load.source["flight"], load.warehouse)), FLIGHT_KEY)
-    return dated(tickets.join(bookings, "booking_ref"))
+    return dated(tickets.join(bookings, "booking_ref", "left"))
+
+
+def _tickets_with_flight(load: LoadInputs) -> DataFrame:
+    tickets = load.joined(model.FACT_TICKET_SALES)
+    if tickets is None:
+        return load.source["ticket"].join(lookup(load.source["booking"]), "booking_ref")
+    return tickets.withColumn("scheduled_date", key_date("time_id"))
 
 
 def fact_flight_performance(load: LoadInputs) -> DataFrame:
     """Every flight whose parents are loaded. Its tickets count whether or not their passenger is known."""
     flights = load.unloaded(model.FACT_FLIGHT_PERFORMANCE)
     if model.FACT_FLIGHT_PERFORMANCE.name not in load.stored:
-        booked = load.source["ticket"].join(lookup(load.source["booking"]), "booking_ref")
-        return _with_flight_keys(flights_with_sales(flights, booked), load.warehouse)
+        return _with_flight_keys(flights_with_sales(flights, _tickets_with_flight(load)), load.warehouse)
     flights = materialize(_with_flight_keys(flights, load.warehouse))
     bookings = materialize(rows_for(load.source, "booking", flights, FLIGHT_KEY).select("booking_ref", *FLIGHT_KEY))
     tickets = rows_for(load.source, "ticket", bookings, ["booking_ref"])
@@ -84,15 +97,21 @@ def fact_flight_performance(load: LoadInputs) -> DataFrame:
 
 
 def bridge_ticket_service(load: LoadInputs) -> DataFrame:
-    """Purchases of known services. Those without ``ticket_loaded`` must not enter the bridge."""
+    """Purchases of known services. Those without ``ticket_loaded`` must not enter the bridge.
+
+    In a first load they bring their sale's date and passenger along for the service fact.
+    """
     links = load.unloaded(model.BRIDGE_TICKET_SERVICE).where("service_key IS NOT NULL")
-    sold = load.warehouse["fact_ticket_sales"].selectExpr("ticket_number", "true AS ticket_loaded")
+    trip = () if load.is_refresh else ("time_id", "passenger_key")
+    sold = load.warehouse["fact_ticket_sales"].selectExpr("ticket_number", *trip, "true AS ticket_loaded")
     return links.join(lookup(load.among_candidates(sold, model.BRIDGE_TICKET_SERVICE)), "ticket_number", "left")
 
 
 def fact_ticket_service(load: LoadInputs) -> DataFrame:
     """Bridge rows with the date and passenger that the source has now, which a rebooking may have changed."""
     fact = model.FACT_TICKET_SERVICE
+    if (links := load.joined(model.BRIDGE_TICKET_SERVICE)) is not None:
+        return load.only_new(links, fact)
     if not load.is_refresh:
         # Every sales fact comes from this very source, so one join gives what otherwise takes four.
         sold = load.warehouse["fact_ticket_sales"].select("ticket_number", "time_id", "passenger_key")

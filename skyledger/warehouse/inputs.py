@@ -65,6 +65,7 @@ class LoadInputs:
 
     ``stored`` has only the tables that earlier loads wrote to. ``warehouse`` is where parents are looked up, so it
     includes the rows that this load adds to them. Where a table has ``candidates``, it lacks no rows but those.
+    ``joined`` reads back what a first load joined for a table, and gives None where there is no such join to reuse.
     """
 
     source: Tables
@@ -72,6 +73,7 @@ class LoadInputs:
     warehouse: Tables
     load_date: date
     candidates: Tables = field(default_factory=dict)
+    joined: Callable[[Table], DataFrame | None] = lambda table: None
 
     def origin_rows(self, table: Table) -> DataFrame:
         """The source rows that the table may lack."""

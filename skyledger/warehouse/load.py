@@ -139,16 +139,19 @@ class WarehouseLoad:
         self.draft = store.draft()
         self.draft.create(*WAREHOUSE.values(), REJECTED_LINKS)
         self._written = self.draft.restore_progress(self._job)
+        self._planned = set(self._written)
         self._failure: Exception | None = None
         # Looking a table up writes it, or waits for the thread that is doing so. That orders parents and children.
         self._loaded = LazyTables(WAREHOUSE, self._load_table)
         self._waiting = LazyTables(WAITING, self._record_waiting)
         candidates = _candidates(source, self._source_identity, self.draft.base)
-        self._inputs = LoadInputs(source, self.draft.base.filled(), self._loaded, load_date, candidates)
+        self._inputs = LoadInputs(source, self.draft.base.filled(), self._loaded, load_date, candidates, self._joined)
 
     def write(self, names: Iterable[str] = WAREHOUSE) -> None:
         """Write the named tables and their ancestors side by side. Each starts as soon as its parents are written."""
-        for_each(self.draft.store.spark, lambda name: self._loaded[name], with_ancestors(names))
+        names = with_ancestors(names)
+        self._planned.update(names)
+        for_each(self.draft.store.spark, lambda name: self._loaded[name], names)
 
     def publish(self, **note) -> Snapshot:
         """Publish all written tables, or only the violations if there are any."""
@@ -180,15 +183,45 @@ class WarehouseLoad:
         if table.generated_key:
             rows = self.draft.with_new_keys(table, rows)
         if table is BRIDGE_TICKET_SERVICE:
-            self.draft.reset(REJECTED_LINKS)
-            self.draft.append_split(rows, rows.ticket_loaded, table, REJECTED_LINKS)
-            self.draft.save_progress(self._job, table.name, REJECTED_LINKS.name)
+            self._write_bridge(rows)
+        elif table is FACT_TICKET_SALES and not self._inputs.is_refresh:
+            self._write_first_sales(rows)
         else:
             self.draft.append(table, rows)
             self.draft.save_progress(self._job, table.name)
 
+    def _write_first_sales(self, tickets: DataFrame) -> None:
+        """Write the fact and, in the same pass, the tickets that have to wait."""
+        draft, fact, waiting = self.draft, FACT_TICKET_SALES, WAITING[FACT_TICKET_SALES.name]
+        draft.reset(waiting)
+        draft.append_split(merge.conform(tickets, fact), F.expr(facts.SALE_IS_COMPLETE), fact, waiting)
+        if not draft.files[fact.name].folders:
+            # A write of no rows still tells the next load that it is a refresh.
+            draft.append(fact, draft[fact.name])
+        folders = [*draft.files[fact.name].folders, *draft.files[waiting.name].folders]
+        draft.mark(fact.name, first_join=[fact.schema, folders])
+        draft.save_progress(self._job, fact.name, waiting.name)
+
+    def _write_bridge(self, links: DataFrame) -> None:
+        draft, bridge = self.draft, BRIDGE_TICKET_SERVICE
+        draft.reset(REJECTED_LINKS)
+        draft.append_split(links, links.ticket_loaded, bridge, REJECTED_LINKS)
+        if not self._inputs.is_refresh:
+            draft.mark(bridge.name, first_join=[links.schema.toDDL(), draft.files[bridge.name].folders])
+        draft.save_progress(self._job, bridge.name, REJECTED_LINKS.name)
+
+    def _joined(self, table: Table) -> DataFrame | None:
+        """Wait for a table of a first load and read back what was joined for it. None is written just for this."""
+        load, name = self._inputs, table.name
+        if load.is_refresh or name in load.stored or name in load.candidates or name not in self._planned:
+            return None
+        self.write([name])
+        written = self.draft.files[name].marks.get("first_join")
+        return self.draft.store.read_folders(*written) if written else None
+
     def _record_waiting(self, name: str) -> DataFrame:
-        self.draft.replace(WAITING[name], self._left_out(WAREHOUSE[name]))
+        if name != FACT_TICKET_SALES.name or self._joined(FACT_TICKET_SALES) is None:
+            self.draft.replace(WAITING[name], self._left_out(WAREHOUSE[name]))
         return self.draft[WAITING[name].name]
 
     def _left_out(self, table: Table) -> DataFrame:

@@ -10,6 +10,7 @@ from skyledger.model import WAREHOUSE, Tables
 from skyledger.operators.merge import with_defaults
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import LazyTables
+from skyledger.warehouse.facts import SALE_IS_COMPLETE
 from skyledger.warehouse.inputs import LoadInputs
 from skyledger.warehouse.load import BUILDERS
 
@@ -24,6 +25,8 @@ def warehouse_view(source: Tables, load_date: date, materialized: Collection[str
     def define(name: str) -> DataFrame:
         table = WAREHOUSE[name]
         rows = BUILDERS[name](inputs)
+        if name == "fact_ticket_sales":
+            rows = rows.where(SALE_IS_COMPLETE)
         if name == "bridge_ticket_service":
             rows = rows.where("ticket_loaded")
         if table.generated_key:

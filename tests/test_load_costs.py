@@ -17,7 +17,7 @@ from skyledger.sources.tables import stored_tables
 from skyledger.streaming.replay import replay
 from skyledger.streaming.tickets import append_sales
 from skyledger.warehouse import queries
-from skyledger.warehouse.load import load_warehouse
+from skyledger.warehouse.load import WarehouseLoad, load_warehouse
 from tests.building import csv_line, frames, one_sale, row, write_data_folder
 from tests.comparing import rows_of
 from tests.measuring import Work, measured
@@ -50,6 +50,28 @@ def loads(spark, as_if_large, tmp_path_factory):
     return SimpleNamespace(source=draft.base, first=first, loaded=loaded, refresh=refresh, refreshed=refreshed)
 
 
+@pytest.fixture(scope="module")
+def resumed(spark, as_if_large, tmp_path_factory):
+    """A load that stops after the sales fact. T2 and the cancelled T3 lack their passenger, T4 its booking."""
+    folder = tmp_path_factory.mktemp("resumed")
+    rows = one_sale(
+        booking=[row("booking"), row("booking", booking_ref="B2", passenger_passport="NONE")],
+        ticket=[
+            row("ticket"),
+            row("ticket", ticket_number="T2", booking_ref="B2"),
+            row("ticket", ticket_number="T3", booking_ref="B2", ticket_status="CANCELLED"),
+            row("ticket", ticket_number="T4", booking_ref="NONE"),
+        ],
+        ticket_service=[row("ticket_service"), row("ticket_service", ticket_number="T2")],
+    )
+    source, root = stored_tables(spark, write_data_folder(folder / "data", rows)), str(folder / "warehouse")
+    with measured(spark, folder / "start") as start:
+        WarehouseLoad(source, TableStore(spark, root), JUNE).write(["fact_ticket_sales"])
+    with measured(spark, folder / "restart") as restart:
+        loaded = load_warehouse(source, TableStore(spark, root), JUNE)
+    return SimpleNamespace(source=source, start=start, restart=restart, loaded=loaded)
+
+
 def plan_that_writes(work: Work, name: str) -> str:
     return next(plan for plan in work.plans if re.search(rf"Arguments: file:\S*/{name}/\w+,", plan))
 
@@ -80,6 +102,34 @@ def test_a_first_load_lists_waiting_purchases_without_a_shuffle(loads):
     assert rows_of(loads.loaded["waiting_for_fact_ticket_service"]) == [("T1",), ("X1",)]
 
 
+def test_a_restart_totals_flights_and_lists_waiting_tickets_without_joining_the_source_again(resumed):
+    assert not any(re.search(r"/(ticket|booking)\.parquet", plan) for plan in resumed.restart.plans)
+    assert rows_of(resumed.loaded["fact_ticket_sales"], "ticket_number") == [("T1",)]
+    assert rows_of(resumed.loaded["waiting_for_fact_ticket_sales"]) == [("T2",), ("T3",), ("T4",)]
+    assert rows_of(resumed.loaded["fact_flight_performance"], "tickets_sold", "total_revenue") == [(2, 200)]
+
+
+def test_a_restart_reads_the_service_fact_from_the_bridge_without_a_shuffle(spark, resumed, store, tmp_path):
+    WarehouseLoad(resumed.source, store, JUNE).write(["bridge_ticket_service"])
+    with measured(spark, tmp_path / "events") as restart:
+        loaded = load_warehouse(resumed.source, store, JUNE, ["fact_ticket_service"])
+    assert "Exchange" not in plan_that_writes(restart, "fact_ticket_service")
+    ((passenger,),) = rows_of(loaded["dim_passenger"], "passenger_key")
+    found = rows_of(loaded["fact_ticket_service"], "ticket_number", "time_id", "passenger_key", "price_paid")
+    assert found == [("T1", 20260301, passenger, 30)]
+
+
+def test_rows_are_not_sorted_to_set_some_aside(resumed):
+    assert not any(sorts_by("part", plan) for plan in (*resumed.start.plans, *resumed.restart.plans))
+    assert rows_of(resumed.loaded["rejected_service_links"]) == [("T2", "MEAL", 2, 30)]
+
+
+def test_a_load_of_the_flight_fact_alone_writes_no_sales(resumed, store):
+    loaded = load_warehouse(resumed.source, store, JUNE, ["fact_flight_performance"])
+    assert rows_of(loaded["fact_flight_performance"], "tickets_sold", "total_revenue") == [(2, 200)]
+    assert "fact_ticket_sales" not in loaded.filled()
+
+
 def test_comparing_a_copy_finds_each_changed_row_without_shuffling_the_others(spark, tmp_path):
     tables, size = frames(spark, one_sale()), 50_000
     numbers = F.expr(f"explode(sequence(1, {size})::array<string>)")
